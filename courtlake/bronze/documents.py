@@ -1,6 +1,6 @@
 """Opening payloads and unpacking their headers-and-matrix layout into rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from string import ascii_lowercase, ascii_uppercase
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtlake.functions import payloads
 from courtlake.operators.evaluation import evaluate_once
+from courtlake.schemas import ENDPOINTS
 
 
 @dataclass(frozen=True)
@@ -18,15 +19,17 @@ class HeaderFix:
     renames: Mapping[str, str] = field(default_factory=dict)
     upper_case: bool = False
 
-    def apply(self, name: Column) -> Column:
-        if self.upper_case:
-            name = F.translate(name, ascii_lowercase, ascii_uppercase)
-        return F.coalesce(*[F.when(name == old, new) for old, new in self.renames.items()], name)
+    def apply(self, documents: DataFrame) -> DataFrame:
+        """The opened documents with repaired headers. Their payloads stay as they are."""
 
+        def repaired(name: Column) -> Column:
+            if self.upper_case:
+                name = F.translate(name, ascii_lowercase, ascii_uppercase)
+            renamed = [F.when(name == old, new) for old, new in self.renames.items()]
+            return F.coalesce(*renamed, name)
 
-def cell(header: str) -> str:
-    """The column in which ``unpack`` puts the cell under ``header``."""
-    return f"cell_{header.lower()}"
+        headers = F.transform("document.headers", repaired)
+        return documents.withColumn("document", F.col("document").withField("headers", headers))
 
 
 def open_documents(rows: DataFrame) -> DataFrame:
@@ -35,52 +38,52 @@ def open_documents(rows: DataFrame) -> DataFrame:
     return opened.withColumn("readable", F.expr(payloads.is_readable("document")))
 
 
+def open_latest_pairs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], kept: Sequence[str]
+) -> DataFrame:
+    """Per key, each endpoint's last payload in ``order``, opened, as the array ``logs``.
+
+    A log has its ``endpoint``, its ``document`` and the ``kept`` columns; all but the first are
+    null if the endpoint has no row. A single aggregation picks the versions and brings the two
+    logs together, so that they can be judged as a pair without a join.
+    """
+    version, content = ", ".join(order), ", ".join([*kept, "payload"])
+    latest = ", ".join(
+        f"""('{endpoint}' AS endpoint, max_by(struct({content}), struct({version}))
+            FILTER (WHERE endpoint = '{endpoint}') AS row)"""
+        for endpoint in ENDPOINTS
+    )
+    pairs = rows.groupBy(*keys).agg(F.expr(f"array({latest}) AS latest"))
+    columns = ", ".join(f"log.row.{name} AS {name}" for name in kept)
+    opened = f"""transform(latest, log -> (
+        log.endpoint AS endpoint, {columns}, {payloads.document("log.row.payload")} AS document))"""
+    return evaluate_once(pairs, logs=opened).drop("latest")
+
+
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """Add the ``sha256`` and ``byte_count`` of the ``payload`` as UTF-8."""
+    size = F.octet_length("payload").cast("bigint")
+    return rows.withColumns({"sha256": F.sha2("payload", 256), "byte_count": size})
+
+
 def measure(rows: DataFrame) -> DataFrame:
-    """Add what the manifest notes about a ``payload``, and whether it ``is_complete``."""
-    return open_documents(rows).selectExpr(
+    """Add the payload's fingerprint, its ``record_count`` and whether it ``is_complete``."""
+    counted = open_documents(rows).selectExpr(
         *rows.columns,
         "document IS NOT NULL AS is_complete",
-        "sha2(payload, 256) AS sha256",
-        "bigint(octet_length(payload)) AS byte_count",
-        f"{payloads.record_count('document')} AS record_count",
+        "nvl(document.record_count, 0) AS record_count",
     )
+    return fingerprint(counted)
 
 
-def unpack(
-    documents: DataFrame,
-    headers: Iterable[str] = (),
-    *,
-    keep_text: bool = False,
-    header_fix: HeaderFix | None = None,
-) -> DataFrame:
-    """One row per raw row of the opened documents, with ``row_no`` and ``cell_count``.
+def unpack(documents: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """One row per raw row of the ``readable`` documents: ``row_no``, ``raw_row`` and ``cells``.
 
-    The cell under each of ``headers`` is bound by name, at the name's last position, and is SQL
-    null when absent. ``keep_text`` adds the row's JSON as ``raw_row``. A document that is
-    unreadable or has no rows leaves one row with a null ``row_no``, so none goes unnoticed.
+    ``cells`` holds the cell under each of ``headers``, bound by name, and null for an absent one.
+    A document without rows leaves one row with a null ``row_no``, so that none goes unnoticed.
     """
-    headers = list(headers)
     lineage = [name for name in documents.columns if name not in ("payload", "document")]
-    names = F.expr(payloads.headers("document"))
-    if header_fix:
-        names = F.transform(names, lambda name: header_fix.apply(name))
-    wanted = ", ".join(f"'{header}'" for header in headers)
-    last_position = "array_size(_names) - int(nullif(array_position(_names, name), 0))"
-
-    entries = f"if(readable, {payloads.first_set('document', 'rowSet', 'array<variant>')}, NULL)"
-    texts = f"if(readable, {payloads.row_texts('payload')}, NULL)" if keep_text else "NULL"
-    pairs = f"arrays_zip({entries}, nvl({texts}, CAST(array() AS array<string>)))"
-    raw_row = "nvl(if(_cells IS NULL, NULL, _row.`1`), to_json(_row.`0`)) AS raw_row"
-    return (
-        documents.withColumn("_names", F.reverse(names))
-        .selectExpr("*", f"transform(array({wanted}), name -> {last_position}) AS _positions")
-        .selectExpr(*lineage, "_positions", f"posexplode_outer({pairs}) AS (row_no, _row)")
-        .selectExpr("*", "try_variant_get(_row.`0`, '$', 'array<variant>') AS _cells")
-        .selectExpr(
-            *lineage,
-            "row_no",
-            "array_size(_cells) AS cell_count",
-            *[f"get(_cells, _positions[{n}]) AS {cell(name)}" for n, name in enumerate(headers)],
-            *([raw_row] if keep_text else []),
-        )
-    )
+    raw_rows = "posexplode_outer(if(readable, document.raw_rows, NULL)) AS (row_no, raw_row)"
+    located = documents.selectExpr("*", f"{payloads.positions('document', headers)} AS places")
+    rows = located.selectExpr(*lineage, "places", raw_rows)
+    return evaluate_once(rows, cells=payloads.cells_at("raw_row", "places")).drop("places")

@@ -5,42 +5,45 @@ sorted by league, that holds the payload text unchanged. A file per snapshot wou
 of small files.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import measure
+from courtlake.bronze.documents import fingerprint, measure
 from courtlake.functions.dates import timestamp, utc_now
 from courtlake.schemas import MANIFEST, RESPONSES, SNAPSHOTS, Table
 from courtlake.session import run_together
 from courtlake.sources.scratch import materialize
-from courtlake.sources.store import Draft, TableStore, new_write_id
-from courtlake.sources.tables import DataFolder
+from courtlake.sources.store import Draft, new_write_id
 
 REFUSED_RESPONSES = Table("refused_response", RESPONSES.types)
 
 
-@dataclass(frozen=True)
-class Bronze(TableStore):
-    """The bronze store: what has been landed here, on top of an optional read-only archive."""
-
-    def attach_archive(self, data_folder: str) -> None:
-        """Count a data folder's snapshots and manifest as earlier landings, without copying."""
-        with self.change() as draft:
-            draft.notes["archive"] = data_folder
+def land_responses(draft: Draft, responses: DataFrame) -> DataFrame:
+    """Land each distinct response that is one complete JSON object, and keep the others apart.
 
-    def read(self, table: Table) -> DataFrame:
-        release = self.current()
-        landed = release.read(table)
-        if "archive" in release.notes and table in (SNAPSHOTS, MANIFEST):
-            return DataFolder(self.spark, release.notes["archive"]).read(table).union(landed)
-        return landed
+    Returns one receipt per response; its checksum and counts are null unless it ``landed``.
+    """
+    measured = materialize(measure(responses.dropDuplicates(["response_id"])))
+    by_fetch_time = F.col("fetched_at").cast("string")
+    complete = measured.where("is_complete").withColumn("precedence", by_fetch_time)
+    run_together(
+        draft.spark,
+        [
+            partial(append_snapshots, draft, complete),
+            partial(draft.append, REFUSED_RESPONSES, measured.where("NOT is_complete")),
+        ],
+    )
+    return measured.selectExpr(
+        *[column for column in RESPONSES.columns if column != "payload"],
+        "is_complete AS landed",
+        *[f"if(is_complete, {c}, NULL) AS {c}" for c in ("sha256", "byte_count", "record_count")],
+    )
 
 
 def append_snapshots(draft: Draft, payloads: DataFrame) -> None:
-    """Append measured payloads as snapshots, each with its manifest line.
+    """Append materialized payloads with their ``record_count`` as snapshots and manifest lines.
 
     They supersede everything landed before. Within this landing the greater ``precedence`` text
     wins, then the greater ``response_id``. A snapshot's ``file_path`` is its folder followed by
@@ -49,38 +52,16 @@ def append_snapshots(draft: Draft, payloads: DataFrame) -> None:
     write_id, landed_at = new_write_id(), timestamp(utc_now())
     location = f"write={write_id}/season=%s/endpoint=%s/game_date=%s#league_id=%d&response_id=%d"
     day = F.col("game_date").cast("string")
-    snapshots = payloads.withColumns(
+    snapshots = fingerprint(payloads).withColumns(
         {
             "file_path": F.format_string(
                 location, "season", "endpoint", day, "league_id", "response_id"
             ),
             "written_at": landed_at,
             "ingested_at": landed_at,
-            "landing": F.struct(landed_at, "precedence", "response_id"),
+            "landing": F.struct(landed_at.alias("landed_at"), "precedence", "response_id"),
             "line_no": F.lit(None),
         }
     )
     appends = [partial(draft.append, table, snapshots, write_id) for table in (SNAPSHOTS, MANIFEST)]
     run_together(draft.spark, appends)
-
-
-def land_responses(draft: Draft, responses: DataFrame) -> DataFrame:
-    """Land each distinct response that is one complete JSON object, and keep the others apart.
-
-    Returns one receipt per response; its checksum and counts are null unless it ``landed``.
-    """
-    measured = materialize(measure(responses.dropDuplicates(["response_id"])))
-    by_fetch_time = F.col("fetched_at").cast("string")
-    complete = measured.where("is_complete").withColumn("precedence", by_fetch_time)
-    run_together(
-        draft.spark,
-        [
-            partial(append_snapshots, draft, complete),
-            partial(draft.append, REFUSED_RESPONSES, measured.where("NOT is_complete")),
-        ],
-    )
-    return measured.selectExpr(
-        *[column for column in RESPONSES.columns if column != "payload"],
-        "is_complete AS landed",
-        *[f"if(is_complete, {c}, NULL) AS {c}" for c in ("sha256", "byte_count", "record_count")],
-    )

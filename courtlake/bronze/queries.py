@@ -5,25 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.bronze import manifest, responses, seasons, snapshots
-from courtlake.bronze.landing import Bronze, land_responses
+from courtlake.bronze.landing import land_responses
 from courtlake.operators.evaluation import spread
 from courtlake.schemas import MANIFEST, RESPONSES, RUNS, SNAPSHOTS
 from courtlake.silver.audit import last_successes
 from courtlake.sources.scratch import scratch_folder
+from courtlake.sources.store import TableStore
 from courtlake.sources.tables import Source, read_folder, read_table, read_tables, write_folder
 
 
 def ingest_daily_responses(spark: SparkSession, source: Source) -> DataFrame:
     """Land the daily responses as snapshots with manifest lines; one receipt per response."""
     daily = read_table(spark, source, RESPONSES).where("game_date IS NOT NULL")
-    with Bronze.scratch(spark, "bronze").change() as draft:
+    with TableStore.scratch(spark, "bronze").change() as draft:
         receipts = land_responses(draft, daily)
     return receipts.drop("fetched_at")
 
 
 def ingest_season_responses(spark: SparkSession, source: Source) -> DataFrame:
     """Split the whole-season responses into daily snapshots; one row per landed snapshot."""
-    with Bronze.scratch(spark, "bronze").change() as draft:
+    with TableStore.scratch(spark, "bronze").change() as draft:
         landing = seasons.land_seasons(draft, read_table(spark, source, RESPONSES))
     return landing.snapshots
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import cell, open_documents, unpack
+from courtlake.bronze.documents import open_documents, unpack
 from courtlake.functions import cells
 from courtlake.functions.dates import date_range
 from courtlake.operators.evaluation import evaluate_once
@@ -33,11 +33,11 @@ def select_rows(
         .selectExpr("response_id", "league_id", "game_date IS NULL AS whole_season", "payload")
         .dropDuplicates(["response_id"])
     )
-    rows = unpack(open_documents(received), ["GAME_DATE", "GAME_ID"], keep_text=True)
+    rows = unpack(open_documents(received), ["GAME_DATE", "GAME_ID"])
     return (
-        evaluate_once(rows, game_date=cells.calendar_date(cell("GAME_DATE")))
+        evaluate_once(rows, game_date=cells.calendar_date("cells[0]"))
         .where(wanted)
-        .withColumn("game_id", F.expr(cells.text(cell("GAME_ID"))))
+        .withColumn("game_id", F.expr(cells.text("cells[1]")))
         .select(
             "response_id", "row_no", "league_id", "game_date", "game_id", "whole_season", "raw_row"
         )

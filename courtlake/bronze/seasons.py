@@ -1,18 +1,21 @@
-"""Splitting whole-season responses into daily snapshots that can be replayed one by one."""
+"""Splitting whole-season responses into daily snapshots that can be replayed one by one.
+
+The responses are shuffled once, by league and season. Every group formed after that holds no more
+than the two payloads of one league season.
+"""
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import cell, open_documents, unpack
+from courtlake.bronze.documents import open_latest_pairs, unpack
 from courtlake.bronze.landing import append_snapshots
 from courtlake.functions import cells, payloads
-from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import PLAYER_ENDPOINT, TEAM_ENDPOINT, Table
 from courtlake.session import run_together
-from courtlake.sources.scratch import materialize, stage
+from courtlake.sources.scratch import stage
 from courtlake.sources.store import Draft
 
 LEAGUE_SEASON = ["league_id", "season"]
@@ -42,6 +45,20 @@ SET_ASIDE_ROWS = Table(
     },
 )
 
+# What a day's payload takes over from the season's, and the payload itself. Its rows are put in
+# as text, so that their cells stay as they were delivered.
+_ENVELOPE = "struct(document.parameters, document.resource, document.headers, document.name)"
+_DAY_PARAMETERS = """map_concat(
+    map('DateFrom', CAST(game_date AS variant), 'DateTo', CAST(game_date AS variant)),
+    map_filter(
+        nvl(try_cast(try_parse_json(envelope.parameters) AS map<string, variant>), map()),
+        (name, value) -> name NOT IN ('DateFrom', 'DateTo')))"""
+_EMPTY_DAY = f"""to_json(named_struct(
+    'parameters', {_DAY_PARAMETERS},
+    'resource', envelope.resource,
+    'resultSets', array(struct(envelope.headers, envelope.name, array() AS rowSet))))"""
+_DAY_PAYLOAD = f"rtrim(']}}', {_EMPTY_DAY}) || array_join(entries.raw_row, ',') || ']}}]}}'"
+
 
 @dataclass(frozen=True)
 class SeasonLanding:
@@ -51,119 +68,97 @@ class SeasonLanding:
     snapshots: DataFrame
 
 
+def judge_seasons(responses: DataFrame) -> DataFrame:
+    """Whether each league season can be landed, without landing it.
+
+    ``status`` is 'incomplete' if an endpoint's latest response is missing or unreadable,
+    'date_mismatch' if the two cover different dates, and else 'accepted'. The dates that each
+    side lacks are listed, and ``undated_rows`` counts the rows that belong to no day.
+    """
+    return _verdicts(_days(_latest_documents(responses)))
+
+
 def date_mismatches(responses: DataFrame) -> DataFrame:
     """The dates that only one of a league's readable player and team season responses has."""
-    days = _by_day(_dated_rows(_latest_seasons(responses), keep_text=False))
+    other = f"if(endpoint = '{PLAYER_ENDPOINT}', '{TEAM_ENDPOINT}', '{PLAYER_ENDPOINT}')"
     return (
-        _verdicts(days)
-        .where("status = 'date_mismatch'")
-        .selectExpr(*LEAGUE_SEASON, "inline(unmatched)")
+        _days(_latest_documents(responses))
+        .where("is_unmatched")
+        .selectExpr(
+            *LEAGUE_SEASON, "game_date", f"{other} AS missing_endpoint", "record_count AS raw_rows"
+        )
     )
 
 
 def land_seasons(draft: Draft, responses: DataFrame) -> SeasonLanding:
-    """Land the latest whole-season responses as one snapshot per endpoint and league day.
+    """Land the accepted league seasons as one snapshot per endpoint and league day.
 
-    A league season is refused as 'incomplete' if an endpoint is missing or unreadable, and as
-    'date_mismatch' if the endpoints cover different dates; refusals are written with those dates.
-    Rows without a readable date belong to no day and are set aside.
+    The others are recorded in ``REFUSED_SEASONS``, and undated rows in ``SET_ASIDE_ROWS``.
     """
-    days = stage(_daily_payloads(_latest_seasons(responses)), "season-days")
-    verdicts = materialize(_verdicts(days))
-    accepted = days.join(verdicts.where("status = 'accepted'"), LEAGUE_SEASON, "left_semi")
+    days = _days(
+        _latest_documents(responses).withColumn("envelope", F.expr(_ENVELOPE)),
+        F.first("envelope").alias("envelope"),
+        F.sort_array(F.collect_list(F.struct("row_no", "raw_row"))).alias("entries"),
+    )
+    content = {
+        "payload": F.expr(f"if(game_date IS NULL, NULL, {_DAY_PAYLOAD})"),
+        "undated": F.expr("if(game_date IS NULL AND record_count > 0, entries, NULL)"),
+    }
+    days = stage(days.withColumns(content).drop("envelope", "entries"), "season-days")
+    verdicts, accepted = _verdicts(days), days.where("status = 'accepted'")
+
     # Where two seasons of a league share a date, the later season's snapshot is the one to load.
     snapshots = accepted.where("game_date IS NOT NULL").withColumn("precedence", F.col("season"))
     set_aside = accepted.selectExpr("*", "inline(undated)", "'no readable GAME_DATE' AS reason")
-    refused = verdicts.where("status <> 'accepted'").withColumns(
-        {
-            "missing_player_dates": _dates_missing_from(PLAYER_ENDPOINT),
-            "missing_team_dates": _dates_missing_from(TEAM_ENDPOINT),
-        }
-    )
     run_together(
         draft.spark,
         [
             partial(append_snapshots, draft, snapshots),
             partial(draft.append, SET_ASIDE_ROWS, set_aside),
-            partial(draft.append, REFUSED_SEASONS, refused),
+            partial(draft.append, REFUSED_SEASONS, verdicts.where("status <> 'accepted'")),
         ],
     )
-    return SeasonLanding(
-        verdicts.select(*LEAGUE_SEASON, "status", "undated_rows"),
-        snapshots.select(*LEAGUE_SEASON, "endpoint", "game_date", "response_id", "record_count"),
-    )
+    landed = [*LEAGUE_SEASON, "endpoint", "game_date", "response_id", "record_count"]
+    return SeasonLanding(verdicts, snapshots.select(landed))
 
 
-def _latest_seasons(responses: DataFrame) -> DataFrame:
-    seasons = responses.where("game_date IS NULL").drop("game_date")
-    latest = latest_per_key(seasons, [*LEAGUE_SEASON, "endpoint"], ["fetched_at", "response_id"])
-    return open_documents(latest)
+def _latest_documents(responses: DataFrame) -> DataFrame:
+    """Both endpoints' latest season responses, ``readable`` only if both of them are."""
+    seasons = responses.where("game_date IS NULL")
+    pairs = open_latest_pairs(seasons, LEAGUE_SEASON, ["fetched_at", "response_id"], ["response_id"])
+    both = f"forall(logs, log -> {payloads.is_readable('log.document')}) AS readable"
+    return pairs.selectExpr("*", both).selectExpr(*LEAGUE_SEASON, "readable", "inline(logs)")
 
 
-def _dated_rows(documents: DataFrame, keep_text: bool) -> DataFrame:
-    rows = unpack(documents, ["GAME_DATE"], keep_text=keep_text)
-    return rows.withColumn("game_date", F.expr(cells.calendar_date(cell("GAME_DATE"))))
+def _days(documents: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each response's rows grouped by date, with the ``status`` of their league season.
 
-
-def _by_day(rows: DataFrame, *aggregates: str) -> DataFrame:
-    """Group each response's rows by date; undated rows and empty responses get a null date."""
-    return rows.groupBy(*LEAGUE_SEASON, "endpoint", "response_id", "readable", "game_date").agg(
-        F.count("row_no").alias("record_count"), *map(F.expr, aggregates)
-    )
-
-
-def _daily_payloads(documents: DataFrame) -> DataFrame:
-    """Each response's days as payloads of their own. No day is larger than its response."""
-    kept = {
-        "resource": payloads.field("document", "resource"),
-        "name": payloads.first_set("document", "name"),
-        "headers": payloads.first_set("document", "headers"),
-    }
-    parameters = payloads.field("document", "parameters", "map<string,variant>")
-    other_parameters = f"map_filter({parameters}, (name, _) -> name NOT IN ('DateFrom', 'DateTo'))"
-    envelopes = documents.selectExpr(
-        "*",
-        f"nvl(to_json({other_parameters}), '{{}}') AS others",
-        *[f"nvl(to_json({part}), 'null') AS {name}" for name, part in kept.items()],
-    )
-    days = _by_day(
-        _dated_rows(envelopes, keep_text=True),
-        "sort_array(collect_list(struct(row_no, raw_row)) FILTER (WHERE row_no >= 0)) AS entries",
-        *[f"first({name}) AS {name}" for name in ("others", *kept)],
+    Undated rows form a group with a null date, and so does a response that gives no rows.
+    """
+    same_date = Window.partitionBy(*LEAGUE_SEASON, "game_date")
+    is_unmatched = F.isnotnull("game_date") & (F.count("*").over(same_date) == 1)
+    status = (
+        F.when(~F.col("readable"), "incomplete")
+        .when(F.bool_or("is_unmatched").over(Window.partitionBy(LEAGUE_SEASON)), "date_mismatch")
+        .otherwise("accepted")
     )
-    payload = """concat(
-        '{"parameters":{"DateFrom":"', game_date, '","DateTo":"', game_date, '"',
-        if(others = '{}', '', ','), substr(others, 2), ',"resource":', resource,
-        ',"resultSets":[{"headers":', headers, ',"name":', name,
-        ',"rowSet":[', array_join(entries.raw_row, ','), ']}]}')"""
-    return days.withColumn("payload", F.expr(payload)).selectExpr(
-        *[name for name in days.columns if name not in ("entries", "others", *kept)],
-        "payload",
-        "sha2(payload, 256) AS sha256",
-        "bigint(octet_length(payload)) AS byte_count",
-        "if(game_date IS NULL, entries, NULL) AS undated",
+    return (
+        unpack(documents, ["GAME_DATE"])
+        .withColumn("game_date", F.expr(cells.calendar_date("cells[0]")))
+        .groupBy(*LEAGUE_SEASON, "game_date", "endpoint", "response_id", "readable")
+        .agg(F.count("row_no").alias("record_count"), *aggregates)
+        .withColumn("is_unmatched", is_unmatched)
+        .withColumn("status", status)
     )
 
 
 def _verdicts(days: DataFrame) -> DataFrame:
-    """Per league season: ``status``, ``undated_rows`` and the ``unmatched`` dates."""
-    dates = days.groupBy(*LEAGUE_SEASON, "game_date").agg(
-        F.expr(f"bool_or(readable AND endpoint = '{PLAYER_ENDPOINT}') AS has_player"),
-        F.expr(f"bool_or(readable AND endpoint = '{TEAM_ENDPOINT}') AS has_team"),
-        F.sum("record_count").alias("raw_rows"),
-    )
-    missing = f"if(has_player, '{TEAM_ENDPOINT}', '{PLAYER_ENDPOINT}') AS missing_endpoint"
-    seasons = dates.groupBy(LEAGUE_SEASON).agg(
-        F.expr("bool_or(has_player) AND bool_or(has_team) AS has_both"),
-        F.expr("sum(if(game_date IS NULL, raw_rows, 0)) AS undated_rows"),
-        F.expr(f"""sort_array(collect_list(struct(game_date, {missing}, raw_rows))
-            FILTER (WHERE game_date IS NOT NULL AND has_player <> has_team)) AS unmatched"""),
+    def dates_only_in(endpoint: str) -> Column:
+        is_alone = F.col("is_unmatched") & (F.col("endpoint") == endpoint)
+        return F.sort_array(F.collect_list(F.when(is_alone, F.col("game_date"))))
+
+    return days.groupBy(*LEAGUE_SEASON, "status").agg(
+        dates_only_in(TEAM_ENDPOINT).alias("missing_player_dates"),
+        dates_only_in(PLAYER_ENDPOINT).alias("missing_team_dates"),
+        F.expr("sum(if(game_date IS NULL, record_count, 0)) AS undated_rows"),
     )
-    status = """CASE WHEN NOT has_both THEN 'incomplete'
-                     WHEN array_size(unmatched) > 0 THEN 'date_mismatch'
-                     ELSE 'accepted' END"""
-    return seasons.withColumn("status", F.expr(status))
-
-
-def _dates_missing_from(endpoint: str):
-    return F.expr(f"filter(unmatched, day -> day.missing_endpoint = '{endpoint}').game_date")

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import open_documents, unpack
+from courtlake.bronze.documents import open_documents, open_latest_pairs
 from courtlake.functions import payloads
-from courtlake.operators.evaluation import evaluate_once
-from courtlake.schemas import LEAGUE_DAY, PLAYER_ENDPOINT, TEAM_ENDPOINT
+from courtlake.schemas import LEAGUE_DAY
 
+# The snapshots of one slot are versions of each other, oldest first in this order.
 SLOT = [*LEAGUE_DAY, "endpoint"]
-VERSION = "struct(landing, file_path)"
-
-_SIDES = {"player": PLAYER_ENDPOINT, "team": TEAM_ENDPOINT}
+VERSION_ORDER = ["landing", "file_path"]
 
 
 def latest_documents(snapshots: DataFrame) -> DataFrame:
@@ -19,64 +17,59 @@ def latest_documents(snapshots: DataFrame) -> DataFrame:
 
     ``status`` is 'missing' if an endpoint has no snapshot (its ``file_path`` is then null),
     'failed' if a latest snapshot is unreadable, else 'success'. An older version never stands in.
-    One aggregation picks the versions and brings a day's two payloads together.
     """
-    snapshot = "struct(file_path, season, written_at, payload)"
-    latest = [
-        F.expr(f"max_by({snapshot}, {VERSION}) FILTER (WHERE endpoint = '{endpoint}') AS {side}")
-        for side, endpoint in _SIDES.items()
-    ]
-    pairs = snapshots.groupBy(LEAGUE_DAY).agg(*latest)
-    opened = evaluate_once(pairs, **{f"{s}_doc": payloads.document(f"{s}.payload") for s in _SIDES})
-    checked = evaluate_once(opened, **{f"{s}_ok": payloads.is_readable(f"{s}_doc") for s in _SIDES})
-    sides = ", ".join(
-        f"""struct('{endpoint}' AS endpoint, {side}.file_path, {side}.season, {side}.written_at,
-            {side}.payload, {side}_doc AS document, {side}_ok AS readable)"""
-        for side, endpoint in _SIDES.items()
-    )
-    return checked.selectExpr(
-        *LEAGUE_DAY,
-        """CASE WHEN player IS NULL OR team IS NULL THEN 'missing'
-                WHEN player_ok AND team_ok THEN 'success'
-                ELSE 'failed' END AS status""",
-        f"inline(array({sides}))",
+    status = f"""CASE
+        WHEN exists(logs, log -> log.file_path IS NULL) THEN 'missing'
+        WHEN forall(logs, log -> {payloads.is_readable("log.document")}) THEN 'success'
+        ELSE 'failed' END"""
+    return (
+        open_latest_pairs(snapshots, LEAGUE_DAY, VERSION_ORDER, ["file_path", "season", "written_at"])
+        .withColumn("status", F.expr(status))
+        .selectExpr(*LEAGUE_DAY, "status", "inline(logs)")
     )
 
 
 def describe_latest(snapshots: DataFrame) -> DataFrame:
-    """The snapshot that a load would use for each league day and endpoint, and if it could."""
-    versions = (
-        snapshots.groupBy(*SLOT, F.sha2("payload", 256))
-        .count()
-        .groupBy(SLOT)
-        .agg(F.sum("count").alias("snapshots"), F.count("*").alias("distinct_payloads"))
-    )
+    """The snapshot that a load would use for each league day and endpoint, and if it could.
+
+    Payloads are hashed and opened where they are read, so none of them is shuffled.
+    """
+    described = F.struct(*VERSION_ORDER, "season", "written_at", "readable")
+    # A league day has two rows by the time this window sees it.
+    both_readable = "count_if(latest.readable) OVER (PARTITION BY league_id, game_date) = 2"
     return (
-        latest_documents(snapshots)
-        .join(versions, SLOT)
+        open_documents(snapshots)
+        .groupBy(*SLOT, F.sha2("payload", 256))
+        .agg(F.max(described).alias("latest"), F.count("*").alias("copies"))
+        .groupBy(SLOT)
+        .agg(
+            F.max("latest").alias("latest"),
+            F.sum("copies").alias("snapshots"),
+            F.count("*").alias("distinct_payloads"),
+        )
         .selectExpr(
             *SLOT,
-            "file_path",
-            "season",
-            "written_at",
+            "latest.file_path",
+            "latest.season",
+            "latest.written_at",
             "snapshots",
             "distinct_payloads",
-            "readable",
-            "status = 'success' AS loadable",
+            "latest.readable",
+            f"{both_readable} AS loadable",
         )
     )
 
 
 def raw_rows(snapshots: DataFrame) -> DataFrame:
     """Every raw row of every readable snapshot, with the file and position it came from."""
-    lineage = ["league_id", "season", "endpoint", "game_date"]
-    documents = open_documents(snapshots).withColumn(
-        "header_count", F.expr(f"array_size({payloads.headers('document')})")
-    )
+    lineage = ["league_id", "season", "endpoint", "game_date", "header_count"]
     return (
-        unpack(documents, keep_text=True)
-        .where("row_no IS NOT NULL")
-        .select("file_path", "row_no", *lineage, "header_count", "cell_count", "raw_row")
+        open_documents(snapshots)
+        .where("readable")
+        .withColumn("header_count", F.array_size("document.headers"))
+        .selectExpr("file_path", *lineage, "posexplode(document.raw_rows) AS (row_no, raw_row)")
+        .withColumn("cell_count", F.json_array_length("raw_row"))
+        .select("file_path", "row_no", *lineage, "cell_count", "raw_row")
     )
 
 

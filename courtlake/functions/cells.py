@@ -1,32 +1,25 @@
-"""How a JSON cell of a game log reads as a typed value.
+"""How a cell of a game log reads as a typed value.
 
-Each form takes the name of a VARIANT column and gives a SQL expression, which is null when the
-cell is absent, null or in no accepted form. VARIANT keeps numbers and text apart, which matters:
-the number 4.5 reads as the count 4, while the text "4.5" is no count at all.
+Each form takes a SQL expression for the cell's JSON text and gives a SQL expression that is null
+when the cell is absent, a JSON null or in no accepted form.
 """
 
 from collections.abc import Callable
 
+from courtlake.functions.payloads import let
+
 Form = Callable[[str], str]
 
-_WHOLE_NUMBER = r"r'^ *[+-]?[0-9]+ *\z'"
-_DECIMAL_NUMBER = r"r'^ *[+-]?[0-9]+(\.[0-9]+)? *\z'"
-_CLOCK = r"r'^[0-9]+:[0-9]+\z'"
+# Accepted spellings of numbers and of playing time as text, quotes included.
+_WHOLE_NUMBER = '^" *[+-]?[0-9]+ *"$'
+_DECIMAL_NUMBER = '^" *[+-]?[0-9]+([.][0-9]+)? *"$'
+_CLOCK = '^"[0-9]+:[0-9]+"$'
 
 # The three ways in which the service writes a date: 2026-01-09, JAN 09, 2026 and 01/09/2026.
 _YEAR = "(?!0000)[0-9]{4}"
-_ISO_DATE = rf"r'^{_YEAR}-[0-9][0-9]?-[0-9][0-9]?\z'"
-_NAMED_MONTH_DATE = rf"r'^[A-Za-z]{{3}} [0-9][0-9]?, {_YEAR}\z'"
-_MONTH_FIRST_DATE = rf"r'^[0-9][0-9]?/[0-9][0-9]?/{_YEAR}\z'"
-
-
-def _integer(cell: str, kind: str) -> str:
-    # Nearly all cells are plain integers, and those cast fastest by way of their text.
-    return f"""CASE schema_of_variant({cell})
-        WHEN 'BIGINT' THEN try_cast(to_json({cell}) AS {kind})
-        WHEN 'STRING' THEN if(string({cell}) RLIKE {_WHOLE_NUMBER}, try_cast({cell} AS {kind}), NULL)
-        WHEN 'BOOLEAN' THEN NULL
-        ELSE try_cast({cell} AS {kind}) END"""
+_ISO_DATE = f"^{_YEAR}-[0-9][0-9]?-[0-9][0-9]?"
+_NAMED_MONTH_DATE = f"^[A-Za-z]{{3}} [0-9][0-9]?, {_YEAR}"
+_MONTH_FIRST_DATE = f"^[0-9][0-9]?/[0-9][0-9]?/{_YEAR}"
 
 
 def count(cell: str) -> str:
@@ -41,41 +34,60 @@ def identifier(cell: str) -> str:
 
 def number(cell: str) -> str:
     """A number, or plain decimal text."""
-    return f"""CASE schema_of_variant({cell})
-        WHEN 'STRING' THEN if(string({cell}) RLIKE {_DECIMAL_NUMBER}, double({cell}), NULL)
-        WHEN 'BOOLEAN' THEN NULL
-        ELSE try_cast({cell} AS double) END"""
+    return f"""CASE
+        WHEN {cell} = 'null' THEN NULL
+        WHEN NOT {_is_text(cell)} THEN try_cast({cell} AS double)
+        WHEN {cell} RLIKE '{_DECIMAL_NUMBER}' THEN double({_unquoted(cell)}) END"""
 
 
 def minutes(cell: str) -> str:
     """Playing time: a clock reading such as "36:20", to two decimals, or any ``number``."""
-    whole, seconds = (f"double(substring_index(string({cell}), ':', {n}))" for n in (1, -1))
-    return f"if(string({cell}) RLIKE {_CLOCK}, round({whole} + {seconds} / 60, 2), {number(cell)})"
+    whole, seconds = (f"double(substring_index({_unquoted(cell)}, ':', {n}))" for n in (1, -1))
+    clock = f"rint(100 * {whole} + 100 * {seconds} / 60) / 100"
+    return f"if({cell} RLIKE '{_CLOCK}', {clock}, {number(cell)})"
 
 
 def calendar_date(cell: str) -> str:
     """A real date in one of the three accepted spellings."""
-    written = f"string({cell})"
-    return f"""CASE
-        WHEN {written} RLIKE {_ISO_DATE} THEN try_cast({written} AS date)
-        WHEN {written} RLIKE {_NAMED_MONTH_DATE} THEN try_to_date({written}, 'MMM d, yyyy')
-        WHEN {written} RLIKE {_MONTH_FIRST_DATE} THEN try_to_date({written}, 'M/d/yyyy') END"""
+    spellings = rf"""CASE
+        WHEN written RLIKE r'{_ISO_DATE}\z' THEN try_cast(written AS date)
+        WHEN written RLIKE r'{_NAMED_MONTH_DATE}\z' THEN try_to_date(written, 'MMM d, yyyy')
+        WHEN written RLIKE r'{_MONTH_FIRST_DATE}\z' THEN try_to_date(written, 'M/d/yyyy') END"""
+    return let("written", _unquoted(cell), spellings)
 
 
 def text(cell: str) -> str:
-    """Text as it is, or a number as its JSON text."""
-    # VARIANT prints 7.0 as 7, so a decimal that looks like an integer gets its fraction back.
+    """Text as it is, or a number written out without an exponent."""
     return f"""CASE
-        WHEN schema_of_variant({cell}) IN ('STRING', 'BIGINT', 'DOUBLE') THEN string({cell})
-        WHEN schema_of_variant({cell}) LIKE 'DECIMAL%'
-        THEN nvl(try_cast(string({cell}) AS bigint) || '.0', string({cell})) END"""
+        WHEN {_is_text(cell)}
+        THEN if(contains({cell}, r'\\'), string(try_parse_json({cell})), {_unquoted(cell)})
+        WHEN {cell} RLIKE '^[-.0-9]+$' THEN {cell}
+        WHEN {cell} RLIKE '^[-.0-9]+E' THEN format_number(double({cell}), '0.0{"#" * 30}') END"""
 
 
 def is_blank(cell: str) -> str:
     """Whether the cell is a JSON null or empty text."""
-    return f"""to_json({cell}) IN ('null', '""')"""
+    return f"""{cell} IN ('null', '""')"""
 
 
 def means_null(form: Form, cell: str) -> str:
     """Whether the cell says "no value" in this form, as opposed to being unreadable."""
-    return is_blank(cell) if form is minutes else f"is_variant_null({cell})"
+    return is_blank(cell) if form is minutes else f"{cell} = 'null'"
+
+
+def _integer(cell: str, kind: str) -> str:
+    # A cast that fails costs an exception, so every common spelling has a branch that succeeds.
+    return f"""CASE
+        WHEN {cell} = 'null' THEN NULL
+        WHEN {_is_text(cell)}
+        THEN if({cell} RLIKE '{_WHOLE_NUMBER}', try_cast({_unquoted(cell)} AS {kind}), NULL)
+        WHEN contains({cell}, '.') THEN try_cast(try_cast({cell} AS double) AS {kind})
+        ELSE try_cast({cell} AS {kind}) END"""
+
+
+def _is_text(cell: str) -> str:
+    return f"""startswith({cell}, '"')"""
+
+
+def _unquoted(cell: str) -> str:
+    return f"""btrim({cell}, '"')"""

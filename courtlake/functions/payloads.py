@@ -1,54 +1,87 @@
-"""SQL expressions over a response payload.
+"""SQL expressions that open a response payload and take its rows apart.
 
 A payload is JSON text of the form ``{"parameters": {...}, "resultSets": [{"headers": [...],
-"rowSet": [[...], ...]}, ...]}``. ``document`` parses it; the other functions take the name of a
-column that holds such a document.
+"rowSet": [[...], ...]}, ...]}``. Rows and cells are handed on as compact JSON text. That keeps the
+number 4.5 apart from the text "4.5", and is several times faster to read than VARIANT values.
 """
 
-_FIRST_SET = "resultSets[0]"
+from collections.abc import Sequence
 
+_SEALED_LIST = """array<struct<
+    resource: string,
+    parameters: string,
+    resultSets: array<struct<name: string, headers: array<string>, rowSet: array<{row}>>>,
+    seal: bigint>>"""
 
-def document(payload: str) -> str:
-    """The parsed payload, or null unless the text is exactly one complete JSON object.
-
-    Spark's parser ignores whatever follows the first value. So the text is parsed inside a list
-    that ends with the text's hash, and the hash must be found in second place.
-    """
-    parsed = f"try_parse_json(concat('[', {payload}, ',', xxhash64({payload}), ']'))"
-    whole = f"list -> try_variant_get(list, '$[1]', 'bigint') = xxhash64({payload})"
-    is_object = rf"startswith(trim(LEADING ' \t\r\n' FROM {payload}), '{{')"
-    return f"if({is_object}, get(filter(array({parsed}), {whole}), 0), NULL)"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# One cell of a flat row: a quoted text with its escapes, or anything else up to the next comma.
+_FLAT_CELL = r'"(?:[^"\\]++|\\.)*+"|[^,\[\]]++'
 
-def field(document: str, path: str, kind: str = "variant") -> str:
-    """A part of the document, null if it is missing or of another type."""
-    return f"try_variant_get({document}, '$[0].{path}', '{kind}')"
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def first_set(document: str, name: str, kind: str = "variant") -> str:
-    """A field of the first result set."""
-    return field(document, f"{_FIRST_SET}.{name}", kind)
 
+def document(payload: str) -> str:
+    """The opened payload, or null unless the text is exactly one complete JSON object.
 
-def headers(document: str) -> str:
-    """The header names of the first result set."""
-    return first_set(document, "headers", "array<string>")
+    A document has the payload's ``resource`` and ``parameters``, the ``name``, ``headers`` and
+    ``raw_rows`` of its first result set, and the ``record_count`` of all its result sets.
+    """
+    # Spark's parsers ignore whatever follows the first value. So the payload is parsed inside a
+    # list that ends with a seal, and it is complete only if that seal comes second.
+    seal = f"xxhash64({payload})"
+    sealed = f"""concat('[', {payload}, ',{{"seal":', {seal}, '}}]')"""
+    is_complete = f"get(list, 0) IS NOT NULL AND get(list, 1).seal = {seal}"
+    sets = "list[0].resultSets"
+    first = f"get({sets}, 0)"
+
+    def opened(row_text: str) -> str:
+        return f"""named_struct(
+            'resource', list[0].resource,
+            'parameters', list[0].parameters,
+            'name', {first}.name,
+            'headers', {first}.headers,
+            'raw_rows', transform({first}.rowSet, row -> {row_text}),
+            'record_count', aggregate({sets}, 0L, (n, one) -> n + nvl(array_size(one.rowSet), 0)))"""
+
+    # from_json is quick, but it gives up on result sets of another shape and unquotes a row that
+    # is a text. Any payload that may be affected is read again as a VARIANT.
+    is_regular = f"""NOT contains({payload}, '"[')
+        AND forall({first}.rowSet, row -> row IS NULL OR startswith(row, '['))"""
+    quick = let(
+        "list",
+        f"from_json({sealed}, '{_SEALED_LIST.format(row='string')}', {_STRICT_JSON})",
+        f"""if({is_complete} AND {is_regular}, {opened("nvl(row, 'null')")}, NULL)""",
+    )
+    thorough = let(
+        "list",
+        f"try_cast(try_parse_json({sealed}) AS {_SEALED_LIST.format(row='variant')})",
+        f"if({is_complete}, {opened('to_json(row)')}, NULL)",
+    )
+    return f"coalesce({quick}, {thorough})"
 
 
-# Lists that are only measured are read as lists of booleans, which copies none of their content.
 def is_readable(document: str) -> str:
     """Whether the first result set has a list of headers and a list of rows."""
-    lists = [first_set(document, name, "array<boolean>") for name in ("headers", "rowSet")]
-    return f"({lists[0]} IS NOT NULL AND {lists[1]} IS NOT NULL)"
+    return f"({document}.headers IS NOT NULL AND {document}.raw_rows IS NOT NULL)"
 
 
-def record_count(document: str) -> str:
-    """The number of rows over all result sets, 0 if there are none."""
-    sets = field(document, "resultSets", "array<struct<rowSet:array<boolean>>>")
-    return f"nvl(aggregate({sets}, 0L, (n, one) -> n + nvl(array_size(one.rowSet), 0)), 0L)"
+def positions(document: str, headers: Sequence[str]) -> str:
+    """Where each of ``headers`` stands last among the document's, from 0; null if it is missing."""
+    wanted = ", ".join(f"'{header}'" for header in headers)
+    last = "array_size(backwards) - int(nullif(array_position(backwards, header), 0))"
+    each = f"transform(array({wanted}), header -> {last})"
+    return let("backwards", f"reverse({document}.headers)", each)
 
 
-def row_texts(payload: str) -> str:
-    """The first result set's rows as JSON text, where 7.0 stays 7.0 as it would not in VARIANT."""
-    sets = f"from_json({payload}, 'resultSets array<struct<rowSet:array<string>>>').resultSets"
-    return f"get({sets}, 0).rowSet"
+def cells_at(row: str, places: str) -> str:
+    """The row's cells at an array of positions, each as JSON text, or null where it is absent."""
+    cells = f"""CASE
+        WHEN NOT startswith({row}, '[') THEN NULL
+        WHEN startswith({row}, '[[') OR contains({row}, ',[') OR contains({row}, '{{')
+        THEN transform(CAST(try_parse_json({row}) AS array<variant>), value -> to_json(value))
+        ELSE regexp_extract_all({row}, r'{_FLAT_CELL}', 0) END"""
+    return let("all_cells", cells, f"transform({places}, place -> get(all_cells, place))")

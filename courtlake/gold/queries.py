@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.gold import building, marts
 from courtlake.operators.counting import table_sizes
+from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import GAMES, PLAYER_GAMES, SNAPSHOTS, TEAM_GAMES
-from courtlake.silver.entities import incoming_rows
+from courtlake.silver.entities import LOAD_ORDER, incoming_rows
 from courtlake.silver.parsing import PLAYER_LOG, parse_latest
 from courtlake.sources.store import TableStore
 from courtlake.sources.tables import Source, open_source, read_table, read_tables
@@ -40,4 +41,4 @@ def refresh_player_form(spark: SparkSession, source: Source) -> DataFrame:
     with gold.change() as draft:
         draft.replace(marts.PLAYER_FORM, marts.player_form(stored))
     incoming = incoming_rows(parse_latest(snapshots, [PLAYER_LOG]), PLAYER_GAMES)
-    return building.refresh_form(gold, stored, incoming)
+    return building.refresh_form(gold, stored, latest_per_key(incoming, PLAYER_GAMES.key, LOAD_ORDER))

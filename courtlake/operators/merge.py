@@ -5,11 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from courtlake.functions.dates import on_days
 from courtlake.operators.counting import union_all
 from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import Table
-from courtlake.sources.scratch import cached
+from courtlake.sources.scratch import materialize
 from courtlake.sources.store import Draft
 from courtlake.sources.tables import cluster_by_day
 
@@ -22,26 +21,37 @@ def distinct_days(column: str, *frames: DataFrame) -> list[date]:
     return sorted(day for (day,) in days)
 
 
-def upsert(draft: Draft, table: Table, incoming: DataFrame) -> None:
-    """Insert each incoming row, or let it replace the whole stored row with its key.
+def merged(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """``stored`` with each incoming row inserted, or put in place of the whole row with its key.
 
-    ``incoming`` holds one row per key. Other stored rows stay; nothing is deleted.
+    Where ``incoming`` repeats a key, the last row in ``order`` wins. Nothing is deleted.
     """
-    key = list(table.key)
+    winners = latest_per_key(incoming, key, order) if order else incoming
+    kept = stored.join(incoming.select(*key), list(key), "left_anti")
+    return kept.unionByName(winners.select(stored.columns))
+
+
+def upsert(draft: Draft, table: Table, incoming: DataFrame) -> None:
+    """Merge rows with distinct keys into a table. They are computed only once."""
+    if draft.is_written(table):
+        incoming = materialize(incoming.select(table.columns))
+    upsert_last(draft, table, incoming, order=())
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new.select(key), key, "left_anti").unionByName(new)
 
-    _merge_by_key(draft, table, incoming, combine)
+def upsert_last(draft: Draft, table: Table, staged: DataFrame, order: Sequence[str]) -> None:
+    """Merge each key's last row in ``order`` into a table. The rows are read several times."""
+    _rewrite(draft, table, staged, lambda stored: merged(stored, staged, table.key, order))
 
 
-def upsert_if_newer(draft: Draft, table: Table, incoming: DataFrame, order: Sequence[str]) -> None:
-    """Like ``upsert``, but a stored row that comes later in ``order`` stays."""
+def upsert_if_newer(draft: Draft, table: Table, staged: DataFrame, order: Sequence[str]) -> None:
+    """Like ``upsert_last``, but a stored row that comes later in ``order`` stays."""
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new), table.key, order)
+    def newest(stored: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(staged.select(table.columns)), table.key, order)
 
-    _merge_by_key(draft, table, incoming, combine)
+    _rewrite(draft, table, staged, newest)
 
 
 def replace_groups(draft: Draft, table: Table, groups: DataFrame, rows: DataFrame) -> None:
@@ -50,27 +60,24 @@ def replace_groups(draft: Draft, table: Table, groups: DataFrame, rows: DataFram
     The columns of ``groups`` include the table's day.
     """
     days = distinct_days(table.day, groups)
-    stored = draft.read(table).where(on_days(table.day, days))
-    kept = stored.join(groups, groups.columns, "left_anti")
+    kept = draft.read_days(table, days).join(groups, groups.columns, "left_anti")
     draft.replace_days(table, days, kept.unionByName(rows.select(table.columns)))
 
 
-def _merge_by_key(
-    draft: Draft,
-    table: Table,
-    incoming: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+def _rewrite(
+    draft: Draft, table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    incoming = incoming.selectExpr(*table.columns)
-    if not draft.is_written(table):
-        draft.replace(table, cluster_by_day(table, incoming))
+    """Replace the stored rows that ``incoming`` can affect with what ``combine`` makes of them."""
+    stored = draft.read(table)
+    if table.day is None or not draft.is_written(table):
+        draft.replace(table, cluster_by_day(table, combine(stored)))
         return
-    stored, key = draft.read(table), list(table.key)
-    with cached(incoming):
-        if table.day is None:
-            draft.replace(table, combine(stored, incoming))
-            return
-        # A correction can move a row to another date, which changes its old date too.
-        replaced = [] if table.day in key else [stored.join(incoming.select(key), key, "left_semi")]
-        days = distinct_days(table.day, *replaced, incoming)
-        draft.replace_days(table, days, combine(stored.where(on_days(table.day, days)), incoming))
+    dated = [incoming]
+    if table.day not in table.key:
+        # A correction can move a row to another date, which changes its old date too. Looking
+        # that up by the leading key column shuffles one row per game instead of one per line.
+        leading = table.key[0]
+        old_dates = stored.select(leading, table.day).distinct()
+        dated.append(old_dates.join(incoming.select(leading), leading, "left_semi"))
+    days = distinct_days(table.day, *dated)
+    draft.replace_days(table, days, combine(draft.read_days(table, days)))

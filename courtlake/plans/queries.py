@@ -8,7 +8,7 @@ from courtlake.bronze.documents import HeaderFix
 from courtlake.functions.dates import date_range, strict_date
 from courtlake.plans import runs
 from courtlake.plans.warehouse import Warehouse
-from courtlake.schemas import RESPONSES, SNAPSHOTS
+from courtlake.schemas import BRONZE_TABLES, RESPONSES, SNAPSHOTS
 from courtlake.silver.loading import load_snapshots
 from courtlake.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def run_date(
     """The daily run on a copy of the folder's warehouse: land, load, rebuild gold, reconcile."""
     day = strict_date(day)
     responses = None if skip_landing else read_table(spark, data_folder, RESPONSES)
-    return runs.daily_run(Warehouse.create(spark).import_folder(data_folder), day, responses)
+    return runs.daily_run(Warehouse.create(spark).adopt(data_folder), day, responses)
 
 
 def replay_date_range(
@@ -36,7 +36,7 @@ def replay_date_range(
 ) -> DataFrame:
     """Backfill a date range from existing snapshots into a copy of the folder's warehouse."""
     first, last = date_range(first, last)
-    return runs.replay(Warehouse.create(spark).import_folder(data_folder), first, last)
+    return runs.replay(Warehouse.create(spark).adopt(data_folder), first, last)
 
 
 def run_season(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -65,5 +65,5 @@ def replay_after_header_fix(
 
 def _with_bronze_only(spark: SparkSession, data_folder: str) -> Warehouse:
     warehouse = Warehouse.create(spark)
-    warehouse.bronze.attach_archive(data_folder)
+    warehouse.bronze.adopt(data_folder, BRONZE_TABLES)
     return warehouse

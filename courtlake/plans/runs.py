@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from courtlake.bronze.documents import HeaderFix
 from courtlake.bronze.landing import land_responses
 from courtlake.bronze.seasons import LEAGUE_SEASON, land_seasons
-from courtlake.bronze.snapshots import SLOT, VERSION, latest_documents
-from courtlake.functions import payloads
+from courtlake.bronze.snapshots import SLOT, VERSION_ORDER
 from courtlake.functions.dates import date_range, each_day, strict_date
 from courtlake.gold import building
 from courtlake.operators.counting import table_sizes, union_all, with_counts
@@ -24,6 +23,7 @@ from courtlake.quality.reconciliation import REPORTS, reconcile_days, write_repo
 from courtlake.schemas import (
     LEAGUE_DAY,
     MANIFEST,
+    PLAYER_ENDPOINT,
     REJECTS,
     SNAPSHOTS,
     STORED_TABLES,
@@ -130,7 +130,7 @@ def rebuild(warehouse: Warehouse) -> DataFrame:
         warehouse.read(SNAPSHOTS)
         .where(F.col("endpoint") == TEAM_ENDPOINT)
         .groupBy(LEAGUE_DAY)
-        .agg(F.expr(f"max_by(season, {VERSION}) AS season"))
+        .agg(F.max_by("season", F.struct(*VERSION_ORDER)).alias("season"))
     )
     return _season_totals(_process_days(warehouse, days), LEAGUE_SEASON)
 
@@ -150,12 +150,11 @@ def recover_drifted_rows(warehouse: Warehouse, header_fix: HeaderFix) -> DataFra
     Returns one row per loadable league day and endpoint. The snapshots stay as they are.
     """
     snapshots, before = warehouse.read(SNAPSHOTS), warehouse.read(REJECTS)
-    load_snapshots(warehouse.silver, snapshots, header_fix)
-    entries = payloads.first_set("document", "rowSet", "array<boolean>")
+    logs = f"stack(2, '{PLAYER_ENDPOINT}', raw_player_rows, '{TEAM_ENDPOINT}', raw_team_rows)"
     replayed = (
-        latest_documents(snapshots)
+        load_snapshots(warehouse.silver, snapshots, header_fix)
         .where("status = 'success'")
-        .selectExpr(*SLOT, f"bigint(array_size({entries})) AS raw_rows")
+        .selectExpr(*LEAGUE_DAY, f"{logs} AS (endpoint, raw_rows)")
     )
     return with_counts(
         replayed, SLOT, rejected_before=before, rejected_after=warehouse.read(REJECTS)

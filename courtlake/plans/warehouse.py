@@ -2,24 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.bronze.landing import Bronze
-from courtlake.schemas import MANIFEST, SNAPSHOTS, STORED_TABLES, Table
-from courtlake.silver.loading import copy_tables, create_tables
+from courtlake.schemas import BRONZE_TABLES, STORED_TABLES, Table
+from courtlake.silver.loading import create_tables
 from courtlake.sources.scratch import scratch_folder
 from courtlake.sources.store import TableStore
-from courtlake.sources.tables import DataFolder
 
 
 class Warehouse:
     """The stores at ``root``, which may be any Hadoop-compatible path.
 
-    It is a table source, so every query that reads a data folder reads a warehouse as well.
+    It is a table source, so the checks, reports and models read it like a data folder.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.bronze = Bronze(spark, f"{root}/bronze")
+        self.bronze = TableStore(spark, f"{root}/bronze")
         self.silver = TableStore(spark, f"{root}/silver")
         self.gold = TableStore(spark, f"{root}/gold")
         self.reports = TableStore(spark, f"{root}/reports")
@@ -31,14 +29,15 @@ class Warehouse:
         create_tables(warehouse.silver)
         return warehouse
 
-    def import_folder(self, data_folder: str) -> "Warehouse":
-        """Copy a data folder's stored tables, and adopt its snapshots and manifest in place."""
-        copy_tables(self.silver, DataFolder(self.spark, data_folder))
-        self.bronze.attach_archive(data_folder)
+    def adopt(self, data_folder: str) -> "Warehouse":
+        """Start from a data folder's bronze and stored tables, which stay where they are."""
+        self.bronze.adopt(data_folder, BRONZE_TABLES)
+        self.silver.adopt(data_folder, STORED_TABLES)
         return self
 
     def read(self, table: Table) -> DataFrame:
-        if table in (SNAPSHOTS, MANIFEST):
+        """A table of whichever layer holds it."""
+        if table in BRONZE_TABLES:
             return self.bronze.read(table)
         if table in STORED_TABLES:
             return self.silver.read(table)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from courtlake.bronze.documents import open_documents
 from courtlake.bronze.manifest import latest_record_counts
-from courtlake.bronze.snapshots import SLOT, VERSION
-from courtlake.functions import payloads
+from courtlake.bronze.snapshots import SLOT, VERSION_ORDER
 from courtlake.operators.counting import with_counts
 from courtlake.operators.ranking import latest_per_key
 from courtlake.operators.skew import join_back
@@ -17,12 +16,12 @@ from courtlake.silver.parsing import (
     PLAYER_LOG,
     parse_latest,
     parse_snapshots,
+    parsed_snapshots,
     valid_rows,
 )
 from courtlake.sources.scratch import stage
 
 _COMPARED = sorted(["team_id", "game_date", "minutes", "plus_minus", *COUNTS])
-_ONE_ROW_PER_SNAPSHOT = "nvl(row_no, 0) = 0"
 
 
 def drifted_headers(snapshots: DataFrame) -> DataFrame:
@@ -39,14 +38,14 @@ def drifted_headers(snapshots: DataFrame) -> DataFrame:
             array_size(listed) - array_size(array_remove(listed, name)) AS occurrences,
             array_contains(expected, name) AS is_expected)),
         found -> found.occurrences <> 1 OR NOT found.is_expected)"""
-    latest = snapshots.groupBy(SLOT).agg(F.expr(f"max({VERSION}).file_path AS latest_path"))
+    latest = snapshots.groupBy(SLOT).agg(F.max(F.struct(*VERSION_ORDER)).file_path.alias("latest_path"))
     found = (
         open_documents(snapshots)
         .where("readable")
         .selectExpr(
             "file_path",
             *SLOT,
-            f"array_compact({payloads.headers('document')}) AS listed",
+            "array_compact(document.headers) AS listed",
             f"{per_endpoint(lambda log: [*log.required_headers, *log.unused_headers])} AS expected",
         )
         .selectExpr("file_path", *SLOT, f"inline({drifts})")
@@ -74,7 +73,7 @@ def corrections(snapshots: DataFrame) -> DataFrame:
     revised = join_back(players, revised_days, LEAGUE_DAY, "left_semi")
     parsed = stage(parse_snapshots(revised, [PLAYER_LOG]), "revised-rows")
 
-    versions = parsed.where(f"readable AND {_ONE_ROW_PER_SNAPSHOT}")
+    versions = parsed_snapshots(parsed).where("readable")
     steps = (
         Timeline.of(versions, LEAGUE_DAY, ["landing", "file_path"])
         .look_back(1, lambda order: {"older_path": F.lag("file_path").over(order)})
@@ -107,9 +106,7 @@ def withdrawn_lines(player_games: DataFrame, snapshots: DataFrame) -> DataFrame:
     lineage = ["league_id", "snapshot_date", "endpoint", "file_path", "row_no", "reason"]
     parsed = parse_latest(snapshots, [PLAYER_LOG]).where("status = 'success'")
     parsed = stage(parsed.select(*lineage, *key), "listed-keys")
-    days = parsed.where(_ONE_ROW_PER_SNAPSHOT).selectExpr(
-        "league_id", "snapshot_date AS game_date", "file_path"
-    )
+    days = parsed_snapshots(parsed).select(*LEAGUE_DAY, "file_path")
     return (
         player_games.join(days, LEAGUE_DAY)
         .join(valid_rows(parsed, PLAYER_LOG).select(key), key, "left_anti")

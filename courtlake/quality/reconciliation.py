@@ -102,7 +102,7 @@ def write_reports(store: TableStore, verdicts: DataFrame) -> None:
     reports = verdicts.withColumns(
         {
             "generated_at": timestamp(utc_now()),
-            "bronze": F.struct("bronze_player_rows", "bronze_team_rows"),
+            "bronze": F.expr("(bronze_player_rows AS player_rows, bronze_team_rows AS team_rows)"),
             "silver": F.struct(*COUNTED),
             "checks": F.expr(f"array({checks})"),
         }

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 # Names under which the statistics service delivers its two game logs.
 PLAYER_ENDPOINT = "leaguegamelog_player"
 TEAM_ENDPOINT = "leaguegamelog_team"
+ENDPOINTS = (PLAYER_ENDPOINT, TEAM_ENDPOINT)
 
 # The counting statistics of a box-score line, in table order.
 COUNTS = "points fgm fga fg3m fg3a ftm fta oreb dreb reb ast stl blk tov pf".split()
@@ -173,4 +174,5 @@ RUNS = Table(
     key=["run_id"],
 )
 
+BRONZE_TABLES = (SNAPSHOTS, MANIFEST)
 STORED_TABLES = (PLAYER_GAMES, TEAM_GAMES, GAMES, PLAYERS, TEAMS, REJECTS, RUNS)

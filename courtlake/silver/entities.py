@@ -7,11 +7,10 @@ in id order within a date, and rows in the order of their snapshot.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
 from courtlake.silver.parsing import PLAYER_LOG, TEAM_LOG, valid_rows
 
-DAY_ORDER = ["snapshot_date", "league_id"]
+LOAD_ORDER = ["snapshot_date", "league_id", "row_no"]
 
 # The log that supplies each keyed table.
 SUPPLIED_BY = {
@@ -62,8 +61,9 @@ def pair_games(team_rows: DataFrame) -> DataFrame:
 
 
 def incoming_rows(parsed: DataFrame, table: Table) -> DataFrame:
-    """The winning incoming row for each key of one of the keyed tables."""
+    """The rows to merge into one of the keyed tables, with their place in the ``LOAD_ORDER``."""
     rows = valid_rows(parsed, SUPPLIED_BY[table])
     if table is GAMES:
-        return latest_per_key(pair_games(rows), table.key, DAY_ORDER).select(table.columns)
-    return latest_per_key(rows, table.key, [*DAY_ORDER, "row_no"]).selectExpr(*table.columns)
+        # A snapshot gives a game only once, so its position there decides nothing.
+        rows = pair_games(rows).withColumn("row_no", F.lit(0))
+    return rows.selectExpr(*dict.fromkeys([*table.columns, *LOAD_ORDER]))

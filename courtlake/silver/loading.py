@@ -4,7 +4,6 @@ Any number of league days load as one set. The payloads are parsed once, the tab
 side by side, and a single release makes all of it visible.
 """
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,26 +11,30 @@ from pyspark.sql import functions as F
 
 from courtlake.bronze.documents import HeaderFix
 from courtlake.functions.dates import timestamp
-from courtlake.operators.counting import with_counts, with_new_ids
-from courtlake.operators.merge import replace_groups, upsert
+from courtlake.operators.counting import union_all, with_counts, with_new_ids
+from courtlake.operators.merge import replace_groups, upsert_last
 from courtlake.operators.skew import join_back
 from courtlake.schemas import (
+    GAMES,
     LEAGUE_DAY,
+    PLAYER_ENDPOINT,
     PLAYER_GAMES,
     REJECTS,
     RUNS,
     STORED_TABLES,
+    TEAM_ENDPOINT,
     TEAM_GAMES,
     Table,
 )
 from courtlake.session import run_together
 from courtlake.silver.audit import Attempt, last_successes, successes
-from courtlake.silver.entities import SUPPLIED_BY, incoming_rows, pair_games
+from courtlake.silver.entities import LOAD_ORDER, SUPPLIED_BY, incoming_rows
 from courtlake.silver.migrations import LATEST_VERSION, VERSION_NOTE
-from courtlake.silver.parsing import TEAM_LOG, invalid_rows, parse_latest, valid_rows
+from courtlake.silver.parsing import invalid_rows, parse_latest, parsed_snapshots
 from courtlake.sources.scratch import materialize, temporary_table
 from courtlake.sources.store import Draft, TableStore
-from courtlake.sources.tables import TableReader, cluster_by_day
+
+OUTCOME = ["status", "rows_loaded", "rows_rejected"]
 
 
 def create_tables(silver: TableStore) -> None:
@@ -43,39 +46,27 @@ def create_tables(silver: TableStore) -> None:
             draft.create(table)
 
 
-def copy_tables(
-    silver: TableStore, source: TableReader, tables: Iterable[Table] = STORED_TABLES
-) -> None:
-    """Fill the store with copies of another source's tables, laid out by day for later merges."""
-
-    def copy(table: Table) -> None:
-        draft.replace(table, cluster_by_day(table, source.read(table)))
-
-    with silver.change() as draft:
-        run_together(silver.spark, [partial(copy, table) for table in tables])
-
-
 def load_snapshots(
     silver: TableStore, snapshots: DataFrame, header_fix: HeaderFix | None = None
 ) -> DataFrame:
     """Load the latest snapshots of every league day in ``snapshots``; repeating it is harmless.
 
-    Returns each day's ``status``, ``rows_loaded`` and ``rows_rejected``. A 'missing' or 'failed'
-    day changes nothing but the audit, has null counts and holds up no other day.
+    Returns each day's ``OUTCOME`` and the raw rows of its two logs. A 'missing' or 'failed' day
+    changes nothing but the audit, has null counts and holds up no other day.
     """
     attempt = Attempt()
-    rows = parse_latest(snapshots, keep_text=True, header_fix=header_fix)
+    rows = parse_latest(snapshots, header_fix=header_fix)
 
     def merge(table: Table) -> None:
-        upsert(draft, table, incoming_rows(parsed, table))
+        upsert_last(draft, table, incoming_rows(parsed, table), LOAD_ORDER)
 
     with temporary_table(silver.spark, rows) as parsed, silver.change() as draft:
-        outcomes, *_ = run_together(
+        *_, outcomes = run_together(
             silver.spark,
             [
-                lambda: materialize(_outcomes(parsed)),
-                partial(replace_rejects, draft, parsed, attempt),
                 *[partial(merge, table) for table in SUPPLIED_BY],
+                partial(replace_rejects, draft, parsed, attempt),
+                lambda: materialize(_outcomes(parsed)),
             ],
         )
         draft.append(RUNS, attempt.audit_rows(outcomes))
@@ -117,11 +108,7 @@ def replace_rejects(draft: Draft, parsed: DataFrame, attempt: Attempt) -> DataFr
     rejects = rejects.withColumns(
         {"run_id": attempt.run_id, "rejected_at": timestamp(attempt.started_at)}
     )
-    loaded_days = (
-        parsed.where("status = 'success'")
-        .selectExpr("league_id", "snapshot_date AS game_date")
-        .distinct()
-    )
+    loaded_days = parsed_snapshots(parsed).where("status = 'success'").select(LEAGUE_DAY)
     replace_groups(draft, REJECTS, loaded_days, rejects)
     return rejects
 
@@ -129,20 +116,23 @@ def replace_rejects(draft: Draft, parsed: DataFrame, attempt: Attempt) -> DataFr
 def _outcomes(parsed: DataFrame) -> DataFrame:
     """A day's rows loaded are its valid log rows, its distinct players and teams, and its games."""
     day = ["league_id", "snapshot_date"]
-    is_valid = "row_no IS NOT NULL AND reason IS NULL"
-    member = f"if(endpoint = '{TEAM_LOG.endpoint}', team_id, player_id)"
-    counted = (
-        parsed.withColumn("member", F.expr(f"if({is_valid}, {member}, NULL)"))
-        .groupBy(*day, "status")
-        .agg(
-            F.expr("count(member) + count(DISTINCT endpoint, member) AS rows_and_members"),
-            F.count("reason").alias("rejected"),
-        )
+    member = f"if(reason IS NULL, if(endpoint = '{TEAM_ENDPOINT}', team_id, player_id), NULL)"
+    members = parsed.groupBy(*day, "status", "endpoint", F.expr(member).alias("member")).agg(
+        F.count("row_no").alias("raw"), F.count("reason").alias("rejected")
     )
-    return with_counts(counted, day, games=pair_games(valid_rows(parsed, TEAM_LOG))).selectExpr(
-        "league_id",
-        "snapshot_date AS game_date",
-        "status",
-        "if(status = 'success', rows_and_members + games, NULL) AS rows_loaded",
-        "if(status = 'success', rejected, NULL) AS rows_rejected",
+    tallies = [
+        members.withColumn("loaded", F.expr("if(member IS NULL, 0, raw + 1)")),
+        incoming_rows(parsed, GAMES).selectExpr(*day, "'success' AS status", "1 AS loaded"),
+    ]
+    totals = {
+        "rows_loaded": "sum(loaded)",
+        "rows_rejected": "sum(rejected)",
+        "raw_player_rows": f"sum(raw) FILTER (WHERE endpoint = '{PLAYER_ENDPOINT}')",
+        "raw_team_rows": f"sum(raw) FILTER (WHERE endpoint = '{TEAM_ENDPOINT}')",
+    }
+    is_loaded = F.col("status") == "success"
+    return (
+        union_all(tallies)
+        .groupBy("league_id", F.col("snapshot_date").alias("game_date"), "status")
+        .agg(*[F.when(is_loaded, F.expr(total)).alias(name) for name, total in totals.items()])
     )

@@ -1,14 +1,15 @@
 """Turning raw game logs into typed rows, each either valid or marked with a reason."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import HeaderFix, cell, open_documents, unpack
+from courtlake.bronze.documents import HeaderFix, open_documents, unpack
 from courtlake.bronze.snapshots import latest_documents
 from courtlake.functions import cells
+from courtlake.functions.payloads import let
 from courtlake.operators.evaluation import evaluate_once
 from courtlake.schemas import COUNTS, PLAYER_ENDPOINT, TEAM_ENDPOINT
 
@@ -86,6 +87,10 @@ TEAM_LOG = GameLog(
 
 BOTH_LOGS = (PLAYER_LOG, TEAM_LOG)
 
+MAX_DETAIL_LENGTH = 200
+
+IS_FIRST_OF_SNAPSHOT = "(row_no = 0 OR row_no IS NULL)"
+
 # Text columns that are kept only as flags. A home game reads "A vs. B", an away game "A @ B".
 _FLAGS = {
     "matchup": ("is_home", "if(contains(matchup, 'vs.'), 1, 0)"),
@@ -93,48 +98,37 @@ _FLAGS = {
 }
 
 
-def parse_snapshots(
-    snapshots: DataFrame, logs: Sequence[GameLog] = BOTH_LOGS, *, keep_text: bool = False
-) -> DataFrame:
+def parse_snapshots(snapshots: DataFrame, logs: Sequence[GameLog] = BOTH_LOGS) -> DataFrame:
     """Parse every version of the snapshots of ``logs``. See ``parse_documents`` for the result."""
-    return parse_documents(open_documents(snapshots), logs, keep_text=keep_text)
+    return parse_documents(open_documents(snapshots), logs)
 
 
 def parse_latest(
-    snapshots: DataFrame,
-    logs: Sequence[GameLog] = BOTH_LOGS,
-    *,
-    keep_text: bool = False,
-    header_fix: HeaderFix | None = None,
+    snapshots: DataFrame, logs: Sequence[GameLog] = BOTH_LOGS, header_fix: HeaderFix | None = None
 ) -> DataFrame:
     """Parse what a load takes in: the latest snapshots of the days whose status is 'success'."""
     documents = latest_documents(snapshots).withColumn("readable", F.expr("status = 'success'"))
-    return parse_documents(documents, logs, keep_text=keep_text, header_fix=header_fix)
+    return parse_documents(header_fix.apply(documents) if header_fix else documents, logs)
 
 
-def parse_documents(
-    documents: DataFrame,
-    logs: Sequence[GameLog],
-    *,
-    keep_text: bool = False,
-    header_fix: HeaderFix | None = None,
-) -> DataFrame:
+def parse_documents(documents: DataFrame, logs: Sequence[GameLog]) -> DataFrame:
     """Type and validate the raw rows of opened snapshots, all logs in one pass.
 
-    A row keeps its snapshot's columns, the snapshot's day as ``snapshot_date``. ``reason`` and
-    ``detail`` say why it is invalid and are null if it is not. A snapshot that gives no rows
-    leaves one with a null ``row_no``.
+    A row keeps its snapshot's columns, the snapshot's day as ``snapshot_date``. An invalid row has
+    a ``reason``, a ``detail`` and its ``raw_row``; for a valid one these are null. A snapshot that
+    gives no rows leaves one with a null ``row_no``.
     """
     fields = {field.header: field for log in logs for field in log.fields}
+    headers = list(fields)
     wanted = documents.where(F.col("endpoint").isin([log.endpoint for log in logs]))
-    wanted = wanted.withColumnRenamed("game_date", "snapshot_date")
-    typed = unpack(wanted, fields, keep_text=keep_text, header_fix=header_fix).selectExpr(
-        "*", *[f"{field.form(cell(header))} AS {field.column}" for header, field in fields.items()]
+    rows = unpack(wanted.withColumnRenamed("game_date", "snapshot_date"), headers)
+    typed = _read_cells(rows, list(fields.values()))
+    return evaluate_once(typed, verdict=_verdict(logs, headers)).selectExpr(
+        *[name for name in typed.columns if name not in ("cells", "raw_row", *_FLAGS)],
+        *[f"{flag} AS {name}" for text, (name, flag) in _FLAGS.items() if text in typed.columns],
+        "verdict.*",
+        "if(verdict.reason IS NULL, NULL, raw_row) AS raw_row",
     )
-    faults = " ".join(f"WHEN endpoint = '{log.endpoint}' THEN {_first_fault(log)}" for log in logs)
-    judged = evaluate_once(typed, fault=f"CASE WHEN row_no IS NULL THEN NULL {faults} END")
-    flags = [f"{flag} AS {name}" for text, (name, flag) in _FLAGS.items() if text in typed.columns]
-    return judged.selectExpr("*", "fault.*", *flags).drop("fault", *_FLAGS, *map(cell, fields))
 
 
 def valid_rows(parsed: DataFrame, log: GameLog) -> DataFrame:
@@ -156,6 +150,11 @@ def invalid_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def parsed_snapshots(parsed: DataFrame) -> DataFrame:
+    """One row per parsed snapshot, whether or not it gave rows, with its day as ``game_date``."""
+    return parsed.where(IS_FIRST_OF_SNAPSHOT).withColumn("game_date", F.col("snapshot_date"))
+
+
 def typed_log(snapshots: DataFrame, log: GameLog) -> DataFrame:
     """The valid rows of one log over all snapshot versions, with their file and position."""
     columns = [_FLAGS.get(field.column, (field.column,))[0] for field in log.fields]
@@ -163,22 +162,52 @@ def typed_log(snapshots: DataFrame, log: GameLog) -> DataFrame:
     return rows.select("file_path", "row_no", "league_id", *columns)
 
 
-def _first_fault(log: GameLog) -> str:
-    """SQL for the (reason, detail) of the first check that a row fails."""
-    malformed, missing_key = "'malformed row'", f"'missing {' or '.join(log.key_headers)}'"
-    checks = [(f"{cell(key)} IS NULL", malformed, f"'{key} is absent'") for key in log.key_headers]
-    checks += [
-        (cells.is_blank(cell(key)), missing_key, f"'{key} is null or empty'")
-        for key in log.key_headers
-    ]
+def _read_cells(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add a typed column for each of the ``cells``, which stand in the order of ``fields``.
+
+    The cells of one form are read by one lambda. An expression per column would make a plan that
+    is slow to optimize, and a generated method that is too long for the JVM to compile.
+    """
+    arrays, columns = {}, []
+    for form in dict.fromkeys(field.form for field in fields):
+        name = f"{form.__name__}_values"
+        members = [field for field in fields if field.form is form]
+        texts = ", ".join(f"cells[{fields.index(field)}]" for field in members)
+        arrays[name] = f"transform(array({texts}), cell -> {form('cell')})"
+        columns += [f"{name}[{place}] AS {field.column}" for place, field in enumerate(members)]
+    return evaluate_once(rows, **arrays).selectExpr(*rows.columns, *columns)
+
+
+def _verdict(logs: Sequence[GameLog], headers: Sequence[str]) -> str:
+    """SQL for the ``reason`` and ``detail`` of the first check that a typed row fails."""
+    per_log = []
+    for log in logs:
+        cases = [
+            f"""WHEN {failed} THEN
+                ({reason} AS reason, '{header}' AS header, {headers.index(header)} AS position)"""
+            for header, failed, reason in _checks(log, headers)
+        ]
+        per_log.append(f"WHEN endpoint = '{log.endpoint}' THEN CASE {' '.join(cases)} END")
+    detail = "fault.header || nvl(' cannot be ' || cells[fault.position], ' is absent')"
+    return let(
+        "fault",
+        f"CASE WHEN row_no IS NULL THEN NULL {' '.join(per_log)} END",
+        f"(fault.reason AS reason, left({detail}, {MAX_DETAIL_LENGTH}) AS detail)",
+    )
+
+
+def _checks(log: GameLog, headers: Sequence[str]) -> Iterator[tuple[str, str, str]]:
+    """The log's checks in order: the header looked at, and SQL for the failure and its reason."""
+    cell = {header: f"cells[{position}]" for position, header in enumerate(headers)}
+    malformed = "'malformed row'"
+    for key in log.key_headers:
+        yield key, f"{cell[key]} IS NULL", malformed
+    for key in log.key_headers:
+        yield key, cells.is_blank(cell[key]), f"'missing {' or '.join(log.key_headers)}'"
     if not log.allows_negative_points:
-        checks.append(("points < 0", "'negative points: ' || points", "'PTS is below zero'"))
+        yield "PTS", "points < 0", "'negative points: ' || points"
     for field in log.fields:
-        raw = cell(field.header)
         unread = f"{field.column} IS NULL"
         if field.nullable:
-            unread += f" AND ({cells.means_null(field.form, raw)}) IS NOT TRUE"
-        found = f"nvl('cannot be ' || to_json({raw}), 'is absent')"
-        checks.append((unread, malformed, f"left('{field.header} ' || {found}, 200)"))
-    cases = [f"WHEN {failed} THEN ({why} AS reason, {what} AS detail)" for failed, why, what in checks]
-    return f"CASE {' '.join(cases)} END"
+            unread += f" AND ({cells.means_null(field.form, cell[field.header])}) IS NOT TRUE"
+        yield field.header, unread, malformed

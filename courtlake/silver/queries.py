@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.operators.evaluation import spread
-from courtlake.operators.merge import upsert
+from courtlake.operators.merge import merged
 from courtlake.schemas import (
     GAMES,
     LEAGUE_DAY,
@@ -18,9 +18,9 @@ from courtlake.schemas import (
 )
 from courtlake.silver import entities, loading, parsing
 from courtlake.silver.audit import Attempt
-from courtlake.sources.scratch import stage
+from courtlake.sources.scratch import materialize, stage
 from courtlake.sources.store import TableStore
-from courtlake.sources.tables import Source, open_source, read_table
+from courtlake.sources.tables import Source, read_table, read_tables
 
 
 def parse_player_log(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,7 +36,7 @@ def parse_team_log(spark: SparkSession, source: Source) -> DataFrame:
 def quarantine_raw_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Every invalid raw row of all snapshots with its reason, so that none is dropped silently."""
     snapshots = spread(read_table(spark, source, SNAPSHOTS))
-    return parsing.invalid_rows(parsing.parse_snapshots(snapshots, keep_text=True))
+    return parsing.invalid_rows(parsing.parse_snapshots(snapshots))
 
 
 def derive_games(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,47 +45,48 @@ def derive_games(spark: SparkSession, source: Source) -> DataFrame:
     return entities.pair_games(parsing.valid_rows(parsed, parsing.TEAM_LOG))
 
 
-def load_silver(spark: SparkSession, source: Source) -> DataFrame:
+def load_silver(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load all league days into a copy of the stored tables; one outcome per day."""
-    silver = _copy_of(spark, source, *STORED_TABLES)
-    return loading.load_snapshots(silver, read_table(spark, source, SNAPSHOTS))
+    silver = TableStore.scratch(spark, "silver").adopt(data_folder, STORED_TABLES)
+    outcomes = loading.load_snapshots(silver, read_table(spark, data_folder, SNAPSHOTS))
+    return outcomes.select(*LEAGUE_DAY, *loading.OUTCOME)
 
 
-def upsert_player_games(spark: SparkSession, source: Source) -> DataFrame:
+def upsert_player_games(spark: SparkSession, data_folder: str) -> DataFrame:
     """The player-game table after new and corrected lines are merged by game and player."""
-    return _merged(spark, source, PLAYER_GAMES)
+    return _merge_into_copy(spark, data_folder, PLAYER_GAMES)
 
 
-def upsert_team_games(spark: SparkSession, source: Source) -> DataFrame:
+def upsert_team_games(spark: SparkSession, data_folder: str) -> DataFrame:
     """The team-game table after new and corrected lines are merged by game and team."""
-    return _merged(spark, source, TEAM_GAMES)
+    return _merge_into_copy(spark, data_folder, TEAM_GAMES)
 
 
-def upsert_games(spark: SparkSession, source: Source) -> DataFrame:
+def upsert_games(spark: SparkSession, data_folder: str) -> DataFrame:
     """The game table after the newly paired games are merged."""
-    return _merged(spark, source, GAMES)
+    return _merge_into_copy(spark, data_folder, GAMES)
 
 
-def upsert_players(spark: SparkSession, source: Source) -> DataFrame:
+def upsert_players(spark: SparkSession, data_folder: str) -> DataFrame:
     """The player dimension after a merge in which the last loaded name and team win."""
-    return _merged(spark, source, PLAYERS)
+    return _merge_into_copy(spark, data_folder, PLAYERS)
 
 
-def upsert_teams(spark: SparkSession, source: Source) -> DataFrame:
+def upsert_teams(spark: SparkSession, data_folder: str) -> DataFrame:
     """The team dimension after a merge in which the last loaded abbreviation and name win."""
-    return _merged(spark, source, TEAMS)
+    return _merge_into_copy(spark, data_folder, TEAMS)
 
 
-def replace_quarantine(spark: SparkSession, source: Source) -> DataFrame:
+def replace_quarantine(spark: SparkSession, data_folder: str) -> DataFrame:
     """The quarantine after every loadable day's rejects are replaced, each 'kept' or 'new'.
 
     ``origin_id`` is a kept row's id, or the snapshot and position that a new row came from.
     """
-    silver = _copy_of(spark, source, REJECTS)
-    parsed = parsing.parse_latest(read_table(spark, source, SNAPSHOTS), keep_text=True)
-    rejects_and_days = stage(parsed.where("reason IS NOT NULL OR nvl(row_no, 0) = 0"), "rejects")
+    silver = TableStore.scratch(spark, "silver").adopt(data_folder, [REJECTS])
+    parsed = parsing.parse_latest(read_table(spark, data_folder, SNAPSHOTS))
+    needed = stage(parsed.where(f"reason IS NOT NULL OR {parsing.IS_FIRST_OF_SNAPSHOT}"), "rejects")
     with silver.change() as draft:
-        added = loading.replace_rejects(draft, rejects_and_days, Attempt())
+        added = loading.replace_rejects(draft, needed, Attempt())
     positions = added.selectExpr("reject_id", "concat(file_path, '#', row_no) AS position")
     return (
         silver.read(REJECTS)
@@ -100,15 +101,12 @@ def replace_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _copy_of(spark: SparkSession, source: Source, *tables: Table) -> TableStore:
+def _merge_into_copy(spark: SparkSession, data_folder: str, table: Table) -> DataFrame:
+    """Write the whole table anew with the snapshots merged in, and read it back."""
+    snapshots, stored = read_tables(spark, data_folder, SNAPSHOTS, table)
+    parsed = parsing.parse_latest(snapshots, [entities.SUPPLIED_BY[table]])
+    incoming = materialize(entities.incoming_rows(parsed, table))
     silver = TableStore.scratch(spark, "silver")
-    loading.copy_tables(silver, open_source(spark, source), tables)
-    return silver
-
-
-def _merged(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    silver = _copy_of(spark, source, table)
-    parsed = parsing.parse_latest(read_table(spark, source, SNAPSHOTS), [entities.SUPPLIED_BY[table]])
     with silver.change() as draft:
-        upsert(draft, table, entities.incoming_rows(parsed, table))
+        draft.replace(table, merged(stored, incoming, table.key, entities.LOAD_ORDER))
     return silver.read(table)

@@ -51,13 +51,3 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
     finally:
         system, made_here = files.locate(spark, folder)
         system.delete(made_here, True)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -16,11 +16,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.functions.dates import outside_days, utc_now
+from courtlake.functions.dates import on_days, outside_days, utc_now
 from courtlake.schemas import Table
 from courtlake.sources import files
 from courtlake.sources.scratch import scratch_folder
-from courtlake.sources.tables import cluster_by_day, empty_table, scan, write_folder
+from courtlake.sources.tables import DataFolder, cluster_by_day, empty_table, scan, write_folder
 
 
 class ConcurrentChange(RuntimeError):
@@ -33,15 +33,20 @@ class LayoutMismatch(RuntimeError):
 
 @dataclass
 class Part:
-    """One written folder: the days it holds, if known, and those rewritten elsewhere since."""
+    """One folder of a table: the days it holds, if known, and those rewritten elsewhere since.
+
+    An ``adopted`` part is a data folder outside the store.
+    """
 
     folder: str
     days: list[str] | None = None
     superseded: list[str] = field(default_factory=list)
+    adopted: bool = False
 
-    def supersede(self, days: list[str]) -> None:
-        held = set(days) if self.days is None else set(days) & set(self.days)
-        self.superseded = sorted(held.union(self.superseded))
+    def live_among(self, days: Collection[date]) -> set[str]:
+        """Those of ``days`` for which this part may hold current rows."""
+        asked = {day.isoformat() for day in days}.difference(self.superseded)
+        return asked if self.days is None else asked.intersection(self.days)
 
 
 @dataclass
@@ -52,19 +57,16 @@ class Release:
     root: str
     layouts: dict[str, str] = field(default_factory=dict)
     parts: dict[str, list[Part]] = field(default_factory=dict)
-    notes: dict[str, int | str] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; a table that was never written is empty."""
-        base = f"{self.root}/{table.name}"
-        paths = defaultdict(list)
-        for part in self._parts_of(table):
-            paths[tuple(part.superseded)].append(f"{base}/{part.folder}")
-        pieces = []
-        for superseded, folders in paths.items():
-            rows = scan(self.spark, table, folders, basePath=base)
-            pieces.append(rows.where(outside_days(table.day, superseded)) if superseded else rows)
-        return reduce(DataFrame.union, pieces) if pieces else empty_table(self.spark, table)
+        return self._scan(table, self._parts_of(table))
+
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The rows of some days. Folders that hold only other days are not even listed."""
+        parts = [part for part in self._parts_of(table) if part.live_among(days)]
+        return self._scan(table, parts).where(on_days(table.day, days))
 
     def is_written(self, table: Table) -> bool:
         return bool(self._parts_of(table))
@@ -74,6 +76,18 @@ class Release:
             raise LayoutMismatch(f"{table.name} is stored as ({self.layouts[table.name]})")
         return self.parts.get(table.name, [])
 
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+        base = f"{self.root}/{table.name}"
+        scans, written = [], defaultdict(list)
+        for part in parts:
+            if part.adopted:
+                scans.append((DataFolder(self.spark, part.folder).read(table), part.superseded))
+            else:
+                written[tuple(part.superseded)].append(f"{base}/{part.folder}")
+        scans += [(scan(self.spark, table, base, paths), old) for old, paths in written.items()]
+        live = [rows.where(outside_days(table.day, old)) if old else rows for rows, old in scans]
+        return reduce(DataFrame.union, live) if live else empty_table(self.spark, table)
+
 
 class Draft(Release):
     """The next release. It reads its own writes, which nobody else sees until it is published."""
@@ -82,6 +96,12 @@ class Draft(Release):
         """Declare an empty table, unless it exists."""
         self.layouts.setdefault(table.name, table.ddl)
 
+    def adopt(self, table: Table, data_folder: str) -> None:
+        """Start a table as a copy of a data folder's. Rows are only copied when they change."""
+        if self.is_written(table):
+            raise FileExistsError(f"{self.root} already holds rows of {table.name}")
+        self._record(table, [Part(files.qualified(self.spark, data_folder), adopted=True)])
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in this layout."""
         self._record(table, [self._write(table, rows)])
@@ -98,12 +118,13 @@ class Draft(Release):
         new = self._write(table, cluster_by_day(table, rows))
         new.days = sorted(day.isoformat() for day in days)
         for part in earlier:
-            part.supersede(new.days)
+            part.superseded = sorted([*part.superseded, *part.live_among(days)])
         self._record(table, [*(part for part in earlier if part.superseded != part.days), new])
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many changes have spread over several folders into one."""
-        if len(self._parts_of(table)) > 1:
+        """Rewrite a table into one folder of the store's own, unless it is one already."""
+        parts = self._parts_of(table)
+        if len(parts) > 1 or any(part.adopted for part in parts):
             self.replace(table, cluster_by_day(table, self.read(table)))
 
     def _write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> Part:
@@ -135,6 +156,13 @@ class TableStore:
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
 
+    def adopt(self, data_folder: str, tables: Collection[Table]) -> "TableStore":
+        """Start ``tables`` as copies of a data folder's, which must not change from then on."""
+        with self.change() as draft:
+            for table in tables:
+                draft.adopt(table, data_folder)
+        return self
+
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """Publish what the block writes, unless it raises."""

@@ -5,7 +5,9 @@ from os import PathLike, fspath
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from courtlake.operators.evaluation import is_small_scan
 from courtlake.schemas import Table
 from courtlake.sources import files
 
@@ -64,30 +66,33 @@ def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[Dat
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows in the table's layout, in a form that the optimizer prunes away."""
-    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def scan(spark: SparkSession, table: Table, paths: list[str], **options: str) -> DataFrame:
-    """Read files in the table's format; its folder columns come from the folder names."""
+def scan(spark: SparkSession, table: Table, base: str, paths: list[str]) -> DataFrame:
+    """Read folders below ``base`` in the table's format, with folder columns from their names."""
     reader = spark.read.format(table.format).schema(table.ddl)
-    rows = reader.options(**_FORMAT_OPTIONS[table.format], **options).load(paths)
+    reader = reader.options(**_FORMAT_OPTIONS[table.format])
+    if not table.folders:
+        return reader.load(paths)
+    rows = reader.option("basePath", base).load(paths).select(table.columns)
     # Spark names the folder of an empty text as if the value were null.
-    texts = [name for name in table.folders if table.types[name] == "string"]
-    return rows.selectExpr(*[f"nvl({c}, '') AS {c}" if c in texts else c for c in table.columns])
+    return rows.fillna("", list(table.folders))
 
 
 def read_folder(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """What ``write_folder`` wrote at ``path``; an absent path reads as an empty table."""
-    return scan(spark, table, [path]) if files.exists(spark, path) else empty_table(spark, table)
+    if not files.exists(spark, path):
+        return empty_table(spark, table)
+    return scan(spark, table, path, [path])
 
 
 def write_folder(table: Table, rows: DataFrame, path: str) -> None:
     """Write rows to a new path. An existing path is refused, never overwritten."""
-    rows = rows.selectExpr(*[f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()])
+    rows = rows.to(StructType.fromDDL(table.ddl))
     if table.folders:
-        rows = rows.hint("rebalance", *table.folders)
-        rows = rows.sortWithinPartitions(*table.folders, *table.key)
+        rows = _cluster_by_folder(table, rows)
     writer = rows.write.format(table.format).options(**_FORMAT_OPTIONS[table.format])
     writer.save(path, mode="errorifexists", partitionBy=list(table.folders) or None)
 
@@ -97,3 +102,13 @@ def cluster_by_day(table: Table, rows: DataFrame) -> DataFrame:
     if table.day is None:
         return rows
     return rows.hint("rebalance", table.day).sortWithinPartitions(table.day)
+
+
+def _cluster_by_folder(table: Table, scanned: DataFrame) -> DataFrame:
+    """Give each folder few files, sorted by key, while a large folder still has many writers."""
+    order = [*table.folders, *table.key]
+    if is_small_scan(scanned):
+        # Creating the files is then the main cost, and rebalancing by size would leave one writer.
+        cores = scanned.sparkSession.sparkContext.defaultParallelism
+        return scanned.repartitionByRange(cores, *order).sortWithinPartitions(*order)
+    return scanned.hint("rebalance", *table.folders).sortWithinPartitions(*order)

@@ -9,10 +9,8 @@ from courtlake.bronze.landing import land_responses
 from courtlake.functions.dates import on_days
 from courtlake.operators.evaluation import spread
 from courtlake.operators.merge import distinct_days, upsert_if_newer
-from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import PLAYER_ENDPOINT, PLAYER_GAMES, Table
 from courtlake.session import run_together
-from courtlake.silver.entities import DAY_ORDER
 from courtlake.silver.parsing import PLAYER_LOG, invalid_rows, parse_snapshots, valid_rows
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import Draft
@@ -20,7 +18,7 @@ from courtlake.sources.tables import cluster_by_day
 from courtlake.streaming.sink import StreamJob
 
 _TALLIES = ["responses", "landed", "refused", "byte_count", "record_count"]
-_VERSION_ORDER = [*DAY_ORDER, "file_path", "row_no"]
+_VERSION_ORDER = ["snapshot_date", "league_id", "file_path", "row_no"]
 
 SEEN_RESPONSES = Table(
     "seen_response", {"response_id": "bigint", "fetch_date": "date"}, day="fetch_date"
@@ -96,12 +94,12 @@ def player_games_job(snapshots: DataFrame) -> StreamJob:
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        parsed = materialize(parse_snapshots(spread(batch), [PLAYER_LOG], keep_text=True))
-        winners = latest_per_key(valid_rows(parsed, PLAYER_LOG), PLAYER_GAMES.key, _VERSION_ORDER)
+        parsed = materialize(parse_snapshots(spread(batch), [PLAYER_LOG]))
+        lines = valid_rows(parsed, PLAYER_LOG)
         run_together(
             draft.spark,
             [
-                partial(upsert_if_newer, draft, LIVE_PLAYER_GAMES, winners, _VERSION_ORDER),
+                partial(upsert_if_newer, draft, LIVE_PLAYER_GAMES, lines, _VERSION_ORDER),
                 partial(draft.append, LIVE_REJECTS, invalid_rows(parsed)),
             ],
         )
