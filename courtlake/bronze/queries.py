@@ -29,6 +29,11 @@ def ingest_season_responses(spark: SparkSession, source: Source) -> DataFrame:
     return landing.snapshots
 
 
+def season_landing_verdicts(spark: SparkSession, source: Source) -> DataFrame:
+    """A dry run of the season split: which league seasons would be refused, and for which dates."""
+    return seasons.judge_seasons(read_table(spark, source, RESPONSES))
+
+
 def season_date_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The dates that keep a league's player and team season responses from being landed."""
     return seasons.date_mismatches(read_table(spark, source, RESPONSES))
@@ -59,9 +64,14 @@ def unpack_snapshot_rows(
     return snapshots.raw_rows(exported)
 
 
+def unreadable_snapshots(spark: SparkSession, source: Source) -> DataFrame:
+    """The snapshots that are cut off or hold no game log, and so need fetching again."""
+    return snapshots.unreadable(spread(read_table(spark, source, SNAPSHOTS)))
+
+
 def latest_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """The snapshot that a load would use for every league day and endpoint."""
-    return snapshots.describe_latest(read_table(spark, source, SNAPSHOTS))
+    return snapshots.describe_latest(spread(read_table(spark, source, SNAPSHOTS)))
 
 
 def latest_manifest_evidence(spark: SparkSession, source: Source) -> DataFrame:

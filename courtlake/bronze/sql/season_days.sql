@@ -1,14 +1,7 @@
--- Raw rows per date of the latest whole-season responses, where both endpoints are readable.
-WITH latest AS (
-    SELECT * FROM $opened_responses WHERE game_date IS NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY league_id, season, endpoint ORDER BY fetched_at DESC, response_id DESC) = 1
-), paired AS (
-    SELECT response_id FROM latest WHERE readable
-    QUALIFY count(*) OVER (PARTITION BY league_id, season) = 2
-), days AS (
+-- Raw rows per date of the paired whole-season responses.
+WITH days AS (
     SELECT league_id, season, endpoint, row_date AS game_date, response_id, count(*) AS record_count
-    FROM $response_rows JOIN paired USING (response_id)
+    FROM $response_rows SEMI JOIN $paired_season_responses USING (response_id)
     WHERE row_date IS NOT NULL
     GROUP BY league_id, season, endpoint, row_date, response_id
 )

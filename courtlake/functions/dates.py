@@ -38,6 +38,11 @@ def on_days(column: str, days: Iterable[date | str]) -> Column:
     return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 
+def on_day_or_any(column: str, day: date | str | None) -> Column:
+    """Whether a date column is ``day`` or, if none is given, any date at all."""
+    return F.isnotnull(column) if day is None else on_days(column, [day])
+
+
 def outside_days(column: str, days: Iterable[date | str]) -> Column:
     """The opposite of ``on_days``; an undated row is outside every day."""
     return F.isnull(column) | ~on_days(column, days)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from courtlake.gold import marts
 from courtlake.gold.marts import COMPLETENESS, FORM_STATS, PLAYER_FORM, SCHEDULE_CONTEXT
-from courtlake.operators.merge import upsert
-from courtlake.operators.skew import join_back
+from courtlake.operators.merge import merged, upsert_last
+from courtlake.operators.skew import salted_join
 from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
 from courtlake.session import run_together
 from courtlake.sources.scratch import materialize
@@ -66,15 +66,15 @@ def affected_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .groupBy("player_id")
         .agg(F.min("game_date").alias("refresh_from"))
     )
-    merged = stored.join(incoming, key, "left_anti").unionByName(incoming)
-    histories = materialize(join_back(merged, starts, ["player_id"], "inner"))
-    form = marts.with_player_form(histories)
-    return form.where("game_date >= refresh_from").select(PLAYER_FORM.columns)
+    touched = marts.player_history(stored).only_keys_in(starts)
+    arriving = salted_join(incoming, starts, ["player_id"], touched.hot)
+    history = marts.player_history(materialize(merged(touched.rows, arriving, key)))
+    return marts.with_form(history).where("game_date >= refresh_from").select(PLAYER_FORM.columns)
 
 
 def refresh_form(gold: TableStore, stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge the ``affected_form`` rows into the written form mart, and return them."""
     refreshed = materialize(affected_form(stored, incoming))
     with gold.change() as draft:
-        upsert(draft, PLAYER_FORM, refreshed)
+        upsert_last(draft, PLAYER_FORM, refreshed)
     return refreshed

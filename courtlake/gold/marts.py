@@ -62,25 +62,31 @@ def rest(order: WindowSpec) -> dict[str, Column]:
     return {"days_rest": F.datediff("game_date", F.lag("game_date").over(order))}
 
 
-def with_player_form(player_games: DataFrame, means: Mapping[str, str] = FORM_MEANS) -> DataFrame:
-    """Add to each player row the player's form entering that game, across teams and leagues."""
-    history = Timeline.of(player_games, ["player_id"], GAME_ORDER)
-    return history.look_back(FORM_GAMES, lambda order: prior_form(order, means)).rows
+def player_history(player_games: DataFrame) -> Timeline:
+    """Each player's rows by date and game, across teams and leagues."""
+    return Timeline.of(player_games, ["player_id"], GAME_ORDER, FORM_GAMES)
+
+
+def team_history(team_games: DataFrame) -> Timeline:
+    """Each team's rows by date and game, across leagues."""
+    return Timeline.of(team_games, ["team_id"], GAME_ORDER, FORM_GAMES)
+
+
+def with_form(history: Timeline, means: Mapping[str, str] = FORM_MEANS) -> DataFrame:
+    """The rows of a history, each with the ``prior_form`` entering its game."""
+    return history.look_back(lambda order: prior_form(order, means)).rows
 
 
 def player_form(player_games: DataFrame) -> DataFrame:
     """The form mart: points, minutes, rebounds and assists over the ten games before each game."""
-    return with_player_form(player_games).select(PLAYER_FORM.columns)
+    return with_form(player_history(player_games)).select(PLAYER_FORM.columns)
 
 
 def schedule_context(team_games: DataFrame) -> DataFrame:
     """Each team's days of rest entering each game, and whether it is a back-to-back."""
-    return (
-        Timeline.of(team_games, ["team_id"], GAME_ORDER)
-        .look_back(1, rest)
-        .rows.withColumn("is_back_to_back", F.expr("if(days_rest = 1, 1, 0)"))
-        .select(SCHEDULE_CONTEXT.columns)
-    )
+    rested = team_history(team_games).look_back(rest).rows
+    flagged = rested.withColumn("is_back_to_back", F.expr("if(days_rest = 1, 1, 0)"))
+    return flagged.select(SCHEDULE_CONTEXT.columns)
 
 
 def completeness(games: DataFrame, team_games: DataFrame) -> DataFrame:

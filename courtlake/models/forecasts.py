@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions.dates import strict_date
-from courtlake.gold.marts import schedule_context
+from courtlake.gold.marts import player_history, prior_form, rest, schedule_context, team_history
 from courtlake.operators.calendar import join_last_before
-from courtlake.operators.timeline import Timeline
-from courtlake.reports.previews import form_at_day_end
+from courtlake.reports.previews import form_after
 from courtlake.schemas import GAME_ORDER, TEAM_GAMES, Table
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import TableStore, new_write_id
@@ -108,14 +107,15 @@ def _game_examples(games: DataFrame, team_games: DataFrame) -> DataFrame:
         "win - 0.5D AS surplus",
     )
     history = (
-        Timeline.of(materialize(results), ["team_id"], GAME_ORDER)
-        .numbered("played")
-        .running_sum("margin_sum", F.zeroifnull("margin"))
-        .running_sum("surplus_sum", F.zeroifnull("surplus"))
+        team_history(materialize(results))
+        .look_back(lambda order: {"recent_margin": form_after(order, "margin")})
+        .running_sum(
+            played=F.lit(1), margin_sum=F.zeroifnull("margin"), surplus_sum=F.zeroifnull("surplus")
+        )
     )
-    standing = form_at_day_end(history, {"recent_margin": "margin"}).selectExpr(
+    standing = history.rows.selectExpr(
         "team_id",
-        "game_date",
+        *GAME_ORDER,
         "game_date AS last_played",
         "recent_margin",
         f"margin_sum / (played + {SHRINKAGE_GAMES}) AS season_margin",
@@ -136,7 +136,7 @@ def _game_examples(games: DataFrame, team_games: DataFrame) -> DataFrame:
         "rest_edge": "least(datediff(game_date, last_played), 4)",
     }
     return (
-        join_last_before(sides, standing, ["team_id"], "game_date", history.hot)
+        join_last_before(sides, standing, ["team_id"], history.hot)
         .groupBy(game)
         .agg(*[F.expr(f"sum(sign * {figure}) AS {name}") for name, figure in edges.items()])
         .selectExpr(*game, f"array(double(is_neutral), {', '.join(edges)}) AS inputs")
@@ -144,31 +144,38 @@ def _game_examples(games: DataFrame, team_games: DataFrame) -> DataFrame:
 
 
 def _player_examples(player_games: DataFrame, team_games: DataFrame) -> DataFrame:
-    history = (
-        Timeline.of(player_games, ["player_id"], GAME_ORDER)
-        .running_sum("scored_games", F.expr("int(points IS NOT NULL)"))
-        .running_sum("total_points", F.zeroifnull("points"))
-    )
     means = {"baseline_points": "points", "recent_minutes": "minutes"}
-    standing = form_at_day_end(history, means).select(
-        "player_id", "game_date", *means, "scored_games", "total_points"
+    # What is known before a player's first game of a date also stands for their further games.
+    that_morning = """if(days_rest <=> 0, NULL, struct(
+        game_date, baseline_points, recent_minutes,
+        scored_games - int(points IS NOT NULL) AS scored_games,
+        total_points - nvl(points, 0) AS total_points))"""
+    lines = (
+        player_history(player_games)
+        .look_back(lambda order: prior_form(order, means) | rest(order))
+        .running_sum(
+            scored_games=F.expr("int(points IS NOT NULL)"), total_points=F.zeroifnull("points")
+        )
+        .running_max(known=F.expr(that_morning))
+        .rows.drop("days_rest")
     )
     schedule = schedule_context(team_games).select(*TEAM_GAMES.key, "is_home", "days_rest")
-    lines = player_games.selectExpr("player_id", *TEAM_GAMES.key, "game_date", "points AS label")
-    level = "nvl(total_points / (scored_games + 1), 0)"
+    level = "known.total_points / (known.scored_games + 1)"
     inputs = [
         level,
-        "1 / (nvl(scored_games, 0) + 1)",
-        f"nvl(baseline_points, {level})",
-        "nvl(nanvl(recent_minutes, NULL), 0)",
+        "1 / (known.scored_games + 1)",
+        f"nvl(known.baseline_points, {level})",
+        "nvl(nanvl(known.recent_minutes, NULL), 0)",
         f"{level} * nvl(is_home - 0.5D, 0)",
         f"{level} * int(days_rest <=> 1)",
         "least(days_rest, 3)",
     ]
-    return (
-        join_last_before(lines, standing, ["player_id"], "game_date", history.hot)
-        .join(schedule, TEAM_GAMES.key, "left")
-        .selectExpr(*lines.columns, "baseline_points", f"array({', '.join(inputs)}) AS inputs")
+    return lines.join(schedule, TEAM_GAMES.key, "left").selectExpr(
+        "player_id",
+        *GAME_ORDER,
+        "points AS label",
+        "known.baseline_points",
+        f"array({', '.join(inputs)}) AS inputs",
     )
 
 

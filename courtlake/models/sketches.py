@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtlake.functions.dates import each_day
+
 BENCHMARK_STATS = ["points", "minutes", "reb", "ast"]
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+TRAILING_DAYS = 28
 
-# A sketch of 2^14 hashes is exact up to that many players and has a 0.8% standard error beyond.
-SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A theta sketch of 2^14 hashes is exact up to that many players, and beyond has a 0.8% error.
+THETA_BITS = 14
+# A KLL sketch of this size misplaces a quantile by less than 0.1% of the values.
+KLL_SIZE = 4096
 
 
 def active_players(player_games: DataFrame) -> DataFrame:
@@ -18,42 +21,51 @@ def active_players(player_games: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes it has seen, so the estimates do not depend on how
     the rows were partitioned or in which order sketches were merged.
     """
-    days = player_games.groupBy("game_date").agg(
+    days = player_games.groupBy(F.col("game_date").alias("played_on")).agg(
         F.count("*").alias("player_rows"),
-        F.theta_sketch_agg("player_id", SKETCH_BITS).alias("players"),
+        F.theta_sketch_agg("player_id", THETA_BITS).alias("players"),
+    )
+    union = f"theta_union_agg(players, {THETA_BITS})"
+    own_day = "FILTER (WHERE played_on = game_date)"
+    trailing = (
+        days.withColumn("game_date", each_day("played_on", F.col("played_on") + (TRAILING_DAYS - 1)))
+        .groupBy("game_date")
+        .agg(
+            F.expr(f"sum(player_rows) {own_day} AS player_rows"),
+            F.expr(f"{union} {own_day} AS players"),
+            F.expr(f"theta_sketch_estimate({union}) AS players_28d"),
+        )
+        .where("player_rows IS NOT NULL")
     )
-    # The window runs over one fixed-size sketch per calendar date.
-    calendar = Window.orderBy(F.unix_date("game_date"))
-    spans = {"players_day": 0, "players_28d": -27, "players_to_date": Window.unboundedPreceding}
-    merged = F.theta_union_agg("players", SKETCH_BITS)
-    return days.select(
+    # This window sees one sketch of fixed size per calendar date.
+    so_far = Window.orderBy("game_date").rowsBetween(Window.unboundedPreceding, 0)
+    return trailing.select(
         "game_date",
         "player_rows",
-        *[
-            F.theta_sketch_estimate(merged.over(calendar.rangeBetween(start, 0))).alias(name)
-            for name, start in spans.items()
-        ],
+        F.theta_sketch_estimate("players").alias("players_day"),
+        "players_28d",
+        F.theta_sketch_estimate(F.expr(union).over(so_far)).alias("players_to_date"),
     )
 
 
 def stat_quantiles(player_games: DataFrame) -> DataFrame:
     """The typical, good and exceptional value of each stat, per month and over 'all' months."""
-    shares = ", ".join(map(str, QUANTILES.values()))
-    summaries = [
-        F.expr(f"""(count({stat}) AS value_count,
-            approx_percentile(double({stat}), array({shares}), {QUANTILE_ACCURACY}) AS at) AS {stat}""")
+    sketches = [
+        F.expr(f"kll_sketch_agg_double(double({stat}), {KLL_SIZE}) AS {stat}")
         for stat in BENCHMARK_STATS
     ]
+    quantiles = [
+        f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}"
+        for name, share in QUANTILES.items()
+    ]
     return (
-        player_games.withColumn("month", F.trunc("game_date", "month"))
-        .rollup("month")
-        .agg(*summaries)
-        .unpivot("month", BENCHMARK_STATS, "stat", "summary")
-        .where("summary.value_count > 0")
-        .selectExpr(
-            "stat",
-            "nvl(date_format(month, 'yyyy-MM'), 'all') AS period",
-            "summary.value_count",
-            *[f"summary.at[{position}] AS {name}" for position, name in enumerate(QUANTILES)],
-        )
+        player_games.groupBy(F.trunc("game_date", "month").alias("month"))
+        .agg(*sketches)
+        .unpivot("month", BENCHMARK_STATS, "stat", "sketch")
+        .withColumn("period", F.expr("explode(array(date_format(month, 'yyyy-MM'), 'all'))"))
+        .groupBy("stat", "period")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {KLL_SIZE}) AS sketch"))
+        .withColumn("value_count", F.expr("kll_sketch_get_n_double(sketch)"))
+        .where("value_count > 0")
+        .selectExpr("stat", "period", "value_count", *quantiles)
     )

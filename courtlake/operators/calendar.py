@@ -5,58 +5,60 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlake.operators.skew import HotKeys, find_hot_keys, join_back
+from courtlake.operators.skew import HotKeys, find_hot_keys, salted_join
+from courtlake.schemas import GAME_ORDER
+
+_START = Window.unboundedPreceding
 
 
 def sum_earlier_days(
-    rows: DataFrame, keys: Sequence[str], day: str, sums: Mapping[str, tuple[Column, int | None]]
+    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, tuple[Column, int | None]]
 ) -> DataFrame:
     """Add, for each ``name: (value, days)``, the key's sum over the 1 to ``days`` dates before.
 
     With None for ``days`` the sum reaches back to the start. It is 0 where there is nothing to
     add. Hot keys are first reduced to one row per date, so no window sees more than a calendar.
     """
-    by_date = Window.partitionBy(*keys).orderBy(F.unix_date(day))
+    by_date = Window.partitionBy(*keys).orderBy(F.unix_date("game_date"))
     values = rows.withColumns({name: value for name, (value, _) in sums.items()})
     earlier = {
-        name: F.sum(name).over(by_date.rangeBetween(-days if days else Window.unboundedPreceding, -1))
+        name: F.sum(name).over(by_date.rangeBetween(-days if days else _START, -1))
         for name, (_, days) in sums.items()
     }
 
     def summed(frame: DataFrame) -> DataFrame:
         return frame.withColumns(earlier).withColumns({name: F.zeroifnull(name) for name in sums})
 
-    hot = find_hot_keys(rows, keys, [day])
+    hot = find_hot_keys(rows, keys, GAME_ORDER)
     if not hot:
         return summed(values)
-    daily = values.where(hot.is_hot).groupBy(*keys, day).agg(*[F.sum(n).alias(n) for n in sums])
-    hot_rows = join_back(rows.where(hot.is_hot), summed(daily), [*keys, day])
+    key_day = [*keys, "game_date"]
+    daily = values.where(hot.is_hot).groupBy(key_day).agg(*[F.sum(n).alias(n) for n in sums])
+    hot_rows = salted_join(rows.where(hot.is_hot), summed(daily), key_day, hot)
     return summed(values.where(~hot.is_hot)).unionByName(hot_rows)
 
 
 def join_last_before(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, hot: HotKeys | None
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], hot: HotKeys | None
 ) -> DataFrame:
-    """As-of join: give each row the columns of its key's last history row of an earlier date.
+    """As-of join: give each row the figures of its key's last history row of an earlier date.
 
-    ``history`` has one row per key and date. The rows of a ``hot`` key are dealt out to several
-    tasks, each of which gets its own copy of that short history.
+    The rows of a ``hot`` key are dealt out to several tasks. Each gets a copy of that key's
+    history, thinned out to the last row of every date.
     """
-    values = [column for column in history.columns if column not in (*keys, day)]
-    asking = rows.withColumn("_is_history", F.lit(False))
-    known = history.select(
-        *keys, day, F.struct(*values).alias("_known"), F.lit(True).alias("_is_history")
-    )
-    partition = list(keys)
+    figures = [column for column in history.columns if column not in (*keys, *GAME_ORDER)]
+    known = history.select(*keys, "game_date", F.struct("game_id", *figures).alias("_known"))
+    asking, partition = rows, list(keys)
     if hot:
-        asking = asking.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.block_count))
-        known = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.block_count - 1)))
-        partition.append("_salt")
-    order = Window.partitionBy(*partition).orderBy(day, "_is_history")
-    last = F.last("_known", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+        day_ends = known.where(hot.is_hot).groupBy(*keys, "game_date").agg(F.max("_known"))
+        known = known.where(~hot.is_hot).union(day_ends).withColumn("_salt", hot.every_salt)
+        asking, partition = rows.withColumn("_salt", hot.salt), [*keys, "_salt"]
+    # Within a date the asking rows come first, since nulls sort first.
+    order = Window.partitionBy(*partition).orderBy("game_date", "_known.game_id")
+    last = F.last("_known", ignorenulls=True).over(order.rowsBetween(_START, 0))
     return (
         asking.unionByName(known, allowMissingColumns=True)
-        .withColumn("_known", last)
-        .where("NOT _is_history")
-        .select(*rows.columns, "_known.*")
+        .withColumn("_last", last)
+        .where("_known IS NULL")
+        .select(*rows.columns, *[F.col(f"_last.{name}").alias(name) for name in figures])
     )

@@ -37,10 +37,10 @@ def upsert(draft: Draft, table: Table, incoming: DataFrame) -> None:
     """Merge rows with distinct keys into a table. They are computed only once."""
     if draft.is_written(table):
         incoming = materialize(incoming.select(table.columns))
-    upsert_last(draft, table, incoming, order=())
+    upsert_last(draft, table, incoming)
 
 
-def upsert_last(draft: Draft, table: Table, staged: DataFrame, order: Sequence[str]) -> None:
+def upsert_last(draft: Draft, table: Table, staged: DataFrame, order: Sequence[str] = ()) -> None:
     """Merge each key's last row in ``order`` into a table. The rows are read several times."""
     _rewrite(draft, table, staged, lambda stored: merged(stored, staged, table.key, order))
 

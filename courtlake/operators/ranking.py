@@ -32,16 +32,16 @@ def ranked(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> T
     ``identity`` tells a group's rows apart, so that even a huge tie can be divided among tasks.
     """
     return (
-        Timeline.of(materialize(rows), keys, [value, identity])
-        .look_back(1, lambda order: {"_tied": F.lag(value).over(order).eqNullSafe(F.col(value))})
-        .numbered("_position")
-        .running_max("rank", F.expr("if(_tied, 1, _position)"))
+        Timeline.of(materialize(rows), keys, [value, identity], reach=1)
+        .look_back(lambda order: {"_tied": F.lag(value).over(order).eqNullSafe(F.col(value))})
+        .running_sum(_position=F.lit(1))
+        .running_max(rank=F.expr("if(_tied, 1, _position)"))
     )
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> DataFrame:
     """The ``median`` of each group's non-null values, without holding a group in memory."""
     known = materialize(rows.select(*keys, value, identity).where(f"{value} IS NOT NULL"))
-    counted = Timeline.of(known, keys, [value, identity]).numbered("n").total("size", F.lit(1))
-    middle = counted.rows.where("n IN ((size + 1) div 2, size div 2 + 1)")
+    numbered = Timeline.of(known, keys, [value, identity]).running_sum(n=F.lit(1))
+    middle = numbered.total(size=F.lit(1)).rows.where("n IN ((size + 1) div 2, size div 2 + 1)")
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -12,21 +12,26 @@ from courtlake.session import shuffle_partitions
 
 MIN_BLOCK_ROWS_SETTING = "spark.courtlake.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
-MAX_CUTS = 20_000
-SAMPLES_PER_BLOCK = 32
+MAX_CUTS = 10_000
+MIN_SAMPLES_PER_BLOCK = 32
+# Blocks are hashed to partitions, so they must be small enough for several to land together.
+BLOCKS_PER_PARTITION = 8
+
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table and the points that cut each into consecutive blocks.
+    """The hot keys of a table and the cuts that divide each into consecutive blocks.
 
-    Every block but a key's last holds at least ``SAMPLES_PER_BLOCK`` rows. There are at most
-    ``MAX_CUTS`` cuts however large the table is, so they travel to the tasks as a constant.
+    ``borders`` is a sorted array with two rows per cut: the one where the overlap with the next
+    block starts, and the one where that block starts. There are at most ``MAX_CUTS`` cuts however
+    large the table is, so they travel to the tasks as a constant.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column
+    borders: Column
     cuts_by_key_hash: Counter
 
     @property
@@ -35,54 +40,83 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
 
     @property
-    def block_count(self) -> Column:
-        """Into how many blocks the row's key is cut; 1 for an ordinary key."""
-        sizes = ", ".join(f"{key}L, {cuts + 1}" for key, cuts in self.cuts_by_key_hash.items())
-        return F.when(self.is_hot, F.expr(f"map({sizes})")[F.xxhash64(*self.keys)]).otherwise(1)
+    def borders_passed(self) -> Column:
+        """How many borders lie at or before the row, by binary search; null for an ordinary key.
 
-    @property
-    def block(self) -> Column:
-        """The row's block, by binary search among the cuts; null for an ordinary key."""
+        Half of that number is the row's block, and it is odd within the overlap with the next.
+        """
         position = F.struct(*self.keys, *self.order)
-        bits = self.cuts_by_key_hash.total().bit_length()
+        bits = (2 * self.cuts_by_key_hash.total()).bit_length()
         steps = F.lit([1 << bit for bit in reversed(range(bits))])
 
         def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= position
+            reached = F.get(self.borders, passed + step - 1) <= position
             return F.when(reached, passed + step).otherwise(passed)
 
         return F.when(self.is_hot, F.aggregate(steps, F.lit(0), advance))
 
+    @property
+    def salt(self) -> Column:
+        """Deals the rows of a hot key out to as many shares as the key has blocks."""
+        return F.pmod(F.hash(*self.order), self._shares)
+
+    @property
+    def every_salt(self) -> Column:
+        """Repeats a row once for each share of its key."""
+        return F.explode(F.sequence(F.lit(0), self._shares - 1))
+
+    @property
+    def _shares(self) -> Column:
+        sizes = ", ".join(f"{key}L, {cuts + 1}" for key, cuts in self.cuts_by_key_hash.items())
+        return F.when(self.is_hot, F.expr(f"map({sizes})")[F.xxhash64(*self.keys)]).otherwise(1)
+
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
-    """Look for keys with more rows than half a shuffle partition; None if there are none.
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int = 0
+) -> HotKeys | None:
+    """Look for keys with more rows than fit in one block; None if there are none.
 
-    A sample of bounded size decides only how the work is divided, never what is computed. This
-    reads ``rows`` twice, so they should be a scan or a materialized result.
+    Borders are picked from a sample of bounded size, which decides only how work is divided. An
+    overlap spans ``overlap`` sampled rows, and so holds at least that many rows of the table.
+    ``rows`` are read twice here, so they should be a scan or a materialized result.
     """
     spark = rows.sparkSession
     total = rows.count()
+    samples_per_block = max(MIN_SAMPLES_PER_BLOCK, 16 * overlap)
     smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    fair_share = total // min(2 * shuffle_partitions(spark), MAX_CUTS)
-    block_rows = max(smallest, fair_share, SAMPLES_PER_BLOCK)
+    fair_share = total // min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
+    block_rows = max(smallest, fair_share, samples_per_block)
     if total <= block_rows:
         return None
 
     positions = rows.select(*keys, *order)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    position = F.to_json(F.struct(*keys, *order), _EXACT_JSON)
     cuts = (
-        positions.sample(fraction=SAMPLES_PER_BLOCK / block_rows, seed=0)
-        .withColumn("_before", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
-        .where(f"_before > 0 AND _before % {SAMPLES_PER_BLOCK} = 0")
+        positions.sample(fraction=samples_per_block / block_rows, seed=0)
+        .withColumn("_before", F.row_number().over(in_order) - 1)
+        .withColumn("_borders", F.concat_ws(",", F.lag(position, overlap).over(in_order), position))
+        .where(f"_before > 0 AND _before % {samples_per_block} = 0")
         .orderBy(*keys, *order)
         .limit(MAX_CUTS)
-        .select(F.xxhash64(*keys), F.to_json(F.struct(*keys, *order)))
+        .select(F.xxhash64(*keys), "_borders")
         .collect()
     )
     if not cuts:
         return None
-    key_hashes, points = zip(*cuts)
-    constant = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(positions.schema))
-    return HotKeys(keys, order, constant, Counter(key_hashes))
+    key_hashes, borders = zip(*cuts)
+    listed = F.from_json(F.lit(f"[{','.join(borders)}]"), ArrayType(positions.schema), _EXACT_JSON)
+    return HotKeys(keys, order, listed, Counter(key_hashes))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys | None, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup table with few rows per key, dividing each hot key among tasks."""
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    salted, repeated = rows.withColumn("_salt", hot.salt), lookup.withColumn("_salt", hot.every_salt)
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to one task. A ``Timeline`` cuts hot keys into consecutive
 blocks that are sorted and scanned in parallel, and hands each block the little it needs from the
-others: the last few rows of the block before it, or one total per block. Without hot keys it is
-just the plain window.
+others: the last rows of the block before it, or one total per block. Without hot keys it is just
+the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtlake.operators.skew import SAMPLES_PER_BLOCK, HotKeys, find_hot_keys
+from courtlake.operators.skew import HotKeys, find_hot_keys, salted_join
+
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
@@ -25,43 +27,46 @@ class Timeline:
     hot: HotKeys | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Order a scan or a materialized result, which is probed for hot keys right away."""
-        hot = find_hot_keys(rows, keys, order)
-        return cls(rows.withColumn("_block", hot.block) if hot else rows, keys, order, hot)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0
+    ) -> "Timeline":
+        """Order a scan or a materialized result, which is probed for hot keys right away.
+
+        ``reach`` is the greatest number of earlier rows that ``look_back`` will be asked for.
+        """
+        return cls(rows, keys, order, find_hot_keys(rows, keys, order, reach))
 
     @property
     def rows(self) -> DataFrame:
         return self.frame.drop("_block")
 
-    def look_back(
-        self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
-    ) -> "Timeline":
-        """Add window columns that use no later row and at most ``reach`` earlier ones."""
+    def only_keys_in(self, lookup: DataFrame) -> "Timeline":
+        """Keep the keys that have a row in ``lookup``, and add that row's other columns."""
+        return replace(self, frame=salted_join(self.frame, lookup, self.keys, self.hot))
+
+    def look_back(self, columns: Callable[[WindowSpec], dict[str, Column]]) -> "Timeline":
+        """Add window columns that use no later row and no earlier one beyond the reach."""
         if not self.hot:
             return replace(self, frame=self.frame.withColumns(columns(self._window)))
-        own = self.frame.withColumn("_borrowed", F.lit(False))
-        borrowed = self._tails(reach).withColumn("_borrowed", F.lit(True))
-        windowed = own.unionByName(borrowed).withColumns(columns(self._window))
-        return replace(self, frame=windowed.where("NOT _borrowed").drop("_borrowed"))
-
-    def running_sum(self, name: str, value: Column) -> "Timeline":
-        """Add the sum of a non-null value from the key's first row through this one."""
-        return self._running(name, value, F.sum, lambda before, own: F.zeroifnull(before) + own)
+        frame = (
+            self.frame.withColumn("_passed", self.hot.borders_passed)
+            .withColumn("_lent", F.expr("explode(if(_passed % 2 = 1, array(0, 1), array(0)))"))
+            .withColumn("_block", F.shiftright("_passed", 1) + F.col("_lent"))
+            .withColumns(columns(self._window))
+        )
+        return replace(self, frame=frame.where("_lent = 0").drop("_passed", "_lent"))
 
-    def running_max(self, name: str, value: Column) -> "Timeline":
-        """Add the greatest non-null value from the key's first row through this one."""
-        return self._running(name, value, F.max, F.greatest)
+    def running_sum(self, **values: Column) -> "Timeline":
+        """Add the sums of non-null values from the key's first row through this one."""
+        return self._running(values, F.sum, lambda before, own: F.zeroifnull(before) + own)
 
-    def numbered(self, name: str) -> "Timeline":
-        """Add the row's position within its key, from 1."""
-        return self.running_sum(name, F.lit(1))
+    def running_max(self, **values: Column) -> "Timeline":
+        """Add the greatest non-null values from the key's first row through this one."""
+        return self._running(values, F.max, F.greatest)
 
-    def total(self, name: str, value: Column) -> "Timeline":
-        """Add the sum of a value over all rows of the key."""
-        own = F.sum(value).over(Window.partitionBy(*self._partition))
-        whole = F.sum("_summary").over(Window.partitionBy(*self.keys))
-        return self._across_blocks(name, own, F.sum(value), whole, F.coalesce)
+    def total(self, **values: Column) -> "Timeline":
+        """Add the sums of values over all rows of the key."""
+        return self._across_blocks(values, F.sum, F.coalesce, own_end=_END, carried_end=_END)
 
     @property
     def _partition(self) -> list[str]:
@@ -71,39 +76,35 @@ class Timeline:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*self.order)
 
-    def _tails(self, reach: int) -> DataFrame:
-        """The last rows of each block, copied into the following blocks that can reach them."""
-        newest_first = Window.partitionBy(*self._partition).orderBy(*map(F.desc, self.order))
-        blocks_ahead = max(1, -(-reach // SAMPLES_PER_BLOCK))
-        return (
-            self.frame.where("_block IS NOT NULL")
-            .withColumn("_from_end", F.row_number().over(newest_first))
-            .where(f"_from_end <= {reach}")
-            .drop("_from_end")
-            .withColumn("_block", F.expr(f"explode(sequence(_block + 1, _block + {blocks_ahead}))"))
-        )
-
-    def _running(self, name: str, value: Column, fold: Callable, merge: Callable) -> "Timeline":
-        start = Window.unboundedPreceding
-        own = fold(value).over(self._window.rowsBetween(start, 0))
-        blocks = Window.partitionBy(*self.keys).orderBy("_block")
-        before = fold("_summary").over(blocks.rowsBetween(start, -1))
-        return self._across_blocks(name, own, fold(value), before, merge)
+    def _running(self, values: dict[str, Column], fold: Callable, merge: Callable) -> "Timeline":
+        return self._across_blocks(values, fold, merge, own_end=0, carried_end=-1)
 
     def _across_blocks(
-        self, name: str, own: Column, summary: Column, carried: Column, merge: Callable
+        self,
+        values: dict[str, Column],
+        fold: Callable[[Column], Column],
+        merge: Callable[[Column, Column], Column],
+        own_end: int,
+        carried_end: int,
     ) -> "Timeline":
-        """Compute ``own`` in each block and merge in a value carried from the block summaries."""
-        frame = self.frame.withColumn(name, own)
+        """Fold each block's rows up to ``own_end``, and merge in the blocks to ``carried_end``."""
+        own_rows = self._window.rowsBetween(_START, own_end)
+        own = {name: fold(value).over(own_rows) for name, value in values.items()}
         if not self.hot:
-            return replace(self, frame=frame)
+            return replace(self, frame=self.frame.withColumns(own))
+
+        frame = self.frame
+        if "_block" not in frame.columns:
+            frame = frame.withColumn("_block", F.shiftright(self.hot.borders_passed, 1))
+        blocks = Window.partitionBy(*self.keys).orderBy("_block").rowsBetween(_START, carried_end)
+        carried = [fold(F.col(name)).over(blocks).alias(name) for name in values]
         carries = (
-            self.frame.where("_block IS NOT NULL")
+            frame.where(self.hot.is_hot)
             .groupBy(*self._partition)
-            .agg(summary.alias("_summary"))
-            .select(*self._partition, carried.alias("_carried"))
+            .agg(*[fold(value).alias(name) for name, value in values.items()])
+            .select(*self._partition, F.struct(*carried).alias("_carried"))
         )
         # One row per block of a hot key, which is at most twice MAX_CUTS rows.
-        frame = frame.join(F.broadcast(carries), self._partition, "left")
-        merged = merge(F.col("_carried"), F.col(name))
-        return replace(self, frame=frame.withColumn(name, merged).drop("_carried"))
+        joined = frame.withColumns(own).join(F.broadcast(carries), self._partition, "left")
+        merged = {name: merge(F.col(f"_carried.{name}"), F.col(name)) for name in values}
+        return replace(self, frame=joined.withColumns(merged).drop("_carried"))

@@ -7,7 +7,7 @@ cannot be loaded, or that fails reconciliation, is reported and stops nothing el
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.bronze.documents import HeaderFix
@@ -30,9 +30,7 @@ from courtlake.schemas import (
     TEAM_ENDPOINT,
 )
 from courtlake.session import run_together
-from courtlake.silver.loading import load_snapshots
-
-_OUTCOME = ["status", "rows_loaded", "rows_rejected", "reconciliation_status"]
+from courtlake.silver.loading import OUTCOME, load_snapshots
 
 
 def process(
@@ -54,7 +52,7 @@ def process(
     return (
         outcomes.join(verdicts, LEAGUE_DAY, "left")
         .withColumn("reconciliation_status", F.expr("if(status = 'success', verdict, NULL)"))
-        .select(*LEAGUE_DAY, *_OUTCOME)
+        .select(*LEAGUE_DAY, *OUTCOME, "reconciliation_status")
     )
 
 
@@ -67,26 +65,23 @@ def daily_run(
     its number of rows in the rebuilt gold facts.
     """
     on_day = F.col("game_date") == strict_date(day)
-    asked_for = []
-    if responses is not None:
-        with warehouse.bronze.change() as draft:
-            receipts = land_responses(draft, responses.where(on_day))
-        # A league whose responses were all refused still gets an outcome and an audit row.
-        asked_for.append(receipts.select(LEAGUE_DAY))
-    outcomes = process(warehouse, union_all([warehouse.read(SNAPSHOTS).where(on_day), *asked_for]))
+    outcomes = process(warehouse, _snapshots_after_landing(warehouse, responses, on_day))
     facts = (building.FACT_PLAYER_GAME, building.FACT_TEAM_GAME, building.DIM_GAME)
     gold = {table.name: warehouse.gold.read(table) for table in facts}
     return with_counts(outcomes.drop("game_date"), ["league_id"], **gold)
 
 
 def replay(
-    warehouse: Warehouse, first: date | str, last: date | str, header_fix: HeaderFix | None = None
+    warehouse: Warehouse,
+    first: date | str,
+    last: date | str,
+    responses: DataFrame | None = None,
+    header_fix: HeaderFix | None = None,
 ) -> DataFrame:
-    """Load a date range again from its snapshots; one row per known league and calendar date."""
+    """Run a date range again, like ``daily_run``; one row per known league and calendar date."""
     first, last = date_range(first, last)
-    snapshots = warehouse.read(SNAPSHOTS)
-    in_range = snapshots.where(F.col("game_date").between(first, last))
-    leagues = snapshots.select("league_id").distinct()
+    in_range = _snapshots_after_landing(warehouse, responses, F.col("game_date").between(first, last))
+    leagues = warehouse.read(SNAPSHOTS).select("league_id").distinct()
     return (
         leagues.withColumn("game_date", each_day(F.lit(first), F.lit(last)))
         .join(process(warehouse, in_range, header_fix), LEAGUE_DAY, "left")
@@ -124,14 +119,16 @@ def season_run(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     )
 
 
-def rebuild(warehouse: Warehouse) -> DataFrame:
-    """Process every league day that has a team snapshot; one row per league season."""
+def rebuild(warehouse: Warehouse, season: str | None = None) -> DataFrame:
+    """Process the league days with a team snapshot, of one season or all; a row per league season."""
     days = (
         warehouse.read(SNAPSHOTS)
         .where(F.col("endpoint") == TEAM_ENDPOINT)
         .groupBy(LEAGUE_DAY)
         .agg(F.max_by("season", F.struct(*VERSION_ORDER)).alias("season"))
     )
+    if season is not None:
+        days = days.where(F.col("season") == season)
     return _season_totals(_process_days(warehouse, days), LEAGUE_SEASON)
 
 
@@ -161,6 +158,19 @@ def recover_drifted_rows(warehouse: Warehouse, header_fix: HeaderFix) -> DataFra
     ).withColumn("recovered", F.expr("rejected_before - rejected_after"))
 
 
+def _snapshots_after_landing(
+    warehouse: Warehouse, responses: DataFrame | None, on_dates: Column
+) -> DataFrame:
+    """Land the responses of some dates, if there are any, and return those dates' snapshots."""
+    asked_for = []
+    if responses is not None:
+        with warehouse.bronze.change() as draft:
+            receipts = land_responses(draft, responses.where(on_dates))
+        # A league day whose responses were all refused still gets an outcome and an audit row.
+        asked_for.append(receipts.select(LEAGUE_DAY))
+    return union_all([warehouse.read(SNAPSHOTS).where(on_dates), *asked_for])
+
+
 def _process_days(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     snapshots = join_back(warehouse.read(SNAPSHOTS), days, LEAGUE_DAY, "left_semi")
     return days.join(process(warehouse, snapshots), LEAGUE_DAY)

@@ -75,8 +75,8 @@ def corrections(snapshots: DataFrame) -> DataFrame:
 
     versions = parsed_snapshots(parsed).where("readable")
     steps = (
-        Timeline.of(versions, LEAGUE_DAY, ["landing", "file_path"])
-        .look_back(1, lambda order: {"older_path": F.lag("file_path").over(order)})
+        Timeline.of(versions, LEAGUE_DAY, VERSION_ORDER, reach=1)
+        .look_back(lambda order: {"older_path": F.lag("file_path").over(order)})
         .rows.where("older_path IS NOT NULL")
         .select("file_path", "older_path")
     )
@@ -114,6 +114,20 @@ def withdrawn_lines(player_games: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def misdated_lines(snapshots: DataFrame) -> DataFrame:
+    """Count the incoming rows whose own date is not their snapshot's.
+
+    The manifest counts such a row under one day and the stored tables under the other, so both
+    days fail reconciliation although nothing is lost.
+    """
+    return (
+        parse_latest(snapshots)
+        .where("reason IS NULL AND game_date <> snapshot_date")
+        .groupBy("league_id", "snapshot_date", "endpoint", "game_date")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def reject_rates(
     manifest: DataFrame,
     rejects: DataFrame,

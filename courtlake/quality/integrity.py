@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courtlake.operators.counting import union_all
 from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import (
+    COUNTS,
     GAME_ORDER,
     GAMES,
     PLAYER_ENDPOINT,
@@ -110,3 +111,37 @@ def outdated_teams(players: DataFrame, player_games: DataFrame) -> DataFrame:
         .join(last_games, "player_id")
         .where("NOT recorded_team_id <=> latest_team_id")
     )
+
+
+def contradicted_results(games: DataFrame, team_games: DataFrame) -> DataFrame:
+    """Team lines whose win flag or margin disagrees with the stored score of their game."""
+    home_margin = "bigint(home_points) - away_points"
+    sides = games.where("home_team_id <> away_team_id").selectExpr(
+        "game_id",
+        f"stack(2, home_team_id, {home_margin}, away_team_id, -({home_margin})) AS (team_id, margin)",
+    )
+    return (
+        team_games.join(sides, TEAM_GAMES.key)
+        .selectExpr(
+            *TEAM_GAMES.key,
+            "margin AS score_margin",
+            "win",
+            "plus_minus",
+            "(win <> int(margin > 0)) IS TRUE AS win_conflicts",
+            "(plus_minus <> margin) IS TRUE AS margin_conflicts",
+        )
+        .where("win_conflicts OR margin_conflicts")
+    )
+
+
+def tracked_stats(player_games: DataFrame) -> DataFrame:
+    """Per league and statistic, the share of player lines on which it is known."""
+    stats = ["minutes", *COUNTS, "plus_minus"]
+    return (
+        player_games.groupBy("league_id")
+        .agg(F.count("*").alias("player_rows"), *[F.count(stat).alias(stat) for stat in stats])
+        .unpivot(["league_id", "player_rows"], stats, "stat", "known_rows")
+        .selectExpr(
+            "league_id", "stat", "player_rows", "known_rows", "known_rows / player_rows AS known_share"
+        )
+    )

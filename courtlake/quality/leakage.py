@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courtlake.functions.dates import strict_date
 from courtlake.gold.marts import FORM_MEANS, FORM_STATS, PLAYER_FORM, player_form
+from courtlake.operators.counting import union_all
 from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import GAME_ORDER, LEAGUE_DAY
 from courtlake.sources.scratch import materialize
@@ -26,7 +27,8 @@ def audit_form(
     only looks back cannot tell the two apart.
     """
     key = PLAYER_FORM.key
-    past = player_games.where(F.col("game_date") <= strict_date(cutoff))
+    is_past = F.col("game_date") <= strict_date(cutoff)
+    past = player_games.where(is_past)
     last_rows = latest_per_key(past, ["player_id"], GAME_ORDER).selectExpr(*key, "true AS blinded")
     blinded = materialize(
         past.join(last_rows, key, "left").selectExpr(
@@ -35,23 +37,31 @@ def audit_form(
     )
 
     figures = ["games_prior_10", *FORM_MEANS]
+    whole = build_mart(player_games).where(is_past).select(*key, F.struct(*figures).alias("whole"))
     agree = " AND ".join(
         f"""({name} <=> whole.{name} OR abs({name} - whole.{name})
             <= {RELATIVE_TOLERANCE} * greatest(abs({name}), abs(whole.{name})))"""
         for name in figures
     )
-    has_form = f"coalesce({', '.join(FORM_MEANS)}) IS NOT NULL"
-    return (
+    compared = (
         build_mart(blinded)
-        .join(build_mart(player_games).select(*key, F.struct(*figures).alias("whole")), key, "left")
-        .join(blinded.where("blinded").select(*key, "blinded"), key, "left")
+        .join(whole, key, "left")
+        .selectExpr(
+            "league_id",
+            f"({agree}) IS NOT TRUE AS changed",
+            "games_prior_10 = 0 AS is_first",
+            f"coalesce({', '.join(FORM_MEANS)}) IS NOT NULL AS has_form",
+        )
+    )
+    return (
+        union_all([compared, blinded.where("blinded").select("league_id", "blinded")])
         .groupBy("league_id")
         .agg(
-            F.count("*").alias("rows_checked"),
+            F.count("changed").alias("rows_checked"),
             F.count("blinded").alias("blinded_rows"),
-            F.expr(f"count_if(({agree}) IS NOT TRUE) AS changed_rows"),
-            F.expr("count_if(games_prior_10 = 0) AS first_games"),
-            F.expr(f"count_if(games_prior_10 = 0 AND {has_form}) AS first_games_with_form"),
+            F.count_if("changed").alias("changed_rows"),
+            F.count_if("is_first").alias("first_games"),
+            F.expr("count_if(is_first AND has_form) AS first_games_with_form"),
         )
         .withColumn("passed", F.expr("changed_rows = 0 AND first_games_with_form = 0"))
     )

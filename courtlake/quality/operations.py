@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.functions.dates import strict_date
+from courtlake.functions.dates import on_day_or_any
 from courtlake.operators.ranking import exact_median
 from courtlake.schemas import LEAGUE_DAY
 
 
 def count_reasons(rejects: DataFrame, day: date | str | None = None) -> DataFrame:
     """Quarantined rows by league day and exact reason, for one date or for all."""
-    dated = F.col("game_date") == strict_date(day) if day else F.isnotnull("game_date")
-    return rejects.where(dated).groupBy(*LEAGUE_DAY, "reason").agg(F.count("*").alias("rejected"))
+    dated = rejects.where(on_day_or_any("game_date", day))
+    return dated.groupBy(*LEAGUE_DAY, "reason").agg(F.count("*").alias("rejected"))
 
 
 def monthly_loads(runs: DataFrame) -> DataFrame:

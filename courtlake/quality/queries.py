@@ -4,9 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtlake.functions.dates import on_day_or_any
 from courtlake.operators.evaluation import spread
 from courtlake.quality import drift, integrity, leakage, operations, reconciliation
-from courtlake.schemas import MANIFEST, PLAYER_GAMES, PLAYERS, REJECTS, RUNS, SNAPSHOTS, TEAM_GAMES
+from courtlake.schemas import (
+    GAMES,
+    MANIFEST,
+    PLAYER_GAMES,
+    PLAYERS,
+    REJECTS,
+    RUNS,
+    SNAPSHOTS,
+    TEAM_GAMES,
+)
 from courtlake.sources.store import TableStore
 from courtlake.sources.tables import Source, open_source, read_table, read_tables
 
@@ -19,6 +29,15 @@ def reconcile_dates(
     return reconciliation.report(reports, open_source(spark, source), day)
 
 
+def failed_reconciliation_checks(
+    spark: SparkSession, source: Source, day: date | str | None = None
+) -> DataFrame:
+    """Which check fails on which league day, with its expected and actual figure."""
+    wanted = on_day_or_any("game_date", day)
+    verdicts = reconciliation.reconcile_all(open_source(spark, source), wanted)
+    return reconciliation.failed_checks(verdicts)
+
+
 def reconciliation_triage(spark: SparkSession, source: Source) -> DataFrame:
     """Why rows are unaccounted for: never loaded, loaded too early, lost or left over."""
     return reconciliation.triage(read_table(spark, source, MANIFEST), open_source(spark, source))
@@ -46,6 +65,11 @@ def withdrawn_player_rows(spark: SparkSession, source: Source) -> DataFrame:
     return drift.withdrawn_lines(*read_tables(spark, source, PLAYER_GAMES, SNAPSHOTS))
 
 
+def misdated_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Incoming rows that are dated off their snapshot's day, counted per pair of days."""
+    return drift.misdated_lines(read_table(spark, source, SNAPSHOTS))
+
+
 def reject_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Days whose share of quarantined rows jumps above the league's recent level."""
     return drift.reject_rates(*read_tables(spark, source, MANIFEST, REJECTS))
@@ -66,6 +90,16 @@ def box_score_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     return integrity.unbalanced_box_scores(*read_tables(spark, source, TEAM_GAMES, PLAYER_GAMES))
 
 
+def result_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Team lines whose win flag or margin contradicts their game's score."""
+    return integrity.contradicted_results(*read_tables(spark, source, GAMES, TEAM_GAMES))
+
+
+def stat_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Which statistics each league tracks, and so which of its averages can be trusted."""
+    return integrity.tracked_stats(read_table(spark, source, PLAYER_GAMES))
+
+
 def stale_player_teams(spark: SparkSession, source: Source) -> DataFrame:
     """Players whose recorded team is not their most recent one."""
     return integrity.outdated_teams(*read_tables(spark, source, PLAYERS, PLAYER_GAMES))

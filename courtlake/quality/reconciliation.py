@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.bronze.manifest import latest_lines, latest_record_counts
 from courtlake.bronze.snapshots import SLOT
-from courtlake.functions.dates import on_days, strict_date, timestamp, utc_now
+from courtlake.functions.dates import on_day_or_any, on_days, timestamp, utc_now
 from courtlake.operators.counting import count_by, union_all, with_counts
 from courtlake.operators.merge import distinct_days, upsert
 from courtlake.schemas import (
@@ -74,13 +74,25 @@ def apply_checks(counts: DataFrame) -> DataFrame:
     )
 
 
-def report(store: TableStore, tables: TableReader, day: date | str | None = None) -> DataFrame:
-    """Judge every league day that any table knows, or those of one date, and write the reports."""
-    wanted = F.col("game_date") == strict_date(day) if day else F.lit(True)
+def reconcile_all(tables: TableReader, wanted: Column) -> DataFrame:
+    """The verdict on every ``wanted`` league day that the manifest or a stored table knows."""
     bronze = latest_record_counts(tables.read(MANIFEST)).where(wanted)
-    silver = stored_counts(tables).where(wanted)
-    write_reports(store, apply_checks(bronze.join(silver, LEAGUE_DAY, "full")))
-    return read_verdicts(store).where(wanted)
+    return apply_checks(bronze.join(stored_counts(tables).where(wanted), LEAGUE_DAY, "full"))
+
+
+def report(store: TableStore, tables: TableReader, day: date | str | None = None) -> DataFrame:
+    """Write the reports of all league days, or of one date, and return them as flat rows."""
+    write_reports(store, reconcile_all(tables, on_day_or_any("game_date", day)))
+    return read_verdicts(store).where(on_day_or_any("game_date", day))
+
+
+def failed_checks(verdicts: DataFrame) -> DataFrame:
+    """One row per failed check of a league day, with the figures that disagree."""
+    return (
+        verdicts.select(*LEAGUE_DAY, F.inline(_listed_checks()))
+        .where("NOT passed")
+        .selectExpr(*LEAGUE_DAY, "name AS check_name", "expected", "actual")
+    )
 
 
 def reconcile_days(manifest: DataFrame, silver: TableReader, days: DataFrame) -> DataFrame:
@@ -95,16 +107,12 @@ def reconcile_days(manifest: DataFrame, silver: TableReader, days: DataFrame) ->
 
 def write_reports(store: TableStore, verdicts: DataFrame) -> None:
     """Write one JSON report per league day, replacing that day's earlier report."""
-    checks = ", ".join(
-        f"('{name}' AS name, {expected} AS expected, {actual} AS actual, {name} AS passed)"
-        for name, (expected, actual) in CHECKS.items()
-    )
     reports = verdicts.withColumns(
         {
             "generated_at": timestamp(utc_now()),
             "bronze": F.expr("(bronze_player_rows AS player_rows, bronze_team_rows AS team_rows)"),
             "silver": F.struct(*COUNTED),
-            "checks": F.expr(f"array({checks})"),
+            "checks": _listed_checks(),
         }
     )
     with store.change() as draft:
@@ -141,3 +149,11 @@ def triage(manifest: DataFrame, silver: TableReader) -> DataFrame:
         .join(last_successes(silver.read(RUNS)), LEAGUE_DAY, "left")
         .selectExpr(*SLOT, "bronze_rows", "stored_rows", "rejected_rows", "gap", cause)
     )
+
+
+def _listed_checks() -> Column:
+    checks = [
+        F.expr(f"('{name}' AS name, {expected} AS expected, {actual} AS actual, {name} AS passed)")
+        for name, (expected, actual) in CHECKS.items()
+    ]
+    return F.array(*checks)

@@ -19,7 +19,7 @@ def workload(player_games: DataFrame) -> DataFrame:
         for days in (7, 28)
         for name, value in (("games", F.lit(1)), ("minutes", F.col("minutes")))
     }
-    return sum_earlier_days(player_games, ["player_id"], "game_date", sums).selectExpr(
+    return sum_earlier_days(player_games, ["player_id"], sums).selectExpr(
         "player_id",
         "game_id",
         "game_date",
@@ -35,9 +35,9 @@ def team_stints(player_games: DataFrame) -> DataFrame:
         return {"is_start": ~F.lag("team_id").over(order).eqNullSafe(F.col("team_id"))}
 
     numbered = (
-        Timeline.of(player_games, ["player_id"], GAME_ORDER)
-        .look_back(1, changes_team)
-        .running_sum("own_stint", F.col("is_start").cast("int"))
+        Timeline.of(player_games, ["player_id"], GAME_ORDER, reach=1)
+        .look_back(changes_team)
+        .running_sum(own_stint=F.col("is_start").cast("int"))
     )
     # A stint's first game is also handed to the stint before it, to tell when that one ended.
     stints = "explode(sequence(own_stint - int(is_start AND own_stint > 1), own_stint))"
@@ -84,7 +84,7 @@ def scouting_figures(player_games: DataFrame, players: DataFrame, min_games: int
     )
     return (
         ranked(seasons, ["league_id"], "best_first", identity="player_id")
-        .total("scorers", F.expr("int(ppg IS NOT NULL)"))
+        .total(scorers=F.expr("int(ppg IS NOT NULL)"))
         .rows.join(players, "player_id", "left")
         .selectExpr(
             "league_id",

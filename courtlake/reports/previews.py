@@ -1,27 +1,22 @@
 """What was known about a game's two sides before it started."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtlake.gold.marts import FORM_GAMES, prior_form, rest
+from courtlake.gold.marts import FORM_GAMES, player_history, prior_form, rest, team_history
 from courtlake.operators.calendar import join_last_before, sum_earlier_days
-from courtlake.operators.ranking import latest_per_key
 from courtlake.operators.skew import join_back
-from courtlake.operators.timeline import Timeline
-from courtlake.schemas import GAME_ORDER
+from courtlake.schemas import GAME_ORDER, TEAM_GAMES
 
 SLOTS = ("home", "away")
 
+_MARGIN = {"margin": "plus_minus"}
+
 
 def with_side_context(games: DataFrame, team_games: DataFrame) -> DataFrame:
     """Add both sides' ``days_rest`` and ``margin_prior_10``, prefixed by slot, to each game."""
-    context = (
-        Timeline.of(team_games, ["team_id"], GAME_ORDER)
-        .look_back(FORM_GAMES, lambda order: rest(order) | prior_form(order, {"margin": "plus_minus"}))
-        .rows
-    )
+    history = team_history(team_games)
+    context = history.look_back(lambda order: rest(order) | prior_form(order, _MARGIN)).rows
     for slot in SLOTS:
         side = context.selectExpr(
             "game_id",
@@ -47,7 +42,7 @@ def matchups(games: DataFrame, team_games: DataFrame) -> DataFrame:
         "low_wins": (F.expr("int(winner = low_id)"), None),
         "high_wins": (F.expr("int(winner = high_id)"), None),
     }
-    met = sum_earlier_days(pairs, ["low_id", "high_id"], "game_date", record)
+    met = sum_earlier_days(pairs, ["low_id", "high_id"], record)
     return with_side_context(met, team_games).selectExpr(
         "game_id",
         "game_date",
@@ -57,15 +52,9 @@ def matchups(games: DataFrame, team_games: DataFrame) -> DataFrame:
     )
 
 
-def form_at_day_end(history: Timeline, means: Mapping[str, str]) -> DataFrame:
-    """Each key's last row of every date, with means over the ten rows that end with it."""
-
-    def through_this_game(order):
-        last_ten = order.rowsBetween(1 - FORM_GAMES, 0)
-        return {name: F.avg(stat).over(last_ten) for name, stat in means.items()}
-
-    rows = history.look_back(FORM_GAMES, through_this_game).rows
-    return latest_per_key(rows, [*history.keys, "game_date"], ["game_id"])
+def form_after(order: WindowSpec, stat: str) -> Column:
+    """The mean over the ten rows that end with this one: the form for whichever game is next."""
+    return F.avg(stat).over(order.rowsBetween(1 - FORM_GAMES, 0))
 
 
 def roster_form(team_games: DataFrame, player_games: DataFrame) -> DataFrame:
@@ -80,13 +69,14 @@ def roster_form(team_games: DataFrame, player_games: DataFrame) -> DataFrame:
         .agg(F.max("game_id").alias("last_game_id"))
         .select(*team_day, F.lag("last_game_id").over(by_date).alias("roster_game_id"))
     )
-    line_ups = player_games.selectExpr("team_id", "game_id AS roster_game_id", "player_id")
+    line_ups = player_games.selectExpr(*TEAM_GAMES.key, "game_id AS roster_game_id", "player_id")
     expected = team_days.join(line_ups, ["team_id", "roster_game_id"])
 
-    history = Timeline.of(player_games, ["player_id"], GAME_ORDER)
-    forms = form_at_day_end(history, {"form": "points"}).select("player_id", "game_date", "form")
+    history = player_history(player_games)
+    forms = history.look_back(lambda order: {"form": form_after(order, "points")}).rows
+    forms = forms.select("player_id", *GAME_ORDER, "form")
     rosters = (
-        join_last_before(expected, forms, ["player_id"], "game_date", history.hot)
+        join_last_before(expected, forms, ["player_id"], history.hot)
         .unionByName(team_days, allowMissingColumns=True)
         .groupBy(*team_day, "roster_game_id")
         .agg(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.gold.marts import with_player_form
+from courtlake.gold.marts import player_history, with_form
 from courtlake.gold.queries import mart_data_completeness, mart_team_schedule_context
 from courtlake.reports import coverage, players, previews, rest, scoring, summary, teams
 from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS
@@ -86,7 +86,7 @@ def back_to_back_games(spark: SparkSession, source: Source) -> DataFrame:
 
 def player_rest_splits(spark: SparkSession, source: Source) -> DataFrame:
     """How each player scores relative to their form, split by their team's days of rest."""
-    lines = with_player_form(read_table(spark, source, PLAYER_GAMES))
+    lines = with_form(player_history(read_table(spark, source, PLAYER_GAMES)))
     return rest.player_splits(lines, mart_team_schedule_context(spark, source))
 
 

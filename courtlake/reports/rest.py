@@ -94,7 +94,7 @@ def fatigue(team_games: DataFrame) -> DataFrame:
     """Team results by month, venue and games in the three days before, with all subtotals."""
     labels = ["month", "venue", "density"]
     return (
-        sum_earlier_days(team_games, ["team_id"], "game_date", {"recent": (F.lit(1), 3)})
+        sum_earlier_days(team_games, ["team_id"], {"recent": (F.lit(1), 3)})
         .selectExpr(
             "*",
             "date_format(game_date, 'yyyy-MM') AS month",

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from courtlake.functions.dates import strict_date
 from courtlake.functions.numbers import ratio_to_tenth
-from courtlake.gold.marts import FORM_GAMES, with_player_form
+from courtlake.gold.marts import FORM_GAMES, player_history, with_form
 from courtlake.operators.ranking import top_per_group
-from courtlake.operators.skew import join_back
-from courtlake.operators.timeline import Timeline
+from courtlake.operators.skew import salted_join
 from courtlake.schemas import GAME_ORDER
 from courtlake.sources.scratch import materialize
 
@@ -59,13 +58,10 @@ def leader_trends(
     best = top_per_group(qualified, ["league_id"], [F.desc("ppg"), "player_id"], top)
     best = materialize(best.join(players, "player_id").select(*LEAGUE_PLAYER, "player_name"))
     # Form spans leagues, so a leader's games in other leagues are needed too.
-    lines = player_games.select(*LEAGUE_PLAYER, *GAME_ORDER, "points")
-    histories = join_back(lines, best.select("player_id").distinct(), ["player_id"], "left_semi")
-    return (
-        with_player_form(materialize(histories), {"rolling_ppg": "points"})
-        .where(F.col("games_prior_10") == FORM_GAMES)
-        .join(best, LEAGUE_PLAYER)
-        .select(*LEAGUE_PLAYER, "game_id", "game_date", "player_name", "rolling_ppg")
+    history = player_history(player_games).only_keys_in(best.select("player_id").distinct())
+    form = with_form(history, {"rolling_ppg": "points"}).where(f"games_prior_10 = {FORM_GAMES}")
+    return salted_join(form, best, LEAGUE_PLAYER, history.hot).select(
+        *LEAGUE_PLAYER, "game_id", "game_date", "player_name", "rolling_ppg"
     )
 
 
@@ -83,12 +79,10 @@ def hottest(
             "total_points": F.sum("points").over(prior),
         }
 
-    tonight = (
-        Timeline.of(player_games.where(F.col("game_date") <= day), ["player_id"], GAME_ORDER)
-        .look_back(FORM_GAMES, prior_points)
-        .rows.where((F.col("game_date") == day) & (F.col("games_prior_10") >= min_prior))
-        .join(players.select("player_id", "player_name"), "player_id")
-    )
+    history = player_history(player_games.where(F.col("game_date") <= day)).look_back(prior_points)
+    playing = history.rows.where((F.col("game_date") == day) & (F.col("games_prior_10") >= min_prior))
+    names = players.select("player_id", "player_name")
+    tonight = salted_join(playing, names, ["player_id"], history.hot)
     by_form = [F.try_divide("total_points", "scored_games").desc(), "player_id", "game_id"]
     return top_per_group(tonight, ["league_id"], by_form, top).select(
         "league_id",

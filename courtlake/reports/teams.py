@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlake.gold.marts import FORM_GAMES, prior_form
+from courtlake.gold.marts import prior_form, team_history
 from courtlake.operators.ranking import ranked
-from courtlake.operators.skew import join_back
-from courtlake.operators.timeline import Timeline
-from courtlake.schemas import GAME_ORDER, LEAGUE_DAY
+from courtlake.operators.skew import find_hot_keys, join_back, salted_join
+from courtlake.schemas import LEAGUE_DAY
 
 TEAM_FORM_MEANS = {
     "win_rate_prior_10": "win",
@@ -40,17 +39,20 @@ def performance(team_games: DataFrame, teams: DataFrame) -> DataFrame:
 
 def form(team_games: DataFrame) -> DataFrame:
     """Each team's record, points and margin over its last ten games, and its streak, per game."""
+
+    def previous_result(order):
+        return {"last": F.lag("win").over(order)}
+
     # A winning streak reaches back to the last game that was not won, and a losing streak to the
     # last that was not lost. One of the two is always the latest game.
     return (
-        Timeline.of(team_games, ["team_id"], GAME_ORDER)
-        .look_back(
-            FORM_GAMES,
-            lambda order: {**prior_form(order, TEAM_FORM_MEANS), "last": F.lag("win").over(order)},
+        team_history(team_games)
+        .look_back(lambda order: prior_form(order, TEAM_FORM_MEANS) | previous_result(order))
+        .running_sum(n=F.lit(1))
+        .running_max(
+            after_no_win=F.expr("if(last <=> 1, 0, n)"),
+            after_no_loss=F.expr("if(last <=> 0, 0, n)"),
         )
-        .numbered("n")
-        .running_max("after_no_win", F.expr("if(last <=> 1, 0, n)"))
-        .running_max("after_no_loss", F.expr("if(last <=> 0, 0, n)"))
         .rows.selectExpr(
             "team_id",
             "game_id",
@@ -91,10 +93,11 @@ def standings(team_games: DataFrame) -> DataFrame:
 
 def neutral_games(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Neutral-site games between known teams, whose home and away are only slots."""
-    listed = games.where("is_neutral = 1")
+    listed = neutral = games.where("is_neutral = 1")
     for slot in ("home", "away"):
         names = teams.selectExpr(f"team_id AS {slot}_team_id", f"team_abbreviation AS {slot}_slot")
-        listed = listed.join(names, f"{slot}_team_id")
+        team = [f"{slot}_team_id"]
+        listed = salted_join(listed, names, team, find_hot_keys(neutral, team, ["game_id"]))
     return listed.select(
         "game_id", *LEAGUE_DAY, "home_slot", "away_slot", "home_points", "away_points"
     )

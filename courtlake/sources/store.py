@@ -110,16 +110,21 @@ class Draft(Release):
         """Add rows without touching the existing ones."""
         self._record(table, [*self._parts_of(table), self._write(table, rows, write_id)])
 
+    def append_days(self, table: Table, days: Collection[date], rows: DataFrame) -> None:
+        """Add rows that all lie on ``days``, so that readers of other days can skip them."""
+        new = self._write(table, cluster_by_day(table, rows))
+        new.days = sorted(day.isoformat() for day in days)
+        self._record(table, [*self._parts_of(table), new])
+
     def replace_days(self, table: Table, days: Collection[date], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows ends up empty."""
         if not days:
             return
         earlier = self._parts_of(table)
-        new = self._write(table, cluster_by_day(table, rows))
-        new.days = sorted(day.isoformat() for day in days)
+        self.append_days(table, days, rows)
         for part in earlier:
             part.superseded = sorted([*part.superseded, *part.live_among(days)])
-        self._record(table, [*(part for part in earlier if part.superseded != part.days), new])
+        self._record(table, [part for part in self._parts_of(table) if part.superseded != part.days])
 
     def compact(self, table: Table) -> None:
         """Rewrite a table into one folder of the store's own, unless it is one already."""

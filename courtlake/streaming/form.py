@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtlake.gold.marts import FORM_GAMES, FORM_STATS, rest
 from courtlake.operators.counting import union_all
-from courtlake.operators.merge import upsert
+from courtlake.operators.merge import upsert, upsert_last
 from courtlake.operators.ranking import top_per_group
 from courtlake.schemas import GAME_ORDER, PLAYER_GAMES, Table
 from courtlake.sources.scratch import materialize
@@ -97,7 +97,7 @@ def rest_edges_job(team_games: DataFrame) -> StreamJob:
 
     def publish(draft: Draft, batch: DataFrame) -> None:
         changed = materialize(_changed_team_days(draft.read(TEAM_DAYS), batch))
-        upsert(draft, TEAM_DAYS, changed)
+        upsert_last(draft, TEAM_DAYS, changed)
         draft.append(GAME_SIDES, batch)
         moved = changed.selectExpr("explode(array(first_game_id, displaced_game_id)) AS game_id")
         games = moved.unionByName(batch.select("game_id")).distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.bronze.landing import land_responses
-from courtlake.functions.dates import on_days
 from courtlake.operators.evaluation import spread
 from courtlake.operators.merge import distinct_days, upsert_if_newer
 from courtlake.schemas import PLAYER_ENDPOINT, PLAYER_GAMES, Table
@@ -14,7 +13,6 @@ from courtlake.session import run_together
 from courtlake.silver.parsing import PLAYER_LOG, invalid_rows, parse_snapshots, valid_rows
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import Draft
-from courtlake.sources.tables import cluster_by_day
 from courtlake.streaming.sink import StreamJob
 
 _TALLIES = ["responses", "landed", "refused", "byte_count", "record_count"]
@@ -59,7 +57,7 @@ def landing_job(responses: DataFrame) -> StreamJob:
     def land(draft: Draft, batch: DataFrame) -> None:
         fetch_date = F.col("fetched_at").cast("date").alias("fetch_date")
         days = distinct_days("fetch_date", batch.select(fetch_date))
-        seen = draft.read(SEEN_RESPONSES).where(on_days("fetch_date", days))
+        seen = draft.read_days(SEEN_RESPONSES, days)
         receipts = land_responses(draft, batch.join(seen, "response_id", "left_anti"))
         receipts = receipts.select("*", fetch_date)
         intake = receipts.selectExpr(
@@ -78,7 +76,7 @@ def landing_job(responses: DataFrame) -> StreamJob:
         run_together(
             draft.spark,
             [
-                partial(draft.append, SEEN_RESPONSES, cluster_by_day(SEEN_RESPONSES, receipts)),
+                partial(draft.append_days, SEEN_RESPONSES, days, receipts),
                 partial(draft.replace, DAILY_INTAKE, totals),
             ],
         )

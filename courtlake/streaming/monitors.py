@@ -1,14 +1,16 @@
 """Live views of readiness, reconciliation and the quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.bronze.manifest import latest_record_counts
 from courtlake.functions.dates import on_days
-from courtlake.operators.merge import distinct_days, upsert
-from courtlake.operators.skew import join_back
+from courtlake.operators.merge import distinct_days, upsert, upsert_last
 from courtlake.quality.reconciliation import apply_checks, stored_counts
 from courtlake.schemas import LEAGUE_DAY, PLAYER_ENDPOINT, TEAM_ENDPOINT, Table
+from courtlake.session import run_together
 from courtlake.sources.store import Draft
 from courtlake.sources.tables import TableReader
 from courtlake.streaming.sink import StreamJob
@@ -18,10 +20,7 @@ _FIRST_SEEN = {"player_at": "timestamp_ntz", "team_at": "timestamp_ntz"}
 _WINDOW = {"window_start": "date", "endpoint": "string", "reason_kind": "string"}
 
 SNAPSHOT_ARRIVALS = Table(
-    "snapshot_arrival",
-    {**_DAY, "file_path": "string", **_FIRST_SEEN},
-    key=[*LEAGUE_DAY, "file_path"],
-    day="game_date",
+    "snapshot_arrival", {**_DAY, "file_path": "string", **_FIRST_SEEN}, day="game_date"
 )
 
 DAY_READINESS = Table(
@@ -54,36 +53,38 @@ REJECT_COUNTS = Table(
 
 
 def readiness_job(manifest: DataFrame) -> StreamJob:
-    """Tell when both logs of a league day have landed, and whether by the end of the next day."""
-    # State is kept per snapshot, so that distinct snapshots are counted without a set per day.
-    arrivals = manifest.groupBy(SNAPSHOT_ARRIVALS.key).agg(
-        F.expr(f"min(if(endpoint = '{PLAYER_ENDPOINT}', ingested_at, NULL)) AS player_at"),
-        F.expr(f"min(if(endpoint = '{TEAM_ENDPOINT}', ingested_at, NULL)) AS team_at"),
+    """Tell when both logs of a league day have landed, and whether by the end of the next day.
+
+    The arrivals are kept in a table, because counting distinct snapshots in stream state would
+    need an ever-growing set per day.
+    """
+    arrivals = manifest.selectExpr(
+        *LEAGUE_DAY,
+        "file_path",
+        f"if(endpoint = '{PLAYER_ENDPOINT}', ingested_at, NULL) AS player_at",
+        f"if(endpoint = '{TEAM_ENDPOINT}', ingested_at, NULL) AS team_at",
     )
 
-    def publish(draft: Draft, changed: DataFrame) -> None:
-        upsert(draft, SNAPSHOT_ARRIVALS, changed)
-        known = _on_same_dates(draft.read(SNAPSHOT_ARRIVALS), changed, "game_date")
-        days = (
-            join_back(known, changed.select(LEAGUE_DAY).distinct(), LEAGUE_DAY, "left_semi")
-            .groupBy(LEAGUE_DAY)
-            .agg(*[F.min(at).alias(at) for at in _FIRST_SEEN], F.count("*").alias("snapshots"))
+    def publish(draft: Draft, batch: DataFrame) -> None:
+        days = distinct_days("game_date", batch)
+        known = draft.read_days(SNAPSHOT_ARRIVALS, days).unionByName(batch)
+        run_together(
+            draft.spark,
+            [
+                partial(draft.append_days, SNAPSHOT_ARRIVALS, days, batch),
+                partial(draft.replace_days, DAY_READINESS, days, _readiness(known)),
+            ],
         )
-        ready_at = """CASE WHEN player_at >= team_at THEN player_at
-                           WHEN player_at < team_at THEN team_at END AS ready_at"""
-        status = """CASE WHEN ready_at IS NULL THEN 'waiting'
-                         WHEN date(ready_at) < date_add(game_date, 2) THEN 'on_time'
-                         ELSE 'late' END AS status"""
-        upsert(draft, DAY_READINESS, days.selectExpr("*", ready_at).selectExpr("*", status))
 
-    return StreamJob("readiness", arrivals, publish, "update")
+    return StreamJob("readiness", arrivals, publish)
 
 
 def reconciliation_job(manifest: DataFrame, silver: TableReader) -> StreamJob:
     """Judge a league day again, against ``silver``, whenever a manifest line for it arrives."""
 
     def publish(draft: Draft, changed: DataFrame) -> None:
-        stored = _on_same_dates(stored_counts(silver), changed, "game_date")
+        days = distinct_days("game_date", changed)
+        stored = stored_counts(silver).where(on_days("game_date", days))
         upsert(draft, LIVE_VERDICTS, apply_checks(changed.join(stored, LEAGUE_DAY, "left")))
 
     return StreamJob("reconciliation", latest_record_counts(manifest), publish, "update")
@@ -100,11 +101,10 @@ def reject_counts_job(rejects: DataFrame) -> StreamJob:
     )
 
     def publish(draft: Draft, changed: DataFrame) -> None:
-        upsert(draft, LEAGUE_REJECT_COUNTS, changed)
+        upsert_last(draft, LEAGUE_REJECT_COUNTS, changed)
         starts = distinct_days("window_start", changed)
         windows = (
-            draft.read(LEAGUE_REJECT_COUNTS)
-            .where(on_days("window_start", starts))
+            draft.read_days(LEAGUE_REJECT_COUNTS, starts)
             .groupBy(REJECT_COUNTS.key)
             .agg(F.sum("rejected").alias("rejected"), F.count("*").alias("leagues"))
         )
@@ -113,5 +113,18 @@ def reject_counts_job(rejects: DataFrame) -> StreamJob:
     return StreamJob("reject_counts", per_league, publish, "update")
 
 
-def _on_same_dates(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    return rows.where(on_days(column, distinct_days(column, batch)))
+def _readiness(arrivals: DataFrame) -> DataFrame:
+    ready_at = """CASE WHEN player_at >= team_at THEN player_at
+                       WHEN player_at < team_at THEN team_at END"""
+    status = """CASE WHEN ready_at IS NULL THEN 'waiting'
+                     WHEN date(ready_at) < date_add(game_date, 2) THEN 'on_time'
+                     ELSE 'late' END"""
+    return (
+        arrivals.groupBy(LEAGUE_DAY)
+        .agg(
+            *[F.min(seen).alias(seen) for seen in _FIRST_SEEN],
+            F.count_distinct("file_path").alias("snapshots"),
+        )
+        .withColumn("ready_at", F.expr(ready_at))
+        .withColumn("status", F.expr(status))
+    )

@@ -26,6 +26,11 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def column(frame: DataFrame, name: str) -> list:
+    """The sorted values of one column."""
+    return sorted(value for (value,) in frame.select(name).collect())
+
+
 def read_records(folder, table: Table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 
@@ -34,7 +39,10 @@ def write_records(path: Path, table: Table, rows: list[dict]) -> None:
     """Write rows as an input file; a column that a row does not name is null."""
     fields = [(c, _ARROW_TYPES[kind]) for c, kind in table.types.items() if kind in _ARROW_TYPES]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), path)
+    # A running stream must never see a half-written file.
+    unfinished = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), unfinished)
+    unfinished.rename(path)
 
 
 def write_data_folder(folder: Path, tables: dict[Table, list[dict]]) -> str:
