@@ -77,13 +77,24 @@ def measure(rows: DataFrame) -> DataFrame:
 
 
 def unpack(documents: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """One row per raw row of the ``readable`` documents: ``row_no``, ``raw_row`` and ``cells``.
+    """One row per raw row of the ``readable`` documents, with its ``row_no`` and ``raw_row``.
 
-    ``cells`` holds the cell under each of ``headers``, bound by name, and null for an absent one.
-    A document without rows leaves one row with a null ``row_no``, so that none goes unnoticed.
+    The cell under each of ``headers`` is bound by name to the column ``cell(header)``, which is
+    null if the cell is absent. A document without rows leaves one row with a null ``row_no``, so
+    that none goes unnoticed.
     """
     lineage = [name for name in documents.columns if name not in ("payload", "document")]
     raw_rows = "posexplode_outer(if(readable, document.raw_rows, NULL)) AS (row_no, raw_row)"
-    located = documents.selectExpr("*", f"{payloads.positions('document', headers)} AS places")
-    rows = located.selectExpr(*lineage, "places", raw_rows)
-    return evaluate_once(rows, cells=payloads.cells_at("raw_row", "places")).drop("places")
+    rows = (
+        documents.selectExpr("*", f"{payloads.positions('document', headers)} AS places")
+        .selectExpr(*lineage, "places", raw_rows)
+        .selectExpr("*", f"{payloads.comma_pieces('raw_row')} AS pieces")
+        .selectExpr("*", f"{payloads.cells('raw_row', 'pieces')} AS cells")
+    )
+    bound = {cell(header): f"get(cells, places[{n}])" for n, header in enumerate(headers)}
+    return evaluate_once(rows, **bound).drop("places", "pieces", "cells")
+
+
+def cell(header: str) -> str:
+    """The column in which ``unpack`` puts the JSON text of the cell under ``header``."""
+    return f"cell_{header.lower()}"

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import open_latest_pairs, unpack
+from courtlake.bronze.documents import cell, open_latest_pairs, unpack
 from courtlake.bronze.landing import append_snapshots
 from courtlake.functions import cells, payloads
 from courtlake.schemas import PLAYER_ENDPOINT, TEAM_ENDPOINT, Table
@@ -144,7 +144,7 @@ def _days(documents: DataFrame, *aggregates: Column) -> DataFrame:
     )
     return (
         unpack(documents, ["GAME_DATE"])
-        .withColumn("game_date", F.expr(cells.calendar_date("cells[0]")))
+        .withColumn("game_date", F.expr(cells.calendar_date(cell("GAME_DATE"))))
         .groupBy(*LEAGUE_SEASON, "game_date", "endpoint", "response_id", "readable")
         .agg(F.count("row_no").alias("record_count"), *aggregates)
         .withColumn("is_unmatched", is_unmatched)

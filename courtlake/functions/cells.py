@@ -6,8 +6,6 @@ when the cell is absent, a JSON null or in no accepted form.
 
 from collections.abc import Callable
 
-from courtlake.functions.payloads import let
-
 Form = Callable[[str], str]
 
 # Accepted spellings of numbers and of playing time as text, quotes included.
@@ -17,9 +15,9 @@ _CLOCK = '^"[0-9]+:[0-9]+"$'
 
 # The three ways in which the service writes a date: 2026-01-09, JAN 09, 2026 and 01/09/2026.
 _YEAR = "(?!0000)[0-9]{4}"
-_ISO_DATE = f"^{_YEAR}-[0-9][0-9]?-[0-9][0-9]?"
-_NAMED_MONTH_DATE = f"^[A-Za-z]{{3}} [0-9][0-9]?, {_YEAR}"
-_MONTH_FIRST_DATE = f"^[0-9][0-9]?/[0-9][0-9]?/{_YEAR}"
+_ISO_DATE = f'^"{_YEAR}-[0-9][0-9]?-[0-9][0-9]?"$'
+_NAMED_MONTH_DATE = f'^"[A-Za-z]{{3}} [0-9][0-9]?, {_YEAR}"$'
+_MONTH_FIRST_DATE = f'^"[0-9][0-9]?/[0-9][0-9]?/{_YEAR}"$'
 
 
 def count(cell: str) -> str:
@@ -49,11 +47,11 @@ def minutes(cell: str) -> str:
 
 def calendar_date(cell: str) -> str:
     """A real date in one of the three accepted spellings."""
-    spellings = rf"""CASE
-        WHEN written RLIKE r'{_ISO_DATE}\z' THEN try_cast(written AS date)
-        WHEN written RLIKE r'{_NAMED_MONTH_DATE}\z' THEN try_to_date(written, 'MMM d, yyyy')
-        WHEN written RLIKE r'{_MONTH_FIRST_DATE}\z' THEN try_to_date(written, 'M/d/yyyy') END"""
-    return let("written", _unquoted(cell), spellings)
+    written = _unquoted(cell)
+    return f"""CASE
+        WHEN {cell} RLIKE '{_ISO_DATE}' THEN try_cast({written} AS date)
+        WHEN {cell} RLIKE '{_NAMED_MONTH_DATE}' THEN try_to_date({written}, 'MMM d, yyyy')
+        WHEN {cell} RLIKE '{_MONTH_FIRST_DATE}' THEN try_to_date({written}, 'M/d/yyyy') END"""
 
 
 def text(cell: str) -> str:

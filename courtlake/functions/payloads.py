@@ -19,11 +19,6 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 _FLAT_CELL = r'"(?:[^"\\]++|\\.)*+"|[^,\[\]]++'
 
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def document(payload: str) -> str:
     """The opened payload, or null unless the text is exactly one complete JSON object.
 
@@ -51,12 +46,12 @@ def document(payload: str) -> str:
     # is a text. Any payload that may be affected is read again as a VARIANT.
     is_regular = f"""NOT contains({payload}, '"[')
         AND forall({first}.rowSet, row -> row IS NULL OR startswith(row, '['))"""
-    quick = let(
+    quick = _let(
         "list",
         f"from_json({sealed}, '{_SEALED_LIST.format(row='string')}', {_STRICT_JSON})",
         f"""if({is_complete} AND {is_regular}, {opened("nvl(row, 'null')")}, NULL)""",
     )
-    thorough = let(
+    thorough = _let(
         "list",
         f"try_cast(try_parse_json({sealed}) AS {_SEALED_LIST.format(row='variant')})",
         f"if({is_complete}, {opened('to_json(row)')}, NULL)",
@@ -74,14 +69,27 @@ def positions(document: str, headers: Sequence[str]) -> str:
     wanted = ", ".join(f"'{header}'" for header in headers)
     last = "array_size(backwards) - int(nullif(array_position(backwards, header), 0))"
     each = f"transform(array({wanted}), header -> {last})"
-    return let("backwards", f"reverse({document}.headers)", each)
+    return _let("backwards", f"reverse({document}.headers)", each)
+
+
+def comma_pieces(row: str) -> str:
+    """The row without its brackets, split at every comma."""
+    return f"split(substr({row}, 2, length({row}) - 2), ',')"
 
 
-def cells_at(row: str, places: str) -> str:
-    """The row's cells at an array of positions, each as JSON text, or null where it is absent."""
-    cells = f"""CASE
+def cells(row: str, pieces: str) -> str:
+    """The row's cells, each as JSON text; null if the row is no list.
+
+    They are simply its ``comma_pieces`` unless a cell holds a comma.
+    """
+    return f"""CASE
+        WHEN array_size({pieces}) = json_array_length({row}) THEN {pieces}
         WHEN NOT startswith({row}, '[') THEN NULL
-        WHEN startswith({row}, '[[') OR contains({row}, ',[') OR contains({row}, '{{')
+        WHEN contains(substr({row}, 2), '[') OR contains({row}, '{{')
         THEN transform(CAST(try_parse_json({row}) AS array<variant>), value -> to_json(value))
         ELSE regexp_extract_all({row}, r'{_FLAT_CELL}', 0) END"""
-    return let("all_cells", cells, f"transform({places}, place -> get(all_cells, place))")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

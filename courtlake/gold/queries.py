@@ -7,7 +7,8 @@ from courtlake.operators.counting import table_sizes
 from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import GAMES, PLAYER_GAMES, SNAPSHOTS, TEAM_GAMES
 from courtlake.silver.entities import LOAD_ORDER, incoming_rows
-from courtlake.silver.parsing import PLAYER_LOG, parse_latest
+from courtlake.silver.parsing import parse_latest
+from courtlake.silver.rules import PLAYER_LOG
 from courtlake.sources.store import TableStore
 from courtlake.sources.tables import Source, open_source, read_table, read_tables
 

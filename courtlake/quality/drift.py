@@ -1,5 +1,7 @@
 """How the source changes: drifting headers, corrected and withdrawn lines, and reject spikes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,8 @@ from courtlake.operators.ranking import latest_per_key
 from courtlake.operators.skew import join_back
 from courtlake.operators.timeline import Timeline
 from courtlake.schemas import COUNTS, LEAGUE_DAY, PLAYER_ENDPOINT, PLAYER_GAMES
-from courtlake.silver.parsing import (
-    BOTH_LOGS,
-    PLAYER_LOG,
-    parse_latest,
-    parse_snapshots,
-    parsed_snapshots,
-    valid_rows,
-)
+from courtlake.silver.parsing import parse_latest, parse_snapshots, parsed_snapshots, valid_rows
+from courtlake.silver.rules import BOTH_LOGS, PLAYER_LOG
 from courtlake.sources.scratch import stage
 
 _COMPARED = sorted(["team_id", "game_date", "minutes", "plus_minus", *COUNTS])
@@ -26,31 +22,22 @@ _COMPARED = sorted(["team_id", "game_date", "minutes", "plus_minus", *COUNTS])
 
 def drifted_headers(snapshots: DataFrame) -> DataFrame:
     """Each header that a readable snapshot lacks, repeats or adds to its endpoint's usual ones."""
-
-    def per_endpoint(headers_of) -> str:
-        lists = {log.endpoint: ", ".join(map(repr, headers_of(log))) for log in BOTH_LOGS}
-        cases = [f"WHEN '{endpoint}' THEN array({names})" for endpoint, names in lists.items()]
-        return f"CASE endpoint {' '.join(cases)} END"
-
     drifts = """filter(
         transform(array_union(expected, listed), name -> (
             name AS header,
             array_size(listed) - array_size(array_remove(listed, name)) AS occurrences,
             array_contains(expected, name) AS is_expected)),
         found -> found.occurrences <> 1 OR NOT found.is_expected)"""
-    latest = snapshots.groupBy(SLOT).agg(F.max(F.struct(*VERSION_ORDER)).file_path.alias("latest_path"))
+    expected = _of_endpoint({log.endpoint: log.expected_headers for log in BOTH_LOGS})
+    required = _of_endpoint({log.endpoint: log.required_headers for log in BOTH_LOGS})
     found = (
         open_documents(snapshots)
-        .where("readable")
-        .selectExpr(
-            "file_path",
-            *SLOT,
-            "array_compact(document.headers) AS listed",
-            f"{per_endpoint(lambda log: [*log.required_headers, *log.unused_headers])} AS expected",
-        )
+        .withColumn("expected", F.expr(expected))
+        .where("readable AND sort_array(document.headers) <> expected")
+        .withColumn("listed", F.array_compact("document.headers"))
         .selectExpr("file_path", *SLOT, f"inline({drifts})")
     )
-    required = per_endpoint(lambda log: log.required_headers)
+    latest = snapshots.groupBy(SLOT).agg(F.max(F.struct(*VERSION_ORDER)).alias("latest"))
     return join_back(found, latest, SLOT).selectExpr(
         "file_path",
         "header",
@@ -58,7 +45,7 @@ def drifted_headers(snapshots: DataFrame) -> DataFrame:
         "if(occurrences = 0, 'missing', if(is_expected, 'repeated', 'unexpected')) AS drift",
         "occurrences",
         f"occurrences = 0 AND array_contains({required}, header) AS rejects_all",
-        "file_path = latest_path AS is_latest",
+        "file_path = latest.file_path AS is_latest",
     )
 
 
@@ -158,3 +145,10 @@ def reject_rates(
             f"(rejected >= {int(min_rejected)} AND {exceeds}) IS TRUE AS is_spike",
         )
     )
+
+
+def _of_endpoint(headers: Mapping[str, list[str]]) -> str:
+    """SQL for the sorted header list of the row's endpoint."""
+    lists = {endpoint: ", ".join(map(repr, sorted(names))) for endpoint, names in headers.items()}
+    cases = [f"WHEN '{endpoint}' THEN array({names})" for endpoint, names in lists.items()]
+    return f"CASE endpoint {' '.join(cases)} END"

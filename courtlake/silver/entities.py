@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
-from courtlake.silver.parsing import PLAYER_LOG, TEAM_LOG, valid_rows
+from courtlake.silver.parsing import valid_rows
+from courtlake.silver.rules import PLAYER_LOG, TEAM_LOG
 
 LOAD_ORDER = ["snapshot_date", "league_id", "row_no"]
 

@@ -1,96 +1,23 @@
 """Turning raw game logs into typed rows, each either valid or marked with a reason."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import HeaderFix, open_documents, unpack
+from courtlake.bronze.documents import HeaderFix, cell, open_documents, unpack
 from courtlake.bronze.snapshots import latest_documents
-from courtlake.functions import cells
-from courtlake.functions.payloads import let
 from courtlake.operators.evaluation import evaluate_once
-from courtlake.schemas import COUNTS, PLAYER_ENDPOINT, TEAM_ENDPOINT
-
-
-@dataclass(frozen=True)
-class Field:
-    """A cell that a row must have: its header, its column and how it reads."""
-
-    header: str
-    column: str
-    form: cells.Form
-    nullable: bool = True
-
-
-@dataclass(frozen=True)
-class GameLog:
-    """The rules of one endpoint's log."""
-
-    endpoint: str
-    fields: Sequence[Field]
-    key_headers: Sequence[str]
-    unused_headers: Sequence[str]
-    allows_negative_points: bool
-
-    @property
-    def required_headers(self) -> list[str]:
-        return [field.header for field in self.fields]
-
-
-_GAME_ID = Field("GAME_ID", "game_id", cells.text, nullable=False)
-_TEAM_ID = Field("TEAM_ID", "team_id", cells.identifier, nullable=False)
-_TEAM_NAME = Field("TEAM_NAME", "team_name", cells.text)
-_GAME_DATE = Field("GAME_DATE", "game_date", cells.calendar_date, nullable=False)
-_STATISTICS = [
-    *[Field("PTS" if name == "points" else name.upper(), name, cells.count) for name in COUNTS],
-    Field("PLUS_MINUS", "plus_minus", cells.number),
-]
-_PERCENTAGES = ["FG_PCT", "FG3_PCT", "FT_PCT"]
-
-PLAYER_LOG = GameLog(
-    PLAYER_ENDPOINT,
-    fields=[
-        _GAME_ID,
-        Field("PLAYER_ID", "player_id", cells.identifier, nullable=False),
-        Field("PLAYER_NAME", "player_name", cells.text, nullable=False),
-        _TEAM_ID,
-        Field("TEAM_ABBREVIATION", "team_abbreviation", cells.text),
-        _TEAM_NAME,
-        _GAME_DATE,
-        Field("MIN", "minutes", cells.minutes),
-        *_STATISTICS,
-    ],
-    key_headers=["PLAYER_ID", "GAME_ID"],
-    unused_headers=["SEASON_ID", "MATCHUP", "WL", *_PERCENTAGES],
-    allows_negative_points=False,
-)
-
-TEAM_LOG = GameLog(
-    TEAM_ENDPOINT,
-    fields=[
-        _GAME_ID,
-        _TEAM_ID,
-        Field("TEAM_ABBREVIATION", "team_abbreviation", cells.text, nullable=False),
-        _TEAM_NAME,
-        Field("SEASON_ID", "season_id", cells.text),
-        _GAME_DATE,
-        Field("MATCHUP", "matchup", cells.text),
-        Field("WL", "result", cells.text),
-        *_STATISTICS,
-    ],
-    key_headers=["GAME_ID", "TEAM_ID"],
-    unused_headers=["MIN", *_PERCENTAGES],
-    allows_negative_points=True,
-)
-
-BOTH_LOGS = (PLAYER_LOG, TEAM_LOG)
+from courtlake.silver.rules import BOTH_LOGS, GameLog
 
 MAX_DETAIL_LENGTH = 200
 
 IS_FIRST_OF_SNAPSHOT = "(row_no = 0 OR row_no IS NULL)"
 
+# Spark generates one method per step, and the JVM never compiles a method of over 8,000 bytes.
+_FIELDS_PER_STEP = 7
+
 # Text columns that are kept only as flags. A home game reads "A vs. B", an away game "A @ B".
 _FLAGS = {
     "matchup": ("is_home", "if(contains(matchup, 'vs.'), 1, 0)"),
@@ -119,16 +46,12 @@ def parse_documents(documents: DataFrame, logs: Sequence[GameLog]) -> DataFrame:
     gives no rows leaves one with a null ``row_no``.
     """
     fields = {field.header: field for log in logs for field in log.fields}
-    headers = list(fields)
     wanted = documents.where(F.col("endpoint").isin([log.endpoint for log in logs]))
-    rows = unpack(wanted.withColumnRenamed("game_date", "snapshot_date"), headers)
-    typed = _read_cells(rows, list(fields.values()))
-    return evaluate_once(typed, verdict=_verdict(logs, headers)).selectExpr(
-        *[name for name in typed.columns if name not in ("cells", "raw_row", *_FLAGS)],
-        *[f"{flag} AS {name}" for text, (name, flag) in _FLAGS.items() if text in typed.columns],
-        "verdict.*",
-        "if(verdict.reason IS NULL, NULL, raw_row) AS raw_row",
-    )
+    rows = unpack(wanted.withColumnRenamed("game_date", "snapshot_date"), list(fields))
+    for step in batched(fields.values(), _FIELDS_PER_STEP):
+        rows = evaluate_once(rows, **{field.column: field.value for field in step})
+    flags = [f"{flag} AS {name}" for text, (name, flag) in _FLAGS.items() if text in rows.columns]
+    return _validate(rows, logs).selectExpr("*", *flags).drop(*_FLAGS, *map(cell, fields))
 
 
 def valid_rows(parsed: DataFrame, log: GameLog) -> DataFrame:
@@ -162,52 +85,26 @@ def typed_log(snapshots: DataFrame, log: GameLog) -> DataFrame:
     return rows.select("file_path", "row_no", "league_id", *columns)
 
 
-def _read_cells(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add a typed column for each of the ``cells``, which stand in the order of ``fields``.
-
-    The cells of one form are read by one lambda. An expression per column would make a plan that
-    is slow to optimize, and a generated method that is too long for the JVM to compile.
-    """
-    arrays, columns = {}, []
-    for form in dict.fromkeys(field.form for field in fields):
-        name = f"{form.__name__}_values"
-        members = [field for field in fields if field.form is form]
-        texts = ", ".join(f"cells[{fields.index(field)}]" for field in members)
-        arrays[name] = f"transform(array({texts}), cell -> {form('cell')})"
-        columns += [f"{name}[{place}] AS {field.column}" for place, field in enumerate(members)]
-    return evaluate_once(rows, **arrays).selectExpr(*rows.columns, *columns)
-
-
-def _verdict(logs: Sequence[GameLog], headers: Sequence[str]) -> str:
-    """SQL for the ``reason`` and ``detail`` of the first check that a typed row fails."""
-    per_log = []
-    for log in logs:
-        cases = [
-            f"""WHEN {failed} THEN
-                ({reason} AS reason, '{header}' AS header, {headers.index(header)} AS position)"""
-            for header, failed, reason in _checks(log, headers)
-        ]
-        per_log.append(f"WHEN endpoint = '{log.endpoint}' THEN CASE {' '.join(cases)} END")
-    detail = "fault.header || nvl(' cannot be ' || cells[fault.position], ' is absent')"
-    return let(
-        "fault",
-        f"CASE WHEN row_no IS NULL THEN NULL {' '.join(per_log)} END",
-        f"(fault.reason AS reason, left({detail}, {MAX_DETAIL_LENGTH}) AS detail)",
+def _validate(typed: DataFrame, logs: Sequence[GameLog]) -> DataFrame:
+    """Add ``reason`` and ``detail``, and keep ``raw_row`` only where there is a reason."""
+    faults = {f"{log.endpoint}_fault": _first_fault(log) for log in logs}
+    for name, fault in faults.items():
+        typed = evaluate_once(typed, **{name: fault})
+    detail = "fault.header || nvl(' cannot be ' || fault.cell, ' is absent')"
+    return typed.selectExpr("*", f"coalesce({', '.join(faults)}) AS fault").selectExpr(
+        f"* EXCEPT (raw_row, fault, {', '.join(faults)})",
+        "fault.reason",
+        f"left({detail}, {MAX_DETAIL_LENGTH}) AS detail",
+        "if(fault IS NULL, NULL, raw_row) AS raw_row",
     )
 
 
-def _checks(log: GameLog, headers: Sequence[str]) -> Iterator[tuple[str, str, str]]:
-    """The log's checks in order: the header looked at, and SQL for the failure and its reason."""
-    cell = {header: f"cells[{position}]" for position, header in enumerate(headers)}
-    malformed = "'malformed row'"
-    for key in log.key_headers:
-        yield key, f"{cell[key]} IS NULL", malformed
-    for key in log.key_headers:
-        yield key, cells.is_blank(cell[key]), f"'missing {' or '.join(log.key_headers)}'"
-    if not log.allows_negative_points:
-        yield "PTS", "points < 0", "'negative points: ' || points"
-    for field in log.fields:
-        unread = f"{field.column} IS NULL"
-        if field.nullable:
-            unread += f" AND ({cells.means_null(field.form, cell[field.header])}) IS NOT TRUE"
-        yield field.header, unread, malformed
+def _first_fault(log: GameLog) -> str:
+    """SQL for the first check that a row of this log fails; null for any other row."""
+    cases = [
+        f"""WHEN {check.fails} THEN
+            ({check.reason} AS reason, '{check.header}' AS header, {cell(check.header)} AS cell)"""
+        for check in log.checks()
+    ]
+    is_other = f"endpoint <> '{log.endpoint}' OR row_no IS NULL"
+    return f"CASE WHEN {is_other} THEN NULL {' '.join(cases)} END"

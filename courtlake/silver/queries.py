@@ -18,6 +18,7 @@ from courtlake.schemas import (
 )
 from courtlake.silver import entities, loading, parsing
 from courtlake.silver.audit import Attempt
+from courtlake.silver.rules import PLAYER_LOG, TEAM_LOG
 from courtlake.sources.scratch import materialize, stage
 from courtlake.sources.store import TableStore
 from courtlake.sources.tables import Source, read_table, read_tables
@@ -25,12 +26,12 @@ from courtlake.sources.tables import Source, read_table, read_tables
 
 def parse_player_log(spark: SparkSession, source: Source) -> DataFrame:
     """The valid rows of all player snapshots, typed, with cells bound by header name."""
-    return parsing.typed_log(spread(read_table(spark, source, SNAPSHOTS)), parsing.PLAYER_LOG)
+    return parsing.typed_log(spread(read_table(spark, source, SNAPSHOTS)), PLAYER_LOG)
 
 
 def parse_team_log(spark: SparkSession, source: Source) -> DataFrame:
     """The valid rows of all team snapshots, typed, with home and win flags."""
-    return parsing.typed_log(spread(read_table(spark, source, SNAPSHOTS)), parsing.TEAM_LOG)
+    return parsing.typed_log(spread(read_table(spark, source, SNAPSHOTS)), TEAM_LOG)
 
 
 def quarantine_raw_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,8 +42,8 @@ def quarantine_raw_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def derive_games(spark: SparkSession, source: Source) -> DataFrame:
     """The games paired from the latest team snapshot of every loadable league day."""
-    parsed = parsing.parse_latest(read_table(spark, source, SNAPSHOTS), [parsing.TEAM_LOG])
-    return entities.pair_games(parsing.valid_rows(parsed, parsing.TEAM_LOG))
+    parsed = parsing.parse_latest(read_table(spark, source, SNAPSHOTS), [TEAM_LOG])
+    return entities.pair_games(parsing.valid_rows(parsed, TEAM_LOG))
 
 
 def load_silver(spark: SparkSession, data_folder: str) -> DataFrame:

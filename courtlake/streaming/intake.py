@@ -10,7 +10,8 @@ from courtlake.operators.evaluation import spread
 from courtlake.operators.merge import distinct_days, upsert_if_newer
 from courtlake.schemas import PLAYER_ENDPOINT, PLAYER_GAMES, Table
 from courtlake.session import run_together
-from courtlake.silver.parsing import PLAYER_LOG, invalid_rows, parse_snapshots, valid_rows
+from courtlake.silver.parsing import invalid_rows, parse_snapshots, valid_rows
+from courtlake.silver.rules import PLAYER_LOG
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import Draft
 from courtlake.streaming.sink import StreamJob

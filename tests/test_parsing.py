@@ -117,7 +117,8 @@ def test_any_row_and_its_cells_survive_unpacking(folder_of, rows):
     unpacked = sorted(records(documents.unpack(opened, headers)), key=lambda row: row["file_path"])
     for row, found in zip(rows, unpacked, strict=True):
         assert json.loads(found["raw_row"]) == row
-        present = [json.loads(cell) for cell in found["cells"] if cell is not None]
+        cells = [found[documents.cell(header)] for header in headers]
+        present = [json.loads(cell) for cell in cells if cell is not None]
         assert present == (row[:3] if isinstance(row, list) else [])
 
 

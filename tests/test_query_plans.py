@@ -8,7 +8,10 @@ from courtlake.bronze import queries as bronze
 from courtlake.gold import queries as gold
 from courtlake.quality import queries as quality
 from courtlake.reports import queries as reports
+from courtlake.schemas import SNAPSHOTS
 from courtlake.silver import queries as silver
+from courtlake.silver.parsing import parse_snapshots
+from courtlake.sources.tables import DataFolder
 
 
 @pytest.fixture
@@ -40,6 +43,12 @@ def test_payloads_are_parsed_once_and_shuffled_once(plan_of, query):
     assert "Python" not in plan
 
 
+def test_the_generated_parser_is_small_enough_to_be_compiled(spark, messy_folder, capsys):
+    parse_snapshots(DataFolder(spark, messy_folder).read(SNAPSHOTS)).explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_sizes)) < 8000
+
+
 @pytest.mark.parametrize("query", [reports.hottest_players, quality.rejects_by_reason])
 def test_a_date_reaches_the_scan(plan_of, query):
     assert re.search(r"PushedFilters: \[[^]]*game_date,2026-01-12", plan_of(query, "2026-01-12"))
