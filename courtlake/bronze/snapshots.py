@@ -12,21 +12,21 @@ SLOT = [*LEAGUE_DAY, "endpoint"]
 VERSION_ORDER = ["landing", "file_path"]
 
 
-def latest_documents(snapshots: DataFrame) -> DataFrame:
-    """The latest snapshot of both endpoints for every league day, opened, with the day's status.
+def latest_documents(snapshots: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Both endpoints' latest snapshots, opened, for the given league days or for all.
 
-    ``status`` is 'missing' if an endpoint has no snapshot (its ``file_path`` is then null),
-    'failed' if a latest snapshot is unreadable, else 'success'. An older version never stands in.
+    The day's ``status`` is 'missing' if an endpoint has no snapshot (its ``file_path`` is then
+    null), 'failed' if a latest one is unreadable, else 'success'. An older one never stands in.
     """
+    kept = ["file_path", "season"]
+    pairs = open_latest_pairs(snapshots, LEAGUE_DAY, VERSION_ORDER, kept)
+    if days is not None:
+        pairs = pairs.join(days.select(LEAGUE_DAY), LEAGUE_DAY, "left_semi")
     status = f"""CASE
         WHEN exists(logs, log -> log.file_path IS NULL) THEN 'missing'
         WHEN forall(logs, log -> {payloads.is_readable("log.document")}) THEN 'success'
-        ELSE 'failed' END"""
-    return (
-        open_latest_pairs(snapshots, LEAGUE_DAY, VERSION_ORDER, ["file_path", "season", "written_at"])
-        .withColumn("status", F.expr(status))
-        .selectExpr(*LEAGUE_DAY, "status", "inline(logs)")
-    )
+        ELSE 'failed' END AS status"""
+    return pairs.selectExpr("*", status).selectExpr(*LEAGUE_DAY, "status", "inline(logs)")
 
 
 def describe_latest(snapshots: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from courtlake.quality import queries as quality_queries
 from courtlake.quality import reconciliation
 from courtlake.reports import queries as report_queries
 from courtlake.reports import summary
-from courtlake.schemas import RESPONSES, SNAPSHOTS
+from courtlake.schemas import RESPONSES, SNAPSHOTS, STORED_TABLES
 from courtlake.session import build_session
 from courtlake.silver import loading, migrations
 from courtlake.sources.tables import read_table
@@ -123,7 +123,7 @@ def downgrade(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite each stored table into a single folder."""
-    warehouse.compact()
+    warehouse.silver.compact(STORED_TABLES)
 
 
 def _responses(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from courtlake.gold import marts
 from courtlake.gold.marts import COMPLETENESS, FORM_STATS, PLAYER_FORM, SCHEDULE_CONTEXT
 from courtlake.operators.merge import merged, upsert_last
-from courtlake.operators.skew import salted_join
-from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
+from courtlake.operators.skew import find_hot_keys, salted_join
+from courtlake.schemas import GAME_ORDER, GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
 from courtlake.session import run_together
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import TableStore
@@ -56,7 +56,7 @@ def affected_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The form rows that can change when ``incoming`` player rows are merged into ``stored``.
 
     These are a touched player's rows from the earliest date on which a row arrives or leaves.
-    Only touched players' histories are sorted.
+    Only touched players' histories are sorted, and the result is materialized.
     """
     key = PLAYER_GAMES.key
     columns = [*key, "league_id", "game_date", *FORM_STATS]
@@ -66,15 +66,13 @@ def affected_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .groupBy("player_id")
         .agg(F.min("game_date").alias("refresh_from"))
     )
-    touched = marts.player_history(stored).only_keys_in(starts)
-    arriving = salted_join(incoming, starts, ["player_id"], touched.hot)
-    history = marts.player_history(materialize(merged(touched.rows, arriving, key)))
-    return marts.with_form(history).where("game_date >= refresh_from").select(PLAYER_FORM.columns)
+    hot = find_hot_keys(stored.unionByName(incoming), ["player_id"], GAME_ORDER)
+    touched = materialize(salted_join(merged(stored, incoming, key), starts, ["player_id"], hot))
+    form = marts.with_form(marts.player_history(touched))
+    return materialize(form.where("game_date >= refresh_from").select(PLAYER_FORM.columns))
 
 
-def refresh_form(gold: TableStore, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge the ``affected_form`` rows into the written form mart, and return them."""
-    refreshed = materialize(affected_form(stored, incoming))
+def refresh_form(gold: TableStore, affected: DataFrame) -> None:
+    """Merge ``affected_form`` rows into the written mart, which then equals a full rebuild."""
     with gold.change() as draft:
-        upsert_last(draft, PLAYER_FORM, refreshed)
-    return refreshed
+        upsert_last(draft, PLAYER_FORM, affected)

@@ -6,6 +6,7 @@ from courtlake.gold import building, marts
 from courtlake.operators.counting import table_sizes
 from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import GAMES, PLAYER_GAMES, SNAPSHOTS, TEAM_GAMES
+from courtlake.session import run_together
 from courtlake.silver.entities import LOAD_ORDER, incoming_rows
 from courtlake.silver.parsing import parse_latest
 from courtlake.silver.rules import PLAYER_LOG
@@ -36,10 +37,18 @@ def build_gold(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def refresh_player_form(spark: SparkSession, source: Source) -> DataFrame:
-    """Write the form mart, bring it up to date with the snapshots, and return the refreshed rows."""
+    """Write the form mart and bring it up to date with the snapshots; the refreshed rows."""
     stored, snapshots = read_tables(spark, source, PLAYER_GAMES, SNAPSHOTS)
     gold = TableStore.scratch(spark, "gold")
-    with gold.change() as draft:
-        draft.replace(marts.PLAYER_FORM, marts.player_form(stored))
-    incoming = incoming_rows(parse_latest(snapshots, [PLAYER_LOG]), PLAYER_GAMES)
-    return building.refresh_form(gold, stored, latest_per_key(incoming, PLAYER_GAMES.key, LOAD_ORDER))
+
+    def write_mart() -> None:
+        with gold.change() as draft:
+            draft.replace(marts.PLAYER_FORM, marts.player_form(stored))
+
+    def find_affected() -> DataFrame:
+        lines = incoming_rows(parse_latest(snapshots, [PLAYER_LOG]), PLAYER_GAMES)
+        return building.affected_form(stored, latest_per_key(lines, PLAYER_GAMES.key, LOAD_ORDER))
+
+    _, affected = run_together(spark, [write_mart, find_affected])
+    building.refresh_form(gold, affected)
+    return affected

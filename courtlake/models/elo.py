@@ -5,33 +5,29 @@ bundled and played through inside tasks. A league too large for a task is played
 joins, one date at a time, so that its games stay spread over the cluster.
 """
 
-import sys
-
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.operators.counting import union_all
 from courtlake.operators.merge import distinct_days
 from courtlake.operators.skew import join_back
+from courtlake.schemas import GAMES
 from courtlake.session import shuffle_partitions
-from courtlake.sources.scratch import materialize, stage
-
-# Tasks receive this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from courtlake.sources.scratch import scratch_folder, stage
+from courtlake.sources.tables import cluster_by_day
 
 START_RATING = 1500.0
 K_FACTOR = 20
 SCALE = 400
 
+_SLOTS = ("home", "away")
 _GAME = ["game_id", "league_id", "game_date"]
-_RATED = "game_id string, league_id bigint, game_date date, home_rating double, away_rating double"
 _EXPECTED = f"1 / (1 + power(10, (away_rating - home_rating) / {SCALE}))"
 
 
-def ratings_entering(games: DataFrame, max_task_games: int = 250_000) -> DataFrame:
+def ratings_entering(games: DataFrame, max_task_games: int = 1_000_000) -> DataFrame:
     """Both teams' ratings entering every game, and the home side's expected result."""
     result = "(signum(bigint(home_points) - away_points) + 1) / 2 AS result"
     games = games.selectExpr(*_GAME, "home_team_id", "away_team_id", result)
@@ -43,48 +39,68 @@ def ratings_entering(games: DataFrame, max_task_games: int = 250_000) -> DataFra
         oversized = sizes.where(F.col("games") > max_task_games)
         rated.append(_play_with_joins(join_back(games, oversized, ["league_id"], "left_semi")))
         games = join_back(games, oversized, ["league_id"], "left_anti")
-    bundles = max(total // max_task_games, shuffle_partitions(games.sparkSession))
-    bundled = games.withColumn("bundle", F.pmod(F.xxhash64("league_id"), F.lit(bundles)))
-    rated.append(bundled.groupBy("bundle").applyInPandas(_play_in_task, _RATED))
+    bundles = max(4 * total // max_task_games, shuffle_partitions(games.sparkSession))
+    rated.append(_play_in_tasks(games, bundles))
     return union_all(rated).withColumn("home_expected", F.expr(_EXPECTED))
 
 
-def _play_in_task(games: pd.DataFrame) -> pd.DataFrame:
-    """Play a bundle of whole leagues, all games of a date in one array operation."""
-    sides = [np.tile(games.league_id, 2), np.concatenate([games.home_team_id, games.away_team_id])]
-    codes, teams = pd.MultiIndex.from_arrays(sides).factorize()
-    home, away = np.split(codes, 2)
-    ratings = np.full(len(teams), START_RATING)
-    entering = np.empty((2, len(games)))
-    results = games.result.to_numpy()
-    for _, today in sorted(games.groupby("game_date").indices.items()):
-        entering[:, today] = ratings[home[today]], ratings[away[today]]
-        expected = 1 / (1 + 10 ** ((entering[1, today] - entering[0, today]) / SCALE))
-        gain = np.nan_to_num(K_FACTOR * (results[today] - expected))
-        np.add.at(ratings, home[today], gain)
-        np.subtract.at(ratings, away[today], gain)
-    return games[_GAME].assign(home_rating=entering[0], away_rating=entering[1])
+def _play_in_tasks(games: DataFrame, bundles: int) -> DataFrame:
+    """Play bundles of whole leagues, all games of a bundle's date in one array operation."""
+
+    def play(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by("game_date")
+        sides = [np.column_stack([bundle["league_id"], bundle[f"{s}_team_id"]]) for s in _SLOTS]
+        teams, numbers = np.unique(np.concatenate(sides), axis=0, return_inverse=True)
+        home, away = numbers.reshape(2, -1)
+        results = bundle["result"].to_numpy()
+        _, day_starts = np.unique(bundle["game_date"].to_numpy(), return_index=True)
+
+        ratings = np.full(len(teams), START_RATING)
+        home_rating, away_rating = np.empty((2, len(bundle)))
+        for today in np.split(np.arange(len(bundle)), day_starts[1:]):
+            home_rating[today], away_rating[today] = ratings[home[today]], ratings[away[today]]
+            expected = 1 / (1 + 10 ** ((away_rating[today] - home_rating[today]) / SCALE))
+            gain = np.nan_to_num(K_FACTOR * (results[today] - expected))
+            np.add.at(ratings, home[today], gain)
+            np.subtract.at(ratings, away[today], gain)
+        game = {name: bundle[name] for name in _GAME}
+        return pa.table({**game, "home_rating": home_rating, "away_rating": away_rating})
+
+    layout = f"{games.select(_GAME).schema.toDDL()}, home_rating double, away_rating double"
+    bundled = games.withColumn("bundle", F.pmod(F.xxhash64("league_id"), F.lit(bundles)))
+    return bundled.groupBy("bundle").applyInArrow(play, layout)
 
 
 def _play_with_joins(games: DataFrame) -> DataFrame:
-    """Play date by date against a checkpointed table of each team's gains so far."""
-    games = stage(games.hint("rebalance", "game_date").sortWithinPartitions("game_date"), "elo")
-    gains = games.limit(0).selectExpr("league_id", "home_team_id AS team_id", "0D AS gain")
+    """Play date by date. Each step writes every team's rating before its date and gain on it."""
+    spark = games.sparkSession
+    games = stage(cluster_by_day(GAMES, games), "elo-games")
+    folder = scratch_folder(spark, "elo-ratings")
     home_gain = f"nvl({K_FACTOR} * (result - {_EXPECTED}), 0)"
-    rated_days = []
+    both_sides = f"""stack(2,
+        home_team_id, home_rating, {home_gain},
+        away_team_id, away_rating, -{home_gain}) AS (team_id, rating, gain)"""
+
+    ratings = games.limit(0).selectExpr("league_id", "home_team_id AS team_id", "0D AS rating")
     for day in distinct_days("game_date", games):
-        today = games.where(F.col("game_date") == day)
-        for slot in ("home", "away"):
-            so_far = gains.selectExpr("league_id", f"team_id AS {slot}_team_id", "gain")
-            today = today.join(so_far, ["league_id", f"{slot}_team_id"], "left")
-            today = today.selectExpr("*", f"{START_RATING}D + nvl(gain, 0) AS {slot}_rating")
-            today = today.drop("gain")
-        today = stage(today, "elo-day")
-        changes = today.selectExpr(
-            "league_id",
-            f"stack(2, home_team_id, {home_gain}, away_team_id, -{home_gain}) AS (team_id, gain)",
+        today = _with_ratings(games.where(F.col("game_date") == day), ratings, ["league_id"])
+        step = (
+            union_all([ratings, today.selectExpr("league_id", both_sides)])
+            .groupBy("league_id", "team_id")
+            .agg(F.max("rating").alias("before"), F.sum("gain").alias("gain"))
         )
-        totals = gains.unionByName(changes).groupBy("league_id", "team_id")
-        gains = materialize(totals.agg(F.sum("gain").alias("gain")))
-        rated_days.append(today.select(*_GAME, "home_rating", "away_rating"))
-    return union_all(rated_days)
+        step.write.parquet(f"{folder}/game_date={day}")
+        written = spark.read.schema(step.schema).parquet(f"{folder}/game_date={day}")
+        ratings = written.selectExpr("league_id", "team_id", "before + nvl(gain, 0) AS rating")
+
+    mornings = spark.read.parquet(folder).where("gain IS NOT NULL")
+    mornings = mornings.selectExpr("league_id", "game_date", "team_id", "before AS rating")
+    rated = _with_ratings(games, mornings, ["league_id", "game_date"])
+    return rated.select(*_GAME, "home_rating", "away_rating")
+
+
+def _with_ratings(games: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
+    for slot in _SLOTS:
+        side = ratings.selectExpr(*keys, f"team_id AS {slot}_team_id", f"rating AS {slot}_rating")
+        games = games.join(side, [*keys, f"{slot}_team_id"], "left")
+    return games.fillna(START_RATING, [f"{slot}_rating" for slot in _SLOTS])

@@ -47,8 +47,8 @@ def win_probabilities(
     """
     examples = materialize(_game_examples(games, team_games))
     training, later = _split(examples, cutoff)
-    (home_rate,) = training.selectExpr("nvl(avg(label), 0.5D)").first()
-    if training.select("label").distinct().count() < 2:
+    home_rate, is_mixed = training.selectExpr("nvl(avg(label), 0.5D)", "var_pop(label) > 0").first()
+    if not is_mixed:
         path, probability = None, F.lit(home_rate)
     else:
         estimator = LogisticRegression(regParam=0.01, tol=1e-9)

@@ -6,46 +6,48 @@ from pyspark.sql import functions as F
 from courtlake.operators.linear import solve_dominant
 from courtlake.sources.scratch import materialize
 
-MEAN_RATING = 100
+MEAN_RATING = 100.0
 IMAGINED_DRAWS = 10
 
 
-def adjusted_ratings(games: DataFrame, max_error: float = 1e-3) -> DataFrame:
+def adjusted_ratings(games: DataFrame, max_relative_error: float = 1e-5) -> DataFrame:
     """Rate each team as the mean of its margin plus its opponent's rating.
 
     Every team also gets ten imagined draws against an average team. They keep short records
-    modest and make the solution unique even where leagues never meet. No rating is further than
-    ``max_error`` points from the exact solution.
+    modest and make the solution unique even where leagues never meet.
     """
-    sides = games.where(
-        "home_points IS NOT NULL AND away_points IS NOT NULL AND home_team_id <> away_team_id"
-    ).selectExpr("""stack(2,
-        home_team_id, away_team_id, bigint(home_points) - away_points,
-        away_team_id, home_team_id, bigint(away_points) - home_points) AS (node, neighbour, margin)""")
+    both_sides = """stack(2,
+        home_team_id, away_team_id, home_margin,
+        away_team_id, home_team_id, -home_margin) AS (node, neighbour, margin)"""
     meetings = materialize(
-        sides.groupBy("node", "neighbour").agg(
-            F.count("*").alias("weight"), F.sum("margin").alias("margin")
-        )
+        games.withColumn("home_margin", F.expr("double(home_points) - away_points"))
+        .where("home_margin IS NOT NULL AND home_team_id <> away_team_id")
+        .selectExpr(both_sides)
+        .groupBy("node", "neighbour")
+        .agg(F.count("*").alias("weight"), F.sum("margin").alias("margin"))
     )
+    # While every team is rated as average, all of its margin is still to be explained.
     equations = meetings.groupBy("node").agg(
-        F.expr(f"sum(weight) + {IMAGINED_DRAWS} AS diagonal"), F.sum("margin").alias("target")
+        (F.sum("weight") + IMAGINED_DRAWS).alias("diagonal"),
+        F.lit(MEAN_RATING).alias("x"),
+        F.sum("margin").alias("residual"),
     )
-    # Each diagonal exceeds its row's weights by the draws, so errors are that much below residuals.
-    above_mean = solve_dominant(equations, meetings, tolerance=max_error * IMAGINED_DRAWS)
+    # A diagonal exceeds its row's weights by the draws, so errors are that much below residuals.
+    ratings = solve_dominant(equations, meetings, max_relative_error * IMAGINED_DRAWS)
     return (
-        meetings.join(above_mean.withColumnRenamed("node", "neighbour"), "neighbour")
+        meetings.join(ratings.withColumnRenamed("node", "neighbour"), "neighbour")
         .groupBy("node")
         .agg(
             F.sum("weight").alias("games"),
             F.sum("margin").alias("margin"),
             F.expr("sum(weight * x) AS opposition"),
         )
-        .join(above_mean, "node")
+        .join(ratings, "node")
         .selectExpr(
             "node AS team_id",
             "games",
             "margin / games AS avg_margin",
-            f"{MEAN_RATING} + x AS rating",
-            f"{MEAN_RATING} + opposition / games AS schedule_strength",
+            "x AS rating",
+            "opposition / games AS schedule_strength",
         )
     )

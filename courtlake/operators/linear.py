@@ -6,27 +6,28 @@ from pyspark.sql import functions as F
 from courtlake.sources.scratch import materialize
 
 MAX_STEPS = 500
+# Keeps the tolerance within reach where a solution comes close to zero or is negative.
+SMALLEST_SCALE = 1e-4
 
 
 def solve_dominant(equations: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     """Solve ``diagonal * x - sum(weight * x of neighbour) = target`` for every ``node``.
 
-    ``equations`` has ``node``, ``diagonal`` and ``target``. ``links`` has ``node``, ``neighbour``
-    and ``weight``, lists each link in both directions, and sums to less than each diagonal.
-    Returns ``node`` and ``x`` once no equation is off by more than ``tolerance``.
+    ``equations`` has ``node``, ``diagonal``, a first guess ``x`` and the ``residual`` by which that
+    falls short of the target. ``links`` has ``node``, ``neighbour`` and ``weight``, lists each link
+    in both directions, and sums to less than each diagonal. Returns ``node`` and ``x`` once no
+    residual exceeds ``tolerance`` times the smallest ``x``.
 
     This is the conjugate gradient method with a diagonal preconditioner, in the arrangement of
     Chronopoulos and Gear (1989): a step needs one join and one aggregation, and its two inner
     products are observed while its checkpoint is written. A hub's terms are summed before the
     shuffle, and a handful of hubs adds only a handful of steps.
     """
-    state = equations.selectExpr(
-        "node", "diagonal", "0D AS x", "double(target) AS residual", "0D AS step", "0D AS image"
-    )
+    state = equations.selectExpr("node", "diagonal", "x", "residual", "0D AS step", "0D AS image")
     last_energy = last_length = None
     for _ in range(MAX_STEPS):
         state, sums = _multiply(state, links)
-        if (sums["worst"] or 0) <= tolerance:
+        if sums["worst"] <= tolerance * sums["smallest"]:
             return state.select("node", "x")
         energy, curvature, inertia = sums["energy"], sums["curvature"], 0.0
         if last_energy:
@@ -53,7 +54,8 @@ def _multiply(state: DataFrame, links: DataFrame) -> tuple[DataFrame, dict]:
             sums,
             F.expr("sum(scaled * residual) AS energy"),
             F.expr("sum(scaled * product) AS curvature"),
-            F.expr("max(abs(residual)) AS worst"),
+            F.expr("nvl(max(abs(residual)), 0) AS worst"),
+            F.greatest(F.min("x"), F.lit(SMALLEST_SCALE)).alias("smallest"),
         )
     )
     return materialize(multiplied), sums.get

@@ -17,11 +17,11 @@ from courtlake.operators.ranking import top_per_group
 from courtlake.operators.skew import join_back
 from courtlake.sources.scratch import materialize
 
-MAX_CELLS = 50_000
+MAX_CELLS = 20_000
 SAMPLES_PER_CELL = 16
 
 
-def nearest_neighbours(points: DataFrame, count: int, cell_rows: int = 4096) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, cell_rows: int = 1024) -> DataFrame:
     """For materialized rows of ``id`` and ``vector``, the ``count`` nearest other rows.
 
     Returns ``id``, ``place``, ``neighbour`` and Euclidean ``distance``; ties go to the smaller id.
@@ -58,8 +58,8 @@ def _cut_cells(points: DataFrame, cell_rows: int, wanted: int) -> Boxes:
     per_cell = max(SAMPLES_PER_CELL, wanted)
     cell_rows = max(cell_rows, points.count() // MAX_CELLS, per_cell)
     sample = points.select("vector").sample(fraction=per_cell / cell_rows, seed=0).distinct()
-    vectors = [row.vector for row in sample.limit(2 * MAX_CELLS * per_cell).collect()]
-    return Boxes(np.array(vectors), per_cell)
+    vectors = sample.limit(2 * MAX_CELLS * per_cell).toArrow()["vector"]
+    return Boxes(np.array(vectors.to_pylist()), per_cell)
 
 
 def _send(balls: DataFrame, cells: Boxes) -> DataFrame:

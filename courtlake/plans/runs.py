@@ -17,7 +17,6 @@ from courtlake.bronze.snapshots import SLOT, VERSION_ORDER
 from courtlake.functions.dates import date_range, each_day, strict_date
 from courtlake.gold import building
 from courtlake.operators.counting import table_sizes, union_all, with_counts
-from courtlake.operators.skew import join_back
 from courtlake.plans.warehouse import Warehouse
 from courtlake.quality.reconciliation import REPORTS, reconcile_days, write_reports
 from courtlake.schemas import (
@@ -34,13 +33,17 @@ from courtlake.silver.loading import OUTCOME, load_snapshots
 
 
 def process(
-    warehouse: Warehouse, snapshots: DataFrame, header_fix: HeaderFix | None = None
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    *,
+    days: DataFrame | None = None,
+    header_fix: HeaderFix | None = None,
 ) -> DataFrame:
-    """Load the league days of ``snapshots``, then rebuild gold and report on each loaded day.
+    """Load as ``load_snapshots`` does, then rebuild gold and report on each loaded day.
 
     Returns the load's outcome per day with its ``reconciliation_status``, null unless loaded.
     """
-    outcomes = load_snapshots(warehouse.silver, snapshots, header_fix)
+    outcomes = load_snapshots(warehouse.silver, snapshots, days=days, header_fix=header_fix)
     silver = warehouse.silver.current()
 
     def report() -> None:
@@ -84,7 +87,7 @@ def replay(
     leagues = warehouse.read(SNAPSHOTS).select("league_id").distinct()
     return (
         leagues.withColumn("game_date", each_day(F.lit(first), F.lit(last)))
-        .join(process(warehouse, in_range, header_fix), LEAGUE_DAY, "left")
+        .join(process(warehouse, in_range, header_fix=header_fix), LEAGUE_DAY, "left")
         .fillna({"status": "missing"})
     )
 
@@ -149,7 +152,7 @@ def recover_drifted_rows(warehouse: Warehouse, header_fix: HeaderFix) -> DataFra
     snapshots, before = warehouse.read(SNAPSHOTS), warehouse.read(REJECTS)
     logs = f"stack(2, '{PLAYER_ENDPOINT}', raw_player_rows, '{TEAM_ENDPOINT}', raw_team_rows)"
     replayed = (
-        load_snapshots(warehouse.silver, snapshots, header_fix)
+        load_snapshots(warehouse.silver, snapshots, header_fix=header_fix)
         .where("status = 'success'")
         .selectExpr(*LEAGUE_DAY, f"{logs} AS (endpoint, raw_rows)")
     )
@@ -172,8 +175,7 @@ def _snapshots_after_landing(
 
 
 def _process_days(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    snapshots = join_back(warehouse.read(SNAPSHOTS), days, LEAGUE_DAY, "left_semi")
-    return days.join(process(warehouse, snapshots), LEAGUE_DAY)
+    return days.join(process(warehouse, warehouse.read(SNAPSHOTS), days=days), LEAGUE_DAY)
 
 
 def _season_totals(days: DataFrame, keys: list[str]) -> DataFrame:

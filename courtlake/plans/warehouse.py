@@ -1,11 +1,8 @@
 """A warehouse: the bronze, silver, gold and report stores under one folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.schemas import BRONZE_TABLES, STORED_TABLES, Table
-from courtlake.session import run_together
 from courtlake.silver.loading import create_tables
 from courtlake.sources.scratch import scratch_folder
 from courtlake.sources.store import TableStore
@@ -38,11 +35,6 @@ class Warehouse:
         self.silver.adopt(data_folder, STORED_TABLES)
         return self
 
-    def compact(self) -> None:
-        """Rewrite the stored tables, which every load spreads over one more folder, into one each."""
-        with self.silver.change() as draft:
-            run_together(self.spark, [partial(draft.compact, table) for table in STORED_TABLES])
-
     def read(self, table: Table) -> DataFrame:
         """A table of whichever layer holds it."""
         if table in BRONZE_TABLES:

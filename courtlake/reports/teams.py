@@ -75,13 +75,15 @@ def standings(team_games: DataFrame) -> DataFrame:
         .groupBy(team)
         .agg(F.expr("map_from_entries(collect_list(struct(game_date, result))) AS results"))
     )
-    earlier = Window.partitionBy(team).orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(team).orderBy("game_date")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    record = {n: F.zeroifnull(F.sum(f"result.{n}").over(earlier)) for n in ("wins", "losses")}
     mornings = (
         join_back(results, calendars, ["league_id"], "inner")
+        # Without this the window would reuse the join's partitioning, which is one task per league.
+        .repartition(*team)
         .selectExpr(*team, "inline(transform(dates, d -> (d AS game_date, results[d] AS result)))")
-        .withColumns(
-            {name: F.zeroifnull(F.sum(f"result.{name}").over(earlier)) for name in ("wins", "losses")}
-        )
+        .withColumns(record)
         .selectExpr(*LEAGUE_DAY, "team_id", "wins", "losses")
         .withColumn("win_rate", F.expr("try_divide(wins, wins + losses)"))
         .withColumn("best_first", F.expr("nvl(-win_rate, 1)"))

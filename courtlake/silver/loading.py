@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.bronze.documents import HeaderFix
-from courtlake.functions.dates import timestamp
+from courtlake.functions.dates import on_days, timestamp
 from courtlake.operators.counting import union_all, with_counts, with_new_ids
-from courtlake.operators.merge import replace_groups, upsert_last
-from courtlake.operators.skew import join_back
+from courtlake.operators.merge import distinct_days, replace_groups, upsert_last
 from courtlake.schemas import (
     GAMES,
     LEAGUE_DAY,
@@ -47,15 +46,19 @@ def create_tables(silver: TableStore) -> None:
 
 
 def load_snapshots(
-    silver: TableStore, snapshots: DataFrame, header_fix: HeaderFix | None = None
+    silver: TableStore,
+    snapshots: DataFrame,
+    *,
+    days: DataFrame | None = None,
+    header_fix: HeaderFix | None = None,
 ) -> DataFrame:
-    """Load the latest snapshots of every league day in ``snapshots``; repeating it is harmless.
+    """Load the latest snapshots of the given league days, or of all. Repeating it is harmless.
 
     Returns each day's ``OUTCOME`` and the raw rows of its two logs. A 'missing' or 'failed' day
     changes nothing but the audit, has null counts and holds up no other day.
     """
     attempt = Attempt()
-    rows = parse_latest(snapshots, header_fix=header_fix)
+    rows = parse_latest(snapshots, days=days, header_fix=header_fix)
 
     def merge(table: Table) -> None:
         upsert_last(draft, table, incoming_rows(parsed, table), LOAD_ORDER)
@@ -80,13 +83,14 @@ def load_new_snapshots(silver: TableStore, snapshots: DataFrame) -> DataFrame:
     resumed. Returns each day's ``action`` ('skipped', 'loaded' or, if not loadable, 'blocked')
     with the successful runs and the stored and quarantined rows that the day has afterwards.
     """
-    days = (
+    days = materialize(
         snapshots.groupBy(LEAGUE_DAY)
         .agg(F.max("written_at").alias("last_written_at"))
         .join(last_successes(silver.read(RUNS)), LEAGUE_DAY, "left")
     )
     due = days.where("last_success_at IS NULL OR last_success_at < last_written_at")
-    outcomes = load_snapshots(silver, join_back(snapshots, due, LEAGUE_DAY, "left_semi"))
+    on_due_dates = snapshots.where(on_days("game_date", distinct_days("game_date", due)))
+    outcomes = load_snapshots(silver, on_due_dates, days=due)
     action = """CASE WHEN status IS NULL THEN 'skipped'
                      WHEN status = 'success' THEN 'loaded'
                      ELSE 'blocked' END AS action"""

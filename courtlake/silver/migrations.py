@@ -9,9 +9,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.operators.merge import upsert
 from courtlake.schemas import GAMES, TEAM_GAMES
 from courtlake.sources.store import Release, TableStore
+from courtlake.sources.tables import cluster_by_day
 
 VERSION_NOTE = "schema_version"
 LATEST_VERSION = 2
@@ -31,8 +31,9 @@ def add_neutral_flag(silver: TableStore, season: str) -> None:
         return
     with silver.change() as draft:
         old_games = draft.read(GAMES_V1)
-        draft.replace(GAMES, old_games.withColumn("is_neutral", F.lit(0)))
-        upsert(draft, GAMES, dropped_neutral_games(draft.read(TEAM_GAMES), old_games, season))
+        restored = dropped_neutral_games(draft.read(TEAM_GAMES), old_games, season)
+        games = old_games.withColumn("is_neutral", F.lit(0)).unionByName(restored)
+        draft.replace(GAMES, cluster_by_day(GAMES, games))
         draft.notes[VERSION_NOTE] = 2
 
 

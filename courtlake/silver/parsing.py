@@ -31,10 +31,15 @@ def parse_snapshots(snapshots: DataFrame, logs: Sequence[GameLog] = BOTH_LOGS) -
 
 
 def parse_latest(
-    snapshots: DataFrame, logs: Sequence[GameLog] = BOTH_LOGS, header_fix: HeaderFix | None = None
+    snapshots: DataFrame,
+    logs: Sequence[GameLog] = BOTH_LOGS,
+    *,
+    days: DataFrame | None = None,
+    header_fix: HeaderFix | None = None,
 ) -> DataFrame:
-    """Parse what a load takes in: the latest snapshots of the days whose status is 'success'."""
-    documents = latest_documents(snapshots).withColumn("readable", F.expr("status = 'success'"))
+    """Parse what a load takes in: the ``latest_documents`` whose day has the status 'success'."""
+    documents = latest_documents(snapshots, days)
+    documents = documents.withColumn("readable", F.col("status") == "success")
     return parse_documents(header_fix.apply(documents) if header_fix else documents, logs)
 
 

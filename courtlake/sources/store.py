@@ -12,12 +12,13 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.functions.dates import on_days, outside_days, utc_now
 from courtlake.schemas import Table
+from courtlake.session import run_together
 from courtlake.sources import files
 from courtlake.sources.scratch import scratch_folder
 from courtlake.sources.tables import DataFolder, cluster_by_day, empty_table, scan, write_folder
@@ -126,12 +127,6 @@ class Draft(Release):
             part.superseded = sorted([*part.superseded, *part.live_among(days)])
         self._record(table, [part for part in self._parts_of(table) if part.superseded != part.days])
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder of the store's own, unless it is one already."""
-        parts = self._parts_of(table)
-        if len(parts) > 1 or any(part.adopted for part in parts):
-            self.replace(table, cluster_by_day(table, self.read(table)))
-
     def _write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> Part:
         folder = f"write={write_id or new_write_id()}"
         write_folder(table, rows, f"{self.root}/{table.name}/{folder}")
@@ -168,6 +163,15 @@ class TableStore:
                 draft.adopt(table, data_folder)
         return self
 
+    def compact(self, tables: Collection[Table]) -> None:
+        """Rewrite tables that changes have spread over many folders into one folder each."""
+
+        def rewrite(table: Table) -> None:
+            draft.replace(table, cluster_by_day(table, draft.read(table)))
+
+        with self.change() as draft:
+            run_together(self.spark, [partial(rewrite, table) for table in tables])
+
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """Publish what the block writes, unless it raises."""

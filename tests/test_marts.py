@@ -52,7 +52,9 @@ def test_a_refreshed_mart_equals_a_rebuilt_one(spark, store, folder_of, messy_fo
     with store.change() as draft:
         draft.replace(marts.PLAYER_FORM, marts.player_form(stored))
 
-    assert building.refresh_form(store, stored, incoming).count() < len(known) / 2
+    affected = building.affected_form(stored, incoming)
+    assert affected.count() < len(known) / 2
+    building.refresh_form(store, affected)
     rebuilt = marts.player_form(merged(stored, incoming, PLAYER_GAMES.key))
     assert_same_rows(records(store.read(marts.PLAYER_FORM)), records(rebuilt))
 

@@ -105,7 +105,6 @@ def test_compaction_keeps_the_rows_and_lets_go_of_the_adopted_folder(filled, lin
     with filled.change() as draft:
         upsert(draft, PLAYER_GAMES, lines(player_game("new")))
     before = records(filled.read(PLAYER_GAMES))
-    with filled.change() as draft:
-        draft.compact(PLAYER_GAMES)
+    filled.compact([PLAYER_GAMES])
     assert_same_rows(records(filled.read(PLAYER_GAMES)), before)
     assert all(filled.root in file for file in filled.read(PLAYER_GAMES).inputFiles())
