@@ -55,7 +55,7 @@ def unpack_snapshot_rows(
 ) -> DataFrame:
     """Export the snapshots as a bronze folder and read it back as raw rows with lineage.
 
-    The export goes to ``<folder>/snapshots``; unreadable ones are listed in ``<folder>/unreadable``.
+    The export goes to ``<folder>/snapshots``, and ``<folder>/unreadable`` lists the broken ones.
     """
     folder = folder or scratch_folder(spark, "export")
     write_folder(SNAPSHOTS, read_table(spark, source, SNAPSHOTS), f"{folder}/snapshots")
@@ -75,7 +75,7 @@ def latest_snapshots(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def latest_manifest_evidence(spark: SparkSession, source: Source) -> DataFrame:
-    """Export the manifest as JSON Lines, and from that show each day's newest checksum and counts."""
+    """Export the manifest as JSON Lines, and read each day's newest checksum and counts back."""
     folder = scratch_folder(spark, "manifest")
     write_folder(MANIFEST, read_table(spark, source, MANIFEST), folder)
     return manifest.evidence(read_folder(spark, MANIFEST, folder))

@@ -45,8 +45,7 @@ SET_ASIDE_ROWS = Table(
     },
 )
 
-# What a day's payload takes over from the season's, and the payload itself. Its rows are put in
-# as text, so that their cells stay as they were delivered.
+# What a day's payload takes over from the season's.
 _ENVELOPE = "struct(document.parameters, document.resource, document.headers, document.name)"
 _DAY_PARAMETERS = """map_concat(
     map('DateFrom', CAST(game_date AS variant), 'DateTo', CAST(game_date AS variant)),
@@ -57,6 +56,7 @@ _EMPTY_DAY = f"""to_json(named_struct(
     'parameters', {_DAY_PARAMETERS},
     'resource', envelope.resource,
     'resultSets', array(struct(envelope.headers, envelope.name, array() AS rowSet))))"""
+# The rows go in as text before the closing brackets, so that their cells stay as delivered.
 _DAY_PAYLOAD = f"rtrim(']}}', {_EMPTY_DAY}) || array_join(entries.raw_row, ',') || ']}}]}}'"
 
 
@@ -124,8 +124,12 @@ def land_seasons(draft: Draft, responses: DataFrame) -> SeasonLanding:
 
 def _latest_documents(responses: DataFrame) -> DataFrame:
     """Both endpoints' latest season responses, ``readable`` only if both of them are."""
-    seasons = responses.where("game_date IS NULL")
-    pairs = open_latest_pairs(seasons, LEAGUE_SEASON, ["fetched_at", "response_id"], ["response_id"])
+    pairs = open_latest_pairs(
+        responses.where("game_date IS NULL"),
+        LEAGUE_SEASON,
+        order=["fetched_at", "response_id"],
+        kept=["response_id"],
+    )
     both = f"forall(logs, log -> {payloads.is_readable('log.document')}) AS readable"
     return pairs.selectExpr("*", both).selectExpr(*LEAGUE_SEASON, "readable", "inline(logs)")
 

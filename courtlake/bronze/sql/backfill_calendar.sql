@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT league_id,
-           unnest(generate_series(min(game_date), max(game_date), INTERVAL 1 DAY))::DATE AS game_date
+           unnest(generate_series(min(game_date), max(game_date), INTERVAL 1 DAY))::DATE
+               AS game_date
     FROM bronze_manifest GROUP BY league_id
 ), fetched AS (
     SELECT league_id, game_date, max(ingested_at) AS last_ingested_at,

@@ -5,5 +5,6 @@ SELECT *,
             AND json_type(doc, '$.resultSets[0].rowSet') = 'ARRAY', false) AS readable,
        json_extract_string(doc, '$.resultSets[0].headers[*]') AS headers,
        json_extract(doc, '$.resultSets[0].rowSet[*]') AS entries,
-       coalesce(list_sum(json_array_length(doc, '$.resultSets[*].rowSet')), 0)::BIGINT AS record_count
+       coalesce(list_sum(json_array_length(doc, '$.resultSets[*].rowSet')), 0)::BIGINT
+           AS record_count
 FROM (SELECT DISTINCT *, try_cast(payload AS JSON) AS doc FROM source_response)

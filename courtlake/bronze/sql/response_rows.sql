@@ -5,7 +5,8 @@ WITH raw AS (
     FROM $opened_responses WHERE readable
 ), cells AS (
     SELECT *,
-           raw_row ->> (len(headers) - list_position(list_reverse(headers), 'GAME_DATE')) AS written,
+           raw_row ->> (len(headers) - list_position(list_reverse(headers), 'GAME_DATE'))
+               AS written,
            raw_row -> (len(headers) - list_position(list_reverse(headers), 'GAME_ID')) AS id_cell
     FROM raw
 )

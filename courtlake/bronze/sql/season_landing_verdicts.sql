@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT league_id, season,
-           list(game_date ORDER BY game_date) FILTER (missing_endpoint LIKE '%player') AS no_players,
+           list(game_date ORDER BY game_date)
+               FILTER (missing_endpoint LIKE '%player') AS no_players,
            list(game_date ORDER BY game_date) FILTER (missing_endpoint LIKE '%team') AS no_teams
     FROM $season_date_mismatches GROUP BY league_id, season
 ), paired AS (

@@ -28,7 +28,7 @@ REPORTS = {
     name: function
     for module in (report_queries, quality_queries, model_queries)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
 
@@ -102,7 +102,12 @@ def publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a report, quality check or model by name."""
-    return REPORTS[options.name](warehouse.spark, warehouse)
+    query = REPORTS[options.name]
+    if options.date is None:
+        return query(warehouse.spark, warehouse)
+    if not inspect.signature(query).parameters.keys() & {"day", "cutoff"}:
+        raise SystemExit(f"{options.name} takes no date")
+    return query(warehouse.spark, warehouse, options.date)
 
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -160,7 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(rebuild).add_argument("--season")
     command(reconcile).add_argument("date", nargs="?", type=strict_date)
-    command(report).add_argument("name", choices=REPORTS)
+    named = command(report)
+    named.add_argument("name", choices=REPORTS)
+    named.add_argument("date", nargs="?", type=strict_date, help="the report's day or cutoff")
     command(sql).add_argument("statement")
     command(upgrade).add_argument("--season", required=True, help="season of the restored games")
     for run in (downgrade, load_new, build_gold, publish, compact):

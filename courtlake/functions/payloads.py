@@ -15,6 +15,10 @@ _SEALED_LIST = """array<struct<
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# The result sets and the first of them, within a parsed sealed list that is named ``list``.
+_SETS = "list[0].resultSets"
+_FIRST_SET = f"get({_SETS}, 0)"
+
 # One cell of a flat row: a quoted text with its escapes, or anything else up to the next comma.
 _FLAT_CELL = r'"(?:[^"\\]++|\\.)*+"|[^,\[\]]++'
 
@@ -25,38 +29,7 @@ def document(payload: str) -> str:
     A document has the payload's ``resource`` and ``parameters``, the ``name``, ``headers`` and
     ``raw_rows`` of its first result set, and the ``record_count`` of all its result sets.
     """
-    # Spark's parsers ignore whatever follows the first value. So the payload is parsed inside a
-    # list that ends with a seal, and it is complete only if that seal comes second.
-    seal = f"xxhash64({payload})"
-    sealed = f"""concat('[', {payload}, ',{{"seal":', {seal}, '}}]')"""
-    is_complete = f"get(list, 0) IS NOT NULL AND get(list, 1).seal = {seal}"
-    sets = "list[0].resultSets"
-    first = f"get({sets}, 0)"
-
-    def opened(row_text: str) -> str:
-        return f"""named_struct(
-            'resource', list[0].resource,
-            'parameters', list[0].parameters,
-            'name', {first}.name,
-            'headers', {first}.headers,
-            'raw_rows', transform({first}.rowSet, row -> {row_text}),
-            'record_count', aggregate({sets}, 0L, (n, one) -> n + nvl(array_size(one.rowSet), 0)))"""
-
-    # from_json is quick, but it gives up on result sets of another shape and unquotes a row that
-    # is a text. Any payload that may be affected is read again as a VARIANT.
-    is_regular = f"""NOT contains({payload}, '"[')
-        AND forall({first}.rowSet, row -> row IS NULL OR startswith(row, '['))"""
-    quick = _let(
-        "list",
-        f"from_json({sealed}, '{_SEALED_LIST.format(row='string')}', {_STRICT_JSON})",
-        f"""if({is_complete} AND {is_regular}, {opened("nvl(row, 'null')")}, NULL)""",
-    )
-    thorough = _let(
-        "list",
-        f"try_cast(try_parse_json({sealed}) AS {_SEALED_LIST.format(row='variant')})",
-        f"if({is_complete}, {opened('to_json(row)')}, NULL)",
-    )
-    return f"coalesce({quick}, {thorough})"
+    return f"coalesce({_open_regular(payload)}, {_open_any(payload)})"
 
 
 def is_readable(document: str) -> str:
@@ -90,6 +63,50 @@ def cells(row: str, pieces: str) -> str:
         ELSE regexp_extract_all({row}, r'{_FLAT_CELL}', 0) END"""
 
 
+def _open_regular(payload: str) -> str:
+    """The quick way, which gives null unless the payload has the usual shape.
+
+    ``from_json`` gives up on result sets of another shape, and it unquotes a row that is a text,
+    which could then pass for a number or a list.
+    """
+    parsed = f"from_json({_sealed(payload)}, '{_SEALED_LIST.format(row='string')}', {_STRICT_JSON})"
+    is_regular = f"""{_is_complete(payload)}
+        AND NOT contains({payload}, '"[')
+        AND forall({_FIRST_SET}.rowSet, row -> row IS NULL OR startswith(row, '['))"""
+    fields = _document_fields(row_text="nvl(row, 'null')")
+    return _let("list", parsed, f"if({is_regular}, {fields}, NULL)")
+
+
+def _open_any(payload: str) -> str:
+    """The slow way, through VARIANT, which takes JSON of any shape."""
+    parsed = f"try_cast(try_parse_json({_sealed(payload)}) AS {_SEALED_LIST.format(row='variant')})"
+    fields = _document_fields(row_text="to_json(row)")
+    return _let("list", parsed, f"if({_is_complete(payload)}, {fields}, NULL)")
+
+
+def _sealed(payload: str) -> str:
+    """The payload in a list, followed by its hash.
+
+    Spark's parsers ignore whatever follows the first value. With anything after the payload's
+    object, the list does not parse or the hash is not found in second place.
+    """
+    return f"""concat('[', {payload}, ',{{"seal":', xxhash64({payload}), '}}]')"""
+
+
+def _is_complete(payload: str) -> str:
+    return f"get(list, 0) IS NOT NULL AND get(list, 1).seal = xxhash64({payload})"
+
+
+def _document_fields(row_text: str) -> str:
+    return f"""struct(
+        list[0].resource AS resource,
+        list[0].parameters AS parameters,
+        {_FIRST_SET}.name AS name,
+        {_FIRST_SET}.headers AS headers,
+        transform({_FIRST_SET}.rowSet, row -> {row_text}) AS raw_rows,
+        aggregate({_SETS}, 0L, (n, one) -> n + nvl(array_size(one.rowSet), 0)) AS record_count)"""
+
+
 def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

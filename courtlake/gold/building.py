@@ -43,6 +43,11 @@ def rebuild(gold: TableStore, silver: TableReader) -> None:
         run_together(gold.spark, [partial(build, table) for table in GOLD_TABLES])
 
 
+def read_or_compute(tables: TableReader, table: Table) -> DataFrame:
+    """A gold table as it was written or, for a source without it, from the stored tables."""
+    return tables.read(table) if tables.holds(table) else GOLD_TABLES[table](tables.read)
+
+
 def register_views(gold: TableStore) -> dict[str, DataFrame]:
     """Make the current gold tables queryable by name in Spark SQL, and return them."""
     release = gold.current()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtlake.operators.counting import union_all
 from courtlake.operators.merge import distinct_days
 from courtlake.operators.skew import join_back
-from courtlake.schemas import GAMES
+from courtlake.schemas import GAMES, SIDES
 from courtlake.session import shuffle_partitions
 from courtlake.sources.scratch import scratch_folder, stage
 from courtlake.sources.tables import cluster_by_day
@@ -22,7 +22,6 @@ START_RATING = 1500.0
 K_FACTOR = 20
 SCALE = 400
 
-_SLOTS = ("home", "away")
 _GAME = ["game_id", "league_id", "game_date"]
 _EXPECTED = f"1 / (1 + power(10, (away_rating - home_rating) / {SCALE}))"
 
@@ -49,7 +48,7 @@ def _play_in_tasks(games: DataFrame, bundles: int) -> DataFrame:
 
     def play(bundle: pa.Table) -> pa.Table:
         bundle = bundle.sort_by("game_date")
-        sides = [np.column_stack([bundle["league_id"], bundle[f"{s}_team_id"]]) for s in _SLOTS]
+        sides = [np.column_stack([bundle["league_id"], bundle[f"{s}_team_id"]]) for s in SIDES]
         teams, numbers = np.unique(np.concatenate(sides), axis=0, return_inverse=True)
         home, away = numbers.reshape(2, -1)
         results = bundle["result"].to_numpy()
@@ -100,7 +99,7 @@ def _play_with_joins(games: DataFrame) -> DataFrame:
 
 
 def _with_ratings(games: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
-    for slot in _SLOTS:
-        side = ratings.selectExpr(*keys, f"team_id AS {slot}_team_id", f"rating AS {slot}_rating")
-        games = games.join(side, [*keys, f"{slot}_team_id"], "left")
-    return games.fillna(START_RATING, [f"{slot}_rating" for slot in _SLOTS])
+    for side in SIDES:
+        own = ratings.selectExpr(*keys, f"team_id AS {side}_team_id", f"rating AS {side}_rating")
+        games = games.join(own, [*keys, f"{side}_team_id"], "left")
+    return games.fillna(START_RATING, [f"{side}_rating" for side in SIDES])

@@ -14,9 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions.dates import strict_date
-from courtlake.gold.marts import player_history, prior_form, rest, schedule_context, team_history
+from courtlake.gold.marts import (
+    form_after,
+    player_history,
+    prior_form,
+    rest,
+    schedule_context,
+    team_history,
+)
 from courtlake.operators.calendar import join_last_before
-from courtlake.reports.previews import form_after
 from courtlake.schemas import GAME_ORDER, TEAM_GAMES, Table
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import TableStore, new_write_id
@@ -204,7 +210,9 @@ def _train_and_reload(
 def _report(
     store: TableStore, path: str | None, metric: str, rows: DataFrame, model: str, baseline: str
 ) -> None:
-    scores = rows.selectExpr("count(*) AS scored_rows", f"{model} AS model", f"{baseline} AS baseline")
+    scores = rows.selectExpr(
+        "count(*) AS scored_rows", f"{model} AS model", f"{baseline} AS baseline"
+    )
     labels = {"model_path": F.lit(path), "metric": F.lit(metric)}
     with store.change() as draft:
         draft.append(MODEL_SCORES, scores.withColumns(labels))

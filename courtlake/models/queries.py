@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.gold.queries import mart_team_schedule_context
+from courtlake.gold.building import read_or_compute
+from courtlake.gold.marts import SCHEDULE_CONTEXT
 from courtlake.models import elo, forecasts, ratings, rest_effects, sketches, styles
 from courtlake.schemas import GAMES, PLAYER_GAMES, TEAM_GAMES
 from courtlake.sources.store import TableStore
-from courtlake.sources.tables import Source, read_table, read_tables
+from courtlake.sources.tables import Source, open_source, read_table, read_tables
 
 DEFAULT_CUTOFF = "2026-03-01"
 
@@ -35,7 +36,8 @@ def approx_stat_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def rest_advantage_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Resampled 95% confidence intervals on the win rate of the better-rested team."""
-    return rest_effects.win_rate_intervals(mart_team_schedule_context(spark, source))
+    schedule = read_or_compute(open_source(spark, source), SCHEDULE_CONTEXT)
+    return rest_effects.win_rate_intervals(schedule)
 
 
 def adjusted_rest_effect(spark: SparkSession, source: Source) -> DataFrame:

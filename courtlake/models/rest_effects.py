@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.reports.previews import SLOTS, with_side_context
+from courtlake.reports.previews import with_side_context
 from courtlake.reports.rest import edge_results
+from courtlake.schemas import SIDES
 
 TERMS = {
     "home_court": "if(is_neutral = 0, 1, 0)",
@@ -27,24 +28,25 @@ def win_rate_intervals(schedule: DataFrame, resamples: int = 1000, seed: int = 0
     counts the games once, and each resample is a single draw instead of a pass over the data.
     """
 
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for labels in batches:
-            ends = []
-            for games, wins in zip(labels.team_games, labels.wins):
-                redrawn = np.random.default_rng([seed, games]).binomial(games, wins / games, resamples)
-                ends.append(np.percentile(100 * redrawn / games, [2.5, 97.5]))
-            low, high = np.transpose(ends)
-            win_pct = 100 * (labels.wins / labels.team_games)
-            yield labels.drop(columns="wins").assign(win_pct=win_pct, low_pct=low, high_pct=high)
+    def interval(games: int, wins: int) -> np.ndarray:
+        redrawn = np.random.default_rng([seed, games]).binomial(games, wins / games, resamples)
+        return np.percentile(100 * redrawn / games, [2.5, 97.5])
+
+    @F.pandas_udf("array<double>")
+    def intervals(games: pd.Series, wins: pd.Series) -> pd.Series:
+        return pd.Series(map(interval, games, wins))
 
     won_or_lost = schedule.withColumn("win", F.expr("if(win IN (0, 1), win, NULL)"))
     return (
         edge_results(won_or_lost)
         .where("sort_key > 0 AND decided > 0")
-        .selectExpr("rest_advantage", "decided AS team_games", "wins")
-        .mapInPandas(
-            resample,
-            "rest_advantage string, team_games bigint, win_pct double, low_pct double, high_pct double",
+        .withColumn("ends", intervals("decided", "wins"))
+        .selectExpr(
+            "rest_advantage",
+            "decided AS team_games",
+            "100 * (wins / decided) AS win_pct",
+            "ends[0] AS low_pct",
+            "ends[1] AS high_pct",
         )
     )
 
@@ -76,7 +78,7 @@ def margin_regression(games: DataFrame, team_games: DataFrame) -> DataFrame:
     figures = ("points", "days_rest", "margin_prior_10")
     return (
         with_side_context(games, team_games)
-        .dropna(subset=[f"{slot}_{figure}" for slot in SLOTS for figure in figures])
+        .dropna(subset=[f"{side}_{figure}" for side in SIDES for figure in figures])
         .selectExpr("count(*) AS games", f"array({', '.join(products)}) AS products")
         .mapInPandas(solve, "term string, coefficient double, std_error double, games bigint")
     )

@@ -27,8 +27,9 @@ def active_players(player_games: DataFrame) -> DataFrame:
     )
     union = f"theta_union_agg(players, {THETA_BITS})"
     own_day = "FILTER (WHERE played_on = game_date)"
+    counts_until = F.date_add("played_on", TRAILING_DAYS - 1)
     trailing = (
-        days.withColumn("game_date", each_day("played_on", F.col("played_on") + (TRAILING_DAYS - 1)))
+        days.withColumn("game_date", each_day("played_on", counts_until))
         .groupBy("game_date")
         .agg(
             F.expr(f"sum(player_rows) {own_day} AS player_rows"),

@@ -41,7 +41,8 @@ class Boxes:
                 continue
             axis, value, lower_box = self.cuts[box]
             offset, reach = centres[members, axis] - value, radii[members] * (1 + 1e-9)
-            pending += [(lower_box, members[offset <= reach]), (lower_box + 1, members[offset > -reach])]
+            pending.append((lower_box, members[offset <= reach]))
+            pending.append((lower_box + 1, members[offset > -reach]))
 
 
 def nearest(

@@ -35,7 +35,7 @@ def merged(
 
 def upsert(draft: Draft, table: Table, incoming: DataFrame) -> None:
     """Merge rows with distinct keys into a table. They are computed only once."""
-    if draft.is_written(table):
+    if draft.holds(table):
         incoming = materialize(incoming.select(table.columns))
     upsert_last(draft, table, incoming)
 
@@ -69,7 +69,7 @@ def _rewrite(
 ) -> None:
     """Replace the stored rows that ``incoming`` can affect with what ``combine`` makes of them."""
     stored = draft.read(table)
-    if table.day is None or not draft.is_written(table):
+    if table.day is None or not draft.holds(table):
         draft.replace(table, cluster_by_day(table, combine(stored)))
         return
     dated = [incoming]

@@ -90,7 +90,9 @@ def _search(askers: DataFrame, placed: DataFrame, wanted: int) -> DataFrame:
         )
         filled = np.isfinite(distances)
         asker = np.repeat(queries.id.to_numpy(), filled.sum(axis=1))
-        return pd.DataFrame({"id": asker, "neighbour": found[filled], "distance": distances[filled]})
+        return pd.DataFrame(
+            {"id": asker, "neighbour": found[filled], "distance": distances[filled]}
+        )
 
     residents = placed.selectExpr("cell AS own_cell", "id AS resident", "vector AS position")
     visits = askers.groupBy("cell").cogroup(residents.groupBy("own_cell"))

@@ -115,8 +115,8 @@ def salted_join(
     """Join rows to a lookup table with few rows per key, dividing each hot key among tasks."""
     if not hot:
         return rows.join(lookup, list(on), how)
-    salted, repeated = rows.withColumn("_salt", hot.salt), lookup.withColumn("_salt", hot.every_salt)
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    repeated = lookup.withColumn("_salt", hot.every_salt)
+    return rows.withColumn("_salt", hot.salt).join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

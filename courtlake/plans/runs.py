@@ -83,11 +83,12 @@ def replay(
 ) -> DataFrame:
     """Run a date range again, like ``daily_run``; one row per known league and calendar date."""
     first, last = date_range(first, last)
-    in_range = _snapshots_after_landing(warehouse, responses, F.col("game_date").between(first, last))
+    in_range = F.col("game_date").between(first, last)
+    snapshots = _snapshots_after_landing(warehouse, responses, in_range)
     leagues = warehouse.read(SNAPSHOTS).select("league_id").distinct()
     return (
         leagues.withColumn("game_date", each_day(F.lit(first), F.lit(last)))
-        .join(process(warehouse, in_range, header_fix=header_fix), LEAGUE_DAY, "left")
+        .join(process(warehouse, snapshots, header_fix=header_fix), LEAGUE_DAY, "left")
         .fillna({"status": "missing"})
     )
 
@@ -123,7 +124,7 @@ def season_run(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def rebuild(warehouse: Warehouse, season: str | None = None) -> DataFrame:
-    """Process the league days with a team snapshot, of one season or all; a row per league season."""
+    """Process the days with a team snapshot, of one season or all; one row per league season."""
     days = (
         warehouse.read(SNAPSHOTS)
         .where(F.col("endpoint") == TEAM_ENDPOINT)

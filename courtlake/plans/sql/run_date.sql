@@ -14,6 +14,7 @@ bronze_snapshot AS (
 )
 SELECT league_id, coalesce(status, 'missing') AS status, rows_loaded, rows_rejected,
        reconciliation_status, count(*) FILTER (fact = 'player') AS fact_player_game,
-       count(*) FILTER (fact = 'team') AS fact_team_game, count(*) FILTER (fact = 'game') AS dim_game
+       count(*) FILTER (fact = 'team') AS fact_team_game,
+       count(*) FILTER (fact = 'game') AS dim_game
 FROM leagues LEFT JOIN $processed_days USING (league_id) LEFT JOIN facts USING (league_id)
 GROUP BY ALL

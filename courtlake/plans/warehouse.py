@@ -37,12 +37,18 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """A table of whichever layer holds it."""
+        layer = self._layer_of(table)
+        if layer is None:
+            raise LookupError(f"{self.root} holds no table {table.name}")
+        return layer.read(table)
+
+    def holds(self, table: Table) -> bool:
+        return self._layer_of(table) is not None
+
+    def _layer_of(self, table: Table) -> TableStore | None:
         if table in BRONZE_TABLES:
-            return self.bronze.read(table)
+            return self.bronze
         if table in STORED_TABLES:
-            return self.silver.read(table)
-        for store in (self.gold, self.reports, self.bronze):
-            release = store.current()
-            if table.name in release.layouts:
-                return release.read(table)
-        raise LookupError(f"{self.root} holds no table {table.name}")
+            return self.silver
+        others = (self.gold, self.reports, self.bronze)
+        return next((layer for layer in others if layer.holds(table)), None)

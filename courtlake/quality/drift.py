@@ -71,16 +71,18 @@ def corrections(snapshots: DataFrame) -> DataFrame:
     lines = latest_per_key(valid_rows(parsed, PLAYER_LOG), key, ["row_no"])
     new = lines.join(steps, "file_path", "left_semi")
     old = lines.withColumnRenamed("file_path", "older_path").join(steps, "older_path")
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in _COMPARED)
+    names = [f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in _COMPARED]
+    differing = f"array_compact(array({', '.join(names)}))"
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
         new.select(*key, F.struct(*_COMPARED).alias("new"))
         .join(old.select(*key, F.struct(*_COMPARED).alias("old")), key, "full")
         .where("NOT old <=> new")
-        .selectExpr("*", "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change")
+        .withColumn("change", change)
         .selectExpr(
             *key,
             "change",
-            f"if(change = 'changed', array_compact(array({differing})), array()) AS changed_columns",
+            f"if(change = 'changed', {differing}, array()) AS changed_columns",
             "old.points AS old_points",
             "new.points AS new_points",
         )
@@ -122,10 +124,13 @@ def reject_rates(
     min_rejected: int = 5,
     factor: int = 3,
 ) -> DataFrame:
-    """Each league day's share of quarantined rows; a spike exceeds ``factor`` times the recent one."""
+    """Each league day's share of quarantined rows, beside that of its ``prior_days``.
+
+    A spike has at least ``min_rejected`` rows and more than ``factor`` times the prior share.
+    """
     days = (
         latest_record_counts(manifest)
-        .selectExpr(*LEAGUE_DAY, "nvl(bronze_player_rows, 0) + nvl(bronze_team_rows, 0) AS raw_rows")
+        .withColumn("raw_rows", F.expr("nvl(bronze_player_rows, 0) + nvl(bronze_team_rows, 0)"))
         .where("raw_rows > 0")
     )
     # A league has one row per date here, so the window is no longer than the calendar.

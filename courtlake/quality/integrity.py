@@ -87,11 +87,12 @@ def unbalanced_box_scores(team_games: DataFrame, player_games: DataFrame) -> Dat
         *[F.count_if(F.isnull(stat)).alias(f"{stat}_nulls") for stat in CROSS_CHECKED_STATS],
     )
     stats = ", ".join(f"'{stat}', {stat}, {stat}_sum, {stat}_nulls" for stat in CROSS_CHECKED_STATS)
-    long_form = f"stack({len(CROSS_CHECKED_STATS)}, {stats})"
+    long_form = f"""stack({len(CROSS_CHECKED_STATS)}, {stats})
+        AS (stat, team_value, player_sum, null_rows)"""
     return (
         team_games.join(players, key, "left")
         .fillna(0, players.columns[len(key) :])
-        .selectExpr(*key, "player_rows", f"{long_form} AS (stat, team_value, player_sum, null_rows)")
+        .selectExpr(*key, "player_rows", long_form)
         .where("team_value <> player_sum")
         .withColumn("difference", F.expr("team_value - player_sum"))
         .select(*key, "stat", "team_value", "player_sum", "difference", "player_rows", "null_rows")
@@ -115,10 +116,10 @@ def outdated_teams(players: DataFrame, player_games: DataFrame) -> DataFrame:
 
 def contradicted_results(games: DataFrame, team_games: DataFrame) -> DataFrame:
     """Team lines whose win flag or margin disagrees with the stored score of their game."""
-    home_margin = "bigint(home_points) - away_points"
     sides = games.where("home_team_id <> away_team_id").selectExpr(
         "game_id",
-        f"stack(2, home_team_id, {home_margin}, away_team_id, -({home_margin})) AS (team_id, margin)",
+        """stack(2, home_team_id, bigint(home_points) - away_points,
+                    away_team_id, bigint(away_points) - home_points) AS (team_id, margin)""",
     )
     return (
         team_games.join(sides, TEAM_GAMES.key)
@@ -141,7 +142,6 @@ def tracked_stats(player_games: DataFrame) -> DataFrame:
         player_games.groupBy("league_id")
         .agg(F.count("*").alias("player_rows"), *[F.count(stat).alias(stat) for stat in stats])
         .unpivot(["league_id", "player_rows"], stats, "stat", "known_rows")
-        .selectExpr(
-            "league_id", "stat", "player_rows", "known_rows", "known_rows / player_rows AS known_share"
-        )
+        .select("league_id", "stat", "player_rows", "known_rows")
+        .withColumn("known_share", F.col("known_rows") / F.col("player_rows"))
     )

@@ -65,7 +65,7 @@ def stored_counts(silver: TableReader) -> DataFrame:
 
 
 def apply_checks(counts: DataFrame) -> DataFrame:
-    """Add each check's result and the 'pass' or 'fail' status. Without a manifest line, it fails."""
+    """Add each check's result and the status: 'pass', or 'fail' as without a manifest line."""
     results = [f"{expected} <=> {actual} AS {name}" for name, (expected, actual) in CHECKS.items()]
     return (
         counts.fillna(0, list(COUNTED))

@@ -1,6 +1,7 @@
 WITH snapshots AS (
     SELECT *, endpoint = 'leaguegamelog_player' AS is_player,
-           file_path = max(file_path) OVER (PARTITION BY league_id, game_date, endpoint) AS is_latest,
+           file_path = max(file_path) OVER (
+               PARTITION BY league_id, game_date, endpoint) AS is_latest,
            ['SEASON_ID', 'TEAM_ID', 'TEAM_ABBREVIATION', 'TEAM_NAME', 'GAME_ID', 'GAME_DATE',
             'MATCHUP', 'WL', 'MIN', 'FGM', 'FGA', 'FG_PCT', 'FG3M', 'FG3A', 'FG3_PCT', 'FTM', 'FTA',
             'FT_PCT', 'OREB', 'DREB', 'REB', 'AST', 'STL', 'BLK', 'TOV', 'PF', 'PTS', 'PLUS_MINUS']

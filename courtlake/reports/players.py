@@ -1,6 +1,6 @@
 """Player views for scouting and workload monitoring."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from courtlake.operators.calendar import sum_earlier_days
@@ -31,7 +31,7 @@ def workload(player_games: DataFrame) -> DataFrame:
 def team_stints(player_games: DataFrame) -> DataFrame:
     """Each player's unbroken runs of games for one team, numbered in order."""
 
-    def changes_team(order):
+    def changes_team(order: WindowSpec) -> dict[str, Column]:
         return {"is_start": ~F.lag("team_id").over(order).eqNullSafe(F.col("team_id"))}
 
     numbered = (
@@ -62,16 +62,12 @@ def scouting_figures(player_games: DataFrame, players: DataFrame, min_games: int
     def ratio(top: str, bottom: str, usable: str) -> str:
         return f"try_divide(sum(if({usable}, {top}, NULL)), sum(if({usable}, {bottom}, NULL)))"
 
-    figures = {
-        **{
-            f"{stat}_per_36": "36 * " + ratio(stat, "minutes", f"{stat} IS NOT NULL AND minutes > 0")
-            for stat in PER_36_STATS
-        },
-        **{
-            name: ratio(made, tried, f"{made} IS NOT NULL AND {tried} IS NOT NULL")
-            for name, (made, tried) in SHOOTING.items()
-        },
-    }
+    figures = {}
+    for stat in PER_36_STATS:
+        per_minute = ratio(stat, "minutes", f"{stat} IS NOT NULL AND minutes > 0")
+        figures[f"{stat}_per_36"] = f"36 * {per_minute}"
+    for name, (made, tried) in SHOOTING.items():
+        figures[name] = ratio(made, tried, f"{made} IS NOT NULL AND {tried} IS NOT NULL")
     seasons = (
         player_games.groupBy("league_id", "player_id")
         .agg(

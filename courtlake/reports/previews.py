@@ -1,30 +1,29 @@
 """What was known about a game's two sides before it started."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlake.gold.marts import FORM_GAMES, player_history, prior_form, rest, team_history
+from courtlake.gold.marts import form_after, player_history, prior_form, rest, team_history
 from courtlake.operators.calendar import join_last_before, sum_earlier_days
 from courtlake.operators.skew import join_back
-from courtlake.schemas import GAME_ORDER, TEAM_GAMES
+from courtlake.schemas import GAME_ORDER, SIDES, TEAM_GAMES
 
-SLOTS = ("home", "away")
-
-_MARGIN = {"margin": "plus_minus"}
+_TEAM_DAY = ["team_id", "game_date"]
 
 
 def with_side_context(games: DataFrame, team_games: DataFrame) -> DataFrame:
-    """Add both sides' ``days_rest`` and ``margin_prior_10``, prefixed by slot, to each game."""
+    """Add ``days_rest`` and ``margin_prior_10`` of the home and of the away team to each game."""
+    means = {"margin": "plus_minus"}
     history = team_history(team_games)
-    context = history.look_back(lambda order: rest(order) | prior_form(order, _MARGIN)).rows
-    for slot in SLOTS:
-        side = context.selectExpr(
+    context = history.look_back(lambda order: rest(order) | prior_form(order, means)).rows
+    for side in SIDES:
+        own = context.selectExpr(
             "game_id",
-            f"team_id AS {slot}_team_id",
-            f"days_rest AS {slot}_days_rest",
-            f"margin AS {slot}_margin_prior_10",
+            f"team_id AS {side}_team_id",
+            f"days_rest AS {side}_days_rest",
+            f"margin AS {side}_margin_prior_10",
         )
-        games = games.join(side, ["game_id", f"{slot}_team_id"], "left")
+        games = games.join(own, ["game_id", f"{side}_team_id"], "left")
     return games
 
 
@@ -46,28 +45,28 @@ def matchups(games: DataFrame, team_games: DataFrame) -> DataFrame:
     return with_side_context(met, team_games).selectExpr(
         "game_id",
         "game_date",
-        *[f"{slot}_{name}" for name in ("team_id", "days_rest", "margin_prior_10") for slot in SLOTS],
+        "home_team_id",
+        "away_team_id",
+        "home_days_rest",
+        "away_days_rest",
+        "home_margin_prior_10",
+        "away_margin_prior_10",
         "prior_meetings",
-        *[f"if({slot}_team_id = low_id, low_wins, high_wins) AS {slot}_team_wins" for slot in SLOTS],
+        "if(home_team_id = low_id, low_wins, high_wins) AS home_team_wins",
+        "if(away_team_id = low_id, low_wins, high_wins) AS away_team_wins",
     )
 
 
-def form_after(order: WindowSpec, stat: str) -> Column:
-    """The mean over the ten rows that end with this one: the form for whichever game is next."""
-    return F.avg(stat).over(order.rowsBetween(1 - FORM_GAMES, 0))
-
-
 def roster_form(team_games: DataFrame, player_games: DataFrame) -> DataFrame:
     """The summed scoring form of the line-up of a team's last game on an earlier date.
 
     All games of a team on one date share their answer, so it is worked out once per team and date.
     """
-    team_day = ["team_id", "game_date"]
     by_date = Window.partitionBy("team_id").orderBy("game_date")
     team_days = (
-        team_games.groupBy(team_day)
+        team_games.groupBy(_TEAM_DAY)
         .agg(F.max("game_id").alias("last_game_id"))
-        .select(*team_day, F.lag("last_game_id").over(by_date).alias("roster_game_id"))
+        .select(*_TEAM_DAY, F.lag("last_game_id").over(by_date).alias("roster_game_id"))
     )
     line_ups = player_games.selectExpr(*TEAM_GAMES.key, "game_id AS roster_game_id", "player_id")
     expected = team_days.join(line_ups, ["team_id", "roster_game_id"])
@@ -75,17 +74,18 @@ def roster_form(team_games: DataFrame, player_games: DataFrame) -> DataFrame:
     history = player_history(player_games)
     forms = history.look_back(lambda order: {"form": form_after(order, "points")}).rows
     forms = forms.select("player_id", *GAME_ORDER, "form")
+    figures = {
+        "roster_size": F.count("player_id"),
+        "players_with_form": F.count("form"),
+        "roster_points": F.sum("form"),
+        "best_form": F.max("form"),
+    }
     rosters = (
         join_last_before(expected, forms, ["player_id"], history.hot)
         .unionByName(team_days, allowMissingColumns=True)
-        .groupBy(*team_day, "roster_game_id")
-        .agg(
-            F.count("player_id").alias("roster_size"),
-            F.count("form").alias("players_with_form"),
-            F.sum("form").alias("roster_points"),
-            F.max("form").alias("best_form"),
-        )
+        .groupBy(*_TEAM_DAY, "roster_game_id")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
-    return join_back(team_games, rosters, team_day).select(
-        "team_id", "game_id", "game_date", *rosters.columns[len(team_day) :]
+    return join_back(team_games, rosters, _TEAM_DAY).select(
+        "team_id", "game_id", "game_date", "roster_game_id", *figures
     )

@@ -1,11 +1,13 @@
-"""Reports over a table source."""
+"""Reports over a table source. They use its written marts if it has any."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtlake.gold.marts import player_history, with_form
-from courtlake.gold.queries import mart_data_completeness, mart_team_schedule_context
+from courtlake.functions.dates import strict_date
+from courtlake.gold import marts
+from courtlake.gold.building import read_or_compute
 from courtlake.reports import coverage, players, previews, rest, scoring, summary, teams
 from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS
 from courtlake.sources.store import TableStore
@@ -28,7 +30,13 @@ def hottest_players(
     spark: SparkSession, source: Source, day: date | str = DEFAULT_DAY
 ) -> DataFrame:
     """Each league's eight players in the best form entering a date, and their points that night."""
-    return scoring.hottest(*read_tables(spark, source, PLAYER_GAMES, PLAYERS), day)
+    tables = open_source(spark, source)
+    if tables.holds(marts.PLAYER_FORM):
+        form = tables.read(marts.PLAYER_FORM)
+    else:
+        until_then = F.col("game_date") <= strict_date(day)
+        form = marts.player_form(tables.read(PLAYER_GAMES).where(until_then))
+    return scoring.hottest(form, tables.read(PLAYERS), day)
 
 
 def trending_players(
@@ -75,19 +83,18 @@ def neutral_site_games(spark: SparkSession, source: Source) -> DataFrame:
 
 def rest_advantage(spark: SparkSession, source: Source) -> DataFrame:
     """Win rate by how many more days of rest a team had than its opponent."""
-    return rest.advantage(mart_team_schedule_context(spark, source))
+    return rest.advantage(_schedule(spark, source))
 
 
 def back_to_back_games(spark: SparkSession, source: Source) -> DataFrame:
     """Each league's first eight games on the second of two consecutive days, with results."""
-    schedule = mart_team_schedule_context(spark, source)
-    return rest.back_to_backs(schedule, read_table(spark, source, TEAMS))
+    return rest.back_to_backs(_schedule(spark, source), read_table(spark, source, TEAMS))
 
 
 def player_rest_splits(spark: SparkSession, source: Source) -> DataFrame:
     """How each player scores relative to their form, split by their team's days of rest."""
-    lines = with_form(player_history(read_table(spark, source, PLAYER_GAMES)))
-    return rest.player_splits(lines, mart_team_schedule_context(spark, source))
+    lines = marts.with_form(marts.player_history(read_table(spark, source, PLAYER_GAMES)))
+    return rest.player_splits(lines, _schedule(spark, source))
 
 
 def fatigue_breakdown(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,15 +119,22 @@ def coverage_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_reliability(spark: SparkSession, source: Source) -> DataFrame:
     """Games, player rows and complete dates per league and month."""
-    completeness = mart_data_completeness(spark, source)
-    return coverage.by_month(completeness, read_table(spark, source, PLAYER_GAMES))
+    return coverage.by_month(_completeness(spark, source), read_table(spark, source, PLAYER_GAMES))
 
 
 def quality_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Six headline completeness figures in long form, with an overall verdict."""
-    return coverage.headline_figures(mart_data_completeness(spark, source))
+    return coverage.headline_figures(_completeness(spark, source))
 
 
 def publish_season_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Write each league's JSON summary to a scratch folder and return the written documents."""
     return summary.publish(TableStore.scratch(spark, "reports"), open_source(spark, source))
+
+
+def _schedule(spark: SparkSession, source: Source) -> DataFrame:
+    return read_or_compute(open_source(spark, source), marts.SCHEDULE_CONTEXT)
+
+
+def _completeness(spark: SparkSession, source: Source) -> DataFrame:
+    return read_or_compute(open_source(spark, source), marts.COMPLETENESS)

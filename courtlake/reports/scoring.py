@@ -66,24 +66,15 @@ def leader_trends(
 
 
 def hottest(
-    player_games: DataFrame, players: DataFrame, day: date | str, min_prior: int = 2, top: int = 8
+    form: DataFrame, players: DataFrame, day: date | str, min_prior: int = 2, top: int = 8
 ) -> DataFrame:
-    """Each league's players in the best scoring form entering ``day``, and what they scored."""
-    day = strict_date(day)
-
-    def prior_points(order):
-        prior = order.rowsBetween(-FORM_GAMES, -1)
-        return {
-            "games_prior_10": F.count("*").over(prior),
-            "scored_games": F.count("points").over(prior),
-            "total_points": F.sum("points").over(prior),
-        }
-
-    history = player_history(player_games.where(F.col("game_date") <= day)).look_back(prior_points)
-    playing = history.rows.where((F.col("game_date") == day) & (F.col("games_prior_10") >= min_prior))
-    names = players.select("player_id", "player_name")
-    tonight = salted_join(playing, names, ["player_id"], history.hot)
-    by_form = [F.try_divide("total_points", "scored_games").desc(), "player_id", "game_id"]
+    """From the form mart, each league's best scorers entering ``day`` and what they then scored."""
+    tonight = (
+        form.where(F.col("game_date") == strict_date(day))
+        .where(F.col("games_prior_10") >= min_prior)
+        .join(players.select("player_id", "player_name"), "player_id")
+    )
+    by_form = [F.desc("avg_points_prior_10"), "player_id", "game_id"]
     return top_per_group(tonight, ["league_id"], by_form, top).select(
         "league_id",
         "place",
@@ -91,13 +82,14 @@ def hottest(
         "game_id",
         "player_name",
         "games_prior_10",
-        ratio_to_tenth("total_points", "scored_games").alias("avg_pts_entering"),
+        # A mean of up to ten integers lies halfway only at quarters, which doubles hold exactly.
+        F.round("avg_points_prior_10", 1).alias("avg_pts_entering"),
         F.col("points").alias("pts_that_night"),
     )
 
 
 def movers(player_games: DataFrame, players: DataFrame, day: date | str, top: int = 8) -> DataFrame:
-    """Each league's risers and fallers entering ``day``: the last ten games against the ten before."""
+    """Each league's risers and fallers entering ``day``: ten games against the ten before."""
     scored = player_games.where((F.col("game_date") < strict_date(day)) & F.isnotnull("points"))
     changes = (
         top_per_group(scored, LEAGUE_PLAYER, [F.desc(c) for c in GAME_ORDER], 2 * FORM_GAMES)

@@ -9,5 +9,6 @@ WITH records AS (
     GROUP BY d.league_id, d.game_date, t.team_id
 )
 SELECT *,
-       rank() OVER (PARTITION BY league_id, game_date ORDER BY win_rate DESC NULLS LAST)::INT AS place
+       rank() OVER (
+           PARTITION BY league_id, game_date ORDER BY win_rate DESC NULLS LAST)::INT AS place
 FROM records

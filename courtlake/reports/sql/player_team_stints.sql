@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_date, game_id) AS n,
-           row_number() OVER (PARTITION BY player_id, team_id ORDER BY game_date, game_id) AS for_team
+           row_number() OVER (
+               PARTITION BY player_id, team_id ORDER BY game_date, game_id) AS for_team
     FROM stg_player_game
 )
 SELECT player_id, row_number() OVER career::INT AS stint_no, team_id,

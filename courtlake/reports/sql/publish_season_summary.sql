@@ -10,10 +10,13 @@ WITH g AS (
 SELECT league_id, games,
        (SELECT count(*) FROM stg_player_game WHERE league_id = g.league_id) AS player_rows,
        (SELECT count(*) FROM stg_team_game WHERE league_id = g.league_id) AS team_rows,
-       (SELECT count(DISTINCT player_id) FROM stg_player_game WHERE league_id = g.league_id) AS players,
+       (SELECT count(DISTINCT player_id)
+           FROM stg_player_game WHERE league_id = g.league_id) AS players,
        game_dates, first_date, last_date,
-       (SELECT coalesce(list(struct_pack(player_name, team, games, ppg, total_points) ORDER BY place), [])
+       (SELECT coalesce(list(struct_pack(player_name, team, games, ppg, total_points)
+           ORDER BY place), [])
         FROM $scoring_leaders WHERE league_id = g.league_id) AS scoring_leaders,
-       (SELECT coalesce(list(struct_pack(rest_advantage, win_pct, team_games) ORDER BY sort_key), [])
+       (SELECT coalesce(list(struct_pack(rest_advantage, win_pct, team_games)
+           ORDER BY sort_key), [])
         FROM edges WHERE league_id = g.league_id) AS rest_results
 FROM g

@@ -8,7 +8,8 @@ WITH numbered AS (
     FROM numbered
 )
 SELECT team_id, game_id, game_date, count(*) OVER last_ten AS games_prior_10,
-       avg(win) OVER last_ten AS win_rate_prior_10, avg(points) OVER last_ten AS avg_points_prior_10,
+       avg(win) OVER last_ten AS win_rate_prior_10,
+       avg(points) OVER last_ten AS avg_points_prior_10,
        avg(plus_minus) OVER last_ten AS avg_margin_prior_10,
        lag(streak_after, 1, 0) OVER (PARTITION BY team_id ORDER BY n)::INT AS streak_entering
 FROM streaks

@@ -1,10 +1,11 @@
 """The season summary: one JSON document per league."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions.numbers import ratio_to_tenth
-from courtlake.gold.marts import schedule_context
+from courtlake.gold.building import read_or_compute
+from courtlake.gold.marts import SCHEDULE_CONTEXT
 from courtlake.reports import coverage, rest, scoring
 from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
 from courtlake.sources.store import TableStore
@@ -32,21 +33,16 @@ def season_summaries(tables: TableReader) -> DataFrame:
     """Coverage figures, scoring leaders and rest results of every league that has games."""
     games, player_games, team_games = map(tables.read, (GAMES, PLAYER_GAMES, TEAM_GAMES))
     leaders = scoring.leaders(player_games, tables.read(PLAYERS), tables.read(TEAMS))
-    edges = rest.edge_results(schedule_context(team_games), by=["league_id"])
+    edges = rest.edge_results(read_or_compute(tables, SCHEDULE_CONTEXT), by=["league_id"])
     edges = edges.withColumn("win_pct", ratio_to_tenth("100 * wins", "decided"))
-    leader_fields = ["player_name", "team", "games", "ppg", "total_points"]
-    lists = {
-        "scoring_leaders": (leaders, "place", leader_fields),
-        "rest_results": (edges, "sort_key", ["rest_advantage", "win_pct", "team_games"]),
-    }
-    summaries = coverage.extent(games, player_games, team_games, ["league_id"]).where("games > 0")
-    for name, (rows, order, fields) in lists.items():
-        # A league has at most twelve leaders and five rest labels.
-        entries = F.sort_array(F.collect_list(F.struct(order, F.struct(*fields).alias("entry"))))
-        listed = rows.groupBy("league_id").agg(entries["entry"].alias(name))
-        summaries = summaries.join(listed, "league_id", "left")
-        summaries = summaries.withColumn(name, F.coalesce(name, F.array()))
-    return summaries
+    leader = F.struct("player_name", "team", "games", "ppg", "total_points")
+    edge = F.struct("rest_advantage", "win_pct", "team_games")
+    return (
+        coverage.extent(games, player_games, team_games, ["league_id"])
+        .where("games > 0")
+        .transform(_with_list, "scoring_leaders", leaders, leader, order="place")
+        .transform(_with_list, "rest_results", edges, edge, order="sort_key")
+    )
 
 
 def publish(store: TableStore, tables: TableReader) -> DataFrame:
@@ -54,3 +50,12 @@ def publish(store: TableStore, tables: TableReader) -> DataFrame:
     with store.change() as draft:
         draft.replace(SEASON_SUMMARIES, season_summaries(tables))
     return store.read(SEASON_SUMMARIES)
+
+
+def _with_list(
+    leagues: DataFrame, name: str, rows: DataFrame, entry: Column, order: str
+) -> DataFrame:
+    """Add a league's ``rows`` as a list. It has at most twelve leaders or five rest labels."""
+    entries = F.sort_array(F.collect_list(F.struct(order, entry.alias("entry"))))["entry"]
+    listed = rows.groupBy("league_id").agg(entries.alias(name))
+    return leagues.join(listed, "league_id", "left").withColumn(name, F.coalesce(name, F.array()))

@@ -1,12 +1,12 @@
 """Team results, form and standings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtlake.gold.marts import prior_form, team_history
 from courtlake.operators.ranking import ranked
 from courtlake.operators.skew import find_hot_keys, join_back, salted_join
-from courtlake.schemas import LEAGUE_DAY
+from courtlake.schemas import LEAGUE_DAY, SIDES
 
 TEAM_FORM_MEANS = {
     "win_rate_prior_10": "win",
@@ -14,11 +14,13 @@ TEAM_FORM_MEANS = {
     "avg_margin_prior_10": "plus_minus",
 }
 
+_LEAGUE_TEAM = ["league_id", "team_id"]
+
 
 def performance(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     """Wins and mean margin per league and abbreviation, beside the league's median wins."""
     records = (
-        team_games.groupBy("league_id", "team_id")
+        team_games.groupBy(_LEAGUE_TEAM)
         .agg(
             F.sum("win").alias("wins"),
             F.sum("plus_minus").alias("margin"),
@@ -40,51 +42,42 @@ def performance(team_games: DataFrame, teams: DataFrame) -> DataFrame:
 def form(team_games: DataFrame) -> DataFrame:
     """Each team's record, points and margin over its last ten games, and its streak, per game."""
 
-    def previous_result(order):
-        return {"last": F.lag("win").over(order)}
+    def entering(order: WindowSpec) -> dict[str, Column]:
+        return {**prior_form(order, TEAM_FORM_MEANS), "last_result": F.lag("win").over(order)}
 
-    # A winning streak reaches back to the last game that was not won, and a losing streak to the
-    # last that was not lost. One of the two is always the latest game.
-    return (
+    # A winning streak starts after the last game that was not won, and a losing streak after the
+    # last that was not lost. At least one of the two starts at this very game.
+    streaks = (
         team_history(team_games)
-        .look_back(lambda order: prior_form(order, TEAM_FORM_MEANS) | previous_result(order))
-        .running_sum(n=F.lit(1))
+        .look_back(entering)
+        .running_sum(game_no=F.lit(1))
         .running_max(
-            after_no_win=F.expr("if(last <=> 1, 0, n)"),
-            after_no_loss=F.expr("if(last <=> 0, 0, n)"),
-        )
-        .rows.selectExpr(
-            "team_id",
-            "game_id",
-            "game_date",
-            "games_prior_10",
-            *TEAM_FORM_MEANS,
-            "int(after_no_loss - after_no_win) AS streak_entering",
+            wins_since=F.expr("if(last_result <=> 1, 0, game_no)"),
+            losses_since=F.expr("if(last_result <=> 0, 0, game_no)"),
         )
     )
+    return streaks.rows.selectExpr(
+        "team_id",
+        "game_id",
+        "game_date",
+        "games_prior_10",
+        *TEAM_FORM_MEANS,
+        "int(losses_since - wins_since) AS streak_entering",
+    )
 
 
 def standings(team_games: DataFrame) -> DataFrame:
     """Every team's record and place on the morning of each of its league's game dates."""
-    team = ["league_id", "team_id"]
-    # Both collections hold at most one entry per calendar date.
-    calendars = team_games.groupBy("league_id").agg(F.collect_set("game_date").alias("dates"))
-    results = (
-        team_games.groupBy(*team, "game_date")
-        .agg(F.expr("(count_if(win = 1) AS wins, count_if(win = 0) AS losses) AS result"))
-        .groupBy(team)
-        .agg(F.expr("map_from_entries(collect_list(struct(game_date, result))) AS results"))
-    )
-    earlier = Window.partitionBy(team).orderBy("game_date")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    record = {n: F.zeroifnull(F.sum(f"result.{n}").over(earlier)) for n in ("wins", "losses")}
+    by_date = Window.partitionBy(_LEAGUE_TEAM).orderBy("game_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     mornings = (
-        join_back(results, calendars, ["league_id"], "inner")
-        # Without this the window would reuse the join's partitioning, which is one task per league.
-        .repartition(*team)
-        .selectExpr(*team, "inline(transform(dates, d -> (d AS game_date, results[d] AS result)))")
-        .withColumns(record)
-        .selectExpr(*LEAGUE_DAY, "team_id", "wins", "losses")
+        _results_on_league_dates(team_games)
+        .select(
+            *LEAGUE_DAY,
+            "team_id",
+            F.zeroifnull(F.sum("result.wins").over(earlier)).alias("wins"),
+            F.zeroifnull(F.sum("result.losses").over(earlier)).alias("losses"),
+        )
         .withColumn("win_rate", F.expr("try_divide(wins, wins + losses)"))
         .withColumn("best_first", F.expr("nvl(-win_rate, 1)"))
     )
@@ -96,10 +89,26 @@ def standings(team_games: DataFrame) -> DataFrame:
 def neutral_games(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Neutral-site games between known teams, whose home and away are only slots."""
     listed = neutral = games.where("is_neutral = 1")
-    for slot in ("home", "away"):
-        names = teams.selectExpr(f"team_id AS {slot}_team_id", f"team_abbreviation AS {slot}_slot")
-        team = [f"{slot}_team_id"]
+    for side in SIDES:
+        team = [f"{side}_team_id"]
+        names = teams.selectExpr(f"team_id AS {side}_team_id", f"team_abbreviation AS {side}_slot")
         listed = salted_join(listed, names, team, find_hot_keys(neutral, team, ["game_id"]))
     return listed.select(
         "game_id", *LEAGUE_DAY, "home_slot", "away_slot", "home_points", "away_points"
     )
+
+
+def _results_on_league_dates(team_games: DataFrame) -> DataFrame:
+    """One row per team and game date of its league, with the day's ``result`` if it played."""
+    # Both collections hold at most one entry per calendar date.
+    calendars = team_games.groupBy("league_id").agg(F.collect_set("game_date").alias("dates"))
+    results = (
+        team_games.groupBy(*_LEAGUE_TEAM, "game_date")
+        .agg(F.expr("struct(count_if(win = 1) AS wins, count_if(win = 0) AS losses) AS result"))
+        .groupBy(_LEAGUE_TEAM)
+        .agg(F.map_from_entries(F.collect_list(F.struct("game_date", "result"))).alias("results"))
+    )
+    each_date = "transform(dates, day -> struct(day AS game_date, results[day] AS result))"
+    # Later steps would otherwise reuse the join's partitioning, which is one task per league.
+    teams = join_back(results, calendars, ["league_id"], "inner").repartition(*_LEAGUE_TEAM)
+    return teams.selectExpr(*_LEAGUE_TEAM, f"inline({each_date})")

@@ -13,6 +13,7 @@ COUNTS = "points fgm fga fg3m fg3a ftm fta oreb dreb reb ast stl blk tov pf".spl
 
 LEAGUE_DAY = ["league_id", "game_date"]
 GAME_ORDER = ["game_date", "game_id"]
+SIDES = ("home", "away")
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,7 +43,7 @@ class Table:
 _COUNTS = dict.fromkeys(COUNTS, "int")
 _REQUEST = {"league_id": "bigint", "season": "string", "endpoint": "string", "game_date": "date"}
 
-# Orders the versions of a day: by landing, then by precedence within that landing. Archived
+# Orders the versions of a day: by landing, then by precedence within that landing. Adopted
 # snapshots and manifest lines lack the column, so they read as null and count as the oldest.
 _LANDING = {"landing": "struct<landed_at:timestamp_ntz,precedence:string,response_id:bigint>"}
 
@@ -176,3 +177,4 @@ RUNS = Table(
 
 BRONZE_TABLES = (SNAPSHOTS, MANIFEST)
 STORED_TABLES = (PLAYER_GAMES, TEAM_GAMES, GAMES, PLAYERS, TEAMS, REJECTS, RUNS)
+INPUT_TABLES = (RESPONSES, *BRONZE_TABLES, *STORED_TABLES)

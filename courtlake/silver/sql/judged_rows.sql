@@ -4,7 +4,8 @@ WITH counts AS (
             'BLK', 'TOV', 'PF'] AS names
 ), required AS (
     SELECT *, endpoint = 'leaguegamelog_player' AS is_player, (FROM counts) AS count_names,
-           unnest(['GAME_ID', 'GAME_DATE', 'TEAM_ID', 'TEAM_NAME', 'TEAM_ABBREVIATION', 'PLUS_MINUS']
+           unnest(['GAME_ID', 'GAME_DATE', 'TEAM_ID', 'TEAM_NAME', 'TEAM_ABBREVIATION',
+               'PLUS_MINUS']
                || (FROM counts)
                || if(endpoint = 'leaguegamelog_player',
                      ['PLAYER_ID', 'PLAYER_NAME', 'MIN'], ['SEASON_ID', 'MATCHUP', 'WL'])) AS header
@@ -21,14 +22,16 @@ WITH counts AS (
                 WHEN regexp_full_match(written, ' *[+-]?[0-9]+ *') THEN try_cast(written AS BIGINT)
            END AS whole,
            CASE WHEN header = 'MIN' AND regexp_full_match(written, '[0-9]+:[0-9]+') THEN round(
-                    split_part(written, ':', 1)::DOUBLE + split_part(written, ':', 2)::DOUBLE / 60, 2)
+                    split_part(written, ':', 1)::DOUBLE
+                        + split_part(written, ':', 2)::DOUBLE / 60, 2)
                 WHEN is_number OR regexp_full_match(written, ' *[+-]?[0-9]+(\.[0-9]+)? *')
                 THEN written::DOUBLE
            END AS amount,
            if(header = 'GAME_DATE',
               try_strptime(written, ['%Y-%m-%d', '%b %d, %Y', '%m/%d/%Y'])::DATE, NULL) AS dated,
            CASE WHEN kind IS NULL THEN false
-                WHEN kind = 'NULL' THEN header NOT IN ('GAME_ID', 'GAME_DATE', 'TEAM_ID', 'PLAYER_ID',
+                WHEN kind = 'NULL'
+                THEN header NOT IN ('GAME_ID', 'GAME_DATE', 'TEAM_ID', 'PLAYER_ID',
                     if(is_player, 'PLAYER_NAME', 'TEAM_ABBREVIATION'))
                 WHEN header IN ('PLAYER_ID', 'TEAM_ID') THEN whole IS NOT NULL
                 WHEN list_contains(count_names, header) THEN try_cast(whole AS INT) IS NOT NULL

@@ -69,7 +69,7 @@ class Release:
         parts = [part for part in self._parts_of(table) if part.live_among(days)]
         return self._scan(table, parts).where(on_days(table.day, days))
 
-    def is_written(self, table: Table) -> bool:
+    def holds(self, table: Table) -> bool:
         return bool(self._parts_of(table))
 
     def _parts_of(self, table: Table) -> list[Part]:
@@ -99,7 +99,7 @@ class Draft(Release):
 
     def adopt(self, table: Table, data_folder: str) -> None:
         """Start a table as a copy of a data folder's. Rows are only copied when they change."""
-        if self.is_written(table):
+        if self.holds(table):
             raise FileExistsError(f"{self.root} already holds rows of {table.name}")
         self._record(table, [Part(files.qualified(self.spark, data_folder), adopted=True)])
 
@@ -125,7 +125,8 @@ class Draft(Release):
         self.append_days(table, days, rows)
         for part in earlier:
             part.superseded = sorted([*part.superseded, *part.live_among(days)])
-        self._record(table, [part for part in self._parts_of(table) if part.superseded != part.days])
+        still_needed = [part for part in self._parts_of(table) if part.superseded != part.days]
+        self._record(table, still_needed)
 
     def _write(self, table: Table, rows: DataFrame, write_id: str | None = None) -> Part:
         folder = f"write={write_id or new_write_id()}"
@@ -156,6 +157,9 @@ class TableStore:
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
 
+    def holds(self, table: Table) -> bool:
+        return self.current().holds(table)
+
     def adopt(self, data_folder: str, tables: Collection[Table]) -> "TableStore":
         """Start ``tables`` as copies of a data folder's, which must not change from then on."""
         with self.change() as draft:
@@ -196,7 +200,7 @@ class TableStore:
                 step //= 2
         return newest
 
-    def _open(self, kind: type[Release], number: int):
+    def _open[Kind: Release](self, kind: type[Kind], number: int) -> Kind:
         if number == 0:
             return kind(self.spark, self.root)
         content = json.loads(files.read_text(self.spark, self._release_file(number)))

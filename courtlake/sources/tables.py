@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtlake.operators.evaluation import is_small_scan
-from courtlake.schemas import Table
+from courtlake.schemas import INPUT_TABLES, Table
 from courtlake.sources import files
 
 _FORMAT_OPTIONS = {
@@ -26,6 +26,8 @@ class TableReader(Protocol):
 
     def read(self, table: Table) -> DataFrame: ...
 
+    def holds(self, table: Table) -> bool: ...
+
 
 Source = str | PathLike | TableReader
 
@@ -40,6 +42,9 @@ class DataFolder:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
 
+    def holds(self, table: Table) -> bool:
+        return table in INPUT_TABLES
+
     def stream(self, table: Table, files_per_batch: int = 10_000) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(table.ddl)

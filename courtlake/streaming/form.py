@@ -111,7 +111,8 @@ def rest_edges_job(team_games: DataFrame) -> StreamJob:
             "game_id", "team_id AS opponent_id", "days_rest AS opponent_days_rest"
         )
         pairs = sides.join(opponents, "game_id").where("team_id <> opponent_id")
-        upsert(draft, REST_EDGES, pairs.selectExpr("*", "days_rest - opponent_days_rest AS rest_edge"))
+        edge = F.col("days_rest") - F.col("opponent_days_rest")
+        upsert(draft, REST_EDGES, pairs.withColumn("rest_edge", edge))
 
     return StreamJob("rest_edges", team_games.select(GAME_SIDES.columns), publish)
 

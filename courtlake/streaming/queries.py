@@ -1,8 +1,16 @@
-"""The streaming jobs over a data folder: drain its files into a scratch store, return the result."""
+"""The streaming jobs over a data folder. Each drains its files into a new scratch store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.schemas import MANIFEST, PLAYER_GAMES, REJECTS, RESPONSES, SNAPSHOTS, TEAM_GAMES, Table
+from courtlake.schemas import (
+    MANIFEST,
+    PLAYER_GAMES,
+    REJECTS,
+    RESPONSES,
+    SNAPSHOTS,
+    TEAM_GAMES,
+    Table,
+)
 from courtlake.sources.store import TableStore
 from courtlake.sources.tables import DataFolder
 from courtlake.streaming import form, intake, monitors

@@ -110,6 +110,6 @@ def team_game(game_id: str, team_id: int = 1, day: date = DAY, **columns) -> dic
 
 
 def game(game_id: str, home: int = 1, away: int = 2, day: date = DAY, **columns) -> dict:
-    usual = {"league_id": 1, "season": SEASON, "home_points": 88, "away_points": 80, "is_neutral": 0}
-    sides = {"home_team_id": home, "away_team_id": away}
+    usual = {"league_id": 1, "season": SEASON, "is_neutral": 0}
+    sides = {"home_team_id": home, "away_team_id": away, "home_points": 88, "away_points": 80}
     return {**usual, **sides, "game_id": game_id, "game_date": day, **columns}

@@ -50,7 +50,11 @@ def empty_folder(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def folder_of(spark, tmp_path_factory):
     """Makes a data folder from rows per table."""
-    return lambda tables: DataFolder(spark, write_data_folder(tmp_path_factory.mktemp("data"), tables))
+
+    def make(tables: dict) -> DataFolder:
+        return DataFolder(spark, write_data_folder(tmp_path_factory.mktemp("data"), tables))
+
+    return make
 
 
 @pytest.fixture

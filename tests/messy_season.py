@@ -7,6 +7,7 @@ are corrupted on purpose.
 import hashlib
 import random
 from datetime import date, timedelta
+from itertools import product
 
 from courtlake import schemas
 from courtlake.schemas import COUNTS, ENDPOINTS, PLAYER_ENDPOINT, Table
@@ -16,8 +17,10 @@ from tests.builders import HEADERS, later, morning_after
 HOT_TEAM, HOT_PLAYER = 7_000_000_000, 9_000_000
 LEAGUES = (1, 2, 3)
 NAMES = ["Ari Quill", "Ari Quill ", "Zoë Fenn", "Zoë Fenn", 'Bo "Ox" Reed, Jr.', "李 [2]"]
+REASONS = ["negative points: -1", "negative points: -2", "short", "Short ", ":"]
 
-ODD_CELLS = [None, None, "", "n/a", " 7 ", "+7", "4.5", 7.75, -3, "-2", 2**31, True, [1, 2], {"a": 1}]
+ODD_TEXTS = ["", "n/a", " 7 ", "+7", "4.5"]
+ODD_CELLS = [None, None, *ODD_TEXTS, 7.75, -3, "-2", 2**31, True, [1, 2], {"a": 1}]
 ODD_ROWS = [None, [], ["22025", 5], 7, "oops", "[1, 2]"]
 BROKEN_PAYLOADS = ['{"message": "busy"}', '{"resultSets": []}', '{"resultSets": [{"he', "[]", ""]
 
@@ -32,7 +35,11 @@ def messy_tables() -> dict[Table, list[dict]]:
         for team in teams[1:]
     ]
     tables[schemas.PLAYERS] = [
-        {"player_id": player, "player_name": rng.choice(NAMES), "team_id": rng.choice([None, *teams])}
+        {
+            "player_id": player,
+            "player_name": rng.choice(NAMES),
+            "team_id": rng.choice([None, *teams]),
+        }
         for player in players[1:]
     ]
     snapshots = tables[schemas.SNAPSHOTS] = _snapshots(rng, tables[schemas.GAMES])
@@ -116,7 +123,7 @@ def _daily_log(rng: random.Random, endpoint: str, games: list[dict], league: int
 
 
 def _slots(days: range) -> list[tuple[int, date, str]]:
-    return [(league, later(n), endpoint) for league in LEAGUES for n in days for endpoint in ENDPOINTS]
+    return list(product(LEAGUES, map(later, days), ENDPOINTS))
 
 
 def _snapshots(rng: random.Random, games: list[dict]) -> list[dict]:
@@ -142,7 +149,8 @@ def _responses(rng: random.Random, games: list[dict]) -> list[dict]:
     for number, (league, season, day, endpoint, text) in zip(rng.sample(range(999), 999), asked):
         fetched_at = morning_after(day or later(0), rng.choice([0, 0.001, 1500]))
         columns = {"league_id": league, "season": season, "fetched_at": fetched_at}
-        responses += [builders.response(number, endpoint, text, day, **columns)] * rng.choice([1, 1, 3])
+        deliveries = rng.choice([1, 1, 3])
+        responses += [builders.response(number, endpoint, text, day, **columns)] * deliveries
     return responses
 
 
@@ -159,7 +167,7 @@ def _bookkeeping(rng: random.Random, snapshots: list[dict]) -> dict[Table, list[
         }
         manifest.append({**snapshot, **noted, "line_no": number, "ingested_at": moment})
         if rng.random() < 0.4:
-            reason = rng.choice(["negative points: -1", "negative points: -2", "short", "Short ", ":"])
+            reason = rng.choice(REASONS)
             reject = {"reject_id": number, "run_id": "r", "reason": reason, "rejected_at": moment}
             rejects.append({**snapshot, **reject, "game_date": _maybe(rng, day)})
         if rng.random() < 0.3:

@@ -8,9 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from courtlake.schemas import MANIFEST, RESPONSES, SNAPSHOTS, STORED_TABLES, Table
-
-INPUT_TABLES = (RESPONSES, SNAPSHOTS, MANIFEST, *STORED_TABLES)
+from courtlake.schemas import INPUT_TABLES, Table
 
 _ARROW_TYPES = {
     "int": pa.int32(),

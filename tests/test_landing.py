@@ -41,12 +41,13 @@ def test_a_payload_lands_unchanged_with_its_manifest_line(store, folder_of):
     assert noted["sha256"] == hashlib.sha256(text.encode()).hexdigest()
     assert (noted["byte_count"], noted["record_count"]) == (len(text.encode()), 3)
     (file,) = snapshot_files(store)
-    assert file.parts[-4:-1] == ("season=2025-26", f"endpoint={PLAYER_ENDPOINT}", f"game_date={DAY}")
+    assert file.match(f"season=2025-26/endpoint={PLAYER_ENDPOINT}/game_date={DAY}/*")
 
 
 def test_incomplete_responses_are_kept_apart(store, folder_of):
     payloads = [None, '{"resultSets": [', "[]", '{"message": "busy"}']
-    receipts = land(store, folder_of, [response(n, TEAM_ENDPOINT, p) for n, p in enumerate(payloads)])
+    responses = [response(n, TEAM_ENDPOINT, text) for n, text in enumerate(payloads)]
+    receipts = land(store, folder_of, responses)
     assert column(receipts.where("landed"), "response_id") == [3]
     assert column(store.read(REFUSED_RESPONSES), "response_id") == [0, 1, 2]
     assert column(store.read(MANIFEST), "record_count") == [0]
@@ -72,7 +73,8 @@ def test_a_later_landing_supersedes_but_never_touches_an_earlier_one(store, fold
 
 def test_an_altered_snapshot_fails_its_checksum(store, folder_of):
     land(store, folder_of, [response(n, TEAM_ENDPOINT, [line(PTS=80 + n)]) for n in (1, 2)])
-    altered = store.read(SNAPSHOTS).selectExpr("file_path", "replace(payload, '82', '28') AS payload")
+    landed = store.read(SNAPSHOTS)
+    altered = landed.selectExpr("file_path", "replace(payload, '82', '28') AS payload")
     verdicts = manifest.verify_checksums(altered, store.read(MANIFEST))
     assert column(verdicts, "status") == ["checksum_mismatch", "ok"]
 
@@ -123,10 +125,12 @@ def test_a_season_whose_logs_disagree_lands_nothing(store, folder_of):
 def test_folder_names_keep_any_season_text(spark, folder_of, tmp_path):
     names = ["007", "2025/26 %41=x", "", " "]
     landed = [
-        {**snapshot(TEAM_ENDPOINT, [line()], version=n), "season": name} for n, name in enumerate(names)
+        {**snapshot(TEAM_ENDPOINT, [line()], version=n), "season": name}
+        for n, name in enumerate(names)
     ]
     broken = snapshot(PLAYER_ENDPOINT, '{"resultSets": [')
-    rows = queries.unpack_snapshot_rows(spark, folder_of({SNAPSHOTS: [*landed, broken]}), str(tmp_path))
+    folder = folder_of({SNAPSHOTS: [*landed, broken]})
+    rows = queries.unpack_snapshot_rows(spark, folder, str(tmp_path))
     assert column(rows, "season") == sorted(names)
     assert column(spark.read.json(f"{tmp_path}/unreadable"), "file_path") == [broken["file_path"]]
 
@@ -143,7 +147,8 @@ def test_source_rows_are_selected_by_level_and_dates(spark, folder_of):
     rows = [line(), line(later(40)), line(GAME_DATE="soon")]
     folder = folder_of({RESPONSES: [response(1, TEAM_ENDPOINT, rows, None)]})
     assert column(queries.select_source_rows(spark, folder, level="T"), "row_no") == [0]
-    assert column(queries.select_source_rows(spark, folder, level="T", dates=None), "row_no") == [0, 1]
+    whole_season = queries.select_source_rows(spark, folder, level="T", dates=None)
+    assert column(whole_season, "row_no") == [0, 1]
     assert queries.select_source_rows(spark, folder, level="P").isEmpty()
     with pytest.raises(ValueError, match="level"):
         queries.select_source_rows(spark, folder, level="X")

@@ -29,7 +29,8 @@ def table_rows(folder: str, table) -> pd.DataFrame:
 def style_profiles(folder: str) -> pd.DataFrame:
     lines = table_rows(folder, PLAYER_GAMES).dropna(subset=styles.STYLE_STATS).query("minutes > 0")
     players = lines.groupby("player_id")
-    rates = players[styles.STYLE_STATS].sum().div(players.minutes.sum(), axis=0)[players.size() >= 20]
+    rates = players[styles.STYLE_STATS].sum().div(players.minutes.sum(), axis=0)
+    rates = rates[players.size() >= 20]
     return (rates - rates.mean()) / rates.std(ddof=0)
 
 
@@ -99,8 +100,8 @@ def test_active_players_are_exact_while_few(spark, messy_folder):
 def test_active_players_are_close_and_repeatable_when_many(spark):
     day = "date_add(DATE '2026-01-01', int(id div 100000) * 20) AS game_date"
     lines = spark.range(300_000).selectExpr("id AS player_id", day)
-    first, second = (sorted(sketches.active_players(lines.repartition(n)).collect()) for n in (3, 7))
-    assert first == second
+    first = sorted(sketches.active_players(lines.repartition(3)).collect())
+    assert first == sorted(sketches.active_players(lines.repartition(7)).collect())
     exact = 100_000 * np.array([[1, 1, 1], [1, 2, 2], [1, 2, 3]])
     assert np.array([row[2:] for row in first]) == approx(exact, rel=0.03)
 
@@ -117,7 +118,8 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, request, fold
         assert row["value_count"] == len(values)
         for name, share in sketches.QUANTILES.items():
             assert (values == row[name]).any()
-            assert (values < row[name]).mean() - 0.005 <= share <= (values <= row[name]).mean() + 0.005
+            assert (values < row[name]).mean() <= share + 0.005
+            assert (values <= row[name]).mean() >= share - 0.005
 
 
 def test_intervals_match_resampling_the_pairs_themselves(spark, larger_folder):
@@ -156,7 +158,9 @@ def test_the_rest_effect_is_the_least_squares_fit(spark, messy_folder):
 def test_the_rest_effect_is_unknown_if_rest_never_differs(spark, folder_of):
     games = [game(str(n), day=later(n), home_points=80 + n) for n in range(9)]
     sides = [
-        team_game(str(n), team, later(n), plus_minus=float(n * team)) for n in range(9) for team in (1, 2)
+        team_game(str(n), team, later(n), plus_minus=float(n * team))
+        for n in range(9)
+        for team in (1, 2)
     ]
     fit = queries.adjusted_rest_effect(spark, folder_of({GAMES: games, TEAM_GAMES: sides}))
     assert [row[1:] for row in fit.collect()] == [(None, None, 8)] * 3
@@ -209,10 +213,11 @@ def test_win_probabilities_beat_the_home_win_rate_on_later_games(spark, store, l
     assert scored.home_win_probability.between(0, 1, inclusive="neither").all()
 
     decided = games[games.game_date < CUTOFF].dropna().query("home_points != away_points")
+    home_rate = (decided.home_points > decided.away_points).mean()
     judged = scored.dropna()
     model, baseline = (
         -np.log(np.where(judged.home_win == 1, chance, 1 - chance)).mean()
-        for chance in (judged.home_win_probability, (decided.home_points > decided.away_points).mean())
+        for chance in (judged.home_win_probability, home_rate)
     )
     assert model <= 0.97 * baseline
     (reported,) = records(store.read(forecasts.MODEL_SCORES))
@@ -244,9 +249,10 @@ def test_the_baseline_is_the_mean_of_ten_games_on_earlier_dates(spark, messy_fol
 
 
 @pytest.mark.parametrize(
-    "query, label", [(queries.win_probability_model, "home_win"), (queries.points_forecast_model, "points")]
+    "query, label",
+    [(queries.win_probability_model, "home_win"), (queries.points_forecast_model, "points")],
 )
-def test_forecasts_ignore_their_own_date_and_later_ones(spark, folder_of, messy_folder, query, label):
+def test_forecasts_use_only_earlier_dates(spark, folder_of, messy_folder, query, label):
     day = CUTOFF + timedelta(5)
     rigged = {"home_points": 0, "win": 0, "points": 70, "minutes": 48.0, "plus_minus": -60.0}
     tables = {
@@ -256,9 +262,9 @@ def test_forecasts_ignore_their_own_date_and_later_ones(spark, folder_of, messy_
         ]
         for table in (GAMES, TEAM_GAMES, PLAYER_GAMES)
     }
-    later_games = {row["game_id"] for rows in tables.values() for row in rows if row["game_date"] > day}
+    future = {row["game_id"] for rows in tables.values() for row in rows if row["game_date"] > day}
     honest, after_rigging = (
-        [row for row in records(query(spark, source).drop(label)) if row["game_id"] not in later_games]
+        [row for row in records(query(spark, source).drop(label)) if row["game_id"] not in future]
         for source in (messy_folder, folder_of(tables))
     )
     assert honest

@@ -85,7 +85,7 @@ def test_ties_share_a_rank_across_blocks(frame, events, small_blocks):
     ordered = {key: sorted(e["value"] for e in group) for key, group in by_key(known).items()}
     ranks = ranked(frame.where("value IS NOT NULL"), ["key"], "value", identity="at")
     assert ranks.hot
-    expected = [{**event, "rank": ordered[event["key"]].index(event["value"]) + 1} for event in known]
+    expected = [{**row, "rank": ordered[row["key"]].index(row["value"]) + 1} for row in known]
     assert_same_rows(records(ranks.rows.select(*frame.columns, "rank")), expected)
 
     medians = exact_median(frame, ["key"], "value", identity="at")

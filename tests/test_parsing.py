@@ -37,9 +37,11 @@ CELL_READINGS = {
         *[(cell, UNREADABLE) for cell in ("", ".5", "5.", "NaN", "1d", True, {})],
     ],
     ("GAME_DATE", "game_date"): [
-        *[(cell, date(2026, 1, 9)) for cell in ("2026-01-09", "2026-1-9", "01/09/2026", "1/9/2026")],
+        *[(cell, date(2026, 1, 9)) for cell in ("2026-01-09", "2026-1-9")],
+        *[(cell, date(2026, 1, 9)) for cell in ("01/09/2026", "1/9/2026")],
         *[(cell, date(2026, 1, 9)) for cell in ("JAN 09, 2026", "jan 9, 2026")],
-        *[(cell, UNREADABLE) for cell in ("2026-02-30", "13/01/2026", "FOO 09, 2026", "2026", None)],
+        *[(cell, UNREADABLE) for cell in ("2026-02-30", "13/01/2026", "FOO 09, 2026")],
+        *[(cell, UNREADABLE) for cell in ("2026", "", None)],
         *[(cell, UNREADABLE) for cell in ("2026-01-09T00:00", " 2026-01-09", "9.1.2026", 20260109)],
     ],
     ("TEAM_NAME", "team_name"): [
@@ -150,7 +152,8 @@ def test_team_rows_get_home_and_win_flags_and_may_have_negative_points(folder_of
         line(TEAM_ID=None),
     ]
     found = parsed_lines(folder_of, TEAM_ENDPOINT, lines)
-    assert [(row["is_home"], row["win"]) for row in found[:4]] == [(1, 1), (0, 0), (0, 0), (0, None)]
+    assert [row["is_home"] for row in found[:4]] == [1, 0, 0, 0]
+    assert [row["win"] for row in found[:4]] == [1, 0, 0, None]
     assert [row["reason"] for row in found] == [None] * 4 + ["missing GAME_ID or TEAM_ID"]
 
 
@@ -194,5 +197,7 @@ def test_every_raw_row_is_either_valid_or_quarantined(spark, messy_folder):
     raw = {(row["file_path"], row["row_no"]): row["raw_row"] for row in records(raw_rows(landed))}
     for row in records(quarantined):
         assert raw.pop((row["file_path"], row["row_no"])) == row["raw_row"]
-    logs = queries.parse_player_log(spark, messy_folder), queries.parse_team_log(spark, messy_folder)
-    assert sorted((r["file_path"], r["row_no"]) for log in logs for r in records(log)) == sorted(raw)
+    for parse in (queries.parse_player_log, queries.parse_team_log):
+        for row in records(parse(spark, messy_folder)):
+            del raw[row["file_path"], row["row_no"]]
+    assert not raw

@@ -39,7 +39,8 @@ def test_the_form_mart_scans_and_shuffles_once_even_with_a_hot_player(plan_of, s
 )
 def test_payloads_are_parsed_once_and_shuffled_once(plan_of, query):
     plan = plan_of(query)
-    assert [plan.count(step) for step in ("from_json", "regexp_extract_all", "Exchange")] == [1, 1, 1]
+    for step in ("from_json", "regexp_extract_all", "Exchange"):
+        assert plan.count(step) == 1
     assert "Python" not in plan
 
 

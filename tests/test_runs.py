@@ -13,6 +13,7 @@ from courtlake.plans import queries, runs
 from courtlake.plans.warehouse import Warehouse
 from courtlake.quality import reconciliation
 from courtlake.quality.reconciliation import REPORTS
+from courtlake.reports import queries as reports
 from courtlake.schemas import (
     GAMES,
     MANIFEST,
@@ -86,6 +87,13 @@ def test_gold_is_queryable_by_name_and_sees_only_earlier_games(spark, loaded):
     assert spark.table("fact_player_game").dtypes == list(PLAYER_GAMES.types.items())
 
 
+def test_reports_read_the_written_marts(spark, loaded):
+    for report in (reports.quality_summary, reports.back_to_back_games, reports.hottest_players):
+        files = report(spark, loaded).inputFiles()
+        assert any("/gold/mart_" in file for file in files)
+        assert not any("/stg_" in file for file in files)
+
+
 def test_a_quarantined_row_is_accounted_for_in_the_written_report(spark, loaded):
     lines = spark.read.text(loaded.read(REPORTS).inputFiles())
     clean, rematch = map(json.loads, column(lines, "value"))
@@ -155,7 +163,8 @@ def test_a_load_writes_the_merged_tables_although_tasks_fail(spark, store, messy
     rejects = store.read(REJECTS)
     expected = f"SELECT * EXCLUDE (origin_id, origin) FROM ({statements['replace_quarantine']})"
     described = rejects.select("league_id", "game_date", "endpoint", "reason")
-    assert assert_matches_sql(described, expected, messy_folder) == len({*column(rejects, "reject_id")})
+    quarantined = assert_matches_sql(described, expected, messy_folder)
+    assert len(set(column(rejects, "reject_id"))) == quarantined
     assert store.read(RUNS).count() == len(read_records(messy_folder, RUNS)) + outcomes.count()
 
 
