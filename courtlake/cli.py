@@ -34,8 +34,17 @@ REPORTS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its result is written to ``--output`` or, without that, previewed."""
-    options = _parser().parse_args(arguments)
-    result = options.run(Warehouse(build_session(), options.warehouse), options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.run is replay and options.first > options.last:
+        parser.error("the first date lies after the last")
+    warehouse = Warehouse(build_session(), options.warehouse)
+    if options.run in (init, bootstrap, run_season):
+        loading.create_tables(warehouse.silver)
+    elif not warehouse.exists():
+        parser.error(f"there is no warehouse at {warehouse.root}; start with init")
+
+    result = options.run(warehouse, options)
     if result is None:
         return
     if options.output:
@@ -45,21 +54,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def init(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Create the stored tables that are absent."""
-    loading.create_tables(warehouse.silver)
+    """Create the stored tables that are absent, or start from an existing data folder."""
     if options.adopt:
         warehouse.adopt(options.adopt)
 
 
 def bootstrap(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Take all recorded daily responses through every layer."""
-    loading.create_tables(warehouse.silver)
     return runs.bootstrap(warehouse, _responses(warehouse, options))
 
 
 def run_date(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Land, load and reconcile one date, and rebuild gold."""
-    return runs.daily_run(warehouse, options.date, _responses(warehouse, options))
+    outcomes = runs.daily_run(warehouse, options.date, _responses(warehouse, options))
+    if outcomes.isEmpty():
+        raise SystemExit(f"no league has a response or snapshot of {options.date}")
+    return outcomes
 
 
 def run_season(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:

@@ -29,7 +29,7 @@ from courtlake.schemas import (
     TEAM_ENDPOINT,
 )
 from courtlake.session import run_together
-from courtlake.silver.loading import OUTCOME, load_snapshots
+from courtlake.silver.loading import OUTCOME, create_tables, load_snapshots
 
 
 def process(
@@ -125,6 +125,7 @@ def season_run(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 def rebuild(warehouse: Warehouse, season: str | None = None) -> DataFrame:
     """Process the days with a team snapshot, of one season or all; one row per league season."""
+    create_tables(warehouse.silver)
     days = (
         warehouse.read(SNAPSHOTS)
         .where(F.col("endpoint") == TEAM_ENDPOINT)

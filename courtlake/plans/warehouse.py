@@ -29,6 +29,10 @@ class Warehouse:
         create_tables(warehouse.silver)
         return warehouse
 
+    def exists(self) -> bool:
+        """Whether anything was ever set up or landed at this root."""
+        return any(layer.current().layouts for layer in (self.silver, self.bronze))
+
     def adopt(self, data_folder: str) -> "Warehouse":
         """Start from a data folder's bronze and stored tables, which stay where they are."""
         self.bronze.adopt(data_folder, BRONZE_TABLES)

@@ -32,8 +32,17 @@ def test_a_day_goes_from_responses_to_reports(spark, run, folder_of, tmp_path, c
     assert column(spark.read.parquet(str(tmp_path / "teams")), "wins") == [0, 1]
 
 
-@pytest.mark.parametrize("arguments", [["run-date", "10.01.2026"], ["report", "unknown"], []])
-def test_bad_arguments_change_nothing(run, tmp_path, arguments):
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["run-date", "10.01.2026"], "invalid"),
+        (["replay", "2026-01-17", "2026-01-10"], "after the last"),
+        (["report", "unknown"], "invalid choice"),
+        (["report", "coverage_summary"], "no warehouse"),
+    ],
+)
+def test_a_mistake_is_named_and_changes_nothing(run, tmp_path, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         run(*arguments)
+    assert complaint in capsys.readouterr().err
     assert not any(tmp_path.iterdir())
