@@ -17,10 +17,10 @@ from courtlake.quality import queries as quality_queries
 from courtlake.quality import reconciliation
 from courtlake.reports import queries as report_queries
 from courtlake.reports import summary
-from courtlake.schemas import RESPONSES, SNAPSHOTS, STORED_TABLES
+from courtlake.schemas import SNAPSHOTS, STORED_TABLES
 from courtlake.session import build_session
 from courtlake.silver import loading, migrations
-from courtlake.sources.tables import read_table
+from courtlake.sources.recordings import read_responses
 
 SHOWN_ROWS = 50
 
@@ -142,7 +142,7 @@ def compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _responses(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
-    return read_table(warehouse.spark, options.responses, RESPONSES) if options.responses else None
+    return read_responses(warehouse.spark, options.responses) if options.responses else None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--format", default="json", choices=["json", "parquet"])
         return added
 
-    responses = {"metavar": "FOLDER", "help": "data folder whose responses are landed first"}
+    responses = {"metavar": "FOLDER", "help": "responses to land first, as a table or JSON files"}
     command(init).add_argument("--adopt", metavar="FOLDER", help="data folder to start from")
     command(bootstrap).add_argument("--responses", required=True, **responses)
     daily = command(run_date)

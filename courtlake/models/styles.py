@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.operators.neighbours import nearest_neighbours
@@ -35,10 +35,7 @@ def profiles(player_games: DataFrame, min_games: int = 20) -> DataFrame:
         .where(F.col("games") >= min_games)
     )
     moments = rates.selectExpr(*[f"(avg({s}), stddev_pop({s}))" for s in STYLE_STATS]).first()
-    scores = [
-        (F.col(stat) - mean) / deviation if deviation else F.lit(0.0)
-        for stat, (mean, deviation) in zip(STYLE_STATS, moments)
-    ]
+    scores = [_standardised(stat, *moment) for stat, moment in zip(STYLE_STATS, moments)]
     return rates.select("player_id", "games", F.array(*scores).alias("vector"))
 
 
@@ -69,10 +66,22 @@ def group_archetypes(
     )
 
 
+def _standardised(stat: str, mean: float | None, deviation: float | None) -> Column:
+    """Rates that differ only by floating-point error count as equal."""
+    if not deviation or deviation < 1e-12 * abs(mean):
+        return F.lit(0.0)
+    return (F.col(stat) - mean) / deviation
+
+
 def _best_clustering(player_profiles: DataFrame, groups: int, restarts: int) -> DataFrame:
     """K-means can settle in a poor local optimum, so keep the best of several seeded runs."""
-    if player_profiles.isEmpty():
-        return player_profiles.withColumn("archetype", F.lit(0))
+    few = player_profiles.select("vector").distinct().orderBy("vector").limit(groups + 1)
+    vectors = [row.vector for row in few.collect()]
+    if len(vectors) <= groups:
+        # Each profile is a group of its own. K-means cannot start from so few points.
+        listed = F.lit(vectors).cast("array<array<double>>")
+        number = F.array_position(listed, F.col("vector")).cast("int") - 1
+        return player_profiles.withColumn("archetype", number)
     features = player_profiles.withColumn("features", array_to_vector("vector"))
     runs = [
         KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3, predictionCol="archetype")

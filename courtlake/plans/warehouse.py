@@ -44,6 +44,9 @@ class Warehouse:
         layer = self._layer_of(table)
         if layer is None:
             raise LookupError(f"{self.root} holds no table {table.name}")
+        if table in BRONZE_TABLES:
+            # A stream lands whole-season responses unsplit, and those belong to no day.
+            return layer.read(table).where("game_date IS NOT NULL")
         return layer.read(table)
 
     def holds(self, table: Table) -> bool:

@@ -115,7 +115,7 @@ def outdated_teams(players: DataFrame, player_games: DataFrame) -> DataFrame:
 
 
 def contradicted_results(games: DataFrame, team_games: DataFrame) -> DataFrame:
-    """Team lines whose win flag or margin disagrees with the stored score of their game."""
+    """Team lines that lack the result which their game's score shows, or contradict it."""
     sides = games.where("home_team_id <> away_team_id").selectExpr(
         "game_id",
         """stack(2, home_team_id, bigint(home_points) - away_points,
@@ -128,10 +128,11 @@ def contradicted_results(games: DataFrame, team_games: DataFrame) -> DataFrame:
             "margin AS score_margin",
             "win",
             "plus_minus",
+            "win IS NULL AND margin IS NOT NULL AS win_missing",
             "(win <> int(margin > 0)) IS TRUE AS win_conflicts",
             "(plus_minus <> margin) IS TRUE AS margin_conflicts",
         )
-        .where("win_conflicts OR margin_conflicts")
+        .where("win_missing OR win_conflicts OR margin_conflicts")
     )
 
 

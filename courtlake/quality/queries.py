@@ -91,7 +91,7 @@ def box_score_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def result_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Team lines whose win flag or margin contradicts their game's score."""
+    """Team lines whose result is missing, or contradicts their game's score."""
     return integrity.contradicted_results(*read_tables(spark, source, GAMES, TEAM_GAMES))
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from courtlake import cli
 from courtlake.schemas import RESPONSES
+from examples import offline_demo
 from tests.builders import DAY, game_lines, response
 from tests.support import column
 
@@ -46,3 +47,9 @@ def test_a_mistake_is_named_and_changes_nothing(run, tmp_path, capsys, arguments
         run(*arguments)
     assert complaint in capsys.readouterr().err
     assert not any(tmp_path.iterdir())
+
+
+def test_the_offline_demo_reconciles_both_of_its_days(spark, capsys):
+    offline_demo.main(spark)
+    shown = capsys.readouterr().out
+    assert shown.count("pass") == 2 and "missing PLAYER_ID" in shown

@@ -2,6 +2,8 @@
 
 import hashlib
 import json
+import os
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -17,6 +19,7 @@ from courtlake.schemas import (
     SNAPSHOTS,
     TEAM_ENDPOINT,
 )
+from courtlake.sources.recordings import read_responses
 from courtlake.sources.tables import read_folder
 from tests.builders import DAY, PLAYER_HEADERS, later, line, morning_after, response, snapshot
 from tests.support import column, records
@@ -152,3 +155,30 @@ def test_source_rows_are_selected_by_level_and_dates(spark, folder_of):
     assert queries.select_source_rows(spark, folder, level="P").isEmpty()
     with pytest.raises(ValueError, match="level"):
         queries.select_source_rows(spark, folder, level="X")
+
+
+def test_recorded_files_read_as_responses(spark, tmp_path):
+    folder = tmp_path / "season=2026" / f"endpoint={TEAM_ENDPOINT}" / f"game_date={DAY}"
+    folder.mkdir(parents=True)
+    (folder / "snapshot-20260111T040000000060Z.json").write_bytes('{"a":\r\n "é"}\n'.encode())
+    (folder / "notes.txt").write_text("no response")
+    (folder / "unstamped.json").write_text("{}")
+    changed_at = morning_after(DAY, 30).replace(tzinfo=UTC).timestamp()
+    os.utime(folder / "unstamped.json", (changed_at, changed_at))
+
+    found = sorted(records(read_responses(spark, str(tmp_path))), key=lambda row: row["fetched_at"])
+    assert len({row.pop("response_id") for row in found}) == 2
+    place = {"league_id": 0, "season": "2026", "endpoint": TEAM_ENDPOINT, "game_date": DAY}
+    assert found == [
+        {**place, "fetched_at": morning_after(DAY, 1e-6), "payload": '{"a":\r\n "é"}\n'},
+        {**place, "fetched_at": morning_after(DAY, 30), "payload": "{}"},
+    ]
+
+
+def test_recorded_files_without_a_date_cover_a_season(spark, tmp_path):
+    folder = tmp_path / "league_id=4" / "season=2025-26" / f"endpoint={TEAM_ENDPOINT}"
+    folder.mkdir(parents=True)
+    (folder / "all.json").write_text("{}")
+    responses = read_responses(spark, str(tmp_path))
+    assert responses.dtypes == list(RESPONSES.types.items())
+    assert responses.select("league_id", "game_date").collect() == [(4, None)]

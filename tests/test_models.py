@@ -12,7 +12,7 @@ from courtlake import definitions
 from courtlake.models import elo, forecasts, queries, sketches, styles
 from courtlake.schemas import GAMES, PLAYER_GAMES, TEAM_GAMES
 from courtlake.sources.tables import DataFolder
-from tests.builders import game, later, team_game
+from tests.builders import game, later, player_game, team_game
 from tests.support import assert_same_rows, column, read_records, records, run_sql
 
 CUTOFF = date(2026, 3, 1)
@@ -205,6 +205,24 @@ def test_archetypes_are_a_converged_and_tight_grouping(spark, store, request, fo
     assert written.filter(like="mean_").to_numpy() == approx(means)
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 5, 6])
+def test_archetypes_of_only_a_few_different_players(spark, folder_of, kinds):
+    lines = [
+        player_game(str(n), player, points=2 ** (player % kinds), minutes=30.0)
+        for player in range(12)
+        for n in range(20 + player)
+    ]
+    found = queries.player_archetypes(spark, folder_of({PLAYER_GAMES: lines}))
+    assert set(column(found, "archetype")) == set(range(min(kinds, 5)))
+    assert found.where("distance > 1e-9").count() == (4 if kinds == 6 else 0)
+
+
+def test_equal_rates_are_not_told_apart_by_floating_point_error(folder_of):
+    lines = [player_game(str(n), p, minutes=30.1) for p in range(7) for n in range(20 + p)]
+    profiles = styles.profiles(folder_of({PLAYER_GAMES: lines}).read(PLAYER_GAMES))
+    assert column(profiles, "vector") == [[0.0] * 6] * 7
+
+
 def test_win_probabilities_beat_the_home_win_rate_on_later_games(spark, store, larger_folder):
     tables = map(DataFolder(spark, larger_folder).read, (GAMES, TEAM_GAMES))
     scored = forecasts.win_probabilities(store, *tables, CUTOFF).toPandas()

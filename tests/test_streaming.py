@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from courtlake import definitions
 from courtlake.bronze.landing import REFUSED_RESPONSES
+from courtlake.plans.warehouse import Warehouse
 from courtlake.schemas import (
     MANIFEST,
     PLAYER_GAMES,
@@ -19,11 +20,12 @@ from courtlake.schemas import (
     TEAM_GAMES,
     Table,
 )
+from courtlake.silver.loading import load_new_snapshots
 from courtlake.silver.queries import quarantine_raw_rows
 from courtlake.sources import files
 from courtlake.sources.tables import DataFolder
 from courtlake.streaming import form, intake, monitors
-from tests.builders import later, team_game
+from tests.builders import DAY, game_lines, later, response, team_game
 from tests.support import assert_same_rows, column, read_records, records, run_sql, write_records
 
 
@@ -125,3 +127,13 @@ def test_a_late_game_corrects_both_sides_of_the_next_one(spark, store, tmp_path)
         assert column(store.read(form.REST_EDGES).where("game_id = 'c'"), "rest_edge") == [-4, 4]
     finally:
         running.stop()
+
+
+def test_a_load_picks_up_the_days_that_a_stream_has_landed(spark, tmp_path):
+    asked = [(day, *log) for day in (DAY, None) for log in game_lines().items()]
+    arrived = [response(n, endpoint, rows, day) for n, (day, endpoint, rows) in enumerate(asked)]
+    deliver(tmp_path, RESPONSES, 0, arrived)
+    warehouse = Warehouse.create(spark)
+    intake.landing_job(DataFolder(spark, str(tmp_path)).stream(RESPONSES)).drain(warehouse.bronze)
+    loaded = load_new_snapshots(warehouse.silver, warehouse.read(SNAPSHOTS))
+    assert loaded.select("game_date", "action", "player_games").collect() == [(DAY, "loaded", 2)]
