@@ -49,8 +49,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.output:
         result.write.save(options.output, format=options.format)
-    else:
+    elif options.run is sql:
         result.show(SHOWN_ROWS, truncate=False)
+    else:
+        order = ["sort_key"] if "sort_key" in result.columns else result.columns[:3]
+        result.orderBy(order).show(SHOWN_ROWS, truncate=False)
 
 
 def init(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -65,7 +68,7 @@ def bootstrap(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def run_date(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Land, load and reconcile one date, and rebuild gold."""
+    """Land, load and reconcile one date, and bring gold up to date."""
     outcomes = runs.daily_run(warehouse, options.date, _responses(warehouse, options))
     if outcomes.isEmpty():
         raise SystemExit(f"no league has a response or snapshot of {options.date}")
@@ -95,7 +98,7 @@ def load_new(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def build_gold(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Rebuild the gold tables from the stored tables."""
+    """Rebuild the gold tables in full from the stored tables."""
     building.rebuild(warehouse.gold, warehouse.silver.current())
     return table_sizes(building.register_views(warehouse.gold))
 

@@ -1,7 +1,7 @@
 """How a cell of a game log reads as a typed value.
 
-Each form takes a SQL expression for the cell's JSON text and gives a SQL expression that is null
-when the cell is absent, a JSON null or in no accepted form.
+Each form takes a SQL expression for the cell's JSON text and gives a SQL expression for its value,
+which is null when the cell is absent or in no accepted form.
 """
 
 from collections.abc import Callable
@@ -63,6 +63,16 @@ def text(cell: str) -> str:
         WHEN {cell} RLIKE '^[-.0-9]+E' THEN format_number(double({cell}), '0.0{"#" * 30}') END"""
 
 
+def home_flag(cell: str) -> str:
+    """1 for a matchup written "A vs. B", and 0 for "A @ B", other text or null."""
+    return f"if({cell} = 'null', 0, int(contains({text(cell)}, 'vs.')))"
+
+
+def win_flag(cell: str) -> str:
+    """1 for "W" and 0 for any other text."""
+    return f"int({text(cell)} = 'W')"
+
+
 def is_blank(cell: str) -> str:
     """Whether the cell is a JSON null or empty text."""
     return f"""{cell} IN ('null', '""')"""

@@ -1,19 +1,15 @@
-"""Writing the gold tables: a full rebuild, or a refresh of the form mart after a merge."""
+"""The gold tables, and building them in full."""
 
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtlake.gold import marts
-from courtlake.gold.marts import COMPLETENESS, FORM_STATS, PLAYER_FORM, SCHEDULE_CONTEXT
-from courtlake.operators.merge import merged, upsert_last
-from courtlake.operators.skew import find_hot_keys, salted_join
-from courtlake.schemas import GAME_ORDER, GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
+from courtlake.gold.marts import COMPLETENESS, PLAYER_FORM, SCHEDULE_CONTEXT
+from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
 from courtlake.session import run_together
-from courtlake.sources.scratch import materialize
-from courtlake.sources.store import TableStore
+from courtlake.sources.store import Draft, TableStore
 from courtlake.sources.tables import TableReader
 
 FACT_PLAYER_GAME = replace(PLAYER_GAMES, name="fact_player_game")
@@ -35,12 +31,14 @@ GOLD_TABLES = {
 
 def rebuild(gold: TableStore, silver: TableReader) -> None:
     """Write all eight gold tables anew. They replace the earlier ones in a single step."""
+    with gold.change() as draft:
+        draft.notes.clear()
+        run_together(gold.spark, [partial(build, draft, table, silver) for table in GOLD_TABLES])
 
-    def build(table: Table) -> None:
-        draft.replace(table, GOLD_TABLES[table](silver.read))
 
-    with gold.change() as draft:
-        run_together(gold.spark, [partial(build, table) for table in GOLD_TABLES])
+def build(draft: Draft, table: Table, silver: TableReader) -> None:
+    """Write one gold table anew."""
+    draft.replace(table, GOLD_TABLES[table](silver.read))
 
 
 def read_or_compute(tables: TableReader, table: Table) -> DataFrame:
@@ -55,29 +53,3 @@ def register_views(gold: TableStore) -> dict[str, DataFrame]:
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return tables
-
-
-def affected_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The form rows that can change when ``incoming`` player rows are merged into ``stored``.
-
-    These are a touched player's rows from the earliest date on which a row arrives or leaves.
-    Only touched players' histories are sorted, and the result is materialized.
-    """
-    key = PLAYER_GAMES.key
-    columns = [*key, "league_id", "game_date", *FORM_STATS]
-    stored, incoming = stored.select(columns), materialize(incoming.select(columns))
-    starts = (
-        incoming.unionByName(stored.join(incoming, key, "left_semi"))
-        .groupBy("player_id")
-        .agg(F.min("game_date").alias("refresh_from"))
-    )
-    hot = find_hot_keys(stored.unionByName(incoming), ["player_id"], GAME_ORDER)
-    touched = materialize(salted_join(merged(stored, incoming, key), starts, ["player_id"], hot))
-    form = marts.with_form(marts.player_history(touched))
-    return materialize(form.where("game_date >= refresh_from").select(PLAYER_FORM.columns))
-
-
-def refresh_form(gold: TableStore, affected: DataFrame) -> None:
-    """Merge ``affected_form`` rows into the written mart, which then equals a full rebuild."""
-    with gold.change() as draft:
-        upsert_last(draft, PLAYER_FORM, affected)

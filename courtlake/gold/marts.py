@@ -35,7 +35,8 @@ SCHEDULE_CONTEXT = Table(
         **_GAME,
         **dict.fromkeys(["is_home", "win", "points", "days_rest", "is_back_to_back"], "int"),
     },
-    key=["team_id", "game_id"],
+    key=["game_id", "team_id"],
+    day="game_date",
 )
 
 COMPLETENESS = Table(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.gold import building, marts
+from courtlake.gold import building, marts, refreshing
 from courtlake.operators.counting import table_sizes
 from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import GAMES, PLAYER_GAMES, SNAPSHOTS, TEAM_GAMES
@@ -47,8 +47,8 @@ def refresh_player_form(spark: SparkSession, source: Source) -> DataFrame:
 
     def find_affected() -> DataFrame:
         lines = incoming_rows(parse_latest(snapshots, [PLAYER_LOG]), PLAYER_GAMES)
-        return building.affected_form(stored, latest_per_key(lines, PLAYER_GAMES.key, LOAD_ORDER))
+        return refreshing.affected_form(stored, latest_per_key(lines, PLAYER_GAMES.key, LOAD_ORDER))
 
     _, affected = run_together(spark, [write_mart, find_affected])
-    building.refresh_form(gold, affected)
+    refreshing.refresh_form(gold, affected)
     return affected

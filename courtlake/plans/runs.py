@@ -1,4 +1,4 @@
-"""The runs that operate a warehouse: land, load, rebuild gold and reconcile.
+"""The runs that operate a warehouse: land, load, refresh gold and reconcile.
 
 A run covers all leagues and all of its dates as one set, so gold is built once. A league day that
 cannot be loaded, or that fails reconciliation, is reported and stops nothing else.
@@ -15,7 +15,7 @@ from courtlake.bronze.landing import land_responses
 from courtlake.bronze.seasons import LEAGUE_SEASON, land_seasons
 from courtlake.bronze.snapshots import SLOT, VERSION_ORDER
 from courtlake.functions.dates import date_range, each_day, strict_date
-from courtlake.gold import building
+from courtlake.gold import building, refreshing
 from courtlake.operators.counting import table_sizes, union_all, with_counts
 from courtlake.plans.warehouse import Warehouse
 from courtlake.quality.reconciliation import REPORTS, reconcile_days, write_reports
@@ -39,7 +39,7 @@ def process(
     days: DataFrame | None = None,
     header_fix: HeaderFix | None = None,
 ) -> DataFrame:
-    """Load as ``load_snapshots`` does, then rebuild gold and report on each loaded day.
+    """Load as ``load_snapshots`` does, then refresh gold and report on each loaded day.
 
     Returns the load's outcome per day with its ``reconciliation_status``, null unless loaded.
     """
@@ -50,7 +50,7 @@ def process(
         loaded = outcomes.where("status = 'success'")
         write_reports(warehouse.reports, reconcile_days(warehouse.read(MANIFEST), silver, loaded))
 
-    run_together(warehouse.spark, [partial(building.rebuild, warehouse.gold, silver), report])
+    run_together(warehouse.spark, [partial(refreshing.refresh, warehouse.gold, silver), report])
     verdicts = warehouse.reports.read(REPORTS).selectExpr(*LEAGUE_DAY, "status AS verdict")
     return (
         outcomes.join(verdicts, LEAGUE_DAY, "left")
@@ -65,7 +65,7 @@ def daily_run(
     """Run one date for all leagues. Without ``responses`` nothing is landed first.
 
     Returns one row per league that has a response or snapshot of that date, with its outcome and
-    its number of rows in the rebuilt gold facts.
+    its number of rows in the gold facts afterwards.
     """
     on_day = F.col("game_date") == strict_date(day)
     outcomes = process(warehouse, _snapshots_after_landing(warehouse, responses, on_day))

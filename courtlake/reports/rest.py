@@ -9,7 +9,6 @@ from courtlake.operators.calendar import sum_earlier_days
 from courtlake.operators.ranking import top_per_group
 from courtlake.operators.skew import join_back
 from courtlake.schemas import GAME_ORDER, TEAM_GAMES
-from courtlake.sources.scratch import materialize
 
 # Labels of the rest edge, from two or more days fewer than the opponent to two or more extra.
 EDGE_LABELS = ["2+ fewer days", "1 fewer day", "Equal rest", "1 extra day", "2+ extra days"]
@@ -22,19 +21,26 @@ def edge_results(schedule: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``decided`` (pairs with a known result) and ``sort_key``, the label's least edge. Sides are
     counted per days of rest and the counts multiplied, so the pairs are never listed.
     """
-    sides = materialize(
-        schedule.where("days_rest IS NOT NULL")
-        .groupBy("game_id", "days_rest", *by)
-        .agg(F.count("*").alias("sides"), F.sum("win").alias("won"), F.count("win").alias("known"))
+    sides = schedule.where("days_rest IS NOT NULL").selectExpr(
+        "game_id", "days_rest", *by, "1 AS sides", "win AS won", "int(win IS NOT NULL) AS known"
     )
-    opponents = sides.groupBy("game_id", F.col("days_rest").alias("opponent_rest")).agg(
-        F.sum("sides").alias("equally_rested")
+    counts = ["sides", "won", "known"]
+    # A game's list has one entry per number of rest days, so it is no longer than the calendar.
+    games = (
+        sides.groupBy("game_id", "days_rest")
+        .agg(*[F.sum(name).alias(name) for name in counts])
+        .groupBy("game_id")
+        .agg(F.collect_list(F.struct("days_rest", *counts)).alias("by_rest"))
     )
+    if by:
+        first_sides = join_back(sides, games, ["game_id"], "inner")
+    else:
+        first_sides = games.select("by_rest", F.inline("by_rest"))
     label = F.lit(EDGE_LABELS)[F.expr("greatest(-2, least(2, edge)) + 2")]
     return (
-        join_back(sides, opponents, ["game_id"], "inner")
-        .withColumn("edge", F.expr("days_rest - opponent_rest"))
-        .withColumn("opponents", F.expr("equally_rested - int(edge = 0)"))
+        first_sides.withColumn("other", F.explode("by_rest"))
+        .withColumn("edge", F.expr("days_rest - other.days_rest"))
+        .withColumn("opponents", F.expr("other.sides - int(edge = 0)"))
         .where("opponents > 0")
         .groupBy(*by, label.alias("rest_advantage"))
         .agg(

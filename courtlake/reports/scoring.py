@@ -11,7 +11,7 @@ from courtlake.gold.marts import FORM_GAMES, player_history, with_form
 from courtlake.operators.ranking import top_per_group
 from courtlake.operators.skew import salted_join
 from courtlake.schemas import GAME_ORDER
-from courtlake.sources.scratch import materialize
+from courtlake.sources.scratch import stage
 
 # Appearances needed to qualify for a scoring title.
 QUALIFYING_GAMES = 55
@@ -56,7 +56,7 @@ def leader_trends(
         .where(F.col("games") >= min_games)
     )
     best = top_per_group(qualified, ["league_id"], [F.desc("ppg"), "player_id"], top)
-    best = materialize(best.join(players, "player_id").select(*LEAGUE_PLAYER, "player_name"))
+    best = stage(best.join(players, "player_id").select(*LEAGUE_PLAYER, "player_name"), "leaders")
     # Form spans leagues, so a leader's games in other leagues are needed too.
     history = player_history(player_games).only_keys_in(best.select("player_id").distinct())
     form = with_form(history, {"rolling_ppg": "points"}).where(f"games_prior_10 = {FORM_GAMES}")

@@ -18,12 +18,6 @@ IS_FIRST_OF_SNAPSHOT = "(row_no = 0 OR row_no IS NULL)"
 # Spark generates one method per step, and the JVM never compiles a method of over 8,000 bytes.
 _FIELDS_PER_STEP = 7
 
-# Text columns that are kept only as flags. A home game reads "A vs. B", an away game "A @ B".
-_FLAGS = {
-    "matchup": ("is_home", "if(contains(matchup, 'vs.'), 1, 0)"),
-    "result": ("win", "int(result = 'W')"),
-}
-
 
 def parse_snapshots(snapshots: DataFrame, logs: Sequence[GameLog] = BOTH_LOGS) -> DataFrame:
     """Parse every version of the snapshots of ``logs``. See ``parse_documents`` for the result."""
@@ -55,8 +49,7 @@ def parse_documents(documents: DataFrame, logs: Sequence[GameLog]) -> DataFrame:
     rows = unpack(wanted.withColumnRenamed("game_date", "snapshot_date"), list(fields))
     for step in batched(fields.values(), _FIELDS_PER_STEP):
         rows = evaluate_once(rows, **{field.column: field.value for field in step})
-    flags = [f"{flag} AS {name}" for text, (name, flag) in _FLAGS.items() if text in rows.columns]
-    return _validate(rows, logs).selectExpr("*", *flags).drop(*_FLAGS, *map(cell, fields))
+    return _validate(rows, logs).drop(*map(cell, fields))
 
 
 def valid_rows(parsed: DataFrame, log: GameLog) -> DataFrame:
@@ -85,7 +78,7 @@ def parsed_snapshots(parsed: DataFrame) -> DataFrame:
 
 def typed_log(snapshots: DataFrame, log: GameLog) -> DataFrame:
     """The valid rows of one log over all snapshot versions, with their file and position."""
-    columns = [_FLAGS.get(field.column, (field.column,))[0] for field in log.fields]
+    columns = [field.column for field in log.fields]
     rows = valid_rows(parse_snapshots(snapshots, [log]), log)
     return rows.select("file_path", "row_no", "league_id", *columns)
 

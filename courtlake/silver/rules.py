@@ -109,8 +109,8 @@ TEAM_LOG = GameLog(
         _TEAM_NAME,
         Field("SEASON_ID", "season_id", cells.text),
         _GAME_DATE,
-        Field("MATCHUP", "matchup", cells.text),
-        Field("WL", "result", cells.text),
+        Field("MATCHUP", "is_home", cells.home_flag),
+        Field("WL", "win", cells.win_flag),
         *_STATISTICS,
     ],
     key_headers=["GAME_ID", "TEAM_ID"],

@@ -35,7 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``materialize``, as Parquet: for wide rows whose readers each need a few columns."""
+    """Like ``materialize``, as Parquet: readers can skip columns, and joins know its real size."""
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

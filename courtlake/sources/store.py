@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,9 @@ from courtlake.sources import files
 from courtlake.sources.scratch import scratch_folder
 from courtlake.sources.tables import DataFolder, cluster_by_day, empty_table, scan, write_folder
 
+# The folders of a table, each with the days that it was written for, if known.
+Version = dict[str, list[str] | None]
+
 
 class ConcurrentChange(RuntimeError):
     """Another job published first. Nothing was changed, and the job can be run again."""
@@ -58,7 +62,7 @@ class Release:
     root: str
     layouts: dict[str, str] = field(default_factory=dict)
     parts: dict[str, list[Part]] = field(default_factory=dict)
-    notes: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; a table that was never written is empty."""
@@ -72,6 +76,18 @@ class Release:
     def holds(self, table: Table) -> bool:
         return bool(self._parts_of(table))
 
+    def version(self, table: Table) -> Version:
+        """What another store can note down to ask ``days_changed_since`` later."""
+        return {part.folder: part.days for part in self._parts_of(table)}
+
+    def days_changed_since(self, table: Table, earlier: Version) -> list[date] | None:
+        """The days whose rows may differ from the earlier version's; None if any day's may."""
+        now = self.version(table)
+        differing = [(earlier | now)[folder] for folder in earlier.keys() ^ now.keys()]
+        if None in differing:
+            return None
+        return sorted({date.fromisoformat(day) for days in differing for day in days})
+
     def _parts_of(self, table: Table) -> list[Part]:
         if self.layouts.get(table.name, table.ddl) != table.ddl:
             raise LayoutMismatch(f"{table.name} is stored as ({self.layouts[table.name]})")

@@ -1,14 +1,23 @@
-"""The form mart never looks ahead, and reports on it round and pair exactly."""
+"""The form mart never looks ahead, and the reports on the marts are exact."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from courtlake.gold import building, marts
-from courtlake.operators.merge import merged
+from courtlake.gold import building, marts, refreshing
+from courtlake.operators.merge import merged, upsert
 from courtlake.quality.leakage import audit_form
 from courtlake.reports import rest, scoring
-from courtlake.schemas import GAME_ORDER, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS
+from courtlake.schemas import (
+    GAME_ORDER,
+    GAMES,
+    PLAYER_GAMES,
+    PLAYERS,
+    STORED_TABLES,
+    TEAM_GAMES,
+    TEAMS,
+)
+from courtlake.sources.store import TableStore
 from courtlake.sources.tables import DataFolder
 from tests.builders import later, player_game, team_game
 from tests.support import assert_same_rows, column, read_records, records
@@ -52,13 +61,46 @@ def test_a_refreshed_mart_equals_a_rebuilt_one(spark, store, folder_of, messy_fo
     with store.change() as draft:
         draft.replace(marts.PLAYER_FORM, marts.player_form(stored))
 
-    affected = building.affected_form(stored, incoming)
+    affected = refreshing.affected_form(stored, incoming)
     assert affected.count() < len(known) / 2
-    building.refresh_form(store, affected)
+    refreshing.refresh_form(store, affected)
     rebuilt = marts.player_form(merged(stored, incoming, PLAYER_GAMES.key))
     assert_same_rows(records(store.read(marts.PLAYER_FORM)), records(rebuilt))
 
 
+def test_gold_follows_every_change_and_rewrites_no_earlier_date(
+    spark, store, messy_folder, small_blocks
+):
+    silver = TableStore.scratch(spark, "silver").adopt(messy_folder, STORED_TABLES)
+
+    def move_games(source: int, target: int) -> None:
+        with silver.change() as draft:
+            for table in (PLAYER_GAMES, TEAM_GAMES, GAMES):
+                rows = draft.read_days(table, [later(source + n) for n in range(3)])
+                upsert(draft, table, rows.withColumn("game_date", F.lit(later(target))))
+
+    def refresh_and_compare(stored: TableStore) -> None:
+        refreshing.refresh(store, stored.current())
+        for table, compute in building.GOLD_TABLES.items():
+            assert_same_rows(records(store.read(table)), records(compute(stored.read)))
+
+    refreshing.refresh(store, silver.current())
+    old_silver, old_gold = silver.current(), store.current()
+    move_games(62, 50)
+    move_games(40, 70)
+    refresh_and_compare(silver)
+    for table, stored in refreshing.FOLLOWS_FROM.items():
+        loaded = silver.current().days_changed_since(stored, old_silver.version(stored))
+        rewritten = store.current().days_changed_since(table, old_gold.version(table))
+        # The lines of one game lie up to three days apart in the messy season.
+        assert later(37) <= loaded[0] == rewritten[0]
+
+    started_over = TableStore.scratch(spark, "silver").adopt(messy_folder, STORED_TABLES)
+    refresh_and_compare(started_over)
+    silver.compact([PLAYER_GAMES])
+    refresh_and_compare(silver)
+
+
 def test_points_per_game_round_exact_halves_away_from_zero(folder_of):
     totals = {1: 403, 2: -403, 3: 1}
     lines = [
