@@ -13,7 +13,13 @@ _SEALED_LIST = """array<struct<
     resultSets: array<struct<name: string, headers: array<string>, rowSet: array<{row}>>>,
     seal: bigint>>"""
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Spark's JSON readers refuse a text value of over 20 MB unless they are given a larger limit.
+MAX_TEXT_LENGTH = 2**31 - 1
+
+_STRICT_JSON = f"""map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{MAX_TEXT_LENGTH}')"""
 
 # The result sets and the first of them, within a parsed sealed list that is named ``list``.
 _SETS = "list[0].resultSets"

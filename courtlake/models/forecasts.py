@@ -1,8 +1,4 @@
-"""Pre-game forecasts, trained on the games before a cutoff and scored on the rest.
-
-Every feature comes from strictly earlier dates or from the schedule, so no figure of a game's own
-date or of a later one can reach its forecast.
-"""
+"""Pre-game forecasts, trained on the games before a cutoff and scored on the rest."""
 
 from datetime import date
 
@@ -14,16 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions.dates import strict_date
-from courtlake.gold.marts import (
-    form_after,
-    player_history,
-    prior_form,
-    rest,
-    schedule_context,
-    team_history,
-)
-from courtlake.operators.calendar import join_last_before
-from courtlake.schemas import GAME_ORDER, TEAM_GAMES, Table
+from courtlake.models.features import game_examples, player_examples
+from courtlake.schemas import Table
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import TableStore, new_write_id
 
@@ -39,9 +27,6 @@ MODEL_SCORES = Table(
     format="json",
 )
 
-# Season means are drawn toward neutral as if this many neutral games had been played first.
-SHRINKAGE_GAMES = 5
-
 
 def win_probabilities(
     store: TableStore, games: DataFrame, team_games: DataFrame, cutoff: date | str
@@ -51,7 +36,7 @@ def win_probabilities(
     The model is saved in ``store``, with its log loss and that of the training home win rate.
     Unless training has both wins and losses there is no model, and that rate is the forecast.
     """
-    examples = materialize(_game_examples(games, team_games))
+    examples = materialize(game_examples(games, team_games))
     training, later = _split(examples, cutoff)
     home_rate, is_mixed = training.selectExpr("nvl(avg(label), 0.5D)", "var_pop(label) > 0").first()
     if not is_mixed:
@@ -81,7 +66,7 @@ def point_forecasts(
 
     The linear model is saved in ``store``, with its root mean squared error and the average's.
     """
-    examples = materialize(_player_examples(player_games, team_games))
+    examples = materialize(player_examples(player_games, team_games))
     training, later = _split(examples, cutoff)
     if training.isEmpty():
         path, later = None, later.withColumn("prediction", F.col("baseline_points"))
@@ -101,90 +86,6 @@ def point_forecasts(
     return scored
 
 
-def _game_examples(games: DataFrame, team_games: DataFrame) -> DataFrame:
-    # A team row dated before its own game would give that game's result away, so it is moved up.
-    results = team_games.join(
-        games.selectExpr("game_id", "game_date AS played_on"), "game_id", "left"
-    ).selectExpr(
-        "team_id",
-        "game_id",
-        "greatest(game_date, played_on) AS game_date",
-        "nanvl(plus_minus, NULL) AS margin",
-        "win - 0.5D AS surplus",
-    )
-    history = (
-        team_history(materialize(results))
-        .look_back(lambda order: {"recent_margin": form_after(order, "margin")})
-        .running_sum(
-            played=F.lit(1), margin_sum=F.zeroifnull("margin"), surplus_sum=F.zeroifnull("surplus")
-        )
-    )
-    standing = history.rows.selectExpr(
-        "team_id",
-        *GAME_ORDER,
-        "game_date AS last_played",
-        "recent_margin",
-        f"margin_sum / (played + {SHRINKAGE_GAMES}) AS season_margin",
-        f"surplus_sum / (played + {SHRINKAGE_GAMES}) AS season_record",
-    )
-    game = ["game_id", "game_date", "is_neutral", "label"]
-    sides = games.selectExpr(
-        "game_id",
-        "game_date",
-        "is_neutral",
-        "if(home_points <> away_points, int(home_points > away_points), NULL) AS label",
-        "stack(2, 1, home_team_id, -1, away_team_id) AS (sign, team_id)",
-    )
-    edges = {
-        "recent_edge": "nvl(recent_margin, 0)",
-        "margin_edge": "nvl(season_margin, 0)",
-        "record_edge": "nvl(season_record, 0)",
-        "rest_edge": "least(datediff(game_date, last_played), 4)",
-    }
-    return (
-        join_last_before(sides, standing, ["team_id"], history.hot)
-        .groupBy(game)
-        .agg(*[F.expr(f"sum(sign * {figure}) AS {name}") for name, figure in edges.items()])
-        .selectExpr(*game, f"array(double(is_neutral), {', '.join(edges)}) AS inputs")
-    )
-
-
-def _player_examples(player_games: DataFrame, team_games: DataFrame) -> DataFrame:
-    means = {"baseline_points": "points", "recent_minutes": "minutes"}
-    # What is known before a player's first game of a date also stands for their further games.
-    that_morning = """if(days_rest <=> 0, NULL, struct(
-        game_date, baseline_points, recent_minutes,
-        scored_games - int(points IS NOT NULL) AS scored_games,
-        total_points - nvl(points, 0) AS total_points))"""
-    lines = (
-        player_history(player_games)
-        .look_back(lambda order: prior_form(order, means) | rest(order))
-        .running_sum(
-            scored_games=F.expr("int(points IS NOT NULL)"), total_points=F.zeroifnull("points")
-        )
-        .running_max(known=F.expr(that_morning))
-        .rows.drop("days_rest")
-    )
-    schedule = schedule_context(team_games).select(*TEAM_GAMES.key, "is_home", "days_rest")
-    level = "known.total_points / (known.scored_games + 1)"
-    inputs = [
-        level,
-        "1 / (known.scored_games + 1)",
-        f"nvl(known.baseline_points, {level})",
-        "nvl(nanvl(known.recent_minutes, NULL), 0)",
-        f"{level} * nvl(is_home - 0.5D, 0)",
-        f"{level} * int(days_rest <=> 1)",
-        "least(days_rest, 3)",
-    ]
-    return lines.join(schedule, TEAM_GAMES.key, "left").selectExpr(
-        "player_id",
-        *GAME_ORDER,
-        "points AS label",
-        "known.baseline_points",
-        f"array({', '.join(inputs)}) AS inputs",
-    )
-
-
 def _split(examples: DataFrame, cutoff: date | str) -> tuple[DataFrame, DataFrame]:
     """The labelled examples before the cutoff, and all examples from it on."""
     examples = examples.withColumn("features", array_to_vector("inputs"))

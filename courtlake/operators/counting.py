@@ -36,8 +36,8 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def with_new_ids(rows: DataFrame, name: str, identity: Sequence[str], after: int) -> DataFrame:
-    """Give distinct rows unique ids above ``after``, the same ones if a task is run again.
+def with_serials(rows: DataFrame, name: str, identity: Sequence[str]) -> DataFrame:
+    """Give distinct rows unique positive numbers, the same ones if a task is run again.
 
     Rows are hashed into lanes, and each lane counts in steps of the number of lanes. That needs
     no global sort and leaves few gaps.
@@ -45,4 +45,4 @@ def with_new_ids(rows: DataFrame, name: str, identity: Sequence[str], after: int
     lanes = 4 * shuffle_partitions(rows.sparkSession)
     lane = F.pmod(F.xxhash64(*identity), F.lit(lanes))
     step = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
-    return rows.withColumn(name, step * lanes + lane + (after + 1))
+    return rows.withColumn(name, step * lanes + lane + 1)

@@ -6,12 +6,12 @@ side by side, and a single release makes all of it visible.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.bronze.documents import HeaderFix
 from courtlake.functions.dates import on_days, timestamp
-from courtlake.operators.counting import union_all, with_counts, with_new_ids
+from courtlake.operators.counting import union_all, with_counts, with_serials
 from courtlake.operators.merge import distinct_days, replace_groups, upsert_last
 from courtlake.schemas import (
     GAMES,
@@ -107,16 +107,24 @@ def load_new_snapshots(silver: TableStore, snapshots: DataFrame) -> DataFrame:
 
 def replace_rejects(draft: Draft, parsed: DataFrame, attempt: Attempt) -> DataFrame:
     """Replace the quarantine of the loaded days, even with nothing, and return the new rejects."""
-    highest_id = draft.read(REJECTS).agg(F.max("reject_id")).first()[0] or 0
-    rejects = with_new_ids(invalid_rows(parsed), "reject_id", ["file_path", "row_no"], highest_id)
-    rejects = rejects.withColumns(
-        {"run_id": attempt.run_id, "rejected_at": timestamp(attempt.started_at)}
+    rejects = with_serials(invalid_rows(parsed), "serial", ["file_path", "row_no"]).withColumns(
+        {
+            "reject_id": _unused_reject_id(draft.read(REJECTS), F.col("serial")),
+            "run_id": attempt.run_id,
+            "rejected_at": timestamp(attempt.started_at),
+        }
     )
     loaded_days = parsed_snapshots(parsed).where("status = 'success'").select(LEAGUE_DAY)
     replace_groups(draft, REJECTS, loaded_days, rejects)
     return rejects
 
 
+def _unused_reject_id(stored: DataFrame, serial: Column) -> Column:
+    """Count on from the highest stored id or, if that leaves little room, down from the lowest."""
+    lowest, highest = stored.selectExpr("nvl(min(reject_id), 0)", "nvl(max(reject_id), 0)").first()
+    return highest + serial if highest < 2**62 else lowest - serial
+
+
 def _outcomes(parsed: DataFrame) -> DataFrame:
     """A day's rows loaded are its valid log rows, its distinct players and teams, and its games."""
     day = ["league_id", "snapshot_date"]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtlake.operators.counting import with_new_ids
+from courtlake.operators.counting import with_serials
 from courtlake.schemas import RESPONSES
 from courtlake.sources import files
 from courtlake.sources.tables import DataFolder
@@ -31,7 +31,7 @@ def read_recorded_files(spark: SparkSession, folder: str, league_id: int = 0) ->
     defaults = {"league_id": F.lit(league_id), "game_date": F.lit(None)}
     absent = [value.alias(name) for name, value in defaults.items() if name not in recorded.columns]
     described = recorded.select("*", *absent, "_metadata.file_path", _fetched_at())
-    numbered = with_new_ids(described, "response_id", ["file_path"], after=0)
+    numbered = with_serials(described, "response_id", ["file_path"])
     return numbered.to(StructType.fromDDL(RESPONSES.ddl))
 
 

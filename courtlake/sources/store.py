@@ -168,7 +168,7 @@ class TableStore:
 
     def current(self) -> Release:
         """The newest release. Reading several tables from it gives one consistent state."""
-        return self._open(Release, self._newest())
+        return Release(self.spark, self.root, **self._content(self._newest()))
 
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
@@ -196,7 +196,7 @@ class TableStore:
     def change(self) -> Iterator[Draft]:
         """Publish what the block writes, unless it raises."""
         number = self._newest()
-        draft = self._open(Draft, number)
+        draft = Draft(self.spark, self.root, **self._content(number))
         yield draft
         content = {"layouts": draft.layouts, "parts": draft.parts, "notes": draft.notes}
         text = json.dumps(content, default=asdict, sort_keys=True)
@@ -216,12 +216,12 @@ class TableStore:
                 step //= 2
         return newest
 
-    def _open[Kind: Release](self, kind: type[Kind], number: int) -> Kind:
+    def _content(self, number: int) -> dict:
         if number == 0:
-            return kind(self.spark, self.root)
+            return {}
         content = json.loads(files.read_text(self.spark, self._release_file(number)))
         parts = {name: [Part(**part) for part in held] for name, held in content["parts"].items()}
-        return kind(self.spark, self.root, content["layouts"], parts, content["notes"])
+        return {**content, "parts": parts}
 
 
 def new_write_id() -> str:

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from courtlake.functions.payloads import MAX_TEXT_LENGTH
 from courtlake.operators.evaluation import is_small_scan
 from courtlake.schemas import INPUT_TABLES, Table
 from courtlake.sources import files
@@ -17,6 +18,7 @@ _FORMAT_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
         "ignoreNullFields": "false",
         "mode": "FAILFAST",
+        "maxStringLen": str(MAX_TEXT_LENGTH),
     },
 }
 

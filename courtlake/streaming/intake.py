@@ -59,8 +59,9 @@ def landing_job(responses: DataFrame) -> StreamJob:
         fetch_date = F.col("fetched_at").cast("date").alias("fetch_date")
         days = distinct_days("fetch_date", batch.select(fetch_date))
         seen = draft.read_days(SEEN_RESPONSES, days)
-        receipts = land_responses(draft, batch.join(seen, "response_id", "left_anti"))
-        receipts = receipts.select("*", fetch_date)
+        # Copies are dropped first, so that a flood of one response never meets in one task.
+        new = batch.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
+        receipts = land_responses(draft, new).select("*", fetch_date)
         intake = receipts.selectExpr(
             *DAILY_INTAKE.key,
             "1 AS responses",

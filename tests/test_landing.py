@@ -21,7 +21,16 @@ from courtlake.schemas import (
 )
 from courtlake.sources.recordings import read_responses
 from courtlake.sources.tables import read_folder
-from tests.builders import DAY, PLAYER_HEADERS, later, line, morning_after, response, snapshot
+from tests.builders import (
+    DAY,
+    PLAYER_HEADERS,
+    later,
+    line,
+    morning_after,
+    payload,
+    response,
+    snapshot,
+)
 from tests.support import column, records
 
 
@@ -47,6 +56,12 @@ def test_a_payload_lands_unchanged_with_its_manifest_line(store, folder_of):
     assert file.match(f"season=2025-26/endpoint={PLAYER_ENDPOINT}/game_date={DAY}/*")
 
 
+def test_a_payload_of_tens_of_megabytes_can_be_read_back(store, folder_of):
+    text = payload(PLAYER_HEADERS, [line(TEAM_NAME="x" * 21_000_000)])
+    land(store, folder_of, [response(1, PLAYER_ENDPOINT, text)])
+    assert store.read(SNAPSHOTS).selectExpr("length(payload)").first()[0] == len(text)
+
+
 def test_incomplete_responses_are_kept_apart(store, folder_of):
     payloads = [None, '{"resultSets": [', "[]", '{"message": "busy"}']
     responses = [response(n, TEAM_ENDPOINT, text) for n, text in enumerate(payloads)]

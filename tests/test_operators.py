@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from courtlake.operators.counting import with_new_ids
+from courtlake.operators.counting import with_serials
 from courtlake.operators.neighbours import nearest_neighbours
 from courtlake.operators.ranking import exact_median, ranked
 from courtlake.operators.skew import find_hot_keys, salted_join
@@ -101,10 +101,10 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(frame, events, small_
     assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < ROWS / 4
 
 
-def test_new_ids_are_unique_and_do_not_depend_on_partitioning(frame):
-    first, second = (records(with_new_ids(frame.repartition(n), "id", ["at"], 70)) for n in (2, 5))
+def test_serials_are_unique_and_do_not_depend_on_partitioning(frame):
+    first, second = (records(with_serials(frame.repartition(n), "id", ["at"])) for n in (2, 5))
     assert_same_rows(first, second)
-    assert len({row["id"] for row in first if row["id"] > 70}) == ROWS
+    assert len({row["id"] for row in first if row["id"] > 0}) == ROWS
 
 
 @pytest.mark.parametrize("size", [1, 4, 900])

@@ -30,6 +30,7 @@ from courtlake.schemas import (
     TEAMS,
 )
 from courtlake.silver import loading, migrations
+from courtlake.silver.queries import replace_quarantine
 from courtlake.sources import store as store_module
 from courtlake.sources.tables import DataFolder
 from tests.builders import DAY, game, game_lines, later, line, response, snapshots, team_game
@@ -190,6 +191,14 @@ def test_a_stopped_load_shows_nothing_and_is_resumed_once(store, folder_of, monk
         assert [row[2:] for row in resumed] == [(action, 1, 2, 2, 0), ("blocked", 0, 0, 0, 0)]
 
 
+def test_new_rejects_get_unused_ids_even_after_the_highest_possible(spark, folder_of):
+    logs = game_lines()
+    logs[PLAYER_ENDPOINT] += [None, None]
+    stored = [{"reject_id": reject_id, "league_id": 2} for reject_id in (1, 2**63 - 1)]
+    folder = folder_of({SNAPSHOTS: snapshots(logs), REJECTS: stored})
+    assert column(replace_quarantine(spark, folder.path), "origin") == ["kept"] * 2 + ["new"] * 2
+
+
 def test_repaired_headers_free_the_quarantine(spark, folder_of):
     drifted = [
         {**landed, "payload": landed["payload"].replace('"TOV"', '"to"')}
