@@ -24,11 +24,21 @@ _IS_WORD_BYTE = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 
 
 class Words(NamedTuple):
-    """The words of several texts. Text ``i`` has the codes from ``offsets[i]`` to the next."""
+    """The words of several texts, as ``codes`` into a ``vocabulary`` of hashes.
+
+    Text ``i`` has the codes from ``offsets[i]`` up to the next offset.
+    """
 
     vocabulary: np.ndarray
     codes: np.ndarray
     offsets: np.ndarray
+    spellings: pa.Array | None = None
+
+    def stems(self, characters: int) -> "Words":
+        """The same words, each known by its first characters only."""
+        stems = pc.utf8_slice_codeunits(self.spellings, 0, characters).dictionary_encode()
+        hashes = hash_words(f"{stem}-" for stem in stems.dictionary.to_pylist())
+        return Words(hashes[stems.indices.to_numpy()], self.codes, self.offsets)
 
     def hashes(self) -> np.ndarray:
         """The 64-bit hash of each word."""
@@ -95,6 +105,7 @@ def split_words(texts: pa.Array) -> Words:
         hash_words(words.dictionary.to_numpy(zero_copy_only=False)),
         words.indices.to_numpy(),
         np.searchsorted(np.flatnonzero(starts_word), offsets),
+        words.dictionary,
     )
 
 
