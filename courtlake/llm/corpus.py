@@ -1,5 +1,7 @@
 """Reading a corpus folder, telling its documents apart, and choosing labelled ones to learn from."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of a corpus folder. A few small files are dealt out to all cores."""
-    documents = read_table(spark, folder, "documents")
-    paths, cores = documents.inputFiles(), spark.sparkContext.defaultParallelism
-    if len(paths) >= cores:
-        return documents
-    located = [files.locate(spark, path) for path in paths]
+    """The documents of a corpus folder."""
+    return spread_out(read_table(spark, folder, "documents"))
+
+
+def read_training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of a corpus folder, without those that are held out."""
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def spread_out(scanned: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores. Any other table is not shuffled."""
+    spark, paths = scanned.sparkSession, scanned.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(paths) < cores:
+        return scanned
+    located = [files.locate(spark, unquote(path)) for path in paths]
     size = sum(system.getFileStatus(location).getLen() for system, location in located)
-    return documents.repartition(cores) if size < SMALL_TABLE_BYTES else documents
+    return scanned.repartition(cores) if size < SMALL_TABLE_BYTES else scanned
 
 
 def text_or_empty() -> Column:

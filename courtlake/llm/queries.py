@@ -1,15 +1,31 @@
 """Each corpus operator applied to a whole corpus folder, with the settings meant for production."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlake.llm import backoff, decontamination, packing, sharding, simhash
-from courtlake.llm.corpus import read_documents, read_table, text_or_empty
+from courtlake.llm import (
+    backoff,
+    decontamination,
+    packing,
+    quality,
+    settings,
+    sharding,
+    simhash,
+    spotsigs,
+    toxicity,
+)
+from courtlake.llm.corpus import (
+    is_held_out,
+    read_documents,
+    read_table,
+    read_training_labels,
+    text_or_empty,
+)
+from courtlake.llm.pii.surrogates import replace_personal_data
 from courtlake.llm.positional_index import PositionalIndex
+from courtlake.llm.warc.pages import archive_pages, list_pages
+from courtlake.sources.scratch import scratch_folder
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_TREE = sharding.ShardTree.uniform(regions=2, racks_per_region=4, shards_per_rack=5)
 ROW_OVERHEAD_BYTES = 16
 
@@ -27,14 +43,27 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, by rules learned without the held-out fold."""
+    documents = read_documents(spark, folder)
+    model = quality.train(documents, read_training_labels(spark, folder))
+    return _predictions(quality.score(documents, model), quality.THRESHOLD)
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable each document is from the trigrams of all the others."""
     return backoff.score_within_corpus(read_documents(spark, folder))
 
 
+def scrubbed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with surrogates in place of personal data, and how many mentions were replaced."""
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    return replace_personal_data(documents, settings.surrogate_key(spark))
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = settings.tokenizer_file(tokenizer_dir)
     pieces = packing.cut_pieces(read_documents(spark, folder), tokenizer)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
@@ -49,6 +78,25 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC in a new scratch folder, and list what the archives then hold."""
+    archives = scratch_folder(spark, "archives")
+    archive_pages(read_table(spark, folder, "pages"), archives)
+    return list_pages(spark, archives)
+
+
+def spot_signature_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, at a spot-signature similarity of 0.8 or more."""
+    return spotsigs.near_duplicate_classes(read_documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by weights learned without the held-out fold."""
+    documents = read_documents(spark, folder)
+    model = toxicity.train(documents, read_training_labels(spark, folder))
+    return _predictions(toxicity.score(documents, model), toxicity.THRESHOLD)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard among 40 and slot there, and its shard once another is added."""
     text = text_or_empty()
@@ -60,3 +108,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     grown_shard = SHARD_TREE.grown().shard_of(F.col("doc_id").cast("bigint"))
     return sharding.assign_shards(documents, SHARD_TREE).withColumn("grown_shard", grown_shard)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
