@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MIN_LEAF_ROWS = 2
-_LEARNING_RATE = 0.2
+_LEARNING_RATE = 0.05
 _RULES_ADMITTED_PER_STEP = 20
 _MAX_STEPS = 100
 _TOLERANCE = 1e-6
@@ -64,7 +64,7 @@ class RuleEnsemble:
 def fit(
     statistics: Mapping[str, np.ndarray],
     labels: np.ndarray,
-    trees: int = 60,
+    trees: int = 100,
     depth: int = 3,
     penalty: float = 0.01,
     seed: int = 0,
@@ -79,8 +79,8 @@ def fit(
     if not 0 < positives < len(labels):
         return RuleEnsemble(prior, {})
 
-    by_coverage = {}
-    for rule in sorted(_boosted_paths(statistics, labels, prior, trees, depth, seed), key=len):
+    proposed, by_coverage = _boosted_paths(statistics, labels, prior, trees, depth, seed), {}
+    for rule in sorted(proposed, key=lambda rule: (-_clearance(rule, statistics), len(rule))):
         by_coverage.setdefault(np.packbits(holds(rule, statistics)).tobytes(), rule)
     rules = list(by_coverage.values())
     coverage = np.array([np.ones(len(labels), bool), *(holds(rule, statistics) for rule in rules)])
@@ -88,6 +88,15 @@ def fit(
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
+def _clearance(rule: Rule, statistics: Mapping[str, np.ndarray]) -> float:
+    """How far the nearest row is from changing sides; it decides between rules that cover alike."""
+    depths = [
+        (statistics[name] - cut) * (1 if above else -1) / statistics[name].std()
+        for name, above, cut in rule
+    ]
+    return np.abs(np.min(depths, axis=0)).min()
+
+
 def _boosted_paths(
     statistics: Mapping[str, np.ndarray],
     labels: np.ndarray,
@@ -96,16 +105,16 @@ def _boosted_paths(
     depth: int,
     seed: int,
 ) -> Iterator[Rule]:
-    """The path to every node of trees that each see some of the rows and of the statistics."""
+    """The path to every node of trees that see some of the rows, and per split some statistics."""
     random = np.random.default_rng(seed)
     margins = np.full(len(labels), prior)
     for _ in range(trees):
         predicted = _logistic(margins)
         residuals, curvatures = labels - predicted, predicted * (1 - predicted)
         in_bag = random.random(len(labels)) < 0.7
-        names = random.permutation(list(statistics))[: (len(statistics) + 2) // 2].tolist()
         nodes = [((), np.arange(len(labels)))]
         for path, rows in nodes:
+            names = random.permutation(list(statistics))[: len(statistics) // 3 + 1].tolist()
             seen = rows[in_bag[rows]]
             values = {name: statistics[name][seen] for name in names} if len(path) < depth else {}
             split = _best_split(values, residuals[seen], curvatures[seen])
