@@ -80,8 +80,8 @@ def unpack(documents: DataFrame, headers: Sequence[str]) -> DataFrame:
     """One row per raw row of the ``readable`` documents, with its ``row_no`` and ``raw_row``.
 
     The cell under each of ``headers`` is bound by name to the column ``cell(header)``, which is
-    null if the cell is absent. A document without rows leaves one row with a null ``row_no``, so
-    that none goes unnoticed.
+    null if the cell is absent. ``cells`` holds all of them, and ``places`` each header's position
+    there. A document without rows leaves one row with a null ``row_no``, so none goes unnoticed.
     """
     lineage = [name for name in documents.columns if name not in ("payload", "document")]
     raw_rows = "posexplode_outer(if(readable, document.raw_rows, NULL)) AS (row_no, raw_row)"
@@ -92,7 +92,7 @@ def unpack(documents: DataFrame, headers: Sequence[str]) -> DataFrame:
         .selectExpr("*", f"{payloads.cells('raw_row', 'pieces')} AS cells")
     )
     bound = {cell(header): f"get(cells, places[{n}])" for n, header in enumerate(headers)}
-    return evaluate_once(rows, **bound).drop("places", "pieces", "cells")
+    return evaluate_once(rows, **bound).drop("pieces")
 
 
 def cell(header: str) -> str:

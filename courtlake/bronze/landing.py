@@ -5,25 +5,31 @@ sorted by league, that holds the payload text unchanged. A file per snapshot wou
 of small files.
 """
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import fingerprint, measure
+from courtlake.bronze.documents import measure
 from courtlake.functions.dates import timestamp, utc_now
-from courtlake.schemas import MANIFEST, RESPONSES, SNAPSHOTS, Table
+from courtlake.schemas import BRONZE_TABLES, RESPONSES, SNAPSHOTS, Table
 from courtlake.session import run_together
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import Draft, new_write_id
+from courtlake.sources.tables import folder_of
 
 REFUSED_RESPONSES = Table("refused_response", RESPONSES.types)
 
 
-def land_responses(draft: Draft, responses: DataFrame) -> DataFrame:
+def land_responses(
+    draft: Draft, responses: DataFrame, days: Collection[date] | None = None
+) -> DataFrame:
     """Land each distinct response that is one complete JSON object, and keep the others apart.
 
-    Returns one receipt per response; its checksum and counts are null unless it ``landed``.
+    Returns one receipt per response; its checksum and counts are null unless it ``landed``. If the
+    responses are known to be for some ``days``, runs of other days need not even list the files.
     """
     measured = materialize(measure(responses.dropDuplicates(["response_id"])))
     by_fetch_time = F.col("fetched_at").cast("string")
@@ -31,7 +37,7 @@ def land_responses(draft: Draft, responses: DataFrame) -> DataFrame:
     run_together(
         draft.spark,
         [
-            partial(append_snapshots, draft, complete),
+            partial(append_snapshots, draft, complete, days),
             partial(draft.append, REFUSED_RESPONSES, measured.where("NOT is_complete")),
         ],
     )
@@ -42,26 +48,25 @@ def land_responses(draft: Draft, responses: DataFrame) -> DataFrame:
     )
 
 
-def append_snapshots(draft: Draft, payloads: DataFrame) -> None:
-    """Append materialized payloads with their ``record_count`` as snapshots and manifest lines.
+def append_snapshots(
+    draft: Draft, payloads: DataFrame, days: Collection[date] | None = None
+) -> None:
+    """Append materialized payloads, fingerprinted and counted, as snapshots and manifest lines.
 
     They supersede everything landed before. Within this landing the greater ``precedence`` text
     wins, then the greater ``response_id``. A snapshot's ``file_path`` is its folder followed by
     the league and response that identify its line there.
     """
     write_id, landed_at = new_write_id(), timestamp(utc_now())
-    location = f"write={write_id}/season=%s/endpoint=%s/game_date=%s#league_id=%d&response_id=%d"
-    day = F.col("game_date").cast("string")
-    snapshots = fingerprint(payloads).withColumns(
+    location = f"write={write_id}/%s#league_id=%d&response_id=%d"
+    snapshots = payloads.withColumns(
         {
-            "file_path": F.format_string(
-                location, "season", "endpoint", day, "league_id", "response_id"
-            ),
+            "file_path": F.format_string(location, folder_of(SNAPSHOTS), "league_id", "response_id"),
             "written_at": landed_at,
             "ingested_at": landed_at,
             "landing": F.struct(landed_at.alias("landed_at"), "precedence", "response_id"),
             "line_no": F.lit(None),
         }
     )
-    appends = [partial(draft.append, table, snapshots, write_id) for table in (SNAPSHOTS, MANIFEST)]
+    appends = [partial(draft.append, table, snapshots, write_id, days) for table in BRONZE_TABLES]
     run_together(draft.spark, appends)

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.bronze import manifest, responses, seasons, snapshots
+from courtlake.bronze import manifest, responses, retrieval, seasons, snapshots
 from courtlake.bronze.landing import land_responses
 from courtlake.operators.evaluation import spread
-from courtlake.schemas import MANIFEST, RESPONSES, RUNS, SNAPSHOTS
+from courtlake.schemas import FLAT_MANIFEST, MANIFEST, RESPONSES, RUNS, SNAPSHOTS
 from courtlake.silver.audit import last_successes
 from courtlake.sources.scratch import scratch_folder
 from courtlake.sources.store import TableStore
@@ -29,6 +29,24 @@ def ingest_season_responses(spark: SparkSession, source: Source) -> DataFrame:
     return landing.snapshots
 
 
+def retrieve_snapshots(spark: SparkSession, source: Source) -> DataFrame:
+    """Land all responses unsplit, and get each one back from its manifest line's location."""
+    bronze = TableStore.scratch(spark, "bronze")
+    with bronze.change() as draft:
+        land_responses(draft, read_table(spark, source, RESPONSES))
+    return retrieval.retrieve(bronze.current(), bronze.read(MANIFEST)).selectExpr(
+        "landing.response_id",
+        "league_id",
+        "season",
+        "endpoint",
+        "game_date",
+        "file_path AS location",
+        "payload",
+        "sha256",
+        "intact",
+    )
+
+
 def season_landing_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the season split: which league seasons would be refused, and for which dates."""
     return seasons.judge_seasons(read_table(spark, source, RESPONSES))
@@ -77,8 +95,8 @@ def latest_snapshots(spark: SparkSession, source: Source) -> DataFrame:
 def latest_manifest_evidence(spark: SparkSession, source: Source) -> DataFrame:
     """Export the manifest as JSON Lines, and read each day's newest checksum and counts back."""
     folder = scratch_folder(spark, "manifest")
-    write_folder(MANIFEST, read_table(spark, source, MANIFEST), folder)
-    return manifest.evidence(read_folder(spark, MANIFEST, folder))
+    write_folder(FLAT_MANIFEST, read_table(spark, source, MANIFEST), folder)
+    return manifest.evidence(read_folder(spark, FLAT_MANIFEST, folder))
 
 
 def verify_snapshot_checksums(spark: SparkSession, source: Source) -> DataFrame:

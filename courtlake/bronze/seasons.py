@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlake.bronze.documents import cell, open_latest_pairs, unpack
+from courtlake.bronze.documents import cell, fingerprint, open_latest_pairs, unpack
 from courtlake.bronze.landing import append_snapshots
 from courtlake.functions import cells, payloads
 from courtlake.schemas import PLAYER_ENDPOINT, TEAM_ENDPOINT, Table
@@ -47,17 +47,7 @@ SET_ASIDE_ROWS = Table(
 
 # What a day's payload takes over from the season's.
 _ENVELOPE = "struct(document.parameters, document.resource, document.headers, document.name)"
-_DAY_PARAMETERS = """map_concat(
-    map('DateFrom', CAST(game_date AS variant), 'DateTo', CAST(game_date AS variant)),
-    map_filter(
-        nvl(try_cast(try_parse_json(envelope.parameters) AS map<string, variant>), map()),
-        (name, value) -> name NOT IN ('DateFrom', 'DateTo')))"""
-_EMPTY_DAY = f"""to_json(named_struct(
-    'parameters', {_DAY_PARAMETERS},
-    'resource', envelope.resource,
-    'resultSets', array(struct(envelope.headers, envelope.name, array() AS rowSet))))"""
-# The rows go in as text before the closing brackets, so that their cells stay as delivered.
-_DAY_PAYLOAD = f"rtrim(']}}', {_EMPTY_DAY}) || array_join(entries.raw_row, ',') || ']}}]}}'"
+_DAY_PAYLOAD = payloads.assemble("envelope", "entries.raw_row", "string(game_date)")
 
 
 @dataclass(frozen=True)
@@ -113,7 +103,7 @@ def land_seasons(draft: Draft, responses: DataFrame) -> SeasonLanding:
     run_together(
         draft.spark,
         [
-            partial(append_snapshots, draft, snapshots),
+            partial(append_snapshots, draft, fingerprint(snapshots)),
             partial(draft.append, SET_ASIDE_ROWS, set_aside),
             partial(draft.append, REFUSED_SEASONS, verdicts.where("status <> 'accepted'")),
         ],

@@ -11,6 +11,9 @@ from courtlake.schemas import LEAGUE_DAY
 SLOT = [*LEAGUE_DAY, "endpoint"]
 VERSION_ORDER = ["landing", "file_path"]
 
+# The folder of the landing that wrote a snapshot; these sort by time. Null for an adopted one.
+LANDING_FOLDER = "if(startswith(file_path, 'write='), substring_index(file_path, '/', 1), NULL)"
+
 
 def latest_documents(snapshots: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Both endpoints' latest snapshots, opened, for the given league days or for all.
@@ -18,10 +21,9 @@ def latest_documents(snapshots: DataFrame, days: DataFrame | None = None) -> Dat
     The day's ``status`` is 'missing' if an endpoint has no snapshot (its ``file_path`` is then
     null), 'failed' if a latest one is unreadable, else 'success'. An older one never stands in.
     """
-    kept = ["file_path", "season"]
-    pairs = open_latest_pairs(snapshots, LEAGUE_DAY, VERSION_ORDER, kept)
     if days is not None:
-        pairs = pairs.join(days.select(LEAGUE_DAY), LEAGUE_DAY, "left_semi")
+        snapshots = snapshots.join(days.select(LEAGUE_DAY), LEAGUE_DAY, "left_semi")
+    pairs = open_latest_pairs(snapshots, LEAGUE_DAY, VERSION_ORDER, kept=["file_path", "season"])
     status = f"""CASE
         WHEN exists(logs, log -> log.file_path IS NULL) THEN 'missing'
         WHEN forall(logs, log -> {payloads.is_readable("log.document")}) THEN 'success'

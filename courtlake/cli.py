@@ -2,22 +2,25 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from courtlake.bronze.documents import HeaderFix
+from courtlake.bronze.retrieval import payload_at
 from courtlake.functions.dates import strict_date
-from courtlake.gold import building
+from courtlake.gold import building, refreshing
 from courtlake.models import queries as model_queries
 from courtlake.operators.counting import table_sizes
-from courtlake.plans import runs
+from courtlake.plans import compaction, runs
 from courtlake.plans.warehouse import Warehouse
 from courtlake.quality import queries as quality_queries
 from courtlake.quality import reconciliation
+from courtlake.quality.operations import count_faults
 from courtlake.reports import queries as report_queries
 from courtlake.reports import summary
-from courtlake.schemas import SNAPSHOTS, STORED_TABLES
+from courtlake.schemas import REJECTS, SNAPSHOTS
 from courtlake.session import build_session
 from courtlake.silver import loading, migrations
 from courtlake.sources.recordings import read_responses
@@ -44,7 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif not warehouse.exists():
         parser.error(f"there is no warehouse at {warehouse.root}; start with init")
 
-    result = options.run(warehouse, options)
+    try:
+        result = options.run(warehouse, options)
+    except runs.UnknownSeason as mistake:
+        parser.error(str(mistake))
     if result is None:
         return
     if options.output:
@@ -92,9 +98,38 @@ def rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return runs.rebuild(warehouse, options.season)
 
 
+def verify_rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Rebuild one season apart, and list the rows that differ from the stored tables."""
+    return runs.verify_rebuild(warehouse, options.season)
+
+
+def repair(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Reload the days that fail reconciliation, if need be with new responses."""
+    return runs.repair(warehouse, _responses(warehouse, options))
+
+
 def load_new(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Load the days with snapshots newer than their last good run; resumes a stopped load."""
-    return loading.load_new_snapshots(warehouse.silver, warehouse.read(SNAPSHOTS))
+    """Load the days with snapshots that no good run has seen; resumes a stopped load."""
+    listing = warehouse.list_snapshots()
+    return loading.load_new_snapshots(warehouse.silver, warehouse.read(SNAPSHOTS), listing)
+
+
+def snapshot(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Print the payload at a location from the manifest, byte for byte."""
+    try:
+        sys.stdout.buffer.write(payload_at(warehouse.bronze.current(), options.location).encode())
+    except LookupError as missing:
+        raise SystemExit(missing) from None
+
+
+def faults(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Count the quarantined rows of one date, or of all, by the header that is at fault."""
+    return count_faults(warehouse.read(REJECTS), options.date)
+
+
+def refresh_gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite the dates of gold that loads have changed since it was last written."""
+    refreshing.refresh(warehouse.gold, warehouse.silver.current())
 
 
 def build_gold(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -125,7 +160,8 @@ def report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL statement over the gold tables."""
-    building.register_views(warehouse.gold)
+    for table in building.GOLD_TABLES:
+        building.read_or_compute(warehouse, table).createOrReplaceTempView(table.name)
     return warehouse.spark.sql(options.statement)
 
 
@@ -139,9 +175,13 @@ def downgrade(warehouse: Warehouse, options: argparse.Namespace) -> None:
     migrations.drop_neutral_flag(warehouse.silver)
 
 
-def compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite each stored table into a single folder."""
-    warehouse.silver.compact(STORED_TABLES)
+def compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Rewrite the named tables of a layer, or all of its tables, into a single folder each."""
+    store = getattr(warehouse, options.layer)
+    names = options.table or sorted(store.current().layouts.keys() & compaction.TABLES.keys())
+    if not names:
+        raise SystemExit(f"{store.root} has no tables to compact")
+    return compaction.compact(store, [compaction.TABLES[name] for name in names])
 
 
 def _responses(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
@@ -177,12 +217,19 @@ def _parser() -> argparse.ArgumentParser:
         "--rename-header", nargs=2, action="append", default=[], metavar=("OLD", "NEW")
     )
     command(rebuild).add_argument("--season")
-    command(reconcile).add_argument("date", nargs="?", type=strict_date)
+    command(verify_rebuild).add_argument("--season", required=True)
+    command(repair).add_argument("--responses", **responses)
+    command(snapshot).add_argument("location")
+    for run in (reconcile, faults):
+        command(run).add_argument("date", nargs="?", type=strict_date)
+    tidy = command(compact)
+    tidy.add_argument("--layer", default="silver", choices=["bronze", "silver", "gold", "reports"])
+    tidy.add_argument("--table", action="append", choices=compaction.TABLES, metavar="NAME")
     named = command(report)
     named.add_argument("name", choices=REPORTS)
     named.add_argument("date", nargs="?", type=strict_date, help="the report's day or cutoff")
     command(sql).add_argument("statement")
     command(upgrade).add_argument("--season", required=True, help="season of the restored games")
-    for run in (downgrade, load_new, build_gold, publish, compact):
+    for run in (downgrade, load_new, build_gold, refresh_gold, publish):
         command(run)
     return parser

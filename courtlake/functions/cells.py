@@ -6,6 +6,8 @@ which is null when the cell is absent or in no accepted form.
 
 from collections.abc import Callable
 
+from courtlake.functions.payloads import unescaped
+
 Form = Callable[[str], str]
 
 # Accepted spellings of numbers and of playing time as text, quotes included.
@@ -55,12 +57,11 @@ def calendar_date(cell: str) -> str:
 
 
 def text(cell: str) -> str:
-    """Text as it is, or a number written out without an exponent."""
+    """Text as it is, or a number as it is spelled."""
     return f"""CASE
         WHEN {_is_text(cell)}
-        THEN if(contains({cell}, r'\\'), string(try_parse_json({cell})), {_unquoted(cell)})
-        WHEN {cell} RLIKE '^[-.0-9]+$' THEN {cell}
-        WHEN {cell} RLIKE '^[-.0-9]+E' THEN format_number(double({cell}), '0.0{"#" * 30}') END"""
+        THEN if(contains({cell}, r'\\'), {unescaped(cell)}, {_unquoted(cell)})
+        WHEN {cell} RLIKE '^[-0-9]' THEN {cell} END"""
 
 
 def home_flag(cell: str) -> str:
@@ -89,8 +90,10 @@ def _integer(cell: str, kind: str) -> str:
         WHEN {cell} = 'null' THEN NULL
         WHEN {_is_text(cell)}
         THEN if({cell} RLIKE '{_WHOLE_NUMBER}', try_cast({_unquoted(cell)} AS {kind}), NULL)
-        WHEN contains({cell}, '.') THEN try_cast(try_cast({cell} AS double) AS {kind})
-        ELSE try_cast({cell} AS {kind}) END"""
+        WHEN NOT (contains({cell}, 'e') OR contains({cell}, 'E'))
+        THEN try_cast(substring_index({cell}, '.', 1) AS {kind})
+        WHEN abs(try_cast({cell} AS double)) < 0.5D THEN 0
+        ELSE try_cast(try_cast({cell} AS decimal(38, 19)) AS {kind}) END"""
 
 
 def _is_text(cell: str) -> str:

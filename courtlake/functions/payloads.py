@@ -1,18 +1,16 @@
 """SQL expressions that open a response payload and take its rows apart.
 
 A payload is JSON text of the form ``{"parameters": {...}, "resultSets": [{"headers": [...],
-"rowSet": [[...], ...]}, ...]}``. Rows and cells are handed on as compact JSON text. That keeps the
-number 4.5 apart from the text "4.5", and is several times faster to read than VARIANT values.
+"rowSet": [[...], ...]}, ...]}``. It is parsed one level at a time, so that a part of another shape
+spoils no other part. Rows and cells are handed on as compact JSON text.
+
+Left alone, ``from_json`` would unquote a text, which could then pass for a number or a list, and
+would respell a number by way of a double. So the JSON is *marked* before it is parsed: the text
+``"abc"`` becomes ``"#abc"``, and the number ``12.50`` becomes ``"12.50#"``.
 """
 
 from collections.abc import Sequence
 
-_SEALED_LIST = """array<struct<
-    resource: string,
-    parameters: string,
-    resultSets: array<struct<name: string, headers: array<string>, rowSet: array<{row}>>>,
-    seal: bigint>>"""
-
 # Spark's JSON readers refuse a text value of over 20 MB unless they are given a larger limit.
 MAX_TEXT_LENGTH = 2**31 - 1
 
@@ -21,21 +19,56 @@ _STRICT_JSON = f"""map(
     'allowNonNumericNumbers', 'false',
     'maxStringLen', '{MAX_TEXT_LENGTH}')"""
 
-# The result sets and the first of them, within a parsed sealed list that is named ``list``.
-_SETS = "list[0].resultSets"
-_FIRST_SET = f"get({_SETS}, 0)"
+_BODY = "`#resource` string, `#parameters` string, `#resultSets` array<string>"
+_RESULT_SET = "`#name` string, `#headers` array<string>, `#rowSet` array<string>"
 
+_INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
+# Any number but a short whole one, unless it stands where only a key may.
+_FRAGILE_NUMBER = (
+    r"(?=-?\d++[.eE]|-?\d{19}|-0)-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
+)
 # One cell of a flat row: a quoted text with its escapes, or anything else up to the next comma.
-_FLAT_CELL = r'"(?:[^"\\]++|\\.)*+"|[^,\[\]]++'
+_FLAT_CELL = rf'"{_INSIDE_QUOTES}"|[^,\[\]]++'
 
 
 def document(payload: str) -> str:
     """The opened payload, or null unless the text is exactly one complete JSON object.
 
-    A document has the payload's ``resource`` and ``parameters``, the ``name``, ``headers`` and
-    ``raw_rows`` of its first result set, and the ``record_count`` of all its result sets.
+    A document has the ``headers`` and ``raw_rows`` of the payload's first result set and the
+    ``record_count`` of all of them. That set's ``name`` and the payload's ``resource`` and
+    ``parameters`` stay marked, for ``assemble``.
     """
-    return f"coalesce({_open_regular(payload)}, {_open_any(payload)})"
+    sets = f"transform(body.`#resultSets`, one -> {_parsed_object('one', _RESULT_SET)})"
+    header = f"if(startswith(header, '#'), substr(header, 2), {_unmarked_non_text('header')})"
+    fields = f"""struct(
+        body.`#resource` AS resource,
+        body.`#parameters` AS parameters,
+        get(sets, 0).`#name` AS name,
+        transform(get(sets, 0).`#headers`, header -> {header}) AS headers,
+        transform(get(sets, 0).`#rowSet`, row -> {_unmarked('row')}) AS raw_rows,
+        aggregate(sets, 0L, (n, one) -> n + nvl(array_size(one.`#rowSet`), 0)) AS record_count)"""
+    opened = _let("body", _parsed("list[0]", _BODY), _let("sets", sets, fields))
+
+    # Spark ignores whatever follows the first value, so the payload is put into a list before its
+    # hash. With anything after the payload's object, the hash is not found in second place.
+    seal = f"string(xxhash64({payload}))"
+    sealed = _parsed(f"concat('[', {_marked(payload)}, ',', {seal}, ']')", "array<string>")
+    is_complete = f"startswith(get(list, 0), '{{') AND get(list, 1) = {seal}"
+    return _let("list", sealed, f"if({is_complete}, {opened}, NULL)")
+
+
+def assemble(document: str, raw_rows: str, day: str) -> str:
+    """The payload for one day of a document: those rows, with the day as its date parameters."""
+    given = f"map_entries({_parsed_object(f'{document}.parameters', 'map<string, string>')})"
+    others = f"""transform(
+        filter({given}, entry -> entry.key NOT IN ('#DateFrom', '#DateTo')),
+        entry -> ',' || {_unmarked('entry.key')} || ':' || {_unmarked('entry.value')})"""
+    return f"""concat(
+        '{{"parameters":{{"DateFrom":"', {day}, '","DateTo":"', {day}, '"', concat_ws('', {others}),
+        '}},"resource":', {_unmarked(f'{document}.resource')},
+        ',"resultSets":[{{"headers":', to_json({document}.headers),
+        ',"name":', {_unmarked(f'{document}.name')},
+        ',"rowSet":[', array_join({raw_rows}, ','), ']}}]}}')"""
 
 
 def is_readable(document: str) -> str:
@@ -65,52 +98,38 @@ def cells(row: str, pieces: str) -> str:
         WHEN array_size({pieces}) = json_array_length({row}) THEN {pieces}
         WHEN NOT startswith({row}, '[') THEN NULL
         WHEN contains(substr({row}, 2), '[') OR contains({row}, '{{')
-        THEN transform(CAST(try_parse_json({row}) AS array<variant>), value -> to_json(value))
+        THEN transform({_parsed(_marked(row), "array<string>")}, value -> {_unmarked("value")})
         ELSE regexp_extract_all({row}, r'{_FLAT_CELL}', 0) END"""
 
 
-def _open_regular(payload: str) -> str:
-    """The quick way, which gives null unless the payload has the usual shape.
+def unescaped(quoted: str) -> str:
+    """The text that a JSON string stands for."""
+    return _parsed(f"'[' || {quoted} || ']'", "array<string>") + "[0]"
 
-    ``from_json`` gives up on result sets of another shape, and it unquotes a row that is a text,
-    which could then pass for a number or a list.
-    """
-    parsed = f"from_json({_sealed(payload)}, '{_SEALED_LIST.format(row='string')}', {_STRICT_JSON})"
-    is_regular = f"""{_is_complete(payload)}
-        AND NOT contains({payload}, '"[')
-        AND forall({_FIRST_SET}.rowSet, row -> row IS NULL OR startswith(row, '['))"""
-    fields = _document_fields(row_text="nvl(row, 'null')")
-    return _let("list", parsed, f"if({is_regular}, {fields}, NULL)")
 
+def _marked(json: str) -> str:
+    return f"""regexp_replace({json}, r'"({_INSIDE_QUOTES})"|({_FRAGILE_NUMBER})', '"$2#$1"')"""
 
-def _open_any(payload: str) -> str:
-    """The slow way, through VARIANT, which takes JSON of any shape."""
-    parsed = f"try_cast(try_parse_json({_sealed(payload)}) AS {_SEALED_LIST.format(row='variant')})"
-    fields = _document_fields(row_text="to_json(row)")
-    return _let("list", parsed, f"if({_is_complete(payload)}, {fields}, NULL)")
 
+def _unmarked(value: str) -> str:
+    """The JSON text of a marked value that was parsed as a string."""
+    return f"""CASE
+        WHEN {value} IS NULL THEN 'null'
+        WHEN startswith({value}, '#') THEN btrim(to_json(array(substr({value}, 2))), '[]')
+        ELSE {_unmarked_non_text(value)} END"""
 
-def _sealed(payload: str) -> str:
-    """The payload in a list, followed by its hash.
 
-    Spark's parsers ignore whatever follows the first value. With anything after the payload's
-    object, the list does not parse or the hash is not found in second place.
-    """
-    return f"""concat('[', {payload}, ',{{"seal":', xxhash64({payload}), '}}]')"""
+def _unmarked_non_text(value: str) -> str:
+    marks = f'(?:"|^)([-+.0-9eE]++)#"?|(")#({_INSIDE_QUOTES}")'
+    return f"regexp_replace({value}, r'{marks}', '$1$2$3')"
 
 
-def _is_complete(payload: str) -> str:
-    return f"get(list, 0) IS NOT NULL AND get(list, 1).seal = xxhash64({payload})"
+def _parsed(json: str, layout: str) -> str:
+    return f"from_json({json}, '{layout}', {_STRICT_JSON})"
 
 
-def _document_fields(row_text: str) -> str:
-    return f"""struct(
-        list[0].resource AS resource,
-        list[0].parameters AS parameters,
-        {_FIRST_SET}.name AS name,
-        {_FIRST_SET}.headers AS headers,
-        transform({_FIRST_SET}.rowSet, row -> {row_text}) AS raw_rows,
-        aggregate({_SETS}, 0L, (n, one) -> n + nvl(array_size(one.rowSet), 0)) AS record_count)"""
+def _parsed_object(value: str, layout: str) -> str:
+    return _parsed(f"if(startswith({value}, '{{'), {value}, NULL)", layout)
 
 
 def _let(name: str, value: str, body: str) -> str:

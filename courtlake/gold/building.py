@@ -9,7 +9,7 @@ from courtlake.gold import marts
 from courtlake.gold.marts import COMPLETENESS, PLAYER_FORM, SCHEDULE_CONTEXT
 from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS, Table
 from courtlake.session import run_together
-from courtlake.sources.store import Draft, TableStore
+from courtlake.sources.store import Draft, Release, TableStore, Version
 from courtlake.sources.tables import TableReader
 
 FACT_PLAYER_GAME = replace(PLAYER_GAMES, name="fact_player_game")
@@ -28,11 +28,26 @@ GOLD_TABLES = {
     COMPLETENESS: lambda read: marts.completeness(read(GAMES), read(TEAM_GAMES)),
 }
 
+# Gold notes down from which folders of these stored tables it was made.
+SOURCES = (PLAYER_GAMES, TEAM_GAMES, GAMES, PLAYERS, TEAMS)
+SOURCE_NOTE = "built_from"
+
+
+def source_versions(silver: Release) -> dict[str, Version]:
+    return {table.name: silver.version(table) for table in SOURCES}
+
+
+def is_current(gold: Release, silver: Release) -> bool:
+    """Whether gold was made from exactly this state of the stored tables."""
+    return SOURCE_NOTE in gold.notes and gold.notes[SOURCE_NOTE] == source_versions(silver)
+
 
 def rebuild(gold: TableStore, silver: TableReader) -> None:
     """Write all eight gold tables anew. They replace the earlier ones in a single step."""
     with gold.change() as draft:
         draft.notes.clear()
+        if isinstance(silver, Release):
+            draft.notes[SOURCE_NOTE] = source_versions(silver)
         run_together(gold.spark, [partial(build, draft, table, silver) for table in GOLD_TABLES])
 
 
@@ -42,7 +57,7 @@ def build(draft: Draft, table: Table, silver: TableReader) -> None:
 
 
 def read_or_compute(tables: TableReader, table: Table) -> DataFrame:
-    """A gold table as it was written or, for a source without it, from the stored tables."""
+    """A gold table as it was written or, if it is absent or outdated, from the stored tables."""
     return tables.read(table) if tables.holds(table) else GOLD_TABLES[table](tables.read)
 
 

@@ -48,6 +48,7 @@ COMPLETENESS = Table(
         "status": "string",
     },
     key=LEAGUE_DAY,
+    day="game_date",
 )
 
 

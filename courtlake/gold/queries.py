@@ -1,13 +1,16 @@
 """Gold jobs over a table source. Those that write do so to a new scratch folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.gold import building, marts, refreshing
 from courtlake.operators.counting import table_sizes
 from courtlake.operators.ranking import latest_per_key
-from courtlake.schemas import GAMES, PLAYER_GAMES, SNAPSHOTS, TEAM_GAMES
+from courtlake.schemas import GAMES, PLAYER_GAMES, SNAPSHOTS, STORED_TABLES, TEAM_GAMES
 from courtlake.session import run_together
 from courtlake.silver.entities import LOAD_ORDER, incoming_rows
+from courtlake.silver.loading import load_snapshots
 from courtlake.silver.parsing import parse_latest
 from courtlake.silver.rules import PLAYER_LOG
 from courtlake.sources.store import TableStore
@@ -36,6 +39,18 @@ def build_gold(spark: SparkSession, source: Source) -> DataFrame:
     return table_sizes(building.register_views(gold))
 
 
+def refresh_gold(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Build gold, load the snapshots and refresh it; what changed per table and date."""
+    gold = TableStore.scratch(spark, "gold")
+    silver = TableStore.scratch(spark, "silver").adopt(data_folder, STORED_TABLES)
+    build = partial(building.rebuild, gold, silver.current())
+    load = partial(load_snapshots, silver, read_table(spark, data_folder, SNAPSHOTS))
+    run_together(spark, [build, load])
+    before = gold.current()
+    refreshing.refresh(gold, silver.current())
+    return refreshing.count_changes(before, gold.current())
+
+
 def refresh_player_form(spark: SparkSession, source: Source) -> DataFrame:
     """Write the form mart and bring it up to date with the snapshots; the refreshed rows."""
     stored, snapshots = read_tables(spark, source, PLAYER_GAMES, SNAPSHOTS)

@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.gold import marts
-from courtlake.gold.building import DIM_GAME, FACT_PLAYER_GAME, FACT_TEAM_GAME, GOLD_TABLES, build
-from courtlake.gold.marts import FORM_GAMES, FORM_STATS, PLAYER_FORM, SCHEDULE_CONTEXT
+from courtlake.gold import building, marts
+from courtlake.gold.building import DIM_GAME, FACT_PLAYER_GAME, FACT_TEAM_GAME, GOLD_TABLES
+from courtlake.gold.marts import COMPLETENESS, FORM_GAMES, FORM_STATS, PLAYER_FORM, SCHEDULE_CONTEXT
+from courtlake.operators.comparing import compare
+from courtlake.operators.counting import union_all
 from courtlake.operators.merge import distinct_days, merged, upsert_last
 from courtlake.operators.ranking import top_per_group
 from courtlake.operators.skew import find_hot_keys, salted_join
@@ -17,8 +19,6 @@ from courtlake.session import run_together
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import Draft, Release, TableStore
 
-_SOURCE_NOTE = "built_from"
-
 # The gold tables that can be rewritten by date, and the stored table that each follows from.
 FOLLOWS_FROM = {
     FACT_PLAYER_GAME: PLAYER_GAMES,
@@ -35,24 +35,51 @@ _LOOKS_BACK = {PLAYER_FORM: ("player_id", FORM_GAMES), SCHEDULE_CONTEXT: ("team_
 def refresh(gold: TableStore, silver: Release) -> None:
     """Make all gold tables agree with ``silver``, in a single step.
 
-    The first time, they are built in full. After that the facts are rewritten for the dates that
-    loads have changed, and the form and rest marts from the first such date on.
+    The first time, they are built in full. After that the facts and the completeness mart are
+    rewritten for the dates that loads have changed, and the form and rest marts from the first
+    such date on. If nothing was loaded, nothing is written.
     """
+    if building.is_current(gold.current(), silver):
+        return
+
+    def changed_days(stored: Table) -> list[date] | None:
+        earlier = draft.notes.get(building.SOURCE_NOTE, {}).get(stored.name)
+        return None if earlier is None else silver.days_changed_since(stored, earlier)
 
     def update(table: Table) -> None:
-        stored, days = FOLLOWS_FROM.get(table), None
-        if stored and _SOURCE_NOTE in draft.notes:
-            days = silver.days_changed_since(stored, draft.notes[_SOURCE_NOTE][stored.name])
-        if days is None:
-            build(draft, table, silver)
+        sources = (GAMES, TEAM_GAMES) if table is COMPLETENESS else [FOLLOWS_FROM.get(table, table)]
+        changed = [changed_days(stored) for stored in sources]
+        if None in changed:
+            building.build(draft, table, silver)
+        elif table is COMPLETENESS:
+            _update_completeness(draft, silver, *changed)
         elif table in _LOOKS_BACK:
-            _update_mart(draft, table, silver.read(stored), days)
-        else:
-            draft.replace_days(table, days, silver.read_days(stored, days))
+            _update_mart(draft, table, silver.read(*sources), *changed)
+        elif table.day:
+            draft.replace_days(table, *changed, silver.read_days(*sources, *changed))
 
     with gold.change() as draft:
         run_together(gold.spark, [partial(update, table) for table in GOLD_TABLES])
-        draft.notes[_SOURCE_NOTE] = {t.name: silver.version(t) for t in FOLLOWS_FROM.values()}
+        draft.notes[building.SOURCE_NOTE] = building.source_versions(silver)
+
+
+def count_changes(before: Release, after: Release) -> DataFrame:
+    """Per gold table and date, its rows ``after`` and how many were added, removed or changed."""
+
+    def of_table(table: Table) -> DataFrame:
+        period = F.col(table.day).cast("string") if table.day else F.lit("all")
+        old, new = (release.read(table).withColumn("period", period) for release in (before, after))
+        return compare(old, new, ["period", *table.key]).selectExpr(
+            f"'{table.name}' AS table_name",
+            "period",
+            "new IS NOT NULL AS row_count",
+            "old IS NULL AS added",
+            "new IS NULL AS removed",
+            "size(changed_columns) > 0 AS changed",
+        )
+
+    counts = [F.count_if(name).alias(name) for name in ("row_count", "added", "removed", "changed")]
+    return union_all(map(of_table, GOLD_TABLES)).groupBy("table_name", "period").agg(*counts)
 
 
 def affected_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -81,6 +108,18 @@ def refresh_form(gold: TableStore, affected: DataFrame) -> None:
         upsert_last(draft, PLAYER_FORM, affected)
 
 
+def _update_completeness(
+    draft: Draft, silver: Release, game_days: list[date], side_days: list[date]
+) -> None:
+    """Count again the changed dates, and those of games whose team rows lie on a changed date."""
+    changed_sides = silver.read_days(TEAM_GAMES, side_days).select("game_id")
+    their_games = silver.read(GAMES).join(changed_sides, "game_id", "left_semi")
+    days = {*game_days, *distinct_days("game_date", their_games)}
+    games = silver.read_days(GAMES, days)
+    sides = silver.read(TEAM_GAMES).join(games.select("game_id"), "game_id", "left_semi")
+    draft.replace_days(COMPLETENESS, days, marts.completeness(games, sides))
+
+
 def _update_mart(draft: Draft, mart: Table, lines: DataFrame, changed: list[date]) -> None:
     """Compute a mart again from the first changed date on, from as few earlier rows as it needs."""
     if not changed:

@@ -13,12 +13,12 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def is_small_scan(scanned: DataFrame) -> bool:
-    """Whether a scan or a materialized result has fewer partitions than there are cores."""
-    return scanned.rdd.getNumPartitions() < scanned.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core a share of a small scan. A scan with enough splits is not shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if is_small_scan(scanned) else scanned
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, from file sizes and without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

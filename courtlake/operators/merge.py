@@ -1,16 +1,31 @@
 """Merging rows into stored tables, rewriting only the days that they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from courtlake.operators.buckets import add_rows, rows_with_keys
 from courtlake.operators.counting import union_all
 from courtlake.operators.ranking import latest_per_key
 from courtlake.schemas import Table
+from courtlake.session import run_together
 from courtlake.sources.scratch import materialize
-from courtlake.sources.store import Draft
-from courtlake.sources.tables import cluster_by_day
+from courtlake.sources.store import Draft, Release
+from courtlake.sources.tables import clustered
+
+# Every date on which a table has had a value of its leading key column, such as a game. A
+# correction can move a row to another date, and this tells which old date changes with it.
+KEY_DATES = Table(
+    "key_date",
+    {"bucket": "int", "key_hash": "bigint", "table_name": "string", "day": "date"},
+    hashed="key_hash",
+)
+
+# Makes a table's new rows from the stored rows that can be affected and the incoming ones.
+Combine = Callable[[Table, DataFrame, DataFrame], DataFrame]
 
 
 def distinct_days(column: str, *frames: DataFrame) -> list[date]:
@@ -42,16 +57,30 @@ def upsert(draft: Draft, table: Table, incoming: DataFrame) -> None:
 
 def upsert_last(draft: Draft, table: Table, staged: DataFrame, order: Sequence[str] = ()) -> None:
     """Merge each key's last row in ``order`` into a table. The rows are read several times."""
-    _rewrite(draft, table, staged, lambda stored: merged(stored, staged, table.key, order))
+    upsert_all(draft, {table: staged}, order)
+
+
+def upsert_all(draft: Draft, staged: Mapping[Table, DataFrame], order: Sequence[str]) -> None:
+    """Like ``upsert_last`` for several tables, side by side and with one lookup of old dates."""
+    _rewrite(draft, staged, lambda table, stored, rows: merged(stored, rows, table.key, order))
 
 
 def upsert_if_newer(draft: Draft, table: Table, staged: DataFrame, order: Sequence[str]) -> None:
     """Like ``upsert_last``, but a stored row that comes later in ``order`` stays."""
 
-    def newest(stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(staged.select(table.columns)), table.key, order)
+    def newest(table: Table, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(rows.select(table.columns)), table.key, order)
+
+    _rewrite(draft, {table: staged}, newest)
+
 
-    _rewrite(draft, table, staged, newest)
+def rows_near_keys(release: Release, table: Table, keys: DataFrame) -> DataFrame:
+    """A merged table's rows of the dates on which it has had any of these leading ``keys``."""
+    if not (release.holds(table) and _is_listed(release, table)):
+        return release.read(table)
+    listed = rows_with_keys(release, KEY_DATES, keys.selectExpr(_key_hash(table)))
+    days = distinct_days("day", listed.where(F.col("table_name") == table.name))
+    return release.read_days(table, days)
 
 
 def replace_groups(draft: Draft, table: Table, groups: DataFrame, rows: DataFrame) -> None:
@@ -64,20 +93,59 @@ def replace_groups(draft: Draft, table: Table, groups: DataFrame, rows: DataFram
     draft.replace_days(table, days, kept.unionByName(rows.select(table.columns)))
 
 
-def _rewrite(
-    draft: Draft, table: Table, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
+def _rewrite(draft: Draft, incoming: Mapping[Table, DataFrame], combine: Combine) -> None:
     """Replace the stored rows that ``incoming`` can affect with what ``combine`` makes of them."""
-    stored = draft.read(table)
-    if table.day is None or not draft.holds(table):
-        draft.replace(table, cluster_by_day(table, combine(stored)))
-        return
-    dated = [incoming]
-    if table.day not in table.key:
-        # A correction can move a row to another date, which changes its old date too. Looking
-        # that up by the leading key column shuffles one row per game instead of one per line.
-        leading = table.key[0]
-        old_dates = stored.select(leading, table.day).distinct()
-        dated.append(old_dates.join(incoming.select(leading), leading, "left_semi"))
-    days = distinct_days(table.day, *dated)
-    draft.replace_days(table, days, combine(draft.read_days(table, days)))
+    movable = {t: rows for t, rows in incoming.items() if t.day and t.day not in t.key}
+
+    def rewrite(table: Table, days: list[date] | None = None) -> None:
+        rows = incoming[table]
+        if table.day is None or not draft.holds(table):
+            draft.replace(table, clustered(table, combine(table, draft.read(table), rows)))
+        else:
+            days = distinct_days(table.day, rows) if days is None else days
+            draft.replace_days(table, days, combine(table, draft.read_days(table, days), rows))
+
+    jobs = [partial(rewrite, table) for table in incoming if table not in movable]
+    if movable:
+        jobs.append(partial(_rewrite_movable, draft, movable, rewrite))
+    run_together(draft.spark, jobs)
+
+
+def _rewrite_movable(
+    draft: Draft, incoming: Mapping[Table, DataFrame], rewrite: Callable[[Table, list[date]], None]
+) -> None:
+    """Rewrite the dates that the incoming keys have or had, and keep ``KEY_DATES`` complete.
+
+    A table is scanned only if something other than a merge has changed it since it was last
+    listed there: after adoption, a migration or compaction.
+    """
+
+    def dates_of(table: Table, rows: DataFrame) -> DataFrame:
+        name = f"'{table.name}' AS table_name"
+        return rows.selectExpr(_key_hash(table), name, f"{table.day} AS day")
+
+    arriving = union_all(dates_of(*entry) for entry in incoming.items())
+    scanned = [dates_of(t, draft.read(t)) for t in incoming if not _is_listed(draft, t)]
+    keys = arriving.select("key_hash")
+    earlier = [rows_with_keys(draft, KEY_DATES, keys)]
+    earlier += [dates.join(keys, "key_hash", "left_semi") for dates in scanned]
+
+    def rewrite_all() -> None:
+        days = {}
+        if any(map(draft.holds, incoming)):
+            touched = union_all([arriving, *earlier]).groupBy("table_name")
+            dated = F.coalesce("day", F.raise_error("a merged row must have a date"))
+            days = dict(touched.agg(F.collect_set(dated)).collect())
+        run_together(draft.spark, [partial(rewrite, t, days.get(t.name, [])) for t in incoming])
+
+    unlisted = union_all([arriving, *scanned]).distinct()
+    run_together(draft.spark, [rewrite_all, partial(add_rows, draft, KEY_DATES, unlisted)])
+    draft.notes.update({f"listed:{table.name}": draft.version(table) for table in incoming})
+
+
+def _is_listed(release: Release, table: Table) -> bool:
+    return release.notes.get(f"listed:{table.name}", {}) == release.version(table)
+
+
+def _key_hash(table: Table) -> str:
+    return f"xxhash64(CAST({table.key[0]} AS {table.types[table.key[0]]})) AS key_hash"

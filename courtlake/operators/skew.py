@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from courtlake.operators.evaluation import estimated_bytes
 from courtlake.session import shuffle_partitions
 
 MIN_BLOCK_ROWS_SETTING = "spark.courtlake.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 50_000
+# A table of no more stored bytes than this per row of the smallest block fits into one task.
+UNPROBED_BYTES_PER_ROW = 200
 MAX_CUTS = 10_000
 MIN_SAMPLES_PER_BLOCK = 32
 # Blocks are hashed to partitions, so they must be small enough for several to land together.
@@ -78,12 +81,14 @@ def find_hot_keys(
 
     Borders are picked from a sample of bounded size, which decides only how work is divided. An
     overlap spans ``overlap`` sampled rows, and so holds at least that many rows of the table.
-    ``rows`` are read twice here, so they should be a scan or a materialized result.
+    Unless they are small, ``rows`` are read twice here, so they should be a scan or materialized.
     """
     spark = rows.sparkSession
+    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+    if estimated_bytes(rows) <= UNPROBED_BYTES_PER_ROW * smallest:
+        return None
     total = rows.count()
     samples_per_block = max(MIN_SAMPLES_PER_BLOCK, 16 * overlap)
-    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
     fair_share = total // min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
     block_rows = max(smallest, fair_share, samples_per_block)
     if total <= block_rows:

@@ -54,6 +54,21 @@ def rebuild_from_bronze(spark: SparkSession, data_folder: str) -> DataFrame:
     return runs.rebuild(_with_bronze_only(spark, data_folder))
 
 
+def verify_season_rebuild(
+    spark: SparkSession, data_folder: str, season: str = "2025-26"
+) -> DataFrame:
+    """Test whether bronze still reproduces the warehouse: the rows of a season that it does not."""
+    return runs.verify_rebuild(Warehouse.create(spark).adopt(data_folder), season)
+
+
+def repair_failed_days(
+    spark: SparkSession, data_folder: str, skip_landing: bool = False
+) -> DataFrame:
+    """Work off failed reconciliations in a copy of the folder's warehouse; which days still fail."""
+    responses = None if skip_landing else read_table(spark, data_folder, RESPONSES)
+    return runs.repair(Warehouse.create(spark).adopt(data_folder), responses)
+
+
 def replay_after_header_fix(
     spark: SparkSession, data_folder: str, header_fix: HeaderFix = KNOWN_HEADER_DRIFT
 ) -> DataFrame:

@@ -4,59 +4,76 @@ A run covers all leagues and all of its dates as one set, so gold is built once.
 cannot be loaded, or that fails reconciliation, is reported and stops nothing else.
 """
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.bronze.documents import HeaderFix
 from courtlake.bronze.landing import land_responses
 from courtlake.bronze.seasons import LEAGUE_SEASON, land_seasons
 from courtlake.bronze.snapshots import SLOT, VERSION_ORDER
-from courtlake.functions.dates import date_range, each_day, strict_date
+from courtlake.functions.dates import date_range, each_day, on_days, strict_date
 from courtlake.gold import building, refreshing
+from courtlake.operators.comparing import compare
 from courtlake.operators.counting import table_sizes, union_all, with_counts
+from courtlake.operators.merge import distinct_days
 from courtlake.plans.warehouse import Warehouse
-from courtlake.quality.reconciliation import REPORTS, reconcile_days, write_reports
+from courtlake.quality.reconciliation import (
+    REPORTS,
+    failed_names,
+    reconcile_all,
+    reconcile_days,
+    write_reports,
+)
 from courtlake.schemas import (
+    GAMES,
     LEAGUE_DAY,
     MANIFEST,
     PLAYER_ENDPOINT,
+    PLAYER_GAMES,
     REJECTS,
     SNAPSHOTS,
     STORED_TABLES,
     TEAM_ENDPOINT,
+    TEAM_GAMES,
+    Table,
 )
 from courtlake.session import run_together
 from courtlake.silver.loading import OUTCOME, create_tables, load_snapshots
+from courtlake.sources.scratch import stage
+
+
+class UnknownSeason(LookupError):
+    """No league day has a latest team snapshot of the season. Nothing was written."""
 
 
 def process(
     warehouse: Warehouse,
     snapshots: DataFrame,
+    dates: Collection[date],
     *,
     days: DataFrame | None = None,
     header_fix: HeaderFix | None = None,
 ) -> DataFrame:
-    """Load as ``load_snapshots`` does, then refresh gold and report on each loaded day.
+    """Load snapshots of ``dates`` as ``load_snapshots`` does, refresh gold and write reports.
 
     Returns the load's outcome per day with its ``reconciliation_status``, null unless loaded.
     """
     outcomes = load_snapshots(warehouse.silver, snapshots, days=days, header_fix=header_fix)
     silver = warehouse.silver.current()
 
-    def report() -> None:
+    def report() -> DataFrame:
         loaded = outcomes.where("status = 'success'")
-        write_reports(warehouse.reports, reconcile_days(warehouse.read(MANIFEST), silver, loaded))
+        verdicts = reconcile_days(warehouse.bronze.current(), silver, loaded, dates)
+        return write_reports(warehouse.reports, verdicts)
 
-    run_together(warehouse.spark, [partial(refreshing.refresh, warehouse.gold, silver), report])
-    verdicts = warehouse.reports.read(REPORTS).selectExpr(*LEAGUE_DAY, "status AS verdict")
-    return (
-        outcomes.join(verdicts, LEAGUE_DAY, "left")
-        .withColumn("reconciliation_status", F.expr("if(status = 'success', verdict, NULL)"))
-        .select(*LEAGUE_DAY, *OUTCOME, "reconciliation_status")
-    )
+    refresh = partial(refreshing.refresh, warehouse.gold, silver)
+    _, verdicts = run_together(warehouse.spark, [refresh, report])
+    verdicts = verdicts.selectExpr(*LEAGUE_DAY, "status AS reconciliation_status")
+    return outcomes.select(*LEAGUE_DAY, *OUTCOME).join(verdicts, LEAGUE_DAY, "left")
 
 
 def daily_run(
@@ -67,8 +84,8 @@ def daily_run(
     Returns one row per league that has a response or snapshot of that date, with its outcome and
     its number of rows in the gold facts afterwards.
     """
-    on_day = F.col("game_date") == strict_date(day)
-    outcomes = process(warehouse, _snapshots_after_landing(warehouse, responses, on_day))
+    dates = [strict_date(day)]
+    outcomes = process(warehouse, _snapshots_after_landing(warehouse, responses, dates), dates)
     facts = (building.FACT_PLAYER_GAME, building.FACT_TEAM_GAME, building.DIM_GAME)
     gold = {table.name: warehouse.gold.read(table) for table in facts}
     return with_counts(outcomes.drop("game_date"), ["league_id"], **gold)
@@ -83,12 +100,12 @@ def replay(
 ) -> DataFrame:
     """Run a date range again, like ``daily_run``; one row per known league and calendar date."""
     first, last = date_range(first, last)
-    in_range = F.col("game_date").between(first, last)
-    snapshots = _snapshots_after_landing(warehouse, responses, in_range)
-    leagues = warehouse.read(SNAPSHOTS).select("league_id").distinct()
+    dates = [first + timedelta(days) for days in range((last - first).days + 1)]
+    snapshots = _snapshots_after_landing(warehouse, responses, dates)
+    leagues = warehouse.list_snapshots().select("league_id").distinct()
     return (
         leagues.withColumn("game_date", each_day(F.lit(first), F.lit(last)))
-        .join(process(warehouse, snapshots, header_fix=header_fix), LEAGUE_DAY, "left")
+        .join(process(warehouse, snapshots, dates, header_fix=header_fix), LEAGUE_DAY, "left")
         .fillna({"status": "missing"})
     )
 
@@ -125,23 +142,84 @@ def season_run(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 def rebuild(warehouse: Warehouse, season: str | None = None) -> DataFrame:
     """Process the days with a team snapshot, of one season or all; one row per league season."""
+    days = _days_with_team_logs(warehouse, season)
     create_tables(warehouse.silver)
-    days = (
-        warehouse.read(SNAPSHOTS)
-        .where(F.col("endpoint") == TEAM_ENDPOINT)
-        .groupBy(LEAGUE_DAY)
-        .agg(F.max_by("season", F.struct(*VERSION_ORDER)).alias("season"))
-    )
-    if season is not None:
-        days = days.where(F.col("season") == season)
     return _season_totals(_process_days(warehouse, days), LEAGUE_SEASON)
 
 
+def verify_rebuild(warehouse: Warehouse, season: str) -> DataFrame:
+    """Rebuild a season in a scratch warehouse, and list the keys on which the two disagree.
+
+    A row that only the stored tables have is listed if the rebuild loaded its league day.
+    """
+    days = _days_with_team_logs(warehouse, season)
+    snapshots = warehouse.bronze.current().read_days(SNAPSHOTS, distinct_days("game_date", days))
+    rebuilt, stored = Warehouse.create(warehouse.spark).silver, warehouse.silver.current()
+    outcomes = load_snapshots(rebuilt, snapshots, days=days).select(*LEAGUE_DAY, "status")
+
+    def differences(table: Table) -> DataFrame:
+        return compare(stored.read(table), rebuilt.read(table), table.key).selectExpr(
+            f"'{table.name}' AS table_name",
+            "game_id",
+            "'' AS member" if table is GAMES else f"string({table.key[1]}) AS member",
+            *[f"nvl(new.{name}, old.{name}) AS {name}" for name in LEAGUE_DAY],
+            """CASE WHEN old IS NULL THEN 'only_rebuilt'
+                    WHEN new IS NULL THEN 'only_stored'
+                    WHEN size(changed_columns) > 0 THEN 'changed' END AS difference""",
+            "changed_columns",
+        )
+
+    found = union_all(map(differences, (PLAYER_GAMES, TEAM_GAMES, GAMES)))
+    return (
+        found.where("difference IS NOT NULL")
+        .join(outcomes, LEAGUE_DAY, "left")
+        .where("difference <> 'only_stored' OR status = 'success'")
+        .select(found.columns)
+    )
+
+
+def repair(warehouse: Warehouse, responses: DataFrame | None = None) -> DataFrame:
+    """Land and reload just the league days that fail reconciliation, and tell which still fail.
+
+    Without ``responses`` nothing is landed first. Returns one row per day that fails before or
+    after, with what was done about it and the checks that it failed each time.
+    """
+
+    def failures(verdicts: DataFrame, name: str) -> DataFrame:
+        return verdicts.where("status = 'fail'").select(*LEAGUE_DAY, failed_names().alias(name))
+
+    due = stage(failures(reconcile_all(warehouse, F.lit(True)), "failed_before"), "due-days")
+    dates, landed = distinct_days("game_date", due), due.limit(0)
+    if responses is not None:
+        wanted = responses.where(on_days("game_date", dates)).join(due, LEAGUE_DAY, "left_semi")
+        with warehouse.bronze.change() as draft:
+            landed = land_responses(draft, wanted, dates).where("landed")
+    bronze = warehouse.bronze.current()
+    snapshots = union_all([bronze.read_days(SNAPSHOTS, dates), due.select(LEAGUE_DAY)])
+    outcomes = load_snapshots(warehouse.silver, snapshots, days=due)
+    refreshing.refresh(warehouse.gold, warehouse.silver.current())
+
+    failing = failures(reconcile_all(warehouse, F.lit(True)), "failed_after")
+    days = stage(due.join(failing, LEAGUE_DAY, "full"), "repaired-days")
+    final = reconcile_days(bronze, warehouse.silver.current(), days, distinct_days("game_date", days))
+    write_reports(warehouse.reports, final)
+    return with_counts(days.join(outcomes, LEAGUE_DAY, "left"), LEAGUE_DAY, landed=landed).selectExpr(
+        *LEAGUE_DAY,
+        """CASE WHEN failed_before IS NULL THEN 'not_due'
+                WHEN status <> 'success' THEN 'blocked'
+                WHEN landed > 0 THEN 'reingested'
+                ELSE 'replayed' END AS action""",
+        *[f"nvl({name}, array()) AS {name}" for name in ("failed_before", "failed_after")],
+        "failed_after IS NULL AS repaired",
+    )
+
+
 def bootstrap(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Take all recorded daily responses through every layer; one row per table, with its size."""
     with warehouse.bronze.change() as draft:
         land_responses(draft, responses.where("game_date IS NOT NULL"))
-    process(warehouse, warehouse.read(SNAPSHOTS))
+    dates = distinct_days("game_date", warehouse.list_snapshots())
+    process(warehouse, warehouse.read(SNAPSHOTS), dates)
     tables = (MANIFEST, *STORED_TABLES, *building.GOLD_TABLES, REPORTS)
     return table_sizes({table.name: warehouse.read(table) for table in tables})
 
@@ -164,20 +242,36 @@ def recover_drifted_rows(warehouse: Warehouse, header_fix: HeaderFix) -> DataFra
 
 
 def _snapshots_after_landing(
-    warehouse: Warehouse, responses: DataFrame | None, on_dates: Column
+    warehouse: Warehouse, responses: DataFrame | None, dates: Collection[date]
 ) -> DataFrame:
     """Land the responses of some dates, if there are any, and return those dates' snapshots."""
     asked_for = []
     if responses is not None:
         with warehouse.bronze.change() as draft:
-            receipts = land_responses(draft, responses.where(on_dates))
+            receipts = land_responses(draft, responses.where(on_days("game_date", dates)), dates)
         # A league day whose responses were all refused still gets an outcome and an audit row.
         asked_for.append(receipts.select(LEAGUE_DAY))
-    return union_all([warehouse.read(SNAPSHOTS).where(on_dates), *asked_for])
+    return union_all([warehouse.bronze.current().read_days(SNAPSHOTS, dates), *asked_for])
+
+
+def _days_with_team_logs(warehouse: Warehouse, season: str | None) -> DataFrame:
+    """The league days with the ``season`` of their latest team snapshot, of one season or all."""
+    days = (
+        warehouse.list_snapshots()
+        .where(F.col("endpoint") == TEAM_ENDPOINT)
+        .groupBy(LEAGUE_DAY)
+        .agg(F.max_by("season", F.struct(*VERSION_ORDER)).alias("season"))
+    )
+    days = stage(days if season is None else days.where(F.col("season") == season), "season-days")
+    if season is not None and days.isEmpty():
+        raise UnknownSeason(f"{warehouse.root} has no team snapshots of season {season!r}")
+    return days
 
 
 def _process_days(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    return days.join(process(warehouse, warehouse.read(SNAPSHOTS), days=days), LEAGUE_DAY)
+    dates = distinct_days("game_date", days)
+    snapshots = warehouse.bronze.current().read_days(SNAPSHOTS, dates)
+    return days.join(process(warehouse, snapshots, dates, days=days), LEAGUE_DAY)
 
 
 def _season_totals(days: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.schemas import BRONZE_TABLES, STORED_TABLES, Table
+from courtlake.gold.building import GOLD_TABLES, is_current
+from courtlake.schemas import BRONZE_TABLES, MANIFEST, SNAPSHOTS, STORED_TABLES, Table
 from courtlake.silver.loading import create_tables
 from courtlake.sources.scratch import scratch_folder
 from courtlake.sources.store import TableStore
@@ -50,7 +51,19 @@ class Warehouse:
         return layer.read(table)
 
     def holds(self, table: Table) -> bool:
-        return self._layer_of(table) is not None
+        """Whether a report may read the table, which it may not while gold lags behind a load."""
+        layer = self._layer_of(table)
+        if layer is self.gold and table in GOLD_TABLES:
+            return is_current(self.gold.current(), self.silver.current())
+        return layer is not None
+
+    def list_snapshots(self) -> DataFrame:
+        """The daily snapshots without their payloads; landed ones are not even opened."""
+        bronze = self.bronze.current()
+        adopted = bronze.read_adopted(SNAPSHOTS).drop("payload")
+        landed = bronze.read(MANIFEST).where("landing IS NOT NULL AND game_date IS NOT NULL")
+        landed = landed.withColumnRenamed("ingested_at", "written_at")
+        return adopted.union(landed.select(adopted.columns))
 
     def _layer_of(self, table: Table) -> TableStore | None:
         if table in BRONZE_TABLES:

@@ -16,6 +16,13 @@ def count_reasons(rejects: DataFrame, day: date | str | None = None) -> DataFram
     return dated.groupBy(*LEAGUE_DAY, "reason").agg(F.count("*").alias("rejected"))
 
 
+def count_faults(rejects: DataFrame, day: date | str | None = None) -> DataFrame:
+    """Quarantined rows by league day, faulty header and kind of fault, where that is stored."""
+    charged = rejects.where(on_day_or_any("game_date", day) & F.isnotnull("fault"))
+    groups = [*LEAGUE_DAY, "endpoint", "fault.header", F.col("fault.kind").alias("fault")]
+    return charged.groupBy(groups).agg(F.count("*").alias("rejected"))
+
+
 def monthly_loads(runs: DataFrame) -> DataFrame:
     """Attempts, failures, replays, volumes and median run time per league and month.
 

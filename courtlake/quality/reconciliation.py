@@ -1,5 +1,6 @@
 """Row accounting between bronze and silver: every raw row is either loaded or quarantined."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from courtlake.bronze.manifest import latest_lines, latest_record_counts
 from courtlake.bronze.snapshots import SLOT
-from courtlake.functions.dates import on_day_or_any, on_days, timestamp, utc_now
+from courtlake.functions.dates import on_day_or_any, timestamp, utc_now
 from courtlake.operators.counting import count_by, union_all, with_counts
-from courtlake.operators.merge import distinct_days, upsert
+from courtlake.operators.merge import upsert_last
 from courtlake.schemas import (
     GAMES,
     LEAGUE_DAY,
@@ -23,7 +24,8 @@ from courtlake.schemas import (
     Table,
 )
 from courtlake.silver.audit import last_successes
-from courtlake.sources.store import TableStore
+from courtlake.sources.scratch import stage
+from courtlake.sources.store import Release, TableStore
 from courtlake.sources.tables import TableReader
 
 COUNTED = {
@@ -55,6 +57,7 @@ REPORTS = Table(
     key=LEAGUE_DAY,
     day="game_date",
     format="json",
+    folders=["game_date"],
 )
 
 
@@ -82,8 +85,7 @@ def reconcile_all(tables: TableReader, wanted: Column) -> DataFrame:
 
 def report(store: TableStore, tables: TableReader, day: date | str | None = None) -> DataFrame:
     """Write the reports of all league days, or of one date, and return them as flat rows."""
-    write_reports(store, reconcile_all(tables, on_day_or_any("game_date", day)))
-    return read_verdicts(store).where(on_day_or_any("game_date", day))
+    return write_reports(store, reconcile_all(tables, on_day_or_any("game_date", day)))
 
 
 def failed_checks(verdicts: DataFrame) -> DataFrame:
@@ -95,18 +97,26 @@ def failed_checks(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_days(manifest: DataFrame, silver: TableReader, days: DataFrame) -> DataFrame:
-    """The verdict on exactly the given league days. Other dates are not read."""
-    wanted = on_days("game_date", distinct_days("game_date", days))
+def reconcile_days(
+    bronze: Release, silver: Release, days: DataFrame, dates: Collection[date]
+) -> DataFrame:
+    """The verdict on exactly the given league days, which lie on ``dates``. No others are read."""
+    stored = {name: silver.read_days(table, dates) for name, table in COUNTED.items()}
     return apply_checks(
         days.select(LEAGUE_DAY)
-        .join(latest_record_counts(manifest).where(wanted), LEAGUE_DAY, "left")
-        .join(stored_counts(silver).where(wanted), LEAGUE_DAY, "left")
+        .join(latest_record_counts(bronze.read_days(MANIFEST, dates)), LEAGUE_DAY, "left")
+        .join(count_by(LEAGUE_DAY, **stored), LEAGUE_DAY, "left")
     )
 
 
-def write_reports(store: TableStore, verdicts: DataFrame) -> None:
-    """Write one JSON report per league day, replacing that day's earlier report."""
+def failed_names() -> Column:
+    """The names of a verdict's failed checks, in alphabetical order."""
+    return F.array_compact(F.array(*(F.when(~F.col(name), name) for name in sorted(CHECKS))))
+
+
+def write_reports(store: TableStore, verdicts: DataFrame) -> DataFrame:
+    """Write one JSON report per league day in place of its earlier one; returns the verdicts."""
+    verdicts = stage(verdicts, "verdicts")
     reports = verdicts.withColumns(
         {
             "generated_at": timestamp(utc_now()),
@@ -116,7 +126,8 @@ def write_reports(store: TableStore, verdicts: DataFrame) -> None:
         }
     )
     with store.change() as draft:
-        upsert(draft, REPORTS, reports)
+        upsert_last(draft, REPORTS, reports)
+    return verdicts
 
 
 def read_verdicts(store: TableReader) -> DataFrame:

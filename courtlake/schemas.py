@@ -1,7 +1,7 @@
 """Layouts of the tables that enter the warehouse and of the seven stored silver tables."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Names under which the statistics service delivers its two game logs.
 PLAYER_ENDPOINT = "leaguegamelog_player"
@@ -21,7 +21,8 @@ class Table:
     """A table's declared layout.
 
     ``key`` is its natural key, ``day`` the date column by which a merge rewrites it, and
-    ``folders`` the columns that become folder names.
+    ``folders`` the columns that become folder names. A table that is looked up by a column is
+    ``hashed`` by it, and has that column's ``bucket`` (see ``operators/buckets.py``).
     """
 
     name: str
@@ -30,6 +31,7 @@ class Table:
     day: str | None = None
     format: str = "parquet"
     folders: Sequence[str] = ()
+    hashed: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +65,7 @@ SNAPSHOTS = Table(
         "payload": "string",
     },
     key=["file_path"],
+    day="game_date",
     format="json",
     folders=["season", "endpoint", "game_date"],
 )
@@ -79,9 +82,14 @@ MANIFEST = Table(
         "record_count": "bigint",
         **_LANDING,
     },
+    day="game_date",
     format="json",
+    folders=["game_date"],
 )
 
+# The manifest as plain JSON Lines without date folders, the form in which it is exchanged.
+FLAT_MANIFEST = replace(MANIFEST, folders=())
+
 PLAYER_GAMES = Table(
     "stg_player_game",
     {
@@ -154,6 +162,8 @@ REJECTS = Table(
         "reason": "string",
         "raw_row": "string",
         "rejected_at": "timestamp_ntz",
+        # The cell that the row is charged to. Adopted rejects lack the column.
+        "fault": "struct<header:string,kind:string>",
     },
     key=["reject_id"],
     day="game_date",

@@ -20,8 +20,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A payload may repeat a key, and a batch of payloads may hold megabytes per row.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch of payloads may hold megabytes per row.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A run plans dozens of small jobs. These cut the time to build and compile each of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -24,7 +24,10 @@ class Attempt:
         return F.expr(f"md5(concat_ws('/', '{self.token}', league_id, game_date))")
 
     def audit_rows(self, outcomes: DataFrame) -> DataFrame:
-        """Audit rows for per-day outcomes, finished now. A day that was not loaded has failed."""
+        """Audit rows for per-day outcomes, finished now. A day that was not loaded has failed.
+
+        The ``detail`` of a success names the newest landing that the load saw of its day.
+        """
         return outcomes.withColumns(
             {
                 "run_id": self.run_id,
@@ -33,6 +36,7 @@ class Attempt:
                 "finished_at": timestamp(utc_now()),
                 "status": F.expr("if(status = 'success', status, 'failed')"),
                 "detail": F.expr("""CASE status
+                    WHEN 'success' THEN last_landing
                     WHEN 'missing' THEN 'an endpoint has no snapshot'
                     WHEN 'failed' THEN 'a latest snapshot is unreadable' END"""),
             }

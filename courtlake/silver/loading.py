@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.bronze.documents import HeaderFix
+from courtlake.bronze.snapshots import LANDING_FOLDER
 from courtlake.functions.dates import on_days, timestamp
 from courtlake.operators.counting import union_all, with_counts, with_serials
-from courtlake.operators.merge import distinct_days, replace_groups, upsert_last
+from courtlake.operators.merge import distinct_days, replace_groups, upsert_all
 from courtlake.schemas import (
     GAMES,
     LEAGUE_DAY,
@@ -59,15 +60,12 @@ def load_snapshots(
     """
     attempt = Attempt()
     rows = parse_latest(snapshots, days=days, header_fix=header_fix)
-
-    def merge(table: Table) -> None:
-        upsert_last(draft, table, incoming_rows(parsed, table), LOAD_ORDER)
-
     with temporary_table(silver.spark, rows) as parsed, silver.change() as draft:
+        incoming = {table: incoming_rows(parsed, table) for table in SUPPLIED_BY}
         *_, outcomes = run_together(
             silver.spark,
             [
-                *[partial(merge, table) for table in SUPPLIED_BY],
+                partial(upsert_all, draft, incoming, LOAD_ORDER),
                 partial(replace_rejects, draft, parsed, attempt),
                 lambda: materialize(_outcomes(parsed)),
             ],
@@ -76,19 +74,29 @@ def load_snapshots(
     return outcomes
 
 
-def load_new_snapshots(silver: TableStore, snapshots: DataFrame) -> DataFrame:
-    """Load only the days with a snapshot newer than their last successful run.
+def load_new_snapshots(
+    silver: TableStore, snapshots: DataFrame, listing: DataFrame | None = None
+) -> DataFrame:
+    """Load only the days whose newest snapshot no successful run has seen.
+
+    A landing becomes visible some time after its snapshots are stamped, so a landed day is due
+    until the audit names that very landing. Adopted snapshots go by time. A ``listing`` of the
+    snapshots without their payloads spares opening those that are not due.
 
     What is due follows from the published audit alone, so this is also how a stopped load is
     resumed. Returns each day's ``action`` ('skipped', 'loaded' or, if not loadable, 'blocked')
     with the successful runs and the stored and quarantined rows that the day has afterwards.
     """
+    runs = silver.read(RUNS)
+    seen = successes(runs).selectExpr(*LEAGUE_DAY, "detail AS last_landing", "true AS is_seen")
     days = materialize(
-        snapshots.groupBy(LEAGUE_DAY)
-        .agg(F.max("written_at").alias("last_written_at"))
-        .join(last_successes(silver.read(RUNS)), LEAGUE_DAY, "left")
+        (snapshots if listing is None else listing)
+        .groupBy(LEAGUE_DAY)
+        .agg(F.max("written_at").alias("last_written_at"), _last_landing())
+        .join(last_successes(runs), LEAGUE_DAY, "left")
+        .join(seen.distinct(), [*LEAGUE_DAY, "last_landing"], "left")
     )
-    due = days.where("last_success_at IS NULL OR last_success_at < last_written_at")
+    due = days.where("nvl2(last_landing, is_seen, last_success_at >= last_written_at) IS NOT TRUE")
     on_due_dates = snapshots.where(on_days("game_date", distinct_days("game_date", due)))
     outcomes = load_snapshots(silver, on_due_dates, days=due)
     action = """CASE WHEN status IS NULL THEN 'skipped'
@@ -129,7 +137,8 @@ def _outcomes(parsed: DataFrame) -> DataFrame:
     """A day's rows loaded are its valid log rows, its distinct players and teams, and its games."""
     day = ["league_id", "snapshot_date"]
     member = f"if(reason IS NULL, if(endpoint = '{TEAM_ENDPOINT}', team_id, player_id), NULL)"
-    members = parsed.groupBy(*day, "status", "endpoint", F.expr(member).alias("member")).agg(
+    snapshot = [*day, "status", "endpoint", "file_path"]
+    members = parsed.groupBy(*snapshot, F.expr(member).alias("member")).agg(
         F.count("row_no").alias("raw"), F.count("reason").alias("rejected")
     )
     tallies = [
@@ -143,8 +152,13 @@ def _outcomes(parsed: DataFrame) -> DataFrame:
         "raw_team_rows": f"sum(raw) FILTER (WHERE endpoint = '{TEAM_ENDPOINT}')",
     }
     is_loaded = F.col("status") == "success"
+    counts = [F.when(is_loaded, F.expr(total)).alias(name) for name, total in totals.items()]
     return (
         union_all(tallies)
         .groupBy("league_id", F.col("snapshot_date").alias("game_date"), "status")
-        .agg(*[F.when(is_loaded, F.expr(total)).alias(name) for name, total in totals.items()])
+        .agg(*counts, _last_landing())
     )
+
+
+def _last_landing() -> Column:
+    return F.expr(f"max({LANDING_FOLDER}) AS last_landing")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtlake.schemas import GAMES, TEAM_GAMES
 from courtlake.sources.store import Release, TableStore
-from courtlake.sources.tables import cluster_by_day
+from courtlake.sources.tables import clustered
 
 VERSION_NOTE = "schema_version"
 LATEST_VERSION = 2
@@ -33,7 +33,7 @@ def add_neutral_flag(silver: TableStore, season: str) -> None:
         old_games = draft.read(GAMES_V1)
         restored = dropped_neutral_games(draft.read(TEAM_GAMES), old_games, season)
         games = old_games.withColumn("is_neutral", F.lit(0)).unionByName(restored)
-        draft.replace(GAMES, cluster_by_day(GAMES, games))
+        draft.replace(GAMES, clustered(GAMES, games))
         draft.notes[VERSION_NOTE] = 2
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from courtlake.bronze.documents import HeaderFix, cell, open_documents, unpack
 from courtlake.bronze.snapshots import latest_documents
+from courtlake.functions.cells import is_blank
 from courtlake.operators.evaluation import evaluate_once
+from courtlake.schemas import REJECTS
 from courtlake.silver.rules import BOTH_LOGS, GameLog
 
 MAX_DETAIL_LENGTH = 200
@@ -16,7 +18,7 @@ MAX_DETAIL_LENGTH = 200
 IS_FIRST_OF_SNAPSHOT = "(row_no = 0 OR row_no IS NULL)"
 
 # Spark generates one method per step, and the JVM never compiles a method of over 8,000 bytes.
-_FIELDS_PER_STEP = 7
+_FIELDS_PER_STEP = 6
 
 
 def parse_snapshots(snapshots: DataFrame, logs: Sequence[GameLog] = BOTH_LOGS) -> DataFrame:
@@ -41,15 +43,15 @@ def parse_documents(documents: DataFrame, logs: Sequence[GameLog]) -> DataFrame:
     """Type and validate the raw rows of opened snapshots, all logs in one pass.
 
     A row keeps its snapshot's columns, the snapshot's day as ``snapshot_date``. An invalid row has
-    a ``reason``, a ``detail`` and its ``raw_row``; for a valid one these are null. A snapshot that
-    gives no rows leaves one with a null ``row_no``.
+    a ``reason``, a ``fault`` (its ``header`` and ``kind``), a ``detail`` and its ``raw_row``; for a
+    valid one these are null. A snapshot that gives no rows leaves one with a null ``row_no``.
     """
     fields = {field.header: field for log in logs for field in log.fields}
     wanted = documents.where(F.col("endpoint").isin([log.endpoint for log in logs]))
     rows = unpack(wanted.withColumnRenamed("game_date", "snapshot_date"), list(fields))
     for step in batched(fields.values(), _FIELDS_PER_STEP):
         rows = evaluate_once(rows, **{field.column: field.value for field in step})
-    return _validate(rows, logs).drop(*map(cell, fields))
+    return _validate(rows, logs, list(fields)).drop("places", "cells", *map(cell, fields))
 
 
 def valid_rows(parsed: DataFrame, log: GameLog) -> DataFrame:
@@ -66,6 +68,7 @@ def invalid_rows(parsed: DataFrame) -> DataFrame:
         "endpoint",
         "snapshot_date AS game_date",
         "reason",
+        "fault",
         "detail",
         "raw_row",
     )
@@ -83,26 +86,34 @@ def typed_log(snapshots: DataFrame, log: GameLog) -> DataFrame:
     return rows.select("file_path", "row_no", "league_id", *columns)
 
 
-def _validate(typed: DataFrame, logs: Sequence[GameLog]) -> DataFrame:
-    """Add ``reason`` and ``detail``, and keep ``raw_row`` only where there is a reason."""
-    faults = {f"{log.endpoint}_fault": _first_fault(log) for log in logs}
+def _validate(typed: DataFrame, logs: Sequence[GameLog], headers: list[str]) -> DataFrame:
+    """Add ``reason``, ``fault`` and ``detail``, and keep ``raw_row`` only where there is a reason."""
+    faults = {f"{log.endpoint}_fault": _first_fault(log, headers) for log in logs}
     for name, fault in faults.items():
         typed = evaluate_once(typed, **{name: fault})
-    detail = "fault.header || nvl(' cannot be ' || fault.cell, ' is absent')"
-    return typed.selectExpr("*", f"coalesce({', '.join(faults)}) AS fault").selectExpr(
-        f"* EXCEPT (raw_row, fault, {', '.join(faults)})",
-        "fault.reason",
-        f"left({detail}, {MAX_DETAIL_LENGTH}) AS detail",
-        "if(fault IS NULL, NULL, raw_row) AS raw_row",
+    reasons = " ".join(f"WHEN '{log.endpoint}' THEN {log.reason}" for log in logs)
+    header, content = f"split('{' '.join(headers)}', ' ')[faulty]", "get(cells, places[faulty])"
+    kind = f"""CASE
+        WHEN places[faulty] IS NULL THEN 'no_header'
+        WHEN {content} IS NULL THEN 'no_cell'
+        WHEN {is_blank(content)} THEN 'blank'
+        WHEN {header} = 'PTS' AND points < 0 THEN 'negative'
+        ELSE 'unreadable' END"""
+    detail = f"{header} || nvl(' cannot be ' || {content}, ' is absent')"
+    described = {
+        "reason": f"CASE endpoint {reasons} END",
+        "fault": f"CAST(({header}, {kind}) AS {REJECTS.types['fault']})",
+        "detail": f"left({detail}, {MAX_DETAIL_LENGTH})",
+        "raw_row": "raw_row",
+    }
+    return typed.selectExpr("*", f"coalesce({', '.join(faults)}) AS faulty").selectExpr(
+        f"* EXCEPT (raw_row, faulty, {', '.join(faults)})",
+        *[f"if(faulty IS NULL, NULL, {value}) AS {name}" for name, value in described.items()],
     )
 
 
-def _first_fault(log: GameLog) -> str:
-    """SQL for the first check that a row of this log fails; null for any other row."""
-    cases = [
-        f"""WHEN {check.fails} THEN
-            ({check.reason} AS reason, '{check.header}' AS header, {cell(check.header)} AS cell)"""
-        for check in log.checks()
-    ]
+def _first_fault(log: GameLog, headers: list[str]) -> str:
+    """SQL for which of ``headers`` an invalid row of this log is charged to; else null."""
+    cases = [f"WHEN {test} THEN {headers.index(name)}" for name, test in log.faults().items()]
     is_other = f"endpoint <> '{log.endpoint}' OR row_no IS NULL"
     return f"CASE WHEN {is_other} THEN NULL {' '.join(cases)} END"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.operators.evaluation import spread
 from courtlake.operators.merge import merged
+from courtlake.quality.operations import count_faults
 from courtlake.schemas import (
     GAMES,
     LEAGUE_DAY,
@@ -37,7 +38,7 @@ def parse_team_log(spark: SparkSession, source: Source) -> DataFrame:
 def quarantine_raw_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Every invalid raw row of all snapshots with its reason, so that none is dropped silently."""
     snapshots = spread(read_table(spark, source, SNAPSHOTS))
-    return parsing.invalid_rows(parsing.parse_snapshots(snapshots))
+    return parsing.invalid_rows(parsing.parse_snapshots(snapshots)).drop("fault")
 
 
 def derive_games(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,6 +103,13 @@ def replace_quarantine(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def rejects_by_header(spark: SparkSession, source: Source) -> DataFrame:
+    """Load the snapshots into empty tables, and count the stored rejects by faulty header."""
+    silver = TableStore.scratch(spark, "silver")
+    loading.load_snapshots(silver, read_table(spark, source, SNAPSHOTS))
+    return count_faults(silver.read(REJECTS))
+
+
 def _merge_into_copy(spark: SparkSession, data_folder: str, table: Table) -> DataFrame:
     """Write the whole table anew with the snapshots merged in, and read it back."""
     snapshots, stored = read_tables(spark, data_folder, SNAPSHOTS, table)

@@ -1,6 +1,6 @@
 """What the two game logs must contain, and the checks that a row of each must pass."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from courtlake.bronze.documents import cell
@@ -31,22 +31,18 @@ class Field:
         return f"{self.column} IS NULL AND ({says_null}) IS NOT TRUE"
 
 
-@dataclass(frozen=True)
-class Check:
-    """A test of the cell under ``header``, as SQL for when it ``fails`` and for the ``reason``."""
-
-    header: str
-    fails: str
-    reason: str
-
-
 @dataclass(frozen=True)
 class GameLog:
-    """The rules of one endpoint's log."""
+    """The rules of one endpoint's log.
+
+    An invalid row is charged to its first faulty cell: the keys come first, then the headers of
+    ``charged_next``, then the other fields in their order.
+    """
 
     endpoint: str
     fields: Sequence[Field]
     key_headers: Sequence[str]
+    charged_next: Sequence[str]
     unused_headers: Sequence[str]
     allows_negative_points: bool
 
@@ -58,18 +54,24 @@ class GameLog:
     def expected_headers(self) -> list[str]:
         return [*self.required_headers, *self.unused_headers]
 
-    def checks(self) -> Iterator[Check]:
-        """What a row must pass, in the order that decides which reason it is given."""
-        malformed = "'malformed row'"
-        missing_key = f"'missing {' or '.join(self.key_headers)}'"
-        for key in self.key_headers:
-            yield Check(key, f"{cell(key)} IS NULL", malformed)
-        for key in self.key_headers:
-            yield Check(key, cells.is_blank(cell(key)), missing_key)
+    def faults(self) -> dict[str, str]:
+        """SQL for whether each header's cell makes a row invalid, in the order of charging."""
+        tests = {field.header: field.is_faulty for field in self.fields}
+        tests["GAME_ID"] += " OR game_id = ''"
         if not self.allows_negative_points:
-            yield Check("PTS", "points < 0", "'negative points: ' || points")
-        for field in self.fields:
-            yield Check(field.header, field.is_faulty, malformed)
+            tests["PTS"] += " OR points < 0"
+        return {header: tests[header] for header in (*self.key_headers, *self.charged_next, *tests)}
+
+    @property
+    def reason(self) -> str:
+        """SQL for the reason that an invalid row is given."""
+        keys = [cell(header) for header in self.key_headers]
+        return f"""CASE
+            WHEN {" OR ".join(f"{key} IS NULL" for key in keys)} THEN 'malformed row'
+            WHEN {" OR ".join(map(cells.is_blank, keys))}
+            THEN 'missing {" or ".join(self.key_headers)}'
+            WHEN points < 0 AND NOT {self.allows_negative_points} THEN 'negative points: ' || points
+            ELSE 'malformed row' END"""
 
 
 _GAME_ID = Field("GAME_ID", "game_id", cells.text, nullable=False)
@@ -96,6 +98,7 @@ PLAYER_LOG = GameLog(
         *_STATISTICS,
     ],
     key_headers=["PLAYER_ID", "GAME_ID"],
+    charged_next=["PTS"],
     unused_headers=["SEASON_ID", "MATCHUP", "WL", *_PERCENTAGES],
     allows_negative_points=False,
 )
@@ -114,6 +117,7 @@ TEAM_LOG = GameLog(
         *_STATISTICS,
     ],
     key_headers=["GAME_ID", "TEAM_ID"],
+    charged_next=["MATCHUP", "WL"],
     unused_headers=["MIN", *_PERCENTAGES],
     allows_negative_points=True,
 )

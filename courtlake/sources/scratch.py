@@ -42,12 +42,19 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``stage``, for the length of a block; then the folder made here is removed."""
-    folder = scratch_folder(spark, "temporary")
-    rows.write.parquet(folder)
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path under the shared folder, for the length of a block; then it is removed."""
+    folder = scratch_folder(spark, label)
     try:
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield folder
     finally:
         system, made_here = files.locate(spark, folder)
         system.delete(made_here, True)
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for the length of a block."""
+    with temporary_folder(spark, "temporary") as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)

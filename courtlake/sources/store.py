@@ -22,7 +22,7 @@ from courtlake.schemas import Table
 from courtlake.session import run_together
 from courtlake.sources import files
 from courtlake.sources.scratch import scratch_folder
-from courtlake.sources.tables import DataFolder, cluster_by_day, empty_table, scan, write_folder
+from courtlake.sources.tables import DataFolder, clustered, empty_table, scan, write_folder
 
 # The folders of a table, each with the days that it was written for, if known.
 Version = dict[str, list[str] | None]
@@ -73,6 +73,10 @@ class Release:
         parts = [part for part in self._parts_of(table) if part.live_among(days)]
         return self._scan(table, parts).where(on_days(table.day, days))
 
+    def read_adopted(self, table: Table) -> DataFrame:
+        """Only those of the table's rows that still lie in an adopted folder."""
+        return self._scan(table, [part for part in self._parts_of(table) if part.adopted])
+
     def holds(self, table: Table) -> bool:
         return bool(self._parts_of(table))
 
@@ -123,15 +127,22 @@ class Draft(Release):
         """Make ``rows`` the whole table, in this layout."""
         self._record(table, [self._write(table, rows)])
 
-    def append(self, table: Table, rows: DataFrame, write_id: str | None = None) -> None:
-        """Add rows without touching the existing ones."""
-        self._record(table, [*self._parts_of(table), self._write(table, rows, write_id)])
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        write_id: str | None = None,
+        days: Collection[date] | None = None,
+    ) -> None:
+        """Add rows. If they are known to lie on ``days``, readers of other days skip them."""
+        new = self._write(table, rows, write_id)
+        if days is not None:
+            new.days = sorted(day.isoformat() for day in days)
+        self._record(table, [*self._parts_of(table), new])
 
     def append_days(self, table: Table, days: Collection[date], rows: DataFrame) -> None:
-        """Add rows that all lie on ``days``, so that readers of other days can skip them."""
-        new = self._write(table, cluster_by_day(table, rows))
-        new.days = sorted(day.isoformat() for day in days)
-        self._record(table, [*self._parts_of(table), new])
+        """Add rows that all lie on ``days``, each day's together."""
+        self.append(table, clustered(table, rows), days=days)
 
     def replace_days(self, table: Table, days: Collection[date], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows ends up empty."""
@@ -184,10 +195,18 @@ class TableStore:
         return self
 
     def compact(self, tables: Collection[Table]) -> None:
-        """Rewrite tables that changes have spread over many folders into one folder each."""
+        """Rewrite tables that changes have spread over many folders into one folder each.
+
+        A table without rows is left with no folder at all, and a lookup table without repeats.
+        """
 
         def rewrite(table: Table) -> None:
-            draft.replace(table, cluster_by_day(table, draft.read(table)))
+            rows = draft.read(table)
+            if rows.isEmpty():
+                draft.parts.pop(table.name, None)
+                return
+            together = clustered(table, rows.distinct() if table.hashed else rows)
+            draft.replace(table, together.coalesce(len(rows.inputFiles())))
 
         with self.change() as draft:
             run_together(self.spark, [partial(rewrite, table) for table in tables])

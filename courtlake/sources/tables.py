@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from os import PathLike, fspath
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtlake.functions.payloads import MAX_TEXT_LENGTH
-from courtlake.operators.evaluation import is_small_scan
+from courtlake.operators.evaluation import estimated_bytes
 from courtlake.schemas import INPUT_TABLES, Table
 from courtlake.sources import files
 
@@ -22,6 +23,11 @@ _FORMAT_OPTIONS = {
     },
 }
 
+SMALL_WRITE_BYTES = 64 << 20
+
+# What Spark calls the folder of a null value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class TableReader(Protocol):
     """Anything that holds tables: a data folder, a warehouse or one of its layers."""
@@ -79,13 +85,26 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 def scan(spark: SparkSession, table: Table, base: str, paths: list[str]) -> DataFrame:
     """Read folders below ``base`` in the table's format, with folder columns from their names."""
-    reader = spark.read.format(table.format).schema(table.ddl)
-    reader = reader.options(**_FORMAT_OPTIONS[table.format])
-    if not table.folders:
-        return reader.load(paths)
-    rows = reader.option("basePath", base).load(paths).select(table.columns)
-    # Spark names the folder of an empty text as if the value were null.
-    return rows.fillna("", list(table.folders))
+    reader = spark.read.format(table.format).options(**_FORMAT_OPTIONS[table.format])
+    if table.folders:
+        reader = reader.option("basePath", base)
+    if "season" not in table.folders:
+        return reader.schema(table.ddl).load(paths).selectExpr(*table.columns)
+    rows = reader.schema(f"{table.ddl}, season_text string").load(paths)
+    return rows.withColumn("season", F.coalesce("season_text", "season")).select(table.columns)
+
+
+def folder_of(table: Table) -> Column:
+    """The subfolder into which ``write_folder`` puts a row."""
+    names = [F.concat(F.lit(f"{column}="), _folder_name(column)) for column in table.folders]
+    return F.concat_ws("/", *names)
+
+
+def _folder_name(column: str) -> Column:
+    """A season can be any text, so one that not every file system would take goes by its hash."""
+    if column == "season":
+        return F.expr(r"if(season RLIKE r'\A[A-Za-z0-9-]{1,64}\z', season, '~' || md5(season))")
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_FOLDER))
 
 
 def read_folder(spark: SparkSession, table: Table, path: str) -> DataFrame:
@@ -98,24 +117,28 @@ def read_folder(spark: SparkSession, table: Table, path: str) -> DataFrame:
 def write_folder(table: Table, rows: DataFrame, path: str) -> None:
     """Write rows to a new path. An existing path is refused, never overwritten."""
     rows = rows.to(StructType.fromDDL(table.ddl))
+    if "season" in table.folders:
+        rows = rows.withColumns({"season_text": F.col("season"), "season": _folder_name("season")})
     if table.folders:
         rows = _cluster_by_folder(table, rows)
     writer = rows.write.format(table.format).options(**_FORMAT_OPTIONS[table.format])
     writer.save(path, mode="errorifexists", partitionBy=list(table.folders) or None)
 
 
-def cluster_by_day(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each day's rows together in evenly sized files, so that date filters skip the rest."""
-    if table.day is None:
+def clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each day's or bucket's rows together in even files, so that filters skip the rest."""
+    column = "bucket" if table.hashed else table.day
+    if column is None or table.folders:
         return rows
-    return rows.hint("rebalance", table.day).sortWithinPartitions(table.day)
+    return rows.hint("rebalance", column).sortWithinPartitions(column)
 
 
-def _cluster_by_folder(table: Table, scanned: DataFrame) -> DataFrame:
+def _cluster_by_folder(table: Table, rows: DataFrame) -> DataFrame:
     """Give each folder few files, sorted by key, while a large folder still has many writers."""
-    order = [*table.folders, *table.key]
-    if is_small_scan(scanned):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
         # Creating the files is then the main cost, and rebalancing by size would leave one writer.
-        cores = scanned.sparkSession.sparkContext.defaultParallelism
-        return scanned.repartitionByRange(cores, *order).sortWithinPartitions(*order)
-    return scanned.hint("rebalance", *table.folders).sortWithinPartitions(*order)
+        dealt = rows.repartition(cores, *table.folders)
+    else:
+        dealt = rows.hint("rebalance", *table.folders)
+    return dealt.sortWithinPartitions(*table.folders, *table.key)

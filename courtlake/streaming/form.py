@@ -1,13 +1,18 @@
 """Player form and rest edges kept current as box-score lines arrive, in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.gold.marts import FORM_GAMES, FORM_STATS, rest
+from courtlake.operators.buckets import add_rows, rows_with_keys
 from courtlake.operators.counting import union_all
-from courtlake.operators.merge import upsert, upsert_last
+from courtlake.operators.merge import rows_near_keys, upsert
 from courtlake.operators.ranking import top_per_group
+from courtlake.operators.skew import find_hot_keys, salted_join
 from courtlake.schemas import GAME_ORDER, PLAYER_GAMES, Table
+from courtlake.session import run_together
 from courtlake.sources.scratch import materialize
 from courtlake.sources.store import Draft
 from courtlake.streaming.sink import StreamJob
@@ -30,16 +35,16 @@ CURRENT_FORM = Table(
     day="last_game_date",
 )
 
-GAME_SIDES = Table(
-    "game_side", {"game_id": "string", "team_id": "bigint", "game_date": "date", "win": "int"}
-)
+_SIDE = {"game_id": "string", "team_id": "bigint", "game_date": "date", "win": "int"}
+_TEAM_DAY = ["team_id", "game_date"]
 
-# A team's first game of a date gets the rest since its previous date; further games get none.
+GAME_SIDES = Table("game_side", {"bucket": "int", **_SIDE}, hashed="game_id")
+
+# For each batch, the first game that it brought of every team and date.
 TEAM_DAYS = Table(
     "team_day",
-    {"team_id": "bigint", "game_date": "date", "first_game_id": "string", "days_rest": "int"},
-    key=["team_id", "game_date"],
-    day="game_date",
+    {"bucket": "int", "team_id": "bigint", "game_date": "date", "game_id": "string"},
+    hashed="team_id",
 )
 
 REST_EDGES = Table(
@@ -65,7 +70,7 @@ def player_form_job(player_games: DataFrame) -> StreamJob:
     def publish(draft: Draft, batch: DataFrame) -> None:
         arrived = batch.groupBy("player_id").agg(F.count("*").alias("arrived"))
         touched = materialize(
-            arrived.join(draft.read(CURRENT_FORM), "player_id", "left").selectExpr(
+            arrived.join(rows_near_keys(draft, CURRENT_FORM, batch), "player_id", "left").selectExpr(
                 "player_id", "arrived + nvl(games_seen, 0) AS games_seen", "last_lines"
             )
         )
@@ -92,20 +97,23 @@ def rest_edges_job(team_games: DataFrame) -> StreamJob:
     """Pair the sides of each game and keep their rest right when earlier games arrive late.
 
     A batch pairs only its own games and those whose rest it changes, even for a team that plays
-    in every batch.
+    in every batch, and looks up only the buckets of those games and of their teams. A team's first
+    game of a date gets the rest since its previous date; further games get none.
     """
 
     def publish(draft: Draft, batch: DataFrame) -> None:
-        changed = materialize(_changed_team_days(draft.read(TEAM_DAYS), batch))
-        upsert_last(draft, TEAM_DAYS, changed)
-        draft.append(GAME_SIDES, batch)
-        moved = changed.selectExpr("explode(array(first_game_id, displaced_game_id)) AS game_id")
-        games = moved.unionByName(batch.select("game_id")).distinct()
-        sides = (
-            draft.read(GAME_SIDES)
-            .join(games, "game_id", "left_semi")
-            .join(draft.read(TEAM_DAYS), TEAM_DAYS.key)
-            .withColumn("days_rest", F.expr("if(game_id = first_game_id, days_rest, 0)"))
+        moved = _games_with_new_rest(rows_with_keys(draft, TEAM_DAYS, batch), batch)
+        games = materialize(moved.union(batch.select("game_id")).distinct())
+        arrivals = {GAME_SIDES: batch, TEAM_DAYS: _first_games(batch, "game_id")}
+        run_together(draft.spark, [partial(add_rows, draft, *new) for new in arrivals.items()])
+
+        sides = materialize(rows_with_keys(draft, GAME_SIDES, games))
+        calendars = _first_games(rows_with_keys(draft, TEAM_DAYS, sides), "first_game_id")
+        rested = calendars.withColumns(rest(Window.partitionBy("team_id").orderBy("game_date")))
+        hot = find_hot_keys(sides, _TEAM_DAY, ["game_id"])
+        own_rest = F.expr("if(game_id = first_game_id, days_rest, 0)")
+        sides = materialize(
+            salted_join(sides, rested, _TEAM_DAY, hot).withColumn("days_rest", own_rest)
         )
         opponents = sides.selectExpr(
             "game_id", "team_id AS opponent_id", "days_rest AS opponent_days_rest"
@@ -114,25 +122,22 @@ def rest_edges_job(team_games: DataFrame) -> StreamJob:
         edge = F.col("days_rest") - F.col("opponent_days_rest")
         upsert(draft, REST_EDGES, pairs.withColumn("rest_edge", edge))
 
-    return StreamJob("rest_edges", team_games.select(GAME_SIDES.columns), publish)
+    return StreamJob("rest_edges", team_games.select(*_SIDE), publish)
 
 
-def _changed_team_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The team days that a batch adds or alters, each with the game that used to come first."""
-    known = stored.join(batch.select("team_id").distinct(), "team_id", "left_semi").selectExpr(
-        *TEAM_DAYS.key,
-        "first_game_id AS game_id",
-        "first_game_id AS displaced_game_id",
-        "days_rest AS old_rest",
-    )
+def _first_games(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(_TEAM_DAY).agg(F.min("game_id").alias(name))
+
+
+def _games_with_new_rest(stored_days: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored first games of a date that a batch displaces, or that now follow a new date."""
+    by_date = Window.partitionBy("team_id").orderBy("game_date")
+    follows_new_date = F.lag(F.isnull("stored")).over(by_date)
     return (
-        union_all([known, batch])
-        .groupBy(TEAM_DAYS.key)
-        .agg(
-            F.min("game_id").alias("first_game_id"),
-            F.max("displaced_game_id").alias("displaced_game_id"),
-            F.max("old_rest").alias("old_rest"),
-        )
-        .withColumns(rest(Window.partitionBy("team_id").orderBy("game_date")))
-        .where("NOT (first_game_id <=> displaced_game_id AND days_rest <=> old_rest)")
+        union_all([stored_days.withColumnRenamed("game_id", "stored"), batch])
+        .groupBy(_TEAM_DAY)
+        .agg(F.min("stored").alias("stored"), F.min("game_id").alias("arriving"))
+        .withColumn("is_changed", follows_new_date | (F.col("arriving") < F.col("stored")))
+        .where("is_changed AND stored IS NOT NULL")
+        .selectExpr("stored AS game_id")
     )

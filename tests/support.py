@@ -1,7 +1,10 @@
 """Comparing results, and moving small hand-built tables between Python, Spark and DuckDB."""
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +53,20 @@ def write_data_folder(folder: Path, tables: dict[Table, list[dict]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(files: Iterable[str | Path]) -> Iterator[None]:
+    """Garble files for the length of a block, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in (Path(urlparse(str(f)).path) for f in files)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def run_sql(statement: str, folder) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:

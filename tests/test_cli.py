@@ -24,7 +24,7 @@ def test_a_day_goes_from_responses_to_reports(spark, run, folder_of, tmp_path, c
     run("sql", "SELECT max(points) FROM fact_player_game")
     assert "41" in capsys.readouterr().out
 
-    for maintenance in (["downgrade"], ["upgrade", "--season", "2025-26"], ["compact"]):
+    for maintenance in (["downgrade"], ["upgrade", "--season", "2025-26"], ["compact"], ["faults"]):
         run(*maintenance)
     run("reconcile", DAY)
     assert "pass" in capsys.readouterr().out

@@ -7,12 +7,14 @@ from datetime import UTC
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from courtlake.bronze import manifest, queries, seasons
+from courtlake.bronze import manifest, queries, retrieval, seasons
 from courtlake.bronze.landing import REFUSED_RESPONSES, land_responses
 from courtlake.bronze.snapshots import latest_documents
 from courtlake.schemas import (
     ENDPOINTS,
+    FLAT_MANIFEST,
     MANIFEST,
     PLAYER_ENDPOINT,
     RESPONSES,
@@ -57,7 +59,7 @@ def test_a_payload_lands_unchanged_with_its_manifest_line(store, folder_of):
 
 
 def test_a_payload_of_tens_of_megabytes_can_be_read_back(store, folder_of):
-    text = payload(PLAYER_HEADERS, [line(TEAM_NAME="x" * 21_000_000)])
+    text = payload(PLAYER_HEADERS, [line(TEAM_NAME="x" * 21_000_000, PLAYER_NAME="[TBD]"), 7])
     land(store, folder_of, [response(1, PLAYER_ENDPOINT, text)])
     assert store.read(SNAPSHOTS).selectExpr("length(payload)").first()[0] == len(text)
 
@@ -153,10 +155,37 @@ def test_folder_names_keep_any_season_text(spark, folder_of, tmp_path):
     assert column(spark.read.json(f"{tmp_path}/unreadable"), "file_path") == [broken["file_path"]]
 
 
+def test_every_location_names_a_folder_and_gives_its_payload_back(store, folder_of):
+    adopted = snapshot(TEAM_ENDPOINT, '{"adopted": 1.0}')
+    store.adopt(folder_of({SNAPSHOTS: [adopted]}).path, [SNAPSHOTS])
+    names = ["2025-26", "", "a/b#c %41=\x00é", "x" * 300, "__HIVE_DEFAULT_PARTITION__"]
+    responses = [
+        response(n, TEAM_ENDPOINT, f'{{"n": {n}.50}} ', DAY if n else None, season=name)
+        for n, name in enumerate(names)
+    ]
+    land(store, folder_of, responses)
+    whole = [response(9, endpoint, [line(later(1))], None) for endpoint in ENDPOINTS]
+    land(store, folder_of, whole, seasons.land_seasons)
+
+    lines = records(retrieval.retrieve(store.current(), store.read(MANIFEST)))
+    assert len(lines) == 7 and {*column(store.read(SNAPSHOTS), "season")} == {*names}
+    for noted in lines:
+        assert Path(store.root, SNAPSHOTS.name, noted["file_path"].partition("#")[0]).is_dir()
+        text = retrieval.payload_at(store.current(), noted["file_path"])
+        assert noted["intact"] and hashlib.sha256(text.encode()).hexdigest() == noted["noted_sha256"]
+    assert retrieval.payload_at(store.current(), adopted["file_path"]) == adopted["payload"]
+
+    with pytest.raises(LookupError):
+        retrieval.payload_at(store.current(), "nowhere")
+    dangling = store.read(MANIFEST).selectExpr("file_path || '0' AS file_path", "sha256")
+    with pytest.raises(SparkRuntimeException, match="no snapshot"):
+        retrieval.retrieve(store.current(), dangling).collect()
+
+
 def test_a_manifest_may_have_blank_lines_or_be_absent(spark, tmp_path):
     entry = {"line_no": 1, "ingested_at": "2026-01-11T04:00:00.000060", "game_date": str(DAY)}
     (tmp_path / "manifest.jsonl").write_text(f"\n{json.dumps(entry)}\n  \n\n")
-    lines = read_folder(spark, MANIFEST, str(tmp_path / "manifest.jsonl"))
+    lines = read_folder(spark, FLAT_MANIFEST, str(tmp_path / "manifest.jsonl"))
     assert column(lines, "ingested_at") == [morning_after(DAY, 1e-6)]
     assert read_folder(spark, MANIFEST, str(tmp_path / "absent")).isEmpty()
 

@@ -64,6 +64,13 @@ PAYLOAD_CASES = [
     ('{"resultSets": {"headers": [], "rowSet": [[1]]}}', True, False, 0),
     ('{"message": "busy"}', True, False, 0),
     ("{}", True, False, 0),
+    ('{"error": "[503] busy", "error": "retry"}', True, False, 0),
+    ('{"a": 1, "a": 2, "resultSets": [{"headers": ["[A"], "rowSet": [["[TBD]"]]}]}', True, True, 1),
+    ('{"resultSets": [{"headers": {"A": [1]}, "rowSet": [[1]]}, [{"rowSet": [2]}]]}', True, False, 1),
+    (json.dumps({"resultSets": ['{"headers": [], "rowSet": [[1]]}']}), True, False, 0),
+    ('{"long": %s.5}' % ("7" * 5000), True, False, 0),
+    *[(text, False, False, 0) for text in ("{1.5: 2}", '{"a": 01.5}', '{"resource": [1,,2]}')],
+    *[(text, False, False, 0) for text in ('{"a": NaN}', '{"a": "b 1.5}', json.dumps(GOOD))],
     *[(GOOD + tail, False, False, 0) for tail in ("x", "]", "]}", GOOD, "," + GOOD)],
     *[(text, False, False, 0) for text in (GOOD[:-1], f"[{GOOD}]", "", "null", "7", "{'a': 1}")],
 ]
@@ -124,6 +131,46 @@ def test_any_row_and_its_cells_survive_unpacking(folder_of, rows):
         assert present == (row[:3] if isinstance(row, list) else [])
 
 
+SPELLED_NUMBERS = [
+    *[("GAME_ID", text, text) for text in ("22500641.0", "12.50", "1e3", "-0", "0." + "1" * 50)],
+    ("PLAYER_ID", "9007199254740993.0", 9007199254740993),
+    ("PLAYER_ID", "9.0071992547409939E15", 9007199254740993),
+    ("PLAYER_ID", "-9223372036854775808.9", -(2**63)),
+    ("PLAYER_ID", "1e-999999999", 0),
+    *[("PLAYER_ID", text, None) for text in ("9223372036854775808.0", "1e400")],
+]
+
+
+@pytest.mark.parametrize("stray", [[], [7], ["[1]", {"a": 1}]], ids=["none", "number", "others"])
+def test_numbers_keep_their_spelling_whatever_rows_stand_beside_them(folder_of, stray):
+    lines = [line(**{header: f"<{text}>"}) for header, text, _ in SPELLED_NUMBERS]
+    nested = [{**row, "WL": [1, 2]} for row in lines]
+    text = payload(PLAYER_HEADERS, lines + nested + stray).replace('"<', "").replace('>"', "")
+    found = parsed_lines(folder_of, PLAYER_ENDPOINT, text)
+    assert len(found) == 2 * len(lines) + len(stray)
+    for (header, spelled, expected), row in zip(2 * SPELLED_NUMBERS, found):
+        assert row[header.lower()] == expected
+        assert expected is not None or f",{spelled}," in row["raw_row"]
+
+
+def test_a_stored_reject_names_its_first_faulty_cell(spark, folder_of):
+    players = [line(PLAYER_ID="x", GAME_ID=None), line(GAME_ID=""), line(PTS=-1, PLAYER_NAME=None)]
+    players += [line(PTS=""), line(MIN="x", AST="x"), line(MIN="x"), ["22025"], 7, line()]
+    teams = payload([name for name in PLAYER_HEADERS if name != "TOV"], [line(), line(WL=[])])
+    folder = folder_of({SNAPSHOTS: snapshots({PLAYER_ENDPOINT: players, TEAM_ENDPOINT: teams})})
+    faults = queries.rejects_by_header(spark, folder).select("header", "fault", "rejected")
+    assert sorted(faults.collect()) == [
+        ("GAME_ID", "blank", 1),
+        ("MIN", "unreadable", 2),
+        ("PLAYER_ID", "no_cell", 2),
+        ("PLAYER_ID", "unreadable", 1),
+        ("PTS", "blank", 1),
+        ("PTS", "negative", 1),
+        ("TOV", "no_header", 1),
+        ("WL", "unreadable", 1),
+    ]
+
+
 def test_the_first_failed_check_gives_the_reason(folder_of):
     missing = "missing PLAYER_ID or GAME_ID"
     cases = [

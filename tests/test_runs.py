@@ -1,6 +1,7 @@
 """Operating a warehouse: loads, replays, recoveries and migrations."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from courtlake import definitions
 from courtlake.bronze.documents import HeaderFix
-from courtlake.gold import building, marts
+from courtlake.bronze.landing import land_responses
+from courtlake.gold import building, marts, refreshing
 from courtlake.plans import queries, runs
 from courtlake.plans.warehouse import Warehouse
 from courtlake.quality import reconciliation
@@ -34,7 +36,14 @@ from courtlake.silver.queries import replace_quarantine
 from courtlake.sources import store as store_module
 from courtlake.sources.tables import DataFolder
 from tests.builders import DAY, game, game_lines, later, line, response, snapshots, team_game
-from tests.support import assert_matches_sql, assert_same_rows, column, read_records, records
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    read_records,
+    records,
+    unreadable,
+)
 
 REMATCH = later(2)
 MERGED_AS = {
@@ -138,6 +147,61 @@ def test_a_correction_wins_and_a_withdrawn_line_fails_only_its_day(spark, folder
     assert column(warehouse.read(REPORTS), "status") == ["fail", "pass"]
 
 
+def test_a_correction_that_lands_during_a_load_is_picked_up_by_the_next(spark, folder_of):
+    warehouse = Warehouse.create(spark)
+
+    def load_new() -> list[str]:
+        snapshots, listing = warehouse.read(SNAPSHOTS), warehouse.list_snapshots()
+        return column(loading.load_new_snapshots(warehouse.silver, snapshots, listing), "action")
+
+    with warehouse.bronze.change() as draft:
+        land_responses(draft, responses_of(folder_of, {DAY: game_lines(points=22)}))
+    with warehouse.bronze.change() as draft:
+        land_responses(draft, responses_of(folder_of, {DAY: game_lines(points=44)}))
+        assert load_new() == ["loaded"]
+    assert column(warehouse.read(PLAYER_GAMES), "points") == [12, 22]
+    assert load_new() + load_new() == ["loaded", "skipped"]
+    assert column(warehouse.read(PLAYER_GAMES), "points") == [12, 44]
+
+
+def test_reports_leave_outdated_marts_aside_until_gold_is_refreshed(spark, folder_of):
+    warehouse = Warehouse.create(spark)
+    building.rebuild(warehouse.gold, warehouse.silver.current())
+    built = warehouse.gold.current()
+    refreshing.refresh(warehouse.gold, warehouse.silver.current())
+    assert warehouse.gold.current() == built
+
+    landed = folder_of({SNAPSHOTS: snapshots(game_lines())}).read(SNAPSHOTS)
+    loading.load_snapshots(warehouse.silver, landed)
+    assert not warehouse.holds(marts.COMPLETENESS)
+    assert column(reports.monthly_reliability(spark, warehouse), "games") == [1]
+    refreshing.refresh(warehouse.gold, warehouse.silver.current())
+    assert warehouse.holds(marts.COMPLETENESS)
+    assert column(warehouse.read(marts.COMPLETENESS), "games") == [1]
+
+
+def test_runs_open_no_files_of_other_dates(spark, folder_of):
+    last_year, warehouse = later(-365), Warehouse.create(spark)
+    logs = [(DAY, "2025-26", *log) for log in game_lines().items()]
+    logs += [(last_year, "2024-25", *log) for log in game_lines("old", last_year).items()]
+    arrived = [response(n, e, rows, day, season=s) for n, (day, s, e, rows) in enumerate(logs)]
+    runs.bootstrap(warehouse, folder_of({RESPONSES: arrived}).read(RESPONSES))
+
+    def old_files(table):
+        return Path(warehouse.root).glob(f"*/{table.name}/**/game_date={last_year}/*.json")
+
+    with unreadable(old_files(SNAPSHOTS)), unreadable(old_files(REPORTS)):
+        with unreadable(old_files(MANIFEST)):
+            assert column(runs.daily_run(warehouse, DAY), "reconciliation_status") == ["pass"]
+        assert column(runs.replay(warehouse, DAY, DAY), "status") == ["success"]
+        assert column(runs.rebuild(warehouse, "2025-26"), "reconciliation_passed") == [1]
+
+    before = warehouse.silver.current()
+    with pytest.raises(runs.UnknownSeason):
+        runs.rebuild(warehouse, "1999-00")
+    assert warehouse.silver.current() == before
+
+
 @pytest.mark.parametrize("day", ["01/10/2026", "2026-1-10", "2026-02-30", "20260110"])
 def test_a_malformed_date_is_refused_before_anything_is_written(spark, tmp_path, day):
     with pytest.raises(ValueError):

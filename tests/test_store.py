@@ -8,7 +8,7 @@ from courtlake.operators.merge import replace_groups, upsert, upsert_if_newer
 from courtlake.schemas import PLAYER_GAMES, TEAM_GAMES
 from courtlake.sources.store import ConcurrentChange, LayoutMismatch
 from tests.builders import DAY, later, player_game
-from tests.support import assert_same_rows, column, records
+from tests.support import assert_same_rows, column, records, unreadable
 
 THREE_DAYS = [player_game(f"g{n}", day=later(n), points=n) for n in range(3)]
 
@@ -79,6 +79,24 @@ def test_a_row_that_moves_to_another_date_leaves_the_old_one(filled, lines):
         assert content(filled) == [("g0", later(days), 9), ("g1", later(1), 1), ("g2", later(2), 2)]
 
 
+def test_a_later_merge_opens_no_file_of_other_dates(filled, lines):
+    for days in (0, 7):
+        with filled.change() as draft:
+            upsert(draft, PLAYER_GAMES, lines(player_game(f"g{days}", day=later(days))))
+    needed = filled.current().read_days(PLAYER_GAMES, [DAY, later(7)]).inputFiles()
+    with unreadable({*filled.read(PLAYER_GAMES).inputFiles()} - {*needed}), filled.change() as draft:
+        upsert(draft, PLAYER_GAMES, lines(player_game("g0", day=later(7), points=9)))
+    assert content(filled)[::3] == [("g0", later(7), 9), ("g7", later(7), 1)]
+
+
+def test_a_row_can_move_after_its_table_was_replaced_by_other_means(filled, lines):
+    with filled.change() as draft:
+        upsert(draft, PLAYER_GAMES, lines(player_game("g0")))
+        draft.replace(PLAYER_GAMES, lines(player_game("g0", day=later(30))))
+        upsert(draft, PLAYER_GAMES, lines(player_game("g0", day=later(31))))
+    assert content(filled) == [("g0", later(31), 1)]
+
+
 def test_a_stored_row_can_outrank_an_incoming_one(filled, lines):
     incoming = lines(player_game("g0", points=1), player_game("g2", points=1))
     with filled.change() as draft:
