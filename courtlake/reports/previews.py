@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtlake.gold.marts import form_after, player_history, prior_form, rest, team_history
 from courtlake.operators.calendar import join_last_before, sum_earlier_days
-from courtlake.operators.skew import join_back
+from courtlake.operators.skew import find_hot_keys, salted_join
 from courtlake.schemas import GAME_ORDER, SIDES, TEAM_GAMES
 
 _TEAM_DAY = ["team_id", "game_date"]
@@ -86,6 +86,7 @@ def roster_form(team_games: DataFrame, player_games: DataFrame) -> DataFrame:
         .groupBy(*_TEAM_DAY, "roster_game_id")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
-    return join_back(team_games, rosters, _TEAM_DAY).select(
+    hot = find_hot_keys(team_games, ["team_id"], GAME_ORDER)
+    return salted_join(team_games, rosters, _TEAM_DAY, hot, "left").select(
         "team_id", "game_id", "game_date", "roster_game_id", *figures
     )

@@ -1,4 +1,4 @@
-"""Reports over a table source. They use its written marts if it has any."""
+"""Reports over a table source. They use its written marts if those are up to date."""
 
 from datetime import date
 
@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from courtlake.functions.dates import strict_date
 from courtlake.gold import marts
 from courtlake.gold.building import read_or_compute
-from courtlake.reports import coverage, players, previews, rest, scoring, summary, teams
-from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, TEAM_GAMES, TEAMS
+from courtlake.reports import (
+    availability,
+    coverage,
+    players,
+    previews,
+    rest,
+    scoring,
+    summary,
+    teams,
+)
+from courtlake.schemas import GAMES, PLAYER_GAMES, PLAYERS, RUNS, TEAM_GAMES, TEAMS
 from courtlake.sources.store import TableStore
 from courtlake.sources.tables import Source, open_source, read_table, read_tables
 
@@ -32,11 +41,10 @@ def hottest_players(
     """Each league's eight players in the best form entering a date, and their points that night."""
     tables = open_source(spark, source)
     if tables.holds(marts.PLAYER_FORM):
-        form = tables.read(marts.PLAYER_FORM)
-    else:
-        until_then = F.col("game_date") <= strict_date(day)
-        form = marts.player_form(tables.read(PLAYER_GAMES).where(until_then))
-    return scoring.hottest(form, tables.read(PLAYERS), day)
+        return scoring.hottest(tables.read(marts.PLAYER_FORM), tables.read(PLAYERS), day)
+    lines = tables.read(PLAYER_GAMES)
+    form = scoring.form_entering(lines, day)
+    return scoring.hottest(form, tables.read(PLAYERS), day, lines=lines)
 
 
 def trending_players(
@@ -61,6 +69,21 @@ def scouting_profile(spark: SparkSession, source: Source) -> DataFrame:
     return players.scouting_figures(*read_tables(spark, source, PLAYER_GAMES, PLAYERS))
 
 
+def form_as_known(spark: SparkSession, source: Source) -> DataFrame:
+    """Each player's form as the loads had made it known by noon before every game."""
+    return availability.known_form(*read_tables(spark, source, PLAYER_GAMES, RUNS))
+
+
+def absence_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """How each team fared with and without each of its players, while they were with it."""
+    return availability.with_and_without(*read_tables(spark, source, PLAYER_GAMES, TEAM_GAMES))
+
+
+def team_efficiency(spark: SparkSession, source: Source) -> DataFrame:
+    """Each team's pace and its rates per opportunity, on offense and on defense."""
+    return teams.efficiency(read_table(spark, source, TEAM_GAMES))
+
+
 def team_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Wins and average point differential per team, beside the league's median wins."""
     return teams.performance(*read_tables(spark, source, TEAM_GAMES, TEAMS))

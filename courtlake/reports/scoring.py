@@ -1,5 +1,6 @@
 """Who scores, who is in form and who is rising or falling."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from courtlake.functions.dates import strict_date
 from courtlake.functions.numbers import ratio_to_tenth
 from courtlake.gold.marts import FORM_GAMES, player_history, with_form
 from courtlake.operators.ranking import top_per_group
-from courtlake.operators.skew import salted_join
+from courtlake.operators.skew import find_hot_keys, salted_join
 from courtlake.schemas import GAME_ORDER
 from courtlake.sources.scratch import stage
 
@@ -65,15 +66,35 @@ def leader_trends(
     )
 
 
+def form_entering(player_games: DataFrame, day: date | str) -> DataFrame:
+    """The form rows of one date, from no more than the last ten earlier games of its players."""
+    day = strict_date(day)
+    lines = player_games.select(*LEAGUE_PLAYER, *GAME_ORDER, "points")
+    tonight = lines.where(F.col("game_date") == day)
+    history = player_history(lines.where(F.col("game_date") <= day))
+    theirs = history.only_keys_in(tonight.select("player_id").distinct()).rows
+    earlier = theirs.where(F.col("game_date") < day)
+    lead_in = top_per_group(earlier, ["player_id"], [*map(F.desc, GAME_ORDER)], FORM_GAMES)
+    needed = replace(history, frame=tonight.unionByName(lead_in.drop("place")))
+    return with_form(needed, {"avg_points_prior_10": "points"}).where(F.col("game_date") == day)
+
+
 def hottest(
-    form: DataFrame, players: DataFrame, day: date | str, min_prior: int = 2, top: int = 8
+    form: DataFrame,
+    players: DataFrame,
+    day: date | str,
+    min_prior: int = 2,
+    top: int = 8,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """From the form mart, each league's best scorers entering ``day`` and what they then scored."""
-    tonight = (
-        form.where(F.col("game_date") == strict_date(day))
-        .where(F.col("games_prior_10") >= min_prior)
-        .join(players.select("player_id", "player_name"), "player_id")
-    )
+    """From the form mart, each league's best scorers entering ``day`` and what they then scored.
+
+    Where the form is not stored, the ``lines`` that it is made from tell which players are hot.
+    """
+    on_day = F.col("game_date") == strict_date(day)
+    hot = find_hot_keys((form if lines is None else lines).where(on_day), ["player_id"], ["game_id"])
+    qualified = form.where(on_day & (F.col("games_prior_10") >= min_prior))
+    tonight = salted_join(qualified, players.select("player_id", "player_name"), ["player_id"], hot)
     by_form = [F.desc("avg_points_prior_10"), "player_id", "game_id"]
     return top_per_group(tonight, ["league_id"], by_form, top).select(
         "league_id",

@@ -16,6 +16,19 @@ TEAM_FORM_MEANS = {
 
 _LEAGUE_TEAM = ["league_id", "team_id"]
 
+# Possessions are estimated in hundredths, which keeps their sums exact.
+_POSSESSIONS = "(100 * (fga - oreb + tov) + 44 * fta)"
+# What each rate sums above and below its line.
+_RATES = {
+    "pace": (_POSSESSIONS, "100"),
+    "rating": ("10000 * points", _POSSESSIONS),
+    "efg_pct": ("2 * fgm + fg3m", "2 * fga"),
+    "tov_rate": ("100 * tov", _POSSESSIONS),
+    "oreb_rate": ("oreb", "oreb + other_dreb"),
+    "ft_rate": ("ftm", "fga"),
+}
+_RATE_INPUTS = "points fgm fga fg3m ftm fta oreb dreb tov".split()
+
 
 def performance(team_games: DataFrame, teams: DataFrame) -> DataFrame:
     """Wins and mean margin per league and abbreviation, beside the league's median wins."""
@@ -86,6 +99,36 @@ def standings(team_games: DataFrame) -> DataFrame:
     )
 
 
+def efficiency(team_games: DataFrame) -> DataFrame:
+    """Pace, points per 100 possessions and the four factors, over the games with exactly two sides.
+
+    A team's 'offense' measures its own lines and its 'defense' those of its opponents. A rate
+    leaves out the lines that lack any of its inputs.
+    """
+    figures = ", ".join(f"bigint({name}) AS {name}" for name in _RATE_INPUTS)
+    line = F.expr(f"struct(team_id, league_id, struct({figures}) AS figures)")
+    games = team_games.groupBy("game_id").agg(
+        F.min(line).alias("one"), F.max(line).alias("two"), F.count("*").alias("sides")
+    )
+    views = [
+        f"'{side}', {team}.league_id, {team}.team_id, {measured}.figures, {other}.figures.dreb"
+        for measured, other in (("one", "two"), ("two", "one"))
+        for side, team in (("offense", measured), ("defense", other))
+    ]
+    rates = [
+        f"""try_divide(
+            sum(nvl2({below}, {above}, NULL)), sum(nvl2({above}, {below}, NULL))) AS {name}"""
+        for name, (above, below) in _RATES.items()
+    ]
+    return (
+        games.where("sides = 2")
+        .selectExpr(f"stack(4, {', '.join(views)}) AS (side, league_id, team_id, line, other_dreb)")
+        .select("*", "line.*")
+        .groupBy(*_LEAGUE_TEAM, "side")
+        .agg(F.count("*").alias("games"), *map(F.expr, rates))
+    )
+
+
 def neutral_games(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Neutral-site games between known teams, whose home and away are only slots."""
     listed = neutral = games.where("is_neutral = 1")

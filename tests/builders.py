@@ -113,3 +113,32 @@ def game(game_id: str, home: int = 1, away: int = 2, day: date = DAY, **columns)
     usual = {"league_id": 1, "season": SEASON, "is_neutral": 0}
     sides = {"home_team_id": home, "away_team_id": away, "home_points": 88, "away_points": 80}
     return {**usual, **sides, "game_id": game_id, "game_date": day, **columns}
+
+
+def manifest_line(line_no: int, endpoint: str, records: int = 0, day: date = DAY, **columns) -> dict:
+    usual = {"league_id": 1, "season": SEASON, "ingested_at": morning_after(day)}
+    place = {"line_no": line_no, "endpoint": endpoint, "game_date": day}
+    return {**usual, **place, "record_count": records, **columns}
+
+
+def load_run(day: date = DAY, minutes: float = 0, **columns) -> dict:
+    """A success that starts and ends so many minutes after the day's snapshots were written."""
+    at = morning_after(day, minutes)
+    usual = {"run_id": str(at), "league_id": 1, "status": "success"}
+    return {**usual, "logical_date": day, "started_at": at, "finished_at": at, **columns}
+
+
+def reject(endpoint: str = PLAYER_ENDPOINT, day: date | None = DAY) -> dict:
+    return {"reject_id": 1, "league_id": 1, "endpoint": endpoint, "game_date": day, "reason": "bad"}
+
+
+def player(player_id: int, team_id: int | None = None) -> dict:
+    return {"player_id": player_id, "player_name": f"P{player_id}", "team_id": team_id}
+
+
+def scoring_run(player_id: int, points: list, first_day: int = 0, **columns) -> list[dict]:
+    """A player's lines on consecutive days, in games that are numbered in that order."""
+    return [
+        player_game(f"{n:02d}", player_id, later(first_day + n), points=scored, **columns)
+        for n, scored in enumerate(points)
+    ]

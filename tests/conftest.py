@@ -27,14 +27,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +63,17 @@ def folder_of(spark, tmp_path_factory):
     return make
 
 
+@pytest.fixture(scope="session")
+def answer(spark, folder_of):
+    """Runs a query on rows per table, and gives its rows in order as tuples."""
+
+    def run(query, tables: dict, where: str = "true") -> list[tuple]:
+        rows = query(spark, folder_of(tables).path).where(where).collect()
+        return sorted(map(tuple, rows))
+
+    return run
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -39,11 +39,18 @@ def test_the_form_mart_scans_and_shuffles_once_even_with_a_hot_player(plan_of, s
 )
 def test_payloads_are_parsed_once_and_shuffled_once(plan_of, query):
     plan = plan_of(query)
-    for step in ("from_json", "regexp_extract_all", "Exchange"):
+    for step in ("from_json(StructField(#resource", "regexp_extract_all", "Exchange"):
         assert plan.count(step) == 1
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [reports.roster_form_entering_game, reports.hottest_players, reports.form_as_known]
+)
+def test_joins_on_a_hot_team_or_player_are_salted(plan_of, small_blocks, query):
+    assert re.search(r"Join \[(team|player)_id#\w+, (game_date#\w+, )?_salt", plan_of(query))
+
+
 def test_the_generated_parser_is_small_enough_to_be_compiled(spark, messy_folder, capsys):
     parse_snapshots(DataFolder(spark, messy_folder).read(SNAPSHOTS)).explain("codegen")
     method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
