@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courtlake.llm.corpus import document_key, text_or_empty
 from courtlake.llm.layout import keep, look_up
 from courtlake.llm.positional_index import PositionalIndex, words_of
+from courtlake.sources.scratch import temporary_folder
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -78,7 +79,9 @@ def drop_contaminated(
     min_hit_percent: int = MIN_HIT_PERCENT,
 ) -> DataFrame:
     """The rows that ``contamination`` finds clean, with all their columns unchanged."""
-    report = contamination(PositionalIndex.build(documents), benchmark, width, min_hit_percent)
-    flagged = keep(report.where("contaminated").select("document").distinct(), "contaminated")
+    with temporary_folder(documents.sparkSession, "postings") as path:
+        index = PositionalIndex.build(documents, path)
+        report = contamination(index, benchmark, width, min_hit_percent)
+        flagged = keep(report.where("contaminated").select("document").distinct(), "contaminated")
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     return look_up(rows, flagged, ["document"], "left_anti").select("row.*")

@@ -56,7 +56,7 @@ _IDENTIFIER = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS.valu
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
     rf"(?:(?:{_TITLE}){{1,3}}|{_any_of(_FEMALE_NAMES, _MALE_NAMES)} )"
-    rf"(?:\p{{Lu}}\. )?{_NAME_WORD}(?: {_NAME_WORD})?"
+    rf"(?:\p{{Lu}}\. )?{_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD})?"
 )
 
 

@@ -43,10 +43,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         .groupBy("serial")
         .agg(F.sort_array(F.collect_list("new")).alias("new"))
     )
-    pieces = F.zip_with("gaps", "new.text", lambda gap, new: F.concat_ws("", gap, new))
+    texts = F.coalesce("new.text", F.array())
+    pieces = F.zip_with("gaps", texts, lambda gap, new: F.concat_ws("", gap, new))
     row = F.col("row").withField("text", F.array_join(pieces, ""))
-    rewritten = affected.join(replacements, "serial").select(
-        row.withField("n_replaced", F.size("new")).alias("row")
+    rewritten = affected.join(replacements, "serial", "left").select(
+        row.withField("n_replaced", F.size(texts)).alias("row")
     )
     untouched = documents.where(~is_affected).withColumn("n_replaced", F.lit(0))
     return untouched.union(rewritten.select("row.*"))

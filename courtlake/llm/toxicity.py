@@ -108,7 +108,7 @@ def train(
     tasks = math.ceil(examples.count() / settings.rows_per_task)
     if not tasks:
         return ToxicityModel(settings, np.array([_BIAS]), np.array([_BIAS_WITHOUT_EXAMPLES]))
-    state = documents.sparkSession.createDataFrame([], _STATE).toArrow()
+    state = pa.table({"feature": [_BIAS], "z": [0.0], "n": [0.0]})
     for number in range(settings.passes):
         state = _one_pass(examples, state, settings, tasks, seed=number)
     weights = settings.weights(state["z"].to_numpy(), state["n"].to_numpy())
