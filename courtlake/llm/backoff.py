@@ -43,7 +43,7 @@ _WORD_TYPES = {"vocabulary": "<u8", "codes": "<i4", "offsets": "<i8"}
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A table of ``ngram`` and ``count`` for each length from 1, and the number of words counted."""
+    """A table of ``ngram`` and ``count`` for each length from 1, and the number of words."""
 
     tables: list[DataFrame]
     n_words: int

@@ -1,4 +1,4 @@
-"""Reading a corpus folder, telling its documents apart, and choosing labelled ones to learn from."""
+"""Reading a corpus folder, telling its documents apart, and choosing some to learn from."""
 
 from urllib.parse import unquote
 

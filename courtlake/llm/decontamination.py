@@ -33,7 +33,7 @@ def contamination(
     min_hit_percent: int = MIN_HIT_PERCENT,
     slop: int = 0,
 ) -> DataFrame:
-    """How much of each indexed row is covered by windows of benchmark items (``item_id``, ``text``).
+    """How much of each indexed row lies in windows of benchmark items (``item_id``, ``text``).
 
     Returns ``document``, ``n_words``, ``n_hit`` (the words inside any occurrence of a window),
     ``item_ids`` (those with an occurring window, as sorted texts) and ``contaminated`` (some words

@@ -54,7 +54,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
 
 def _split_at_mentions(documents: DataFrame) -> DataFrame:
-    """Each ``row`` without its text, a ``serial``, its parsed ``mentions`` and the ``gaps`` around."""
+    """Each ``row`` less its text, a ``serial``, its ``mentions`` and the ``gaps`` around them."""
     named = documents.select(
         F.struct("*").withField("text", F.lit("")).alias("row"),
         text_or_empty().alias("text"),

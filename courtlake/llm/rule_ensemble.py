@@ -119,7 +119,8 @@ def _boosted_paths(
             values = {name: statistics[name][seen] for name in names} if len(path) < depth else {}
             split = _best_split(values, residuals[seen], curvatures[seen])
             if not split:
-                margins[rows] += _LEARNING_RATE * residuals[seen].sum() / (curvatures[seen].sum() + 1)
+                leaf_value = residuals[seen].sum() / (curvatures[seen].sum() + 1)
+                margins[rows] += _LEARNING_RATE * leaf_value
             for condition in split:
                 nodes.append(((*path, condition), rows[holds((condition,), statistics)[rows]]))
                 yield nodes[-1][0]

@@ -44,6 +44,6 @@ def scrub_personal_data(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Tokenize and pack every row: a row per piece, with its ``ids`` and its place in a sequence."""
+    """Tokenize and pack every row: a row per piece, with its ``ids`` and place in a sequence."""
     pieces = packing.cut_pieces(spread_out(documents), settings.tokenizer_file())
     return packing.place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))

@@ -19,7 +19,8 @@ def table(spark, tmp_path_factory):
     def make(rows, layout: str = DOCUMENTS) -> DataFrame:
         schema = to_arrow_schema(StructType.fromDDL(layout))
         path = str(tmp_path_factory.mktemp("table") / "rows.parquet")
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+        named = [dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(named, schema), path)
         return spark.read.schema(layout).parquet(path)
 
     return make

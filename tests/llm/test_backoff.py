@@ -48,8 +48,9 @@ def test_each_odd_document_is_scored_by_the_others(odd_documents, configure, mon
 
 def test_counts_of_one_corpus_score_another(table):
     trusted, texts = [prose(1, 400), "a b c d e"], [prose(1, 30), prose(2), "a b c d x e", None]
-    scored = backoff.score(table(enumerate(texts)), backoff.count_ngrams(table(enumerate(trusted)), 4))
-    assert_scores(scored, [(i, t, plain_score(t, counted(trusted, 4), 4)) for i, t in enumerate(texts)])
+    counts, plain = backoff.count_ngrams(table(enumerate(trusted)), 4), counted(trusted, 4)
+    scored = backoff.score(table(enumerate(texts)), counts)
+    assert_scores(scored, [(i, text, plain_score(text, plain, 4)) for i, text in enumerate(texts)])
     seen, unseen, _, empty = (row.perplexity for row in scored.orderBy("doc_id").collect())
     assert seen < 2 < unseen and empty is None
 

@@ -72,7 +72,8 @@ def test_empty_tables(table, classifier, expected):
     nothing = table([], LABELLED)
     model = classifier.train(nothing, nothing)
     assert classifier.score(nothing, model).isEmpty()
-    assert classifier.score(table([(1, "a")]), model).first().score == pytest.approx(expected, abs=0.01)
+    (scored,) = classifier.score(table([(1, "a")]), model).collect()
+    assert scored.score == pytest.approx(expected, abs=0.01)
 
 
 def test_the_end_of_a_long_text_counts(models, table):

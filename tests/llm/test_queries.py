@@ -22,7 +22,8 @@ def surrogate_key(configure):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.benchmark_contamination, queries.language_model_scores, queries.archived_pages]
+    "query",
+    [queries.benchmark_contamination, queries.language_model_scores, queries.archived_pages],
 )
 def test_against_sql(spark, sample_folder, query):
     with duckdb.connect() as connection:
@@ -30,7 +31,8 @@ def test_against_sql(spark, sample_folder, query):
             connection.read_parquet(f"{sample_folder}/{name}.parquet").create_view(name)
         expected = connection.sql(definitions.load()[query.__name__]).to_arrow_table()
     found = query(spark, sample_folder).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(found.to_pylist(), expected.to_pylist())
 
 
@@ -39,7 +41,8 @@ def test_against_sql(spark, sample_folder, query):
     [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.95)],
 )
 def test_accuracy_on_the_held_out_fold(spark, larger_folder, query, label, accuracy):
-    rows = records(query(spark, larger_folder).join(read_table(spark, larger_folder, "labels"), "doc_id"))
+    labels = read_table(spark, larger_folder, "labels")
+    rows = records(query(spark, larger_folder).join(labels, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     right = [row["predicted"] == row[label] for row in rows if row["held_out"]]
     assert sum(right) >= accuracy * len(right)
@@ -60,12 +63,13 @@ def corpus_folder(table, tmp_path):
     return make
 
 
-def test_every_stage_takes_effect_and_keeps_odd_rows_and_columns(spark, table, corpus_folder, odd_documents):
+def test_every_stage_takes_effect_on_odd_documents(spark, table, corpus_folder, odd_documents):
     good = [(n, prose(100 + n, n), 1) for n in range(80)]
     junk = [(n, "### ".join(prose(100 + n).split()), 0) for n in range(80, 100)]
     folder = corpus_folder(good + junk, [prose(31, 20)])
     # The address is made up.
-    planted = [(30, "### ".join(prose(30).split())), (31, prose(31)), (32, f"{prose(32)} Mr. Ox a@b.org")]
+    personal = f"{prose(32)} Mr. Ox a@b.org"
+    planted = [(30, "### ".join(prose(30).split())), (31, prose(31)), (32, personal)]
     documents = odd_documents.unionByName(table(planted), allowMissingColumns=True)
     documents = documents.withColumn("n_chars", F.lit(None).cast("bigint"))
 

@@ -19,7 +19,8 @@ def chains(text: str | None, length: int = 3, distance: int = 1) -> frozenset:
     for place, word in enumerate(words):
         passed += word not in COMMON
         if word in COMMON or place == 0 or len(content) == len(words):
-            found.add((word, *content[passed + distance - 1 : passed + length * distance : distance]))
+            chain = content[passed + distance - 1 : passed + length * distance : distance]
+            found.add((word, *chain))
     return frozenset(found)
 
 

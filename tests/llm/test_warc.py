@@ -25,11 +25,12 @@ def record(kind: str, block: bytes, more: str = "") -> bytes:
     return head.encode() + block + b"\r\n\r\n"
 
 
-HTTP = "Content-Type: application/http;\r\n msgtype=response\r\nWARC-Target-URI: http://a.example/\r\n"
+HTTP = "Content-Type: application/http;\r\n msgtype=response\r\nWARC-Target-URI: http://a.test/\r\n"
+CHUNKED = b"HTTP/1.1 200 OK\nTransfer-Encoding: chunked\n\n2\r\nab\r\n1\r\nc\r\n0\r\n"
 FOREIGN = [
     record("warcinfo", b"software: none"),
     record("response", b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + record("resource", b"inner"), HTTP),
-    record("response", b"HTTP/1.1 200 OK\nTransfer-Encoding: chunked\n\n2\r\nab\r\n1\r\nc\r\n0\r\n", HTTP),
+    record("response", CHUNKED, HTTP),
 ]
 
 
@@ -73,9 +74,11 @@ def test_pushed_filters_follow_sql(tmp_path, pushed, rows):
 def test_an_unwanted_payload_is_never_decoded(tmp_path):
     damaged = bytearray(encode_record({"WARC-Type": "resource"}, os.urandom(50_000), 1))
     damaged[-100] ^= 0xFF
-    (tmp_path / "a.warc.gz").write_bytes(damaged + encode_record({"WARC-Type": "metadata"}, b"x", 1))
+    sound = encode_record({"WARC-Type": "metadata"}, b"x", 1)
+    (tmp_path / "a.warc.gz").write_bytes(damaged + sound)
     assert read(tmp_path, ["record_type"]) == [("resource",), ("metadata",)]
-    assert read(tmp_path, filters=[api.EqualTo(("record_type",), "metadata")]) == [("metadata", b"x")]
+    only_metadata = api.EqualTo(("record_type",), "metadata")
+    assert read(tmp_path, filters=[only_metadata]) == [("metadata", b"x")]
     with pytest.raises(MalformedArchive, match="a.warc.gz"):
         read(tmp_path)
 
@@ -107,8 +110,10 @@ def test_only_committed_files_count_and_small_ones_share_a_task(tmp_path, compre
 
 def test_spark_pushes_header_filters_and_keeps_the_others(spark, tmp_path, capsys):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
-    wanted = source.read_warc(spark, str(tmp_path)).where("record_type = 'response' AND length(payload) = 3")
-    assert rows_of(wanted, "content_type", "payload") == {("application/http; msgtype=response", b"abc"): 1}
+    archived = source.read_warc(spark, str(tmp_path))
+    wanted = archived.where("record_type = 'response' AND length(payload) = 3")
+    (found,) = wanted.collect()
+    assert (found.content_type, found.payload) == ("application/http; msgtype=response", b"abc")
     wanted.explain()
     (left_to_spark,) = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
     assert "length(payload" in left_to_spark and "record_type" not in left_to_spark
@@ -126,7 +131,8 @@ def test_odd_pages_survive_the_round_trip(spark, table, tmp_path):
     for (page_id, _, html), original in zip(pages, refers_to):
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected[page_id, len(payload), digest, "revisit" if original else "response", original] += 1
+        kind = "revisit" if original else "response"
+        expected[page_id, len(payload), digest, kind, original] += 1
     assert rows_of(list_pages(spark, str(tmp_path))) == expected
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir())
     assert stored.count(long.encode()) == 1
