@@ -58,10 +58,11 @@ def append_snapshots(
     the league and response that identify its line there.
     """
     write_id, landed_at = new_write_id(), timestamp(utc_now())
+    folder = folder_of(SNAPSHOTS)
     location = f"write={write_id}/%s#league_id=%d&response_id=%d"
     snapshots = payloads.withColumns(
         {
-            "file_path": F.format_string(location, folder_of(SNAPSHOTS), "league_id", "response_id"),
+            "file_path": F.format_string(location, folder, "league_id", "response_id"),
             "written_at": landed_at,
             "ingested_at": landed_at,
             "landing": F.struct(landed_at.alias("landed_at"), "precedence", "response_id"),

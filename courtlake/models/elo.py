@@ -16,7 +16,7 @@ from courtlake.operators.skew import join_back
 from courtlake.schemas import GAMES, SIDES
 from courtlake.session import shuffle_partitions
 from courtlake.sources.scratch import scratch_folder, stage
-from courtlake.sources.tables import cluster_by_day
+from courtlake.sources.tables import clustered
 
 START_RATING = 1500.0
 K_FACTOR = 20
@@ -73,7 +73,7 @@ def _play_in_tasks(games: DataFrame, bundles: int) -> DataFrame:
 def _play_with_joins(games: DataFrame) -> DataFrame:
     """Play date by date. Each step writes every team's rating before its date and gain on it."""
     spark = games.sparkSession
-    games = stage(cluster_by_day(GAMES, games), "elo-games")
+    games = stage(clustered(GAMES, games), "elo-games")
     folder = scratch_folder(spark, "elo-ratings")
     home_gain = f"nvl({K_FACTOR} * (result - {_EXPECTED}), 0)"
     both_sides = f"""stack(2,

@@ -24,7 +24,7 @@ def add_rows(draft: Draft, table: Table, rows: DataFrame) -> None:
 
 
 def rows_with_keys(release: Release, table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows whose ``hashed`` column has a value found in ``keys``, which is read twice."""
+    """The stored rows whose ``hashed`` column has a value found in ``keys``, a scan read twice."""
     stored = release.read(table)
     if release.holds(table):
         (buckets,) = keys.agg(F.collect_set(bucket_of(table))).first()

@@ -13,7 +13,7 @@ from courtlake.schemas import MANIFEST, RESPONSES, SNAPSHOTS, STORED_TABLES, Tab
 from courtlake.sources.store import TableStore
 from courtlake.streaming import form, intake, monitors
 
-_OF_LANDINGS_AND_STREAMS = [
+_OF_OTHER_JOBS = [
     value
     for module in (landing, seasons, form, intake, monitors)
     for value in vars(module).values()
@@ -23,7 +23,7 @@ _OF_LANDINGS_AND_STREAMS = [
 # What can be compacted, by name. Snapshots never move, because the manifest names their folders.
 TABLES = {
     table.name: table
-    for table in (*STORED_TABLES, *GOLD_TABLES, KEY_DATES, MANIFEST, REPORTS, *_OF_LANDINGS_AND_STREAMS)
+    for table in (*STORED_TABLES, *GOLD_TABLES, KEY_DATES, MANIFEST, REPORTS, *_OF_OTHER_JOBS)
 }
 
 

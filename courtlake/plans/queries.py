@@ -64,7 +64,7 @@ def verify_season_rebuild(
 def repair_failed_days(
     spark: SparkSession, data_folder: str, skip_landing: bool = False
 ) -> DataFrame:
-    """Work off failed reconciliations in a copy of the folder's warehouse; which days still fail."""
+    """Work off failed reconciliations in a copy of the folder's warehouse; which still fail."""
     responses = None if skip_landing else read_table(spark, data_folder, RESPONSES)
     return runs.repair(Warehouse.create(spark).adopt(data_folder), responses)
 

@@ -201,9 +201,11 @@ def repair(warehouse: Warehouse, responses: DataFrame | None = None) -> DataFram
 
     failing = failures(reconcile_all(warehouse, F.lit(True)), "failed_after")
     days = stage(due.join(failing, LEAGUE_DAY, "full"), "repaired-days")
-    final = reconcile_days(bronze, warehouse.silver.current(), days, distinct_days("game_date", days))
+    silver, dates = warehouse.silver.current(), distinct_days("game_date", days)
+    final = reconcile_days(bronze, silver, days, dates)
     write_reports(warehouse.reports, final)
-    return with_counts(days.join(outcomes, LEAGUE_DAY, "left"), LEAGUE_DAY, landed=landed).selectExpr(
+    days = with_counts(days.join(outcomes, LEAGUE_DAY, "left"), LEAGUE_DAY, landed=landed)
+    return days.selectExpr(
         *LEAGUE_DAY,
         """CASE WHEN failed_before IS NULL THEN 'not_due'
                 WHEN status <> 'success' THEN 'blocked'

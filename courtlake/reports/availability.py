@@ -23,6 +23,7 @@ _TALLIES = {
     "margin": "nvl(sum(plus_minus), 0)",
     "margins": "count(plus_minus)",
 }
+_MEANS = {"win_rate": ("wins", "decided"), "avg_margin": ("margin", "margins")}
 
 
 def known_form(player_games: DataFrame, runs: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def with_and_without(player_games: DataFrame, team_games: DataFrame) -> DataFram
     figures = [f"nvl({total.format('games')}, 0) AS games_{side}" for side, total in totals.items()]
     figures += [
         f"try_divide({total.format(above)}, {total.format(below)}) AS {name}_{side}"
-        for name, above, below in (("win_rate", "wins", "decided"), ("avg_margin", "margin", "margins"))
+        for name, (above, below) in _MEANS.items()
         for side, total in totals.items()
     ]
     in_span = days.where("game_date BETWEEN first_date AND last_date")

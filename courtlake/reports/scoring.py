@@ -92,7 +92,8 @@ def hottest(
     Where the form is not stored, the ``lines`` that it is made from tell which players are hot.
     """
     on_day = F.col("game_date") == strict_date(day)
-    hot = find_hot_keys((form if lines is None else lines).where(on_day), ["player_id"], ["game_id"])
+    stored = form if lines is None else lines
+    hot = find_hot_keys(stored.where(on_day), ["player_id"], ["game_id"])
     qualified = form.where(on_day & (F.col("games_prior_10") >= min_prior))
     tonight = salted_join(qualified, players.select("player_id", "player_name"), ["player_id"], hot)
     by_form = [F.desc("avg_points_prior_10"), "player_id", "game_id"]

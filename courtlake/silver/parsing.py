@@ -87,7 +87,7 @@ def typed_log(snapshots: DataFrame, log: GameLog) -> DataFrame:
 
 
 def _validate(typed: DataFrame, logs: Sequence[GameLog], headers: list[str]) -> DataFrame:
-    """Add ``reason``, ``fault`` and ``detail``, and keep ``raw_row`` only where there is a reason."""
+    """Add ``reason``, ``fault`` and ``detail``, and keep ``raw_row`` only for an invalid row."""
     faults = {f"{log.endpoint}_fault": _first_fault(log, headers) for log in logs}
     for name, fault in faults.items():
         typed = evaluate_once(typed, **{name: fault})

@@ -69,8 +69,9 @@ def player_form_job(player_games: DataFrame) -> StreamJob:
 
     def publish(draft: Draft, batch: DataFrame) -> None:
         arrived = batch.groupBy("player_id").agg(F.count("*").alias("arrived"))
+        stored = rows_near_keys(draft, CURRENT_FORM, batch)
         touched = materialize(
-            arrived.join(rows_near_keys(draft, CURRENT_FORM, batch), "player_id", "left").selectExpr(
+            arrived.join(stored, "player_id", "left").selectExpr(
                 "player_id", "arrived + nvl(games_seen, 0) AS games_seen", "last_lines"
             )
         )

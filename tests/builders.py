@@ -115,10 +115,10 @@ def game(game_id: str, home: int = 1, away: int = 2, day: date = DAY, **columns)
     return {**usual, **sides, "game_id": game_id, "game_date": day, **columns}
 
 
-def manifest_line(line_no: int, endpoint: str, records: int = 0, day: date = DAY, **columns) -> dict:
+def manifest_line(line_no: int, endpoint: str, records: int = 0, day: date = DAY) -> dict:
     usual = {"league_id": 1, "season": SEASON, "ingested_at": morning_after(day)}
     place = {"line_no": line_no, "endpoint": endpoint, "game_date": day}
-    return {**usual, **place, "record_count": records, **columns}
+    return {**usual, **place, "record_count": records}
 
 
 def load_run(day: date = DAY, minutes: float = 0, **columns) -> dict:

@@ -1,4 +1,4 @@
-"""Each check and repair on a few made-up rows, with ties, nulls and boundaries worked out by hand."""
+"""Each check and repair on made-up rows, with ties, nulls and boundaries worked out by hand."""
 
 from datetime import date
 
@@ -43,7 +43,8 @@ def test_backfill_calendar(answer):
     lines = [manifest_line(0, TEAM_ENDPOINT)]
     lines += [manifest_line(n, endpoint, day=later(n)) for n in (2, 3, 4) for endpoint in ENDPOINTS]
     runs = [load_run(later(2), status="failed"), load_run(later(3), -0.001), load_run(later(4))]
-    assert [(row[2], row[5]) for row in answer(backfill_calendar, {MANIFEST: lines, RUNS: runs})] == [
+    calendar = answer(backfill_calendar, {MANIFEST: lines, RUNS: runs})
+    assert [(row[2], row[5]) for row in calendar] == [
         ("01/10/2026", "one_endpoint"),
         ("01/11/2026", "not_fetched"),
         ("01/12/2026", "not_loaded"),
@@ -53,7 +54,8 @@ def test_backfill_calendar(answer):
 
 
 def test_reconciliation_triage(answer):
-    lines = [manifest_line(n, PLAYER_ENDPOINT, rows, later(n)) for n, rows in enumerate([2, 2, 2, 0, 9])]
+    sizes = [2, 2, 2, 0, 9]
+    lines = [manifest_line(n, PLAYER_ENDPOINT, rows, later(n)) for n, rows in enumerate(sizes)]
     tables = {
         MANIFEST: [*lines, manifest_line(5, PLAYER_ENDPOINT, 2, later(4))],
         PLAYER_GAMES: [player_game(str(n), day=later(n)) for n in range(5)],
@@ -71,8 +73,9 @@ def test_reconciliation_triage(answer):
 def test_reject_spikes(answer):
     days = [(50, 5), (0, 3), (50, 15), (4, 4), (6, 5)]
     lines = [manifest_line(n, TEAM_ENDPOINT, rows, later(n)) for n, (rows, _) in enumerate(days)]
-    rejects = [reject(day=later(n)) for n, (_, rejected) in enumerate(days) for _ in range(rejected)]
-    assert answer(queries.reject_spikes, {MANIFEST: lines, REJECTS: [*rejects, reject(day=None)]}) == [
+    rejects = [reject(day=later(n)) for n, (_, count) in enumerate(days) for _ in range(count)]
+    rejects.append(reject(day=None))
+    assert answer(queries.reject_spikes, {MANIFEST: lines, REJECTS: rejects}) == [
         (1, DAY, 50, 5, 0.1, None, False),
         (1, later(2), 50, 15, 0.3, 0.1, False),
         (1, later(3), 4, 4, 1.0, 0.2, False),
@@ -85,7 +88,8 @@ def test_grain_violations(answer):
     logs[PLAYER_ENDPOINT] += [line(PLAYER_ID=11), line(PLAYER_ID=21, PTS=-1)]
     resumed = snapshots({PLAYER_ENDPOINT: [], TEAM_ENDPOINT: [line(TEAM_ID=2)]}, later(1))
     sides = [team_game("007", 1), team_game("007", 2), team_game("7")]
-    assert answer(queries.grain_violations, {SNAPSHOTS: snapshots(logs) + resumed, TEAM_GAMES: sides}) == [
+    tables = {SNAPSHOTS: snapshots(logs) + resumed, TEAM_GAMES: sides}
+    assert answer(queries.grain_violations, tables) == [
         ("player_key", "007", "11", 2),
         ("team_key", "007", "2", 2),
         ("two_team_rows", "7", "", 1),
@@ -121,7 +125,8 @@ def test_box_score_mismatches(answer):
 def test_withdrawn_player_rows(answer):
     listed = {PLAYER_ENDPOINT: [line(PLAYER_ID=1), line(PLAYER_ID=2, PTS=-1)], TEAM_ENDPOINT: []}
     moved = {PLAYER_ENDPOINT: [line(later(1), PLAYER_ID=3)], TEAM_ENDPOINT: []}
-    landed = snapshots(listed) + snapshots(moved, later(1)) + snapshots({PLAYER_ENDPOINT: []}, later(2))
+    landed = snapshots(listed) + snapshots(moved, later(1))
+    landed += snapshots({PLAYER_ENDPOINT: []}, later(2))
     lines = [*(player_game("007", n) for n in (1, 2, 3, 4)), player_game("007", 5, later(2))]
     assert answer(queries.withdrawn_player_rows, {SNAPSHOTS: landed, PLAYER_GAMES: lines}) == [
         ("007", gone, 1, DAY, 1, 1, landed[0]["file_path"]) for gone in (2, 4)
@@ -129,7 +134,8 @@ def test_withdrawn_player_rows(answer):
 
 
 def test_stale_player_teams(answer):
-    lines = [player_game(g, n, team_id=team) for n in (1, 2, 3, 4) for g, team in (("9", 7), ("10", 8))]
+    teams = {"9": 7, "10": 8}
+    lines = [player_game(g, n, team_id=team) for n in (1, 2, 3, 4) for g, team in teams.items()]
     players = [player(1, team_id=7), player(2, team_id=8), player(3), player(5)]
     assert answer(queries.stale_player_teams, {PLAYER_GAMES: lines, PLAYERS: players}) == [
         (2, 8, 7, "9", DAY),
@@ -154,7 +160,8 @@ def test_misdated_rows(answer):
     rows = [line(), line(later(1)), line(later(1)), line(later(2), PTS=-1)]
     landed = snapshots({PLAYER_ENDPOINT: rows, TEAM_ENDPOINT: []})
     landed += snapshots({PLAYER_ENDPOINT: rows}, later(5))
-    assert answer(queries.misdated_rows, {SNAPSHOTS: landed}) == [(1, DAY, PLAYER_ENDPOINT, later(1), 2)]
+    misdated = answer(queries.misdated_rows, {SNAPSHOTS: landed})
+    assert misdated == [(1, DAY, PLAYER_ENDPOINT, later(1), 2)]
 
 
 def test_result_conflicts(answer):
@@ -179,10 +186,11 @@ def test_repair_failed_days(answer):
     strayed = game_lines("b", later(1))
     strayed[PLAYER_ENDPOINT][0]["GAME_DATE"] = str(later(9))
     late = [response(n, *log, later(1)) for n, log in enumerate(strayed.items())]
+    not_due = response(8, TEAM_ENDPOINT, [], later(5))
     tables = {
         MANIFEST: [manifest_line(n, e, 2, later(n)) for n in range(3) for e in ENDPOINTS],
         SNAPSHOTS: snapshots(game_lines()),
-        RESPONSES: [*late, response(7, TEAM_ENDPOINT, "{"), response(8, TEAM_ENDPOINT, [], later(5))],
+        RESPONSES: [*late, response(7, TEAM_ENDPOINT, "{"), not_due],
     }
     players, teams = "player_rows_accounted_for", "team_rows_accounted_for"
     assert answer(repair_failed_days, tables) == [

@@ -172,7 +172,8 @@ def test_every_location_names_a_folder_and_gives_its_payload_back(store, folder_
     for noted in lines:
         assert Path(store.root, SNAPSHOTS.name, noted["file_path"].partition("#")[0]).is_dir()
         text = retrieval.payload_at(store.current(), noted["file_path"])
-        assert noted["intact"] and hashlib.sha256(text.encode()).hexdigest() == noted["noted_sha256"]
+        assert hashlib.sha256(text.encode()).hexdigest() == noted["noted_sha256"]
+        assert noted["intact"]
     assert retrieval.payload_at(store.current(), adopted["file_path"]) == adopted["payload"]
 
     with pytest.raises(LookupError):

@@ -66,7 +66,7 @@ PAYLOAD_CASES = [
     ("{}", True, False, 0),
     ('{"error": "[503] busy", "error": "retry"}', True, False, 0),
     ('{"a": 1, "a": 2, "resultSets": [{"headers": ["[A"], "rowSet": [["[TBD]"]]}]}', True, True, 1),
-    ('{"resultSets": [{"headers": {"A": [1]}, "rowSet": [[1]]}, [{"rowSet": [2]}]]}', True, False, 1),
+    ('{"resultSets": [{"headers": {"A": []}, "rowSet": [1]}, [{"rowSet": [2]}]]}', True, False, 1),
     (json.dumps({"resultSets": ['{"headers": [], "rowSet": [[1]]}']}), True, False, 0),
     ('{"long": %s.5}' % ("7" * 5000), True, False, 0),
     *[(text, False, False, 0) for text in ("{1.5: 2}", '{"a": 01.5}', '{"resource": [1,,2]}')],

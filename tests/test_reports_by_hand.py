@@ -24,7 +24,8 @@ def test_leader_form_trend(answer):
 
 
 def test_hottest_players(answer):
-    histories = {1: [1, 2, 3, 3, 0], 2: [None, None, 7], 3: [40, 9], 4: [99, *[5] * 10, 6], 5: [9] * 4}
+    histories = {1: [1, 2, 3, 3, 0], 2: [None, None, 7], 3: [40, 9], 4: [99, *[5] * 10, 6]}
+    histories[5] = [9] * 4
     lines = [row for n, p in histories.items() for row in scoring_run(n, p, TONIGHT + 1 - len(p))]
     lines.append(player_game("99", 4, later(TONIGHT), points=None))
     tables = {PLAYER_GAMES: lines, PLAYERS: [player(n) for n in range(1, 5)]}
@@ -172,8 +173,8 @@ def test_form_as_known(answer):
 
 
 def test_absence_impact(answer):
-    results = [(1, 4.0), (0, -6.0), (None, None), (0, -2.0), (1, 9.0)]
-    sides = [team_game(str(n), day=later(n), win=w, plus_minus=m) for n, (w, m) in enumerate(results)]
+    results = enumerate([(1, 4.0), (0, -6.0), (None, None), (0, -2.0), (1, 9.0)])
+    sides = [team_game(str(n), 1, later(n), win=w, plus_minus=m) for n, (w, m) in results]
     lines = [player_game("0"), player_game("3", day=later(3)), player_game("0", 12, later(9))]
     assert answer(queries.absence_impact, {PLAYER_GAMES: lines, TEAM_GAMES: sides}) == [
         (1, 1, 11, 2, 2, 0.5, 0.0, 1.0, -6.0),
@@ -182,8 +183,8 @@ def test_absence_impact(answer):
 
 
 def test_team_efficiency(answer):
-    full = {"points": 60, "fga": 40, "fgm": 18, "fg3m": 4, "fta": 25, "ftm": 20, "oreb": 6, "tov": 5}
-    idle = {"points": 0, "fga": 0, "fgm": 0, "fg3m": 0, "fta": 25, "oreb": 11, "dreb": 18, "tov": 0}
+    full = dict(points=60, fga=40, fgm=18, fg3m=4, fta=25, ftm=20, oreb=6, tov=5)
+    idle = dict(points=0, fga=0, fgm=0, fg3m=0, fta=25, oreb=11, dreb=18, tov=0)
     sides = [team_game("a", 1, **full), team_game("a", 2, **idle), team_game("alone", 1, **full)]
     busy, still = (1, 50.0, 120.0, 0.5, 0.1, 0.25, 0.5), (1, 0.0, None, None, None, None, None)
     assert answer(queries.team_efficiency, {TEAM_GAMES: sides}) == [

@@ -84,7 +84,8 @@ def test_a_later_merge_opens_no_file_of_other_dates(filled, lines):
         with filled.change() as draft:
             upsert(draft, PLAYER_GAMES, lines(player_game(f"g{days}", day=later(days))))
     needed = filled.current().read_days(PLAYER_GAMES, [DAY, later(7)]).inputFiles()
-    with unreadable({*filled.read(PLAYER_GAMES).inputFiles()} - {*needed}), filled.change() as draft:
+    others = {*filled.read(PLAYER_GAMES).inputFiles()} - {*needed}
+    with unreadable(others), filled.change() as draft:
         upsert(draft, PLAYER_GAMES, lines(player_game("g0", day=later(7), points=9)))
     assert content(filled)[::3] == [("g0", later(7), 9), ("g7", later(7), 1)]
 
