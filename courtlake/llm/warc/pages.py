@@ -74,8 +74,8 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
     as it was read, ``record_type``, and for a revisit ``refers_to``, its response's page id.
     """
     page_id = F.col("headers")[PAGE_ID_HEADER].cast("bigint").alias("page_id")
-    stored = read_warc(spark, path, ["record_type", "record_id", "headers", "payload"])
-    measured = stored.where("record_type = 'response'").select(
+    columns = ["record_type", "record_id", "headers", "payload"]
+    measured = read_warc(spark, path, columns, "record_type = 'response'").select(
         page_id,
         F.length("payload").cast("bigint").alias("payload_bytes"),
         sha1_base32(F.col("payload")).alias("payload_digest"),
@@ -84,9 +84,10 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
     )
     responses = keep(measured, "responses")
 
-    pointing = read_warc(spark, path, ["record_type", "refers_to", "headers"])
-    pointing = pointing.where("record_type = 'revisit'").withColumnRenamed("refers_to", "record_id")
-    revisits = keep(pointing.select(page_id, "record_type", "record_id"), "revisits")
+    columns = ["record_type", "refers_to", "headers"]
+    pointing = read_warc(spark, path, columns, "record_type = 'revisit'")
+    target = F.col("refers_to").alias("record_id")
+    revisits = keep(pointing.select(page_id, "record_type", target), "revisits")
     targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
     targets = targets.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
     targets = keep(targets.distinct(), "revisited")

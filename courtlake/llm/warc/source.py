@@ -17,7 +17,7 @@ from itertools import count
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,23 +73,32 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS)) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    Filters on the header columns and ``content_length`` are decided before a record's block is
-    touched, and without the column ``payload`` no block is decoded. Spark keeps pushed filters with
-    the loaded table, so call this once for each differently filtered query.
+    What ``where`` says about the header columns and ``content_length`` is decided before a
+    record's block is touched, and without the column ``payload`` no block is decoded.
 
     An absent header is null and an empty folder gives no rows. A corrupt file fails the read.
     """
     register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{c} {COLUMNS[c]}" for c in columns))
-    return reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
+    # Later filters cannot pass a generator, so every scan of this table pushes the same ones.
+    return records.where(where).selectExpr("inline(array(struct(*)))")
 
 
 class WarcSource(api.DataSource):
     """Read options: ``maxPartitionBytes``, ``minPartitions``.
 
+    Spark 4.1 keeps the filters that it last pushed with a loaded Python table, and applies them to
+    its other scans too. So load anew for each query, or use ``read_warc``, which guards against it.
+
     Write options: ``maxFileBytes``, and ``compression`` (``gzip`` or ``none``). Files are only
     ever added, so the write mode must be ``append``.
     """

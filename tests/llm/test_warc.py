@@ -110,8 +110,8 @@ def test_only_committed_files_count_and_small_ones_share_a_task(tmp_path, compre
 
 def test_spark_pushes_header_filters_and_keeps_the_others(spark, tmp_path, capsys):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
-    archived = source.read_warc(spark, str(tmp_path))
-    wanted = archived.where("record_type = 'response' AND length(payload) = 3")
+    condition = "record_type = 'response' AND length(payload) = 3"
+    wanted = source.read_warc(spark, str(tmp_path), where=condition)
     (found,) = wanted.collect()
     assert (found.content_type, found.payload) == ("application/http; msgtype=response", b"abc")
     wanted.explain()
@@ -119,6 +119,12 @@ def test_spark_pushes_header_filters_and_keeps_the_others(spark, tmp_path, capsy
     assert "length(payload" in left_to_spark and "record_type" not in left_to_spark
 
 
+def test_one_filter_does_not_leak_into_another_use_of_the_records(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
+    archived = source.read_warc(spark, str(tmp_path))
+    assert archived.where("record_type = 'warcinfo'").union(archived).count() == 1 + len(FOREIGN)
+
+
 def test_odd_pages_survive_the_round_trip(spark, table, tmp_path):
     long, tricky = "<p>é🏀</p>" * 900_000, FOREIGN[1].decode()
     pages = [(5, "u", long), (2, "v\r\nWARC-Type: x", long), (None, "w", long), (3, None, tricky)]
