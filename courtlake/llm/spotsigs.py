@@ -24,6 +24,7 @@ from courtlake.llm.words import (
     hash_words,
     split_words,
 )
+from courtlake.operators.skew import find_hot_keys, salted_join
 
 CHAIN_LENGTH = 3
 SPOT_DISTANCE = 1
@@ -127,7 +128,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD) -
     outsiders = members.where("root != largest").select(
         *_LIST, member.alias("other"), F.col("root").alias("other_root")
     )
-    unmet = members.join(outsiders, _LIST).where("root = largest OR root < other_root")
+    meetings = salted_join(members, outsiders, _LIST, find_hot_keys(classed, _LIST, ["node"]))
+    unmet = meetings.where("root = largest OR root < other_root")
     links = first_links.union(_verified(unmet, sets, threshold))
 
     rooted = keep(_with_roots(signed.drop("set"), links), "rooted")
@@ -163,13 +165,15 @@ def _verified(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     A pair is dropped unfetched if too few signatures are left, from the one at which it meets.
     """
     needed = (F.col("size") + F.col("other.size")) * threshold / (1 + threshold) - _SLACK
-    pairs = (
+    pairs = keep(
         meetings.where("node != other.node")
         .where(F.least("rest", "other.rest") >= needed)
         .select("node", F.col("other.node").alias("parent"))
-        .distinct()
+        .distinct(),
+        "candidate-pairs",
     )
-    fetched = pairs.join(sets, "node").join(sets.toDF("parent", "parent_set"), "parent")
+    parents, hot = sets.toDF("parent", "parent_set"), find_hot_keys(pairs, ["parent"], ["node"])
+    fetched = salted_join(pairs.join(sets, "node"), parents, ["parent"], hot)
     similar = fetched.where(likeness(F.col("set"), F.col("parent_set"), threshold) >= threshold)
     ends = F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
     return keep(similar.select(*ends), "similar-sets")
