@@ -11,7 +11,7 @@ from courtlake.gold.building import DIM_GAME, FACT_PLAYER_GAME, FACT_TEAM_GAME,
 from courtlake.gold.marts import COMPLETENESS, FORM_GAMES, FORM_STATS, PLAYER_FORM, SCHEDULE_CONTEXT
 from courtlake.operators.comparing import compare
 from courtlake.operators.counting import union_all
-from courtlake.operators.merge import distinct_days, merged, upsert_last
+from courtlake.operators.merge import distinct_days, merged, rows_near_keys, upsert_last
 from courtlake.operators.ranking import top_per_group
 from courtlake.operators.skew import find_hot_keys, salted_join
 from courtlake.schemas import GAME_ORDER, GAMES, PLAYER_GAMES, TEAM_GAMES, Table
@@ -113,13 +113,16 @@ def _update_completeness(
 ) -> None:
     """Count again the changed dates, and those of games whose team rows lie on a changed date."""
     changed_sides = silver.read_days(TEAM_GAMES, side_days).select("game_id")
-    their_games = silver.read(GAMES).join(changed_sides, "game_id", "left_semi")
-    days = {*game_days, *distinct_days("game_date", their_games)}
+    days = {*game_days, *distinct_days("game_date", _of_games(silver, GAMES, changed_sides))}
     games = silver.read_days(GAMES, days)
-    sides = silver.read(TEAM_GAMES).join(games.select("game_id"), "game_id", "left_semi")
+    sides = _of_games(silver, TEAM_GAMES, games.select("game_id"))
     draft.replace_days(COMPLETENESS, days, marts.completeness(games, sides))
 
 
+def _of_games(silver: Release, table: Table, game_ids: DataFrame) -> DataFrame:
+    return rows_near_keys(silver, table, game_ids).join(game_ids, "game_id", "left_semi")
+
+
 def _update_mart(draft: Draft, mart: Table, lines: DataFrame, changed: list[date]) -> None:
     """Compute a mart again from the first changed date on, from as few earlier rows as it needs."""
     if not changed:
