@@ -1,8 +1,8 @@
 """The stages that turn a raw corpus into packed training sequences.
 
 Each takes ``(spark, documents, folder)``, where the corpus folder supplies labels and benchmark.
-All but the last return the columns that they were given. How nulls, empty and long texts, ties,
-repeated rows, empty tables and further columns are treated is stated by the operator each calls.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+long texts whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +14,40 @@ from courtlake.llm.pii.surrogates import replace_personal_data
 
 
 def filter_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop what the rules learned from the folder's labels reject. A null text counts as empty."""
+    """Drop what the rules learned from the folder's labels reject.
+
+    A row is judged by its text alone, a null text as an empty one, so repeated rows stay or go
+    together. A score exactly at the threshold stays.
+    """
     labelled = read_table(spark, folder, "documents")
     model = quality.train(labelled, read_training_labels(spark, folder))
     return quality.drop_poor(spread_out(documents), model)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one row, that with the least id, of each SimHash group. Wordless texts are one group."""
+    """Keep one row of each SimHash group: that with the least id, a null id counting as greatest.
+
+    Null, empty and blank texts are one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(spread_out(documents))
 
 
 def decontaminate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words in passages of the benchmark."""
+    """Drop documents with a twentieth or more of their words in passages of the benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together; different texts under an equal or
+    null id are judged apart.
+    """
     benchmark = read_table(spark, folder, "benchmark")
     return decontamination.drop_contaminated(spread_out(documents), benchmark)
 
 
 def scrub_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data with surrogates. No row goes, and ``n_chars`` follows the new text."""
+    """Replace personal data with surrogates. No row goes, and ``n_chars`` follows the new text.
+
+    Rows without personal data, null and empty texts among them, stay as they are. Ids play no part,
+    and repeated rows are rewritten alike.
+    """
     boxed = spread_out(documents).select("text", F.struct("*").alias("given"))
     scrubbed = replace_personal_data(boxed, settings.surrogate_key(spark))
     row = F.col("given").withField("text", F.col("text"))
@@ -44,6 +59,10 @@ def scrub_personal_data(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Tokenize and pack every row: a row per piece, with its ``ids`` and place in a sequence."""
+    """Tokenize and pack every row: a row per piece, with its ``ids`` and place in a sequence.
+
+    A null or empty text is the end id alone, and repeated rows and null ids are packed like any
+    other. Ties between pieces go by a seeded draw. Further columns are left behind.
+    """
     pieces = packing.cut_pieces(spread_out(documents), settings.tokenizer_file())
     return packing.place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
