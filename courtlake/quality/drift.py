@@ -10,7 +10,7 @@ from courtlake.bronze.manifest import latest_record_counts
 from courtlake.bronze.snapshots import SLOT, VERSION_ORDER
 from courtlake.operators.counting import with_counts
 from courtlake.operators.ranking import latest_per_key
-from courtlake.operators.skew import join_back
+from courtlake.operators.skew import find_hot_keys, join_back, salted_join
 from courtlake.operators.timeline import Timeline
 from courtlake.schemas import COUNTS, LEAGUE_DAY, PLAYER_ENDPOINT, PLAYER_GAMES
 from courtlake.silver.parsing import parse_latest, parse_snapshots, parsed_snapshots, valid_rows
@@ -97,7 +97,7 @@ def withdrawn_lines(player_games: DataFrame, snapshots: DataFrame) -> DataFrame:
     parsed = stage(parsed.select(*lineage, *key), "listed-keys")
     days = parsed_snapshots(parsed).select(*LEAGUE_DAY, "file_path")
     return (
-        player_games.join(days, LEAGUE_DAY)
+        salted_join(player_games, days, LEAGUE_DAY, find_hot_keys(player_games, LEAGUE_DAY, key))
         .join(valid_rows(parsed, PLAYER_LOG).select(key), key, "left_anti")
         .select(*key, *LEAGUE_DAY, "team_id", "points", "file_path")
     )
