@@ -12,6 +12,8 @@ from courtlake.llm.layout import keep, look_up
 LINKS = "node bigint, parent bigint"
 MAX_LINKS_IN_MEMORY = 1 << 20
 
+_ENDS = ["node", "parent"]
+
 
 def stars(ends: np.ndarray) -> np.ndarray:
     """Replace links (two rows of node ids) by one from each node to the least of its component."""
@@ -28,20 +30,21 @@ def stars(ends: np.ndarray) -> np.ndarray:
 
 
 def star_batches(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Thin a stream of links to stars that connect the same nodes, in bounded memory."""
-
-    def thinned() -> pa.RecordBatch:
-        return pa.record_batch(list(stars(np.hstack(held))), ["node", "parent"])
+    """Thin a stream of links to stars that connect the same nodes, in bounded memory.
 
+    A node whose links follow each other is left with one, wherever memory happens to fill up.
+    """
     held, size = [], 0
     for ends in links:
         held.append(ends)
         size += ends.shape[1]
         if size >= MAX_LINKS_IN_MEMORY:
-            yield thinned()
-            held, size = [], 0
-    if size:
-        yield thinned()
+            thinned = stars(np.hstack(held))
+            may_continue = thinned[0] == ends[0, -1]
+            yield pa.record_batch(list(thinned[:, ~may_continue]), _ENDS)
+            held, size = [thinned[:, may_continue]], 0
+    if held:
+        yield pa.record_batch(list(stars(np.hstack(held))), _ENDS)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,7 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         return star_batches(np.stack([batch["node"], batch["parent"]]) for batch in batches)
 
     while True:
-        links = keep(links.repartition("node").mapInArrow(merge, LINKS), "links")
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        links = keep(by_node.mapInArrow(merge, LINKS), "links")
         if _are_disjoint_stars(links):
             return links.withColumnRenamed("parent", "root")
         upward = links.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
