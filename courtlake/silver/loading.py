@@ -62,12 +62,13 @@ def load_snapshots(
     rows = parse_latest(snapshots, days=days, header_fix=header_fix)
     with temporary_table(silver.spark, rows) as parsed, silver.change() as draft:
         incoming = {table: incoming_rows(parsed, table) for table in SUPPLIED_BY}
+        incoming[GAMES] = materialize(incoming[GAMES])
         *_, outcomes = run_together(
             silver.spark,
             [
                 partial(upsert_all, draft, incoming, LOAD_ORDER),
                 partial(replace_rejects, draft, parsed, attempt),
-                lambda: materialize(_outcomes(parsed)),
+                lambda: materialize(_outcomes(parsed, incoming[GAMES])),
             ],
         )
         draft.append(RUNS, attempt.audit_rows(outcomes))
@@ -133,7 +134,7 @@ def _unused_reject_id(stored: DataFrame, serial: Column) -> Column:
     return highest + serial if highest < 2**62 else lowest - serial
 
 
-def _outcomes(parsed: DataFrame) -> DataFrame:
+def _outcomes(parsed: DataFrame, games: DataFrame) -> DataFrame:
     """A day's rows loaded are its valid log rows, its distinct players and teams, and its games."""
     day = ["league_id", "snapshot_date"]
     member = f"if(reason IS NULL, if(endpoint = '{TEAM_ENDPOINT}', team_id, player_id), NULL)"
@@ -143,7 +144,7 @@ def _outcomes(parsed: DataFrame) -> DataFrame:
     )
     tallies = [
         members.withColumn("loaded", F.expr("if(member IS NULL, 0, raw + 1)")),
-        incoming_rows(parsed, GAMES).selectExpr(*day, "'success' AS status", "1 AS loaded"),
+        games.selectExpr(*day, "'success' AS status", "1 AS loaded"),
     ]
     totals = {
         "rows_loaded": "sum(loaded)",
