@@ -3,7 +3,7 @@
 from unittest.mock import patch
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courtlake.llm import components
@@ -14,6 +14,7 @@ def groups_of(links: list[tuple]) -> dict:
     return groups_by_brute_force(range(12), lambda low, high: (high, low) in links)
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 11), st.integers(0, 11))), st.integers(1, 9))
 def test_each_node_keeps_one_link_wherever_memory_fills_up(pairs, room):
     links = sorted((max(pair), min(pair)) for pair in pairs)

@@ -42,6 +42,7 @@ def test_endless_runs_and_other_kinds_of_tokenizer(encoder):
     assert other.encode("Two  Words").tolist() == plain_ids(other.tokenizer, "Two  Words")
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 20)))
 def test_the_tree_finds_the_bin_that_a_scan_finds(lengths):
     filled, expected = [0] * len(lengths), []
