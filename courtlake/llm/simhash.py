@@ -38,7 +38,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
     votes = np.zeros(64, np.int64)
-    for some in batched(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), _SHINGLES_AT_ONCE):
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
+    for some in batched(hashes, _SHINGLES_AT_ONCE):
         bits = np.unpackbits(np.array(some, ">u8").view(np.uint8)).reshape(-1, 64)
         votes += 2 * bits.sum(axis=0, dtype=np.int32) - len(some)
     return int.from_bytes(np.packbits(votes > 0).tobytes(), signed=True)
@@ -71,14 +72,17 @@ def plan_segments(segments: int, max_distance: int) -> list[tuple[int, list[int]
 
 
 def cheapest_segments(count: int, max_distance: int) -> int:
-    """The number of segments at which lookups and chance matches together are fewest."""
+    """Three segments, or two once chance matches in full tables cost more than larger balls.
+
+    Shorter segments would only suit a few thousand fingerprints, so they are used just where a
+    ball's radius would otherwise exceed 3.
+    """
 
     def work(segments: int) -> float:
         plan = plan_segments(segments, max_distance)
         return sum(len(ball) * (1 + count / 2 ** (64 / segments)) for _, ball in plan)
 
-    # Balls beyond radius 3 are never worth enumerating.
-    return min(range(max_distance // 4 + 1, max_distance + 2), key=work)
+    return min((max(segments, max_distance // 4 + 1) for segments in (3, 2)), key=work)
 
 
 def near_links(
@@ -165,7 +169,7 @@ def near_duplicate_groups(
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("best").alias("best"), F.sum("rows").alias("rows"))
     shared = keep(groups.where("rows > 1").select("root", "best"), "groups")
-    members = look_up(rooted.select("fingerprint", "root"), shared, ["root"], "inner", ["fingerprint"])
+    members = look_up(rooted.drop("best", "rows"), shared, ["root"], "inner", ["fingerprint"])
 
     grouped = look_up(printed, keep(members, "members"), ["fingerprint"], "left", ["document"])
     first = F.coalesce("best.document", "document")

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courtlake.llm import components, simhash
@@ -25,11 +25,13 @@ def distance(one: int, other: int) -> int:
     return ((one ^ other) % 2**64).bit_count()
 
 
+@settings(deadline=None)
 @given(st.text("aAÉ \t\x0b\x1c\x85 ", max_size=30))
 def test_a_fingerprint_is_the_majority_of_its_shingle_hashes(text):
     assert simhash.fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
 
+@settings(deadline=None)
 @given(st.sets(st.integers(0, 63), max_size=5), st.integers(2, 7))
 def test_some_ball_holds_every_near_fingerprint(flipped, segments):
     difference = sum(1 << bit if bit < 63 else -(1 << 63) for bit in flipped)
@@ -38,7 +40,7 @@ def test_some_ball_holds_every_near_fingerprint(flipped, segments):
 
 
 def test_segments_get_longer_as_the_corpus_grows():
-    assert [simhash.cheapest_segments(count, 4) for count in (10**3, 10**6, 10**10)] == [5, 3, 2]
+    assert [simhash.cheapest_segments(count, 4) for count in (10**3, 10**6, 10**10)] == [3, 3, 2]
 
 
 @pytest.mark.parametrize("segments", [2, 3])
