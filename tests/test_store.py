@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import pytest
 
+from courtlake.operators.buckets import add_rows, rows_with_keys
 from courtlake.operators.merge import replace_groups, upsert, upsert_if_newer
-from courtlake.schemas import PLAYER_GAMES, TEAM_GAMES
+from courtlake.schemas import PLAYER_GAMES, TEAM_GAMES, Table
 from courtlake.sources.store import ConcurrentChange, LayoutMismatch
 from tests.builders import DAY, later, player_game
 from tests.support import assert_same_rows, column, records, unreadable
@@ -98,6 +99,16 @@ def test_a_row_can_move_after_its_table_was_replaced_by_other_means(filled, line
     assert content(filled) == [("g0", later(31), 1)]
 
 
+def test_a_lookup_asks_the_scan_for_its_own_buckets_only(store, lines, capsys):
+    sides = Table("side", {"bucket": "int", "game_id": "string"}, hashed="game_id")
+    with store.change() as draft:
+        add_rows(draft, sides, lines(*THREE_DAYS))
+    found = rows_with_keys(store.current(), sides, lines(player_game("g1")))
+    assert column(found, "game_id") == ["g1"]
+    found.explain("formatted")
+    assert "EqualTo(bucket," in capsys.readouterr().out
+
+
 def test_a_stored_row_can_outrank_an_incoming_one(filled, lines):
     incoming = lines(player_game("g0", points=1), player_game("g2", points=1))
     with filled.change() as draft:
