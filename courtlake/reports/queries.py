@@ -3,9 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from courtlake.functions.dates import strict_date
 from courtlake.gold import marts
 from courtlake.gold.building import read_or_compute
 from courtlake.reports import (

@@ -24,7 +24,6 @@ from courtlake.schemas import (
     STORED_TABLES,
     TEAM_ENDPOINT,
     TEAM_GAMES,
-    Table,
 )
 from courtlake.session import run_together
 from courtlake.silver.audit import Attempt, last_successes, successes
