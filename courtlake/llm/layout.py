@@ -6,29 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.llm.corpus import unit_draw
+from courtlake.llm.words import BATCH_BYTES
 from courtlake.operators.skew import find_hot_keys, salted_join
 from courtlake.sources.scratch import scratch_folder
 
 MAX_BROADCAST_ROWS_SETTING = "spark.courtlake.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_KEEPING = {
+    # Nothing needs the shuffle files behind a written table.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Large batches of text leave memory outside the heap taken, in the JVM and in its workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 
 
 def keep(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """Write rows as Parquet and read them back, so that they outlive any executor.
 
-    They go to ``path``, which must be new, or else to the session's shared folder. Nothing needs
-    the shuffle files behind them afterwards, so Spark is told to free those at once.
+    They go to ``path``, which must be new, or else to the session's shared folder.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, label)
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_KEEPING}
     try:
+        for setting in _WHILE_KEEPING.items():
+            spark.conf.set(*setting)
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from courtlake.llm.corpus import ids_and_texts
 from courtlake.llm.layout import with_draws
 from courtlake.llm.tokens import ID_TYPE, Encoder
-from courtlake.llm.words import bounded_batches
+from courtlake.llm.words import bounded_batches, release_memory
 
 SEQUENCE_TOKENS = 1024
 PIECES_PER_GROUP = 8192
@@ -52,6 +52,8 @@ def cut_pieces(
         for batch in bounded_batches(batches):
             encoder = encoder or Encoder(definition)
             yield pa.record_batch(list(zip(*pieces_of(batch, encoder))), schema=layout)
+        del encoder
+        release_memory()
 
     return ids_and_texts(documents).mapInArrow(cut, PIECES)
 

@@ -65,13 +65,20 @@ class Words(NamedTuple):
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slices that hold at most ``max_bytes`` of ``text`` beside their first row. None is empty."""
+    """Slices that hold at most ``max_bytes`` of ``text`` beside their last row. None is empty."""
     for batch in batches:
-        slice_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // max_bytes
+        lengths = pc.binary_length(batch["text"]).to_numpy()
+        slice_of_row = (np.cumsum(lengths) - lengths) // max_bytes
         _, firsts, sizes = np.unique(slice_of_row, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, sizes)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker idles beside later stages' tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts end to end, and where each text starts and the last ends."""
     values = values.cast(pa.large_binary())
