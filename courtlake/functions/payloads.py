@@ -108,7 +108,8 @@ def unescaped(quoted: str) -> str:
 
 
 def _marked(json: str) -> str:
-    return f"""regexp_replace({json}, r'"({_INSIDE_QUOTES})"|({_FRAGILE_NUMBER})', '"$2#$1"')"""
+    tokens = rf'(?=["\d-])(?:"({_INSIDE_QUOTES})"|({_FRAGILE_NUMBER}))'
+    return f"""regexp_replace({json}, r'{tokens}', '"$2#$1"')"""
 
 
 def _unmarked(value: str) -> str:
@@ -120,8 +121,8 @@ def _unmarked(value: str) -> str:
 
 
 def _unmarked_non_text(value: str) -> str:
-    marks = f'(?:"|^)([-+.0-9eE]++)#"?|(")#({_INSIDE_QUOTES}")'
-    return f"regexp_replace({value}, r'{marks}', '$1$2$3')"
+    marks = f'"(?:([-+.0-9eE]++)#"|(?<=("))#({_INSIDE_QUOTES}"))'
+    return f"regexp_replace(btrim({value}, '#'), r'{marks}', '$1$2$3')"
 
 
 def _parsed(json: str, layout: str) -> str:
