@@ -24,14 +24,8 @@ from pyspark.sql import functions as F
 
 from courtlake.llm.corpus import ids_and_texts
 from courtlake.llm.layout import keep
-from courtlake.llm.words import (
-    Words,
-    as_lists,
-    bounded_batches,
-    extend_hashes,
-    list_values,
-    split_words,
-)
+from courtlake.llm.words import Words, as_lists, bounded_batches, list_values, split_words
+from courtlake.sources.scratch import temporary_folder
 
 ORDER = 3
 BACKOFF = 0.4
@@ -51,7 +45,10 @@ class NgramCounts:
 
 def count_ngrams(documents: DataFrame, order: int = ORDER) -> NgramCounts:
     """Count all n-grams of up to ``order`` words in all documents, to score other texts with."""
-    return _count(_blocks(documents), order, min_count=1)
+    blocks = _blocks(documents)
+    n_words = _total_words(blocks)
+    tables = [_count(blocks, length, _buckets_for(n_words)) for length in range(1, order + 1)]
+    return NgramCounts([keep(table, "n-grams") for table in tables], n_words)
 
 
 def score(documents: DataFrame, counts: NgramCounts, backoff: float = BACKOFF) -> DataFrame:
@@ -63,7 +60,10 @@ def score(documents: DataFrame, counts: NgramCounts, backoff: float = BACKOFF) -
     Each row is a document of its own, also where ids are repeated or null. Other columns are
     ignored. An empty table gives an empty result, and empty counts make every word unknown.
     """
-    return _score(_blocks(documents), counts, backoff, leave_out=False)
+    blocks = _blocks(documents)
+    buckets = _buckets_for(max(counts.n_words, _total_words(blocks)))
+    joined = [_join(blocks, table, i + 1, buckets) for i, table in enumerate(counts.tables)]
+    return _sum(blocks, joined, counts.n_words, backoff, leave_out=False)
 
 
 def score_within_corpus(
@@ -71,8 +71,15 @@ def score_within_corpus(
 ) -> DataFrame:
     """Like ``score``, each row by the counts of all the other rows, its own copies included."""
     blocks = _blocks(documents)
-    # An n-gram that occurs once is unknown to the only document that asks for it.
-    return _score(blocks, _count(blocks, order, min_count=2), backoff, leave_out=True)
+    n_words = _total_words(blocks)
+    buckets, joined = _buckets_for(n_words), []
+    # The longest n-grams need the most disk, so they go first, and each table goes once joined.
+    for length in range(order, 0, -1):
+        with temporary_folder(blocks.sparkSession, "n-grams") as path:
+            # An n-gram that occurs once is unknown to the only document that asks for it.
+            table = keep(_count(blocks, length, buckets, min_count=2), "n-grams", path)
+            joined.append(_join(blocks, table, length, buckets))
+    return _sum(blocks, joined, n_words, backoff, leave_out=True)
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
@@ -89,19 +96,16 @@ def _blocks(documents: DataFrame) -> DataFrame:
     return keep(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
 
-def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
-    n_words = _total_words(blocks)
+def _count(blocks: DataFrame, length: int, buckets: int, min_count: int = 1) -> DataFrame:
+    """The count table of the n-grams of one length."""
 
     def add_up(bucket: pa.Table) -> pa.Table:
         ngrams, places = np.unique(list_values(bucket["ngrams"]), return_inverse=True)
         counts = np.bincount(places, list_values(bucket["counts"])).astype(np.int64)
         return pa.table({"ngram": ngrams, "count": counts}).filter(counts >= min_count)
 
-    def table(length: int) -> DataFrame:
-        buckets = _explode(blocks, length, _buckets_for(n_words)).groupBy("bucket")
-        return keep(buckets.applyInArrow(add_up, "ngram bigint, count bigint"), f"{length}-grams")
-
-    return NgramCounts([table(length) for length in range(1, order + 1)], n_words)
+    by_bucket = _explode(blocks, length, buckets).groupBy("bucket")
+    return by_bucket.applyInArrow(add_up, "ngram bigint, count bigint")
 
 
 def _explode(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -140,10 +144,11 @@ def _join(blocks: DataFrame, table: DataFrame, length: int, buckets: int) -> Dat
     return keep(joined.withColumn("length", F.lit(length)), f"joined-{length}-grams")
 
 
-def _score(blocks: DataFrame, counts: NgramCounts, backoff: float, leave_out: bool) -> DataFrame:
-    order, corpus_words = len(counts.tables), counts.n_words
-    buckets = _buckets_for(max(corpus_words, _total_words(blocks)))
-    joined = [_join(blocks, table, i + 1, buckets) for i, table in enumerate(counts.tables)]
+def _sum(
+    blocks: DataFrame, joined: list[DataFrame], corpus_words: int, backoff: float, leave_out: bool
+) -> DataFrame:
+    """Bring each block's joined counts of all lengths back to its words, and add up the scores."""
+    order = len(joined)
 
     def sum_per_document(block: pa.Table, found: pa.Table) -> pa.Table:
         words, found = _words(block), found.sort_by("bucket")

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import pytest
 import regex
 
 from courtlake.llm import backoff
