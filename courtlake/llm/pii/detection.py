@@ -20,6 +20,17 @@ class Kind(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|0?\d?\d)"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
+_HEX_GROUP = r"\p{XDigit}{1,4}+"
+_BIRTH_LABEL = r"(?i:born on|born|date of birth|dob|geboren am|nacid[ao] el|née? le)"
+_NAME_WORD = r"\p{Lu}(?:'\p{Lu}|a?c\p{Lu})?\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+
+# How a date is read, by its separator.
+DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+
+
+def _any_of(*word_lists: str) -> str:
+    return f"(?:{'|'.join(' '.join(word_lists).split())})"
+
 
 # Where two kinds match at one place, the earlier wins.
 KINDS = {
@@ -29,9 +40,19 @@ KINDS = {
         lead=rf"""{_SECRET_LABEL}["']? ?(?:=|:(?= ?(?:["']|\S{{0,256}}\d))) ?["']?""",
     ),
     "access_key": Kind(r"[A-Za-z\d_-]{16,256}+", lead=r"AKIA|ASIA|gh[pousr]_|sk_live_|xox[bp]-"),
-    "iban": Kind(r"\d\d(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", lead=r"[A-Z]{2}"),
+    "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
     "ip_address": Kind(rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    "ipv6_address": Kind(
+        rf"(?:{_HEX_GROUP}:){{2}}"
+        rf"(?:(?:{_HEX_GROUP}:){{5}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{0,4}}(?::{_HEX_GROUP}){{1,5}})"
+    ),
+    "mac_address": Kind(r"\p{XDigit}{2}(?:(?::\p{XDigit}{2}){5}|(?:-\p{XDigit}{2}){5})"),
+    "street_address": Kind(rf"\d{{1,5}} (?:{_NAME_WORD} ){{1,3}}{_any_of(names.STREET_TYPES)}"),
+    "birth_date": Kind(
+        r"(?:19|20)\d\d-\d\d-\d\d|(?:\d\d/\d\d/|\d\d\.\d\d\.)(?:19|20)\d\d",
+        lead=f"{_BIRTH_LABEL}:? ",
+    ),
     "national_id": Kind(r"\d{3}-\d\d-\d{4}"),
     "phone": Kind(
         r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
@@ -42,13 +63,6 @@ KINDS = {
 NUMBER_KINDS = ("card", "national_id", "phone")
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
-_NAME_WORD = r"\p{Lu}(?:'\p{Lu}|a?c\p{Lu})?\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
-
-
-def _any_of(*word_lists: str) -> str:
-    return f"(?:{'|'.join(' '.join(word_lists).split())})"
-
-
 _FEMALE_NAMES = " ".join(script.female for script in names.SCRIPTS.values())
 _MALE_NAMES = " ".join(script.male for script in names.SCRIPTS.values())
 _TITLE = _any_of(names.FEMALE_TITLES, names.MALE_TITLES, names.NEUTRAL_TITLES) + r"\.? "
@@ -124,11 +138,18 @@ def entity_of(kind: Column, value: Column) -> Column:
     return (
         F.when(kind.isin(*NUMBER_KINDS, "iban"), F.regexp_replace(value, r"\W", ""))
         .when(kind == FAMILY, swap_ending(F.lower(value), names.FEMININE_ENDINGS))
-        .when(kind.isin("email", FEMALE, MALE), F.lower(value))
+        .when(kind.isin("email", "ipv6_address", FEMALE, MALE), F.lower(value))
+        .when(kind == "mac_address", F.regexp_replace(F.lower(value), r"\W", ""))
+        .when(kind == "birth_date", F.coalesce(date_of(value).cast("string"), value))
         .otherwise(value)
     )
 
 
+def date_of(value: Column) -> Column:
+    """The date that a value spells in one of the ``DATE_FORMATS``; null if there is none."""
+    return F.coalesce(*(F.try_to_date(value, layout) for layout in DATE_FORMATS.values()))
+
+
 def swap_ending(word: Column, endings: dict[str, str]) -> Column:
     """The word with one of the endings, if it has one, replaced by that ending's value."""
     pattern = f"^(.+?)({'|'.join(endings)}|)$"

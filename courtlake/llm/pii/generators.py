@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.llm.pii import names
-from courtlake.llm.pii.detection import FAMILY, FEMALE, MALE, NUMBER_KINDS, swap_ending
+from courtlake.llm.pii.detection import (
+    DATE_FORMATS,
+    FAMILY,
+    FEMALE,
+    MALE,
+    NUMBER_KINDS,
+    date_of,
+    swap_ending,
+)
 
 ATTEMPTS_PER_SHAPE = 4
 
@@ -29,9 +37,14 @@ def with_candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
 
     kind, entity, growth = F.col("kind"), F.col("entity"), attempt // ATTEMPTS_PER_SHAPE
     drawn = seeded.withColumn("drawn", _scrambled(F.concat(F.lit("0" * growth), entity)))
+    # A date that does not exist gets a day or month in the nineties, and so meets no real one.
+    impossible_date = F.regexp_replace("drawn", r"(?<=\D)\d(?=\d\D)", "9")
     candidate = (
         F.when(kind == "email", _email(entity, F.col("drawn")))
         .when(kind == "card", _card(entity, F.col("drawn")))
+        .when(kind == "iban", _iban(entity, F.col("drawn")))
+        .when(kind == "street_address", _street_address(entity, F.col("drawn"), growth))
+        .when(kind == "birth_date", F.coalesce(_birth_date(entity, key), impossible_date))
         .when(kind == "ip_address", _ip_address(entity, keep_widths=not growth))
         .when(kind == FEMALE, _given_name(entity, lambda script: script.female, key, growth))
         .when(kind == MALE, _given_name(entity, lambda script: script.male, key, growth))
@@ -49,8 +62,16 @@ def in_format_of(kind: Column, value: Column, surrogate: Column) -> Column:
     is_feminine = (kind == FAMILY) & F.lower(value).rlike(f".({'|'.join(names.FEMININE_ENDINGS)})$")
     spelled = F.when(is_feminine, swap_ending(surrogate, _MASCULINE_ENDINGS)).otherwise(surrogate)
     is_name = kind.isin(FEMALE, MALE, FAMILY)
+    hexadecimal = F.when(kind == "mac_address", F.array_join(separated, "")).otherwise(surrogate)
+    cased = F.when(value == F.lower(value), hexadecimal).otherwise(F.upper(hexadecimal))
+    dates = (
+        F.when(value.contains(separator), F.date_format(surrogate.try_cast("date"), layout))
+        for separator, layout in DATE_FORMATS.items()
+    )
     return (
         F.when(kind.isin(*NUMBER_KINDS, "iban"), F.array_join(separated, ""))
+        .when(kind.isin("ipv6_address", "mac_address"), cased)
+        .when(kind == "birth_date", F.coalesce(*dates, surrogate))
         .when((is_name | (kind == "email")) & (value == F.upper(value)), F.upper(spelled))
         .when(is_name, F.translate(F.initcap(F.translate(spelled, "-", " ")), " ", "-"))
         .otherwise(surrogate)
@@ -78,7 +99,7 @@ def _by_script(text: Column, make: Callable[[names.Script], Column]) -> Column:
 
 def _scrambled(text: Column) -> Column:
     """Each digit and letter replaced by one of its script and case. Hexadecimal stays so."""
-    is_hexadecimal = text.rlike(r"^\p{XDigit}+$")
+    is_hexadecimal = text.rlike(r"^[\p{XDigit}:]+$")
 
     def replaced(old: Column, place: Column) -> Column:
         any_letter = _by_script(old, lambda s: _one_of(s.consonants + s.vowels, place))
@@ -111,6 +132,38 @@ def _card(entity: Column, drawn: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(entity: Column, drawn: Column) -> Column:
+    """The drawn account in the real one's country, with valid check digits (modulo 97)."""
+    country, account = F.substring(entity, 1, 2), F.substr(drawn, F.lit(5))
+
+    def extended(remainder: Column, symbol: Column) -> Column:
+        return F.concat_ws("", remainder, F.conv(symbol, 36, 10)).cast("int") % 97
+
+    symbols = F.split(F.concat(account, country, F.lit("00")), "")
+    check_digits = 98 - F.aggregate(symbols, F.lit(0), extended)
+    return F.format_string("%s%02d%s", country, check_digits, account)
+
+
+def _street_address(entity: Column, drawn: Column, growth: int) -> Column:
+    """The drawn house number in an invented street of the same type."""
+    number = F.concat(_one_of("123456789", 0), F.regexp_extract(drawn, r"^\d(\d*)", 1))
+    street = F.initcap(_family_name(entity, growth))
+    return F.concat_ws(" ", number, street, F.substring_index(entity, " ", -1))
+
+
+def _birth_date(entity: Column, key: str) -> Column:
+    """Another day of the same year; null unless the entity is a real date.
+
+    The days of each year are rotated by a keyed step, so that no two get the same surrogate even
+    where a corpus holds them all.
+    """
+    day = date_of(entity)
+    year = F.year(day)
+    days = F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
+    step = 1 + F.pmod(F.xxhash64(F.lit(_derived_key(key, "dates")), year), days - 1).cast("int")
+    return F.date_add(F.trunc(day, "year"), (F.dayofyear(day) - 1 + step) % days).cast("string")
+
+
 def _ip_address(entity: Column, keep_widths: bool) -> Column:
     def octet(old: Column, place: Column) -> Column:
         if not keep_widths:

@@ -43,6 +43,9 @@ FEMALE_TITLES = "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta"
 MALE_TITLES = "Herr Monsieur Mr Señor Sr"
 NEUTRAL_TITLES = "Dr Mx Prof"
 
+# What an English street name ends in.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St"
+
 # Endings of family names: each feminine form with its masculine one.
 FEMININE_ENDINGS = {
     "ова": "ов",

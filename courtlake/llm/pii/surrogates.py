@@ -17,9 +17,10 @@ _ENTITY = ["kind", "entity"]
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``n_replaced``, the number of mentions replaced.
 
-    Covers e-mail addresses, phone, card, bank account and social security numbers, IPv4 addresses,
-    passwords, tokens, access keys and personal names. A surrogate has the kind, script and format
-    of what it replaces, and a name its gender. All mentions of an entity get the same one, in every
+    Covers e-mail, street, IP and MAC addresses, phone, card, bank account and social security
+    numbers, dates of birth, passwords, tokens, access keys and personal names. A surrogate has the
+    kind, script and format of what it replaces; a name keeps its gender and a date its year, and
+    cards and accounts get valid check digits. All mentions of an entity get the same one, in every
     document and spelling, and different entities get different ones (see ``assign_surrogates``).
     Values derived from ``key`` appear in query plans, and originals in the shared folder, so both
     need the same protection as the corpus.
@@ -75,11 +76,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A ``surrogate`` for each distinct ``kind`` and ``entity``, no two of a kind alike.
 
     A candidate is refused if another entity has it, or if it is itself a real value in the corpus.
-    Given names are exempt from the latter: they identify nobody, and there are few. Of entities
-    that draw the same candidate, the key decides which keeps it, and the rest draw again.
+    Given names and dates are exempt from the latter: they identify nobody, and there are few. Of
+    entities that draw the same candidate, the key decides which keeps it, and the rest draw again.
     """
     pending = keep(entities.distinct(), "entities")
-    real = pending.where(~F.col("kind").isin(detection.FEMALE, detection.MALE))
+    real = pending.where(~F.col("kind").isin(detection.FEMALE, detection.MALE, "birth_date"))
     taken, settled = real.select("kind", F.col("entity").alias("surrogate")), []
     for attempt in range(MAX_ATTEMPTS):
         candidates = keep(generators.with_candidates(pending, key, attempt), "candidates")
