@@ -80,7 +80,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``contamination`` finds clean, with all their columns unchanged."""
     with temporary_folder(documents.sparkSession, "postings") as path:
-        index = PositionalIndex.build(documents, path)
+        index = PositionalIndex.build(documents, path, sort=False)
         report = contamination(index, benchmark, width, min_hit_percent)
         flagged = keep(report.where("contaminated").select("document").distinct(), "contaminated")
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))

@@ -39,13 +39,22 @@ class PositionalIndex:
     postings: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str | None = None) -> "PositionalIndex":
-        """Index all words of all texts into a new folder, by default in the shared folder."""
+    def build(
+        cls, documents: DataFrame, path: str | None = None, *, sort: bool = True
+    ) -> "PositionalIndex":
+        """Index all words of all texts into a new folder, by default in the shared folder.
+
+        To ``sort`` lays each term's list out in one piece per file, for which a task holds or
+        spills some fifteen times the size of its texts. Without, the postings stream to their
+        files, which suits an index that is searched once. Searches find the same either way.
+        """
         closed = F.array_append(words_of(text_or_empty()), F.lit(None).cast("string"))
         keyed = documents.select(document_key().alias("document"), "text")
         words = keyed.select("document", F.posexplode(closed).alias("position", "word"))
         term = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
-        postings = words.select(term.alias("term"), *_PLACE).sortWithinPartitions("term")
+        postings = words.select(term.alias("term"), *_PLACE)
+        if sort:
+            postings = postings.sortWithinPartitions("term")
         return cls(keep(postings, "postings", path))
 
     @classmethod

@@ -63,6 +63,11 @@ def test_a_twentieth_of_the_words_is_enough_to_be_dropped(table, odd_documents):
     )
 
 
+def test_sorting_changes_only_the_order_of_the_postings(odd_documents):
+    by_term, streamed = (PositionalIndex.build(odd_documents, sort=sort) for sort in (True, False))
+    assert rows_of(by_term.postings) == rows_of(streamed.postings)
+
+
 def test_empty_tables(table):
     assert not reported(table([]), table([(1, "a b")], BENCHMARK))
     assert reported(table([(1, "a b")]), table([], BENCHMARK)) == {(1, 2, 0, "", False): 1}
