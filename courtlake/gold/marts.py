@@ -26,6 +26,7 @@ PLAYER_FORM = Table(
     },
     key=["game_id", "player_id"],
     day="game_date",
+    history_of="player_id",
 )
 
 SCHEDULE_CONTEXT = Table(
@@ -37,6 +38,7 @@ SCHEDULE_CONTEXT = Table(
     },
     key=["game_id", "team_id"],
     day="game_date",
+    history_of="team_id",
 )
 
 COMPLETENESS = Table(

@@ -3,20 +3,20 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.gold import building, marts
 from courtlake.gold.building import DIM_GAME, FACT_PLAYER_GAME, FACT_TEAM_GAME, GOLD_TABLES
 from courtlake.gold.marts import COMPLETENESS, FORM_GAMES, FORM_STATS, PLAYER_FORM, SCHEDULE_CONTEXT
-from courtlake.operators.comparing import compare
+from courtlake.operators.comparing import DIFFERENCES, count_differences
 from courtlake.operators.counting import union_all
 from courtlake.operators.merge import distinct_days, merged, rows_near_keys, upsert_last
 from courtlake.operators.ranking import top_per_group
-from courtlake.operators.skew import find_hot_keys, salted_join
+from courtlake.operators.skew import find_hot_keys, is_large, salted_join
 from courtlake.schemas import GAME_ORDER, GAMES, PLAYER_GAMES, TEAM_GAMES, Table
 from courtlake.session import run_together
-from courtlake.sources.scratch import materialize
+from courtlake.sources.scratch import materialize, temporary_table
 from courtlake.sources.store import Draft, Release, TableStore
 
 # The gold tables that can be rewritten by date, and the stored table that each follows from.
@@ -56,7 +56,8 @@ def refresh(gold: TableStore, silver: Release) -> None:
         elif table in _LOOKS_BACK:
             _update_mart(draft, table, silver.read(*sources), *changed)
         elif table.day:
-            draft.replace_days(table, *changed, silver.read_days(*sources, *changed))
+            rows = silver.read_days(*sources, *changed)
+            draft.replace_days(table, *changed, rows, cluster=not is_large(rows))
 
     with gold.change() as draft:
         run_together(gold.spark, [partial(update, table) for table in GOLD_TABLES])
@@ -67,19 +68,17 @@ def count_changes(before: Release, after: Release) -> DataFrame:
     """Per gold table and date, its rows ``after`` and how many were added, removed or changed."""
 
     def of_table(table: Table) -> DataFrame:
-        period = F.col(table.day).cast("string") if table.day else F.lit("all")
-        old, new = (release.read(table).withColumn("period", period) for release in (before, after))
-        return compare(old, new, ["period", *table.key]).selectExpr(
-            f"'{table.name}' AS table_name",
-            "period",
-            "new IS NOT NULL AS row_count",
-            "old IS NULL AS added",
-            "new IS NULL AS removed",
-            "size(changed_columns) > 0 AS changed",
-        )
+        old, new = before.read(table), after.read(table)
+        day = [table.day] if table.day else []
+        group = _stored_together(table) if len(table.key) > 1 and is_large(old) else []
+        counts = count_differences(old, new, list(dict.fromkeys([*table.key, *day])), day, group)
+        period = f"string({table.day}) AS period" if table.day else "'all' AS period"
+        return counts.selectExpr(f"'{table.name}' AS table_name", period, *DIFFERENCES)
 
-    counts = [F.count_if(name).alias(name) for name in ("row_count", "added", "removed", "changed")]
-    return union_all(map(of_table, GOLD_TABLES)).groupBy("table_name", "period").agg(*counts)
+    tables = run_together(after.spark, [partial(of_table, table) for table in GOLD_TABLES])
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in DIFFERENCES]
+    periods = union_all(tables).groupBy("table_name", "period").agg(*sums)
+    return periods.where("row_count > 0 OR removed > 0")
 
 
 def affected_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -108,6 +107,11 @@ def refresh_form(gold: TableStore, affected: DataFrame) -> None:
         upsert_last(draft, PLAYER_FORM, affected)
 
 
+def _stored_together(table: Table) -> list[Column | str]:
+    """What neighbouring rows have in common: a month of one history, or else the leading key."""
+    return [table.history_of, F.trunc(table.day, "month")] if table.history_of else [table.key[0]]
+
+
 def _update_completeness(
     draft: Draft, silver: Release, game_days: list[date], side_days: list[date]
 ) -> None:
@@ -131,6 +135,7 @@ def _update_mart(draft: Draft, mart: Table, lines: DataFrame, changed: list[date
     lines = lines.select([name for name in lines.columns if name in (*mart.columns, *FORM_STATS)])
     is_affected = F.col("game_date") >= changed[0]
     lead_in = top_per_group(lines.where(~is_affected), [owner], [*map(F.desc, GAME_ORDER)], games)
-    needed = materialize(lines.where(is_affected).unionByName(lead_in.drop("place")))
     days = {*changed, *distinct_days("game_date", lines.where(is_affected))}
-    draft.replace_days(mart, days, GOLD_TABLES[mart](lambda _: needed).where(is_affected))
+    with temporary_table(draft.spark, lead_in.drop("place")) as earlier:
+        needed = lines.where(is_affected).unionByName(earlier)
+        draft.replace_days(mart, days, GOLD_TABLES[mart](lambda _: needed).where(is_affected))

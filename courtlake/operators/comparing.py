@@ -2,11 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from courtlake.operators.counting import union_all
+from courtlake.operators.sieve import split_by_keys
+from courtlake.sources.scratch import stage
 
 # Doubles this close are equal.
 TOLERANCE = 1e-9
 
+# What is counted among compared rows.
+DIFFERENCES = {
+    "row_count": "new IS NOT NULL",
+    "added": "old IS NULL",
+    "removed": "new IS NULL",
+    "changed": "size(changed_columns) > 0",
+}
+
+# Finite totals that lie further apart than the tolerance and a float's rounding can explain.
+_FAR_APART = """old.total + new.total < float('inf')
+    AND abs(old.total - new.total) > 1e-6 * (1 + old.total + new.total)"""
+
 
 def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either state, with its ``old`` and ``new`` row, null where it is absent.
@@ -20,8 +37,78 @@ def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
 
     names = ", ".join(differs(*column) for column in sorted(old.dtypes) if column[0] not in key)
     changed = f"if(old IS NULL OR new IS NULL, array(), array_compact(array({names})))"
+    values = f"struct({', '.join(name for name in old.columns if name not in key)})"
+
+    def whole_row(side: str) -> str:
+        fields = ", ".join(name if name in key else f"{side}.{name}" for name in old.columns)
+        return f"if({side} IS NULL, NULL, struct({fields})) AS {side}"
+
     return (
-        old.selectExpr(*key, "struct(*) AS old")
-        .join(new.selectExpr(*key, "struct(*) AS new"), list(key), "full")
-        .selectExpr("*", f"{changed} AS changed_columns")
+        old.selectExpr(*key, f"{values} AS old")
+        .join(new.selectExpr(*key, f"{values} AS new"), list(key), "full")
+        .selectExpr(*key, whole_row("old"), whole_row("new"), f"{changed} AS changed_columns")
+    )
+
+
+def count_differences(
+    old: DataFrame,
+    new: DataFrame,
+    key: Sequence[str],
+    by: Sequence[str],
+    group: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Counts that add up to the ``DIFFERENCES`` per value of ``by``, which is part of the key.
+
+    Large scans should name the ``group`` that neighbouring rows share. Unchanged groups are then
+    not compared, and other rows travel as a checksum and the total of their figures. Whole rows
+    are only shuffled where the checksums differ and the totals prove no change.
+    """
+
+    def counted(rows: DataFrame, conditions: dict[str, str], *finer: Column) -> DataFrame:
+        counts = [F.count_if(F.expr(test)).alias(name) for name, test in conditions.items()]
+        return rows.groupBy(*by, *finer).agg(*counts)
+
+    if not group:
+        return counted(compare(old, new, key), DIFFERENCES)
+
+    old, new, unchanged = _split_off_unchanged(old, new, group)
+    figures = [f"nvl(abs(double({n})), 0)" for n, kind in old.dtypes if kind in ("int", "double")]
+    total = F.expr(f"float({' + '.join(['0', *figures])}) AS total")
+    outlines = [rows.select(*key, _checksum(rows.columns), total) for rows in (old, new)]
+    is_doubtful = F.expr(f"old.checksum <> new.checksum AND NOT ({_FAR_APART})")
+    doubt = F.when(is_doubtful, F.struct(*key)).alias("doubt")
+    evident = counted(compare(*outlines, key), DIFFERENCES | {"changed": _FAR_APART}, doubt)
+    evident = stage(evident, "differences")
+    doubts = evident.where("doubt IS NOT NULL").select("doubt.*")
+    whole = [split_by_keys(r, doubts)[0].join(doubts, list(key), "left_semi") for r in (old, new)]
+    resolved = counted(compare(*whole, key), {"changed": DIFFERENCES["changed"]})
+    return union_all([evident.drop("doubt"), resolved, counted(unchanged, {"row_count": "true"})])
+
+
+def _checksum(columns: Sequence[str]) -> Column:
+    """A hash skips nulls, so it has to be told where they stand."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).alias("checksum")
+
+
+def _split_off_unchanged(
+    old: DataFrame, new: DataFrame, group: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The old and the new rows that need comparing, and the rows that both states share.
+
+    A ``group`` is unchanged if its size and its 64-bit checksum are. Only those figures are
+    shuffled, so a group's rows should lie together. Both states are scans without repeated rows.
+    """
+    checksum = _checksum(old.columns)
+    old, new = (rows.withColumn("_group", F.xxhash64(*group)) for rows in (old, new))
+    differing = stage(
+        old.select("_group", checksum, F.lit(-1).alias("growth"))
+        .union(new.select("_group", checksum, F.lit(1)))
+        .groupBy("_group")
+        .agg(F.expr("bit_xor(checksum) <> 0 OR sum(growth) <> 0 AS differs"))
+        .where("differs")
+        .select("_group"),
+        "differing-groups",
     )
+    old, _ = split_by_keys(old, differing)
+    new, unchanged = split_by_keys(new, differing)
+    return old.drop("_group"), new.drop("_group"), unchanged.drop("_group")

@@ -74,6 +74,15 @@ class HotKeys:
         return F.when(self.is_hot, F.expr(f"map({sizes})")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a scan may be too much for one task, judged without running a job."""
+    return estimated_bytes(rows) > UNPROBED_BYTES_PER_ROW * _min_block_rows(rows)
+
+
+def _min_block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int = 0
 ) -> HotKeys | None:
@@ -83,10 +92,9 @@ def find_hot_keys(
     overlap spans ``overlap`` sampled rows, and so holds at least that many rows of the table.
     Unless they are small, ``rows`` are read twice here, so they should be a scan or materialized.
     """
-    spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    if estimated_bytes(rows) <= UNPROBED_BYTES_PER_ROW * smallest:
+    if not is_large(rows):
         return None
+    spark, smallest = rows.sparkSession, _min_block_rows(rows)
     total = rows.count()
     samples_per_block = max(MIN_SAMPLES_PER_BLOCK, 16 * overlap)
     fair_share = total // min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)

@@ -22,7 +22,8 @@ class Table:
 
     ``key`` is its natural key, ``day`` the date column by which a merge rewrites it, and
     ``folders`` the columns that become folder names. A table that is looked up by a column is
-    ``hashed`` by it, and has that column's ``bucket`` (see ``operators/buckets.py``).
+    ``hashed`` by it, and has that column's ``bucket`` (see ``operators/buckets.py``). One that is
+    computed along the ``history_of`` a player or team is stored in that order, not by day.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Table:
     format: str = "parquet"
     folders: Sequence[str] = ()
     hashed: str | None = None
+    history_of: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from courtlake.sources import files
+from courtlake.sources.tables import PARQUET_CODEC
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, as Parquet: readers can skip columns, and joins know its real size."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -59,5 +60,5 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage``, for the length of a block."""
     with temporary_folder(spark, "temporary") as folder:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=PARQUET_CODEC)
         yield spark.read.schema(rows.schema).parquet(folder)

@@ -144,12 +144,17 @@ class Draft(Release):
         """Add rows that all lie on ``days``, each day's together."""
         self.append(table, clustered(table, rows), days=days)
 
-    def replace_days(self, table: Table, days: Collection[date], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``days``. A day without rows ends up empty."""
+    def replace_days(
+        self, table: Table, days: Collection[date], rows: DataFrame, *, cluster: bool = True
+    ) -> None:
+        """Make ``rows`` the whole content of ``days``. A day without rows ends up empty.
+
+        Without ``cluster`` the rows are written in the order they come in, which needs no shuffle.
+        """
         if not days:
             return
         earlier = self._parts_of(table)
-        self.append_days(table, days, rows)
+        self.append(table, clustered(table, rows) if cluster else rows, days=days)
         for part in earlier:
             part.superseded = sorted([*part.superseded, *part.live_among(days)])
         still_needed = [part for part in self._parts_of(table) if part.superseded != part.days]

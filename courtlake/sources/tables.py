@@ -13,8 +13,10 @@ from courtlake.operators.evaluation import estimated_bytes
 from courtlake.schemas import INPUT_TABLES, Table
 from courtlake.sources import files
 
+PARQUET_CODEC = "zstd"
+
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": PARQUET_CODEC},
     "json": {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
         "ignoreNullFields": "false",
@@ -128,7 +130,7 @@ def write_folder(table: Table, rows: DataFrame, path: str) -> None:
 def clustered(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each day's or bucket's rows together in even files, so that filters skip the rest."""
     column = "bucket" if table.hashed else table.day
-    if column is None or table.folders:
+    if column is None or table.folders or table.history_of:
         return rows
     return rows.hint("rebalance", column).sortWithinPartitions(column)
 
