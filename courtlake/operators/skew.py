@@ -20,6 +20,9 @@ MIN_SAMPLES_PER_BLOCK = 32
 # Blocks are hashed to partitions, so they must be small enough for several to land together.
 BLOCKS_PER_PARTITION = 8
 
+TASK_ROWS_SETTING = "spark.courtlake.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -79,6 +82,21 @@ def is_large(rows: DataFrame) -> bool:
     return estimated_bytes(rows) > UNPROBED_BYTES_PER_ROW * _min_block_rows(rows)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks it takes to sort a scan or a materialized result in memory."""
+    if not is_large(rows):
+        return 1
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return rows.count() // task_rows + 1
+
+
+def dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle rows by key into at least so many ``tasks``. If one is enough, Spark decides."""
+    if tasks == 1:
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def _min_block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
 

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from courtlake.gold.marts import FORM_GAMES, FORM_STATS, player_history
 from courtlake.operators.counting import union_all
 from courtlake.operators.ranking import top_per_group
-from courtlake.operators.skew import find_hot_keys, salted_join
+from courtlake.operators.sieve import split_by_keys
+from courtlake.operators.skew import dealt, find_hot_keys, salted_join, task_count
 from courtlake.schemas import GAME_ORDER, LEAGUE_DAY, TEAM_GAMES
 from courtlake.silver.audit import successes
 from courtlake.sources.scratch import stage
 
+# Up to this many lines, searching a player's whole history for each of them is cheap.
+SHORT_HISTORY = 256
+
+_LINE = ", ".join([*GAME_ORDER, *FORM_STATS])
 _PLAYER_DAY = ["player_id", "game_date"]
 _TEAM = ["league_id", "team_id"]
 _MEMBER = [*_TEAM, "player_id"]
@@ -29,24 +34,56 @@ _MEANS = {"win_rate": ("wins", "decided"), "avg_margin": ("margin", "margins")}
 def known_form(player_games: DataFrame, runs: DataFrame) -> DataFrame:
     """Each line's form over the last ten earlier games that were loaded by noon UTC of its date.
 
-    ``unavailable_games`` counts the games of the form mart's window that are not among them. A
-    player's history is thinned to ten lines per date before it meets in one row, so even a hot
-    player's is no longer than the calendar allows.
+    ``unavailable_games`` counts the games of the form mart's window that are not among them.
     """
     loaded = successes(runs).groupBy(LEAGUE_DAY).agg(F.min("finished_at").alias("known_at"))
-    loaded = loaded.where("known_at IS NOT NULL")
+    loaded = loaded.selectExpr(*LEAGUE_DAY, "date(known_at + INTERVAL 12 HOURS) AS known_on")
     hot_days = find_hot_keys(player_games, LEAGUE_DAY, ["game_id", "player_id"])
-    arrivals = salted_join(player_games, loaded, LEAGUE_DAY, hot_days).selectExpr(
-        "player_id",
-        "greatest(game_date + 1, date(known_at + INTERVAL 12 HOURS)) AS game_date",
-        f"struct({', '.join([*GAME_ORDER, *FORM_STATS])}) AS line",
+
+    def dated(lines: DataFrame) -> DataFrame:
+        usable = "if(known_on IS NULL, NULL, greatest(game_date + 1, known_on)) AS usable_from"
+        joined = salted_join(lines, loaded, LEAGUE_DAY, hot_days, "left")
+        return joined.selectExpr("player_id", *GAME_ORDER, *FORM_STATS, usable)
+
+    veterans = player_games.groupBy("player_id").count().where(F.col("count") > SHORT_HISTORY)
+    long, short = split_by_keys(player_games, veterans.select("player_id"))
+    by_player = dealt(dated(short), ["player_id"], task_count(player_games))
+    return _known_by_search(by_player).union(_known_by_calendar(stage(dated(long), "veterans")))
+
+
+def _known_by_search(lines: DataFrame) -> DataFrame:
+    """Bring each player's lines into one row, and search the earlier ones for every line."""
+    earlier = "slice(history, n + 2, size(history))"
+    usable = f"filter({earlier}, other -> other.usable_from <= line.game_date)"
+    entering = f"""inline(transform(history, (line, n) -> struct(
+        line.game_id AS game_id,
+        line.game_date AS game_date,
+        slice({usable}, 1, {FORM_GAMES}) AS known,
+        slice(history, n + 2, {FORM_GAMES}).game_id AS prior)))"""
+    return _known_figures(
+        lines.groupBy("player_id")
+        .agg(F.expr(f"sort_array(collect_list(struct({_LINE}, usable_from)), false) AS history"))
+        .selectExpr("player_id", entering)
+        .dropna(subset=_PLAYER_DAY)
+        .transform(_summarize_known)
+    )
+
+
+def _known_by_calendar(lines: DataFrame) -> DataFrame:
+    """Carry each player's ten newest known lines from date to date, for histories of any length.
+
+    A history is thinned to ten lines per date before it meets in one row, so even a hot player's
+    is no longer than the calendar allows.
+    """
+    arrivals = lines.where("usable_from IS NOT NULL").selectExpr(
+        "player_id", "usable_from AS game_date", f"struct({_LINE}) AS line"
     )
     thinned = top_per_group(arrivals, _PLAYER_DAY, [F.desc("line")], FORM_GAMES)
     newest = f"slice(sort_array(nvl(get(so_far, 0), array()) || day, false), 1, {FORM_GAMES})"
     start = "slice(calendar.lines, 1, 0)"
     states = f"aggregate(calendar.lines, {start}, (so_far, day) -> array({newest}) || so_far)"
     known = (
-        union_all([thinned, player_games.select(_PLAYER_DAY).distinct()])
+        union_all([thinned, lines.select(_PLAYER_DAY).distinct()])
         .groupBy(_PLAYER_DAY)
         .agg(F.collect_list("line").alias("lines"))
         .groupBy("player_id")
@@ -57,23 +94,33 @@ def known_form(player_games: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
 
-    history = player_history(player_games)
-    lines = history.look_back(
+    history = player_history(lines)
+    with_prior = history.look_back(
         lambda order: {"prior": F.collect_list("game_id").over(order.rowsBetween(-FORM_GAMES, -1))}
     ).rows
+    summaries = _summarize_known(known)
+    return _known_figures(salted_join(with_prior, summaries, _PLAYER_DAY, history.hot))
+
+
+def _summarize_known(rows: DataFrame) -> DataFrame:
+    """Put the means of the ``known`` lines and their ``known_ids`` in place of those lines."""
     means = [
         f"""try_divide(
             aggregate(known.{stat}, 0D, (total, value) -> total + nvl(value, 0)),
             size(array_compact(known.{stat}))) AS avg_{stat}_known"""
         for stat in FORM_STATS
     ]
-    return salted_join(lines, known, _PLAYER_DAY, history.hot).selectExpr(
+    return rows.selectExpr("* EXCEPT (known)", "known.game_id AS known_ids", *means)
+
+
+def _known_figures(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
         "player_id",
         "game_id",
         "game_date",
-        "bigint(size(known)) AS known_games",
-        *means,
-        "bigint(size(array_except(prior, known.game_id))) AS unavailable_games",
+        "bigint(size(known_ids)) AS known_games",
+        *[f"avg_{stat}_known" for stat in FORM_STATS],
+        "bigint(size(array_except(prior, known_ids))) AS unavailable_games",
     )
 
 

@@ -6,12 +6,13 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from courtlake import schemas
+from courtlake import definitions, schemas
 from courtlake.gold import building, refreshing
 from courtlake.operators import sieve
+from courtlake.reports import queries as reports
 from tests import builders
 from tests.builders import later, player_game
-from tests.support import column
+from tests.support import assert_matches_sql, column
 
 LINES = [
     player_game(f"{game:02d}", player, later(game % 2), points=game)
@@ -102,3 +103,18 @@ def test_changes_are_counted_exactly_without_shuffling_unchanged_games(store, li
         ("fact_player_game", str(later(1)), 501, 1, 0, 0),
     ]
     assert sum(shuffle.rows for shuffle in shuffles) < len(LINES) / 4
+
+
+def test_known_form_shuffles_a_short_history_twice(spark, folder_of, shuffles):
+    runs = [builders.load_run(later(day)) for day in range(2)]
+    folder = folder_of({schemas.PLAYER_GAMES: LINES, schemas.RUNS: runs})
+    assert column(reports.form_as_known(spark, folder), "known_games") == [0] * 500 + [10] * 500
+    assert sum(shuffle.rows for shuffle in shuffles) < 2.2 * len(LINES)
+
+
+def test_known_form_is_exact_for_short_and_long_histories(spark, folder_of):
+    played = builders.scoring_run(1, [None, *range(299)]) + builders.scoring_run(2, [*range(60)])
+    runs = [builders.load_run(later(n), minutes=1440 * (n % 4) ** 3) for n in range(300) if n % 7]
+    folder = folder_of({schemas.PLAYER_GAMES: played, schemas.RUNS: runs}).path
+    statement = definitions.load()["form_as_known"]
+    assert assert_matches_sql(reports.form_as_known(spark, folder), statement, folder) == 360
