@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from courtlake.operators.buckets import add_rows, rows_with_keys
 from courtlake.operators.counting import union_all
 from courtlake.operators.ranking import latest_per_key
+from courtlake.operators.sieve import split_by_keys
+from courtlake.operators.skew import is_large
 from courtlake.schemas import Table
 from courtlake.session import run_together
 from courtlake.sources.scratch import materialize
@@ -36,6 +38,18 @@ def distinct_days(column: str, *frames: DataFrame) -> list[date]:
     return sorted(day for (day,) in days)
 
 
+def split_off_untouched(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that ``incoming`` may replace, and the others, which need no shuffle.
+
+    They are told apart by the leading key column, such as the game. A small table is left whole.
+    """
+    if not is_large(stored):
+        return stored, stored.limit(0)
+    return split_by_keys(stored, incoming.select(key[0]))
+
+
 def merged(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
@@ -97,13 +111,17 @@ def _rewrite(draft: Draft, incoming: Mapping[Table, DataFrame], combine: Combine
     """Replace the stored rows that ``incoming`` can affect with what ``combine`` makes of them."""
     movable = {t: rows for t, rows in incoming.items() if t.day and t.day not in t.key}
 
+    def combined(table: Table, stored: DataFrame) -> DataFrame:
+        near, untouched = split_off_untouched(stored, incoming[table], table.key)
+        return clustered(table, combine(table, near, incoming[table])).unionByName(untouched)
+
     def rewrite(table: Table, days: list[date] | None = None) -> None:
-        rows = incoming[table]
         if table.day is None or not draft.holds(table):
-            draft.replace(table, clustered(table, combine(table, draft.read(table), rows)))
+            draft.replace(table, combined(table, draft.read(table)))
         else:
-            days = distinct_days(table.day, rows) if days is None else days
-            draft.replace_days(table, days, combine(table, draft.read_days(table, days), rows))
+            days = distinct_days(table.day, incoming[table]) if days is None else days
+            rows = combined(table, draft.read_days(table, days))
+            draft.replace_days(table, days, rows, cluster=False)
 
     jobs = [partial(rewrite, table) for table in incoming if table not in movable]
     if movable:

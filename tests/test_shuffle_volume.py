@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from courtlake import definitions, schemas
 from courtlake.gold import building, refreshing
 from courtlake.operators import sieve
+from courtlake.operators.merge import upsert
 from courtlake.reports import queries as reports
 from tests import builders
 from tests.builders import later, player_game
@@ -118,3 +119,12 @@ def test_known_form_is_exact_for_short_and_long_histories(spark, folder_of):
     folder = folder_of({schemas.PLAYER_GAMES: played, schemas.RUNS: runs}).path
     statement = definitions.load()["form_as_known"]
     assert assert_matches_sql(reports.form_as_known(spark, folder), statement, folder) == 360
+
+
+def test_reloading_one_game_shuffles_no_other_game_of_its_date(store, folder_of, lines, shuffles):
+    store.adopt(folder_of({schemas.PLAYER_GAMES: LINES}).path, [schemas.PLAYER_GAMES])
+    with store.change() as draft:
+        upsert(draft, schemas.PLAYER_GAMES, lines([LINES[0] | {"points": 99}]))
+    assert rows_with(shuffles, "fg3a") < len(LINES) / 10
+    expected = [line["points"] for line in LINES[1:]] + [99]
+    assert column(store.read(schemas.PLAYER_GAMES), "points") == expected
