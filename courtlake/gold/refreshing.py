@@ -11,12 +11,19 @@ from courtlake.gold.building import DIM_GAME, FACT_PLAYER_GAME, FACT_TEAM_GAME,
 from courtlake.gold.marts import COMPLETENESS, FORM_GAMES, FORM_STATS, PLAYER_FORM, SCHEDULE_CONTEXT
 from courtlake.operators.comparing import DIFFERENCES, count_differences
 from courtlake.operators.counting import union_all
-from courtlake.operators.merge import distinct_days, merged, rows_near_keys, upsert_last
+from courtlake.operators.merge import (
+    distinct_days,
+    merged,
+    rows_near_keys,
+    split_off_untouched,
+    upsert_last,
+)
 from courtlake.operators.ranking import top_per_group
 from courtlake.operators.skew import find_hot_keys, is_large, salted_join
+from courtlake.operators.timeline import Timeline
 from courtlake.schemas import GAME_ORDER, GAMES, PLAYER_GAMES, TEAM_GAMES, Table
 from courtlake.session import run_together
-from courtlake.sources.scratch import materialize, temporary_table
+from courtlake.sources.scratch import stage, temporary_table
 from courtlake.sources.store import Draft, Release, TableStore
 
 # The gold tables that can be rewritten by date, and the stored table that each follows from.
@@ -85,20 +92,27 @@ def affected_form(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The form rows that can change when ``incoming`` player rows are merged into ``stored``.
 
     These are a touched player's rows from the earliest date on which a row arrives or leaves.
-    Only touched players' histories are sorted, and the result is materialized.
+    Only touched players' histories are sorted, and the result is staged.
     """
     key = PLAYER_GAMES.key
     columns = [*key, "league_id", "game_date", *FORM_STATS]
-    stored, incoming = stored.select(columns), materialize(incoming.select(columns))
-    starts = (
-        incoming.unionByName(stored.join(incoming, key, "left_semi"))
+    stored, incoming = stored.select(columns), stage(incoming.select(columns), "incoming")
+    near, _ = split_off_untouched(stored, incoming, key)
+    starts = stage(
+        incoming.unionByName(near.join(incoming, key, "left_semi"))
         .groupBy("player_id")
-        .agg(F.min("game_date").alias("refresh_from"))
+        .agg(F.min("game_date").alias("refresh_from")),
+        "starts",
     )
-    hot = find_hot_keys(stored.unionByName(incoming), ["player_id"], GAME_ORDER)
-    touched = materialize(salted_join(merged(stored, incoming, key), starts, ["player_id"], hot))
-    form = marts.with_form(marts.player_history(touched))
-    return materialize(form.where("game_date >= refresh_from").select(PLAYER_FORM.columns))
+    lines, histories = merged(stored, incoming, key), []
+    if hot := find_hot_keys(stored.unionByName(incoming), ["player_id"], GAME_ORDER):
+        hot_lines = salted_join(lines.where(hot.is_hot), starts, ["player_id"], hot)
+        histories.append(marts.player_history(stage(hot_lines, "hot-players")))
+        lines = lines.where(~hot.is_hot)
+    # Without the hot players, the join and the window share a single shuffle.
+    histories.append(Timeline(lines, ["player_id"], GAME_ORDER, hot=None).only_keys_in(starts))
+    form = union_all(map(marts.with_form, histories))
+    return stage(form.where("game_date >= refresh_from").select(PLAYER_FORM.columns), "form")
 
 
 def refresh_form(gold: TableStore, affected: DataFrame) -> None:

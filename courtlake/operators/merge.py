@@ -57,6 +57,13 @@ def merged(
 
     Where ``incoming`` repeats a key, the last row in ``order`` wins. Nothing is deleted.
     """
+    near, untouched = split_off_untouched(stored, incoming, key)
+    return _overlaid(near, incoming, key, order).unionByName(untouched)
+
+
+def _overlaid(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     winners = latest_per_key(incoming, key, order) if order else incoming
     kept = stored.join(incoming.select(*key), list(key), "left_anti")
     return kept.unionByName(winners.select(stored.columns))
@@ -76,7 +83,7 @@ def upsert_last(draft: Draft, table: Table, staged: DataFrame, order: Sequence[s
 
 def upsert_all(draft: Draft, staged: Mapping[Table, DataFrame], order: Sequence[str]) -> None:
     """Like ``upsert_last`` for several tables, side by side and with one lookup of old dates."""
-    _rewrite(draft, staged, lambda table, stored, rows: merged(stored, rows, table.key, order))
+    _rewrite(draft, staged, lambda table, stored, rows: _overlaid(stored, rows, table.key, order))
 
 
 def upsert_if_newer(draft: Draft, table: Table, staged: DataFrame, order: Sequence[str]) -> None:

@@ -128,3 +128,9 @@ def test_reloading_one_game_shuffles_no_other_game_of_its_date(store, folder_of,
     assert rows_with(shuffles, "fg3a") < len(LINES) / 10
     expected = [line["points"] for line in LINES[1:]] + [99]
     assert column(store.read(schemas.PLAYER_GAMES), "points") == expected
+
+
+def test_the_histories_of_touched_players_are_shuffled_once(lines, shuffles):
+    corrected = lines([line | {"points": 99} for line in LINES[:25]])
+    assert refreshing.affected_form(lines(LINES), corrected).count() == len(LINES)
+    assert rows_with(shuffles, "game_id") < 1.2 * len(LINES)
