@@ -153,7 +153,10 @@ def _rewrite_movable(
     scanned = [dates_of(t, draft.read(t)) for t in incoming if not _is_listed(draft, t)]
     keys = arriving.select("key_hash")
     earlier = [rows_with_keys(draft, KEY_DATES, keys)]
-    earlier += [dates.join(keys, "key_hash", "left_semi") for dates in scanned]
+    # A date on which rows arrive is rewritten anyway. These are at most a calendar per table.
+    certain = F.broadcast(arriving.select("table_name", "day").distinct())
+    uncertain = [dates.join(certain, certain.columns, "left_anti") for dates in scanned]
+    earlier += [dates.join(keys, "key_hash", "left_semi") for dates in uncertain]
 
     def rewrite_all() -> None:
         days = {}

@@ -134,3 +134,10 @@ def test_the_histories_of_touched_players_are_shuffled_once(lines, shuffles):
     corrected = lines([line | {"points": 99} for line in LINES[:25]])
     assert refreshing.affected_form(lines(LINES), corrected).count() == len(LINES)
     assert rows_with(shuffles, "game_id") < 1.2 * len(LINES)
+
+
+def test_old_dates_are_not_looked_up_where_rows_arrive_anyway(store, folder_of, lines, shuffles):
+    store.adopt(folder_of({schemas.PLAYER_GAMES: LINES}).path, [schemas.PLAYER_GAMES])
+    with store.change() as draft:
+        upsert(draft, schemas.PLAYER_GAMES, lines([LINES[0], LINES[25]]))
+    assert rows_with(shuffles, "key_hash") < len(LINES) / 4
