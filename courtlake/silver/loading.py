@@ -137,7 +137,7 @@ def _outcomes(parsed: DataFrame, games: DataFrame) -> DataFrame:
     """A day's rows loaded are its valid log rows, its distinct players and teams, and its games."""
     day = ["league_id", "snapshot_date"]
     member = f"if(reason IS NULL, if(endpoint = '{TEAM_ENDPOINT}', team_id, player_id), NULL)"
-    snapshot = [*day, "status", "endpoint", "file_path"]
+    snapshot = [*day, "status", "endpoint", F.expr(LANDING_FOLDER).alias("landing_folder")]
     members = parsed.groupBy(*snapshot, F.expr(member).alias("member")).agg(
         F.count("row_no").alias("raw"), F.count("reason").alias("rejected")
     )
@@ -156,7 +156,7 @@ def _outcomes(parsed: DataFrame, games: DataFrame) -> DataFrame:
     return (
         union_all(tallies)
         .groupBy("league_id", F.col("snapshot_date").alias("game_date"), "status")
-        .agg(*counts, _last_landing())
+        .agg(*counts, F.max("landing_folder").alias("last_landing"))
     )
 
 

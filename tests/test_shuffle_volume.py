@@ -11,6 +11,7 @@ from courtlake.gold import building, refreshing
 from courtlake.operators import sieve
 from courtlake.operators.merge import upsert
 from courtlake.reports import queries as reports
+from courtlake.silver import queries as silver
 from tests import builders
 from tests.builders import later, player_game
 from tests.support import assert_matches_sql, column
@@ -141,3 +142,11 @@ def test_old_dates_are_not_looked_up_where_rows_arrive_anyway(store, folder_of,
     with store.change() as draft:
         upsert(draft, schemas.PLAYER_GAMES, lines([LINES[0], LINES[25]]))
     assert rows_with(shuffles, "key_hash") < len(LINES) / 4
+
+
+def test_a_load_counts_its_players_without_their_file_paths(answer, shuffles):
+    logs = builders.snapshots(builders.game_lines())
+    (outcome,) = answer(silver.load_silver, {schemas.PLAYER_GAMES: LINES, schemas.SNAPSHOTS: logs})
+    assert outcome[2] == "success"
+    assert not any({"count", "file_path"} <= {*shuffle.columns} for shuffle in shuffles)
+    assert rows_with(shuffles, "fg3a") < len(LINES) / 10
