@@ -65,7 +65,9 @@ def _overlaid(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     winners = latest_per_key(incoming, key, order) if order else incoming
-    kept = stored.join(incoming.select(*key), list(key), "left_anti")
+    keys = incoming.select(*key)
+    # Keys compress so well that millions of them can pass for a table that fits into every task.
+    kept = stored.join(keys.hint("merge") if is_large(stored) else keys, list(key), "left_anti")
     return kept.unionByName(winners.select(stored.columns))
 
 

@@ -20,7 +20,7 @@ from courtlake.schemas import (
 from courtlake.silver import entities, loading, parsing
 from courtlake.silver.audit import Attempt
 from courtlake.silver.rules import PLAYER_LOG, TEAM_LOG
-from courtlake.sources.scratch import materialize, stage
+from courtlake.sources.scratch import stage, temporary_table
 from courtlake.sources.store import TableStore
 from courtlake.sources.tables import Source, read_table, read_tables
 
@@ -114,8 +114,8 @@ def _merge_into_copy(spark: SparkSession, data_folder: str, table: Table) -> Dat
     """Write the whole table anew with the snapshots merged in, and read it back."""
     snapshots, stored = read_tables(spark, data_folder, SNAPSHOTS, table)
     parsed = parsing.parse_latest(snapshots, [entities.SUPPLIED_BY[table]])
-    incoming = materialize(entities.incoming_rows(parsed, table))
+    rows = entities.incoming_rows(parsed, table)
     silver = TableStore.scratch(spark, "silver")
-    with silver.change() as draft:
+    with temporary_table(spark, rows) as incoming, silver.change() as draft:
         draft.replace(table, merged(stored, incoming, table.key, entities.LOAD_ORDER))
     return silver.read(table)

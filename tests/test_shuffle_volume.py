@@ -150,3 +150,10 @@ def test_a_load_counts_its_players_without_their_file_paths(answer, shuffles):
     assert outcome[2] == "success"
     assert not any({"count", "file_path"} <= {*shuffle.columns} for shuffle in shuffles)
     assert rows_with(shuffles, "fg3a") < len(LINES) / 10
+
+
+def test_a_merged_copy_sorts_only_the_games_that_arrive(answer, shuffles):
+    logs = builders.snapshots(builders.game_lines())
+    tables = {schemas.PLAYER_GAMES: LINES, schemas.SNAPSHOTS: logs}
+    assert len(answer(silver.upsert_player_games, tables)) == len(LINES) + 2
+    assert rows_with(shuffles, "fg3a") < len(LINES) / 10
