@@ -56,7 +56,7 @@ def game_examples(games: DataFrame, team_games: DataFrame) -> DataFrame:
     )
     leads = [F.expr(f"sum(sign * {figure})") for figure in TEAM_INPUTS.values()]
     return (
-        join_last_before(sides, records, ["team_id"], history.hot)
+        join_last_before(sides, records, ["team_id"], history.hot, history.tasks)
         .groupBy(*GAME_ORDER, "is_neutral", "label")
         .agg(F.array(F.col("is_neutral").cast("double"), *leads).alias("inputs"))
     )

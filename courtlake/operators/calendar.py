@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtlake.operators.skew import HotKeys, find_hot_keys, salted_join
+from courtlake.operators.skew import HotKeys, dealt, find_hot_keys, salted_join
 from courtlake.schemas import GAME_ORDER
 
 _START = Window.unboundedPreceding
@@ -39,12 +39,12 @@ def sum_earlier_days(
 
 
 def join_last_before(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], hot: HotKeys | None
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], hot: HotKeys | None, tasks: int = 1
 ) -> DataFrame:
     """As-of join: give each row the figures of its key's last history row of an earlier date.
 
     The rows of a ``hot`` key are dealt out to several tasks. Each gets a copy of that key's
-    history, thinned out to the last row of every date.
+    history, thinned out to the last row of every date. The sort is divided among ``tasks``.
     """
     figures = [column for column in history.columns if column not in (*keys, *GAME_ORDER)]
     known = history.select(*keys, "game_date", F.struct("game_id", *figures).alias("_known"))
@@ -58,6 +58,7 @@ def join_last_before(
     last = F.last("_known", ignorenulls=True).over(order.rowsBetween(_START, 0))
     return (
         asking.unionByName(known, allowMissingColumns=True)
+        .transform(dealt, partition, tasks)
         .withColumn("_last", last)
         .where("_known IS NULL")
         .select(*rows.columns, *[F.col(f"_last.{name}").alias(name) for name in figures])

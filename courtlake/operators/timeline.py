@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtlake.operators.skew import HotKeys, find_hot_keys, salted_join
+from courtlake.operators.skew import HotKeys, dealt, find_hot_keys, salted_join, task_count
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -25,6 +25,7 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[str]
     hot: HotKeys | None
+    tasks: int = 1
 
     @classmethod
     def of(
@@ -34,7 +35,7 @@ class Timeline:
 
         ``reach`` is the greatest number of earlier rows that ``look_back`` will be asked for.
         """
-        return cls(rows, keys, order, find_hot_keys(rows, keys, order, reach))
+        return cls(rows, keys, order, find_hot_keys(rows, keys, order, reach), task_count(rows))
 
     @property
     def rows(self) -> DataFrame:
@@ -42,16 +43,18 @@ class Timeline:
 
     def only_keys_in(self, lookup: DataFrame) -> "Timeline":
         """Keep the keys that have a row in ``lookup``, and add that row's other columns."""
-        return replace(self, frame=salted_join(self.frame, lookup, self.keys, self.hot))
+        return replace(self, frame=salted_join(self.frame, lookup, self.keys, self.hot), tasks=1)
 
     def look_back(self, columns: Callable[[WindowSpec], dict[str, Column]]) -> "Timeline":
         """Add window columns that use no later row and no earlier one beyond the reach."""
         if not self.hot:
-            return replace(self, frame=self.frame.withColumns(columns(self._window)))
+            frame = dealt(self.frame, self._partition, self.tasks)
+            return replace(self, frame=frame.withColumns(columns(self._window)))
         frame = (
             self.frame.withColumn("_passed", self.hot.borders_passed)
             .withColumn("_lent", F.expr("explode(if(_passed % 2 = 1, array(0, 1), array(0)))"))
             .withColumn("_block", F.shiftright("_passed", 1) + F.col("_lent"))
+            .transform(dealt, self._partition, self.tasks)
             .withColumns(columns(self._window))
         )
         return replace(self, frame=frame.where("_lent = 0").drop("_passed", "_lent"))

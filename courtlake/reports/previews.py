@@ -81,7 +81,7 @@ def roster_form(team_games: DataFrame, player_games: DataFrame) -> DataFrame:
         "best_form": F.max("form"),
     }
     rosters = (
-        join_last_before(expected, forms, ["player_id"], history.hot)
+        join_last_before(expected, forms, ["player_id"], history.hot, history.tasks)
         .unionByName(team_days, allowMissingColumns=True)
         .groupBy(*_TEAM_DAY, "roster_game_id")
         .agg(*[figure.alias(name) for name, figure in figures.items()])

@@ -157,3 +157,12 @@ def test_a_merged_copy_sorts_only_the_games_that_arrive(answer, shuffles):
     tables = {schemas.PLAYER_GAMES: LINES, schemas.SNAPSHOTS: logs}
     assert len(answer(silver.upsert_player_games, tables)) == len(LINES) + 2
     assert rows_with(shuffles, "fg3a") < len(LINES) / 10
+
+
+def test_histories_are_sorted_in_more_tasks_as_they_grow(answer, configure, shuffles):
+    configure("spark.courtlake.taskRows", "25")
+    sides = [builders.team_game(f"{game:02d}", day=later(game % 2)) for game in range(40)]
+    tables = {schemas.PLAYER_GAMES: LINES, schemas.TEAM_GAMES: sides}
+    assert answer(reports.roster_form_entering_game, tables)[1][3:] == ("38", 25, 25, 725.0, 29.0)
+    sorts = [shuffle.tasks for shuffle in shuffles if {"points", "_known"} & {*shuffle.columns}]
+    assert len(sorts) == 2 and min(sorts) >= len(LINES) / 25
